@@ -51,6 +51,16 @@ class Folder:
         self._fs.mkdirs(self._path)
         return self
 
+    def write_text(self, text: str) -> None:
+        """Create a small file with this content, which appears whole or not at all."""
+        draft = self.parent / f"_draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(draft._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        draft.move_to(self)
+
     def move_to(self, target: "Folder") -> None:
         """Rename this folder to ``target``, which must not exist yet."""
         if target.exists() or not self._fs.rename(self._path, target._path):

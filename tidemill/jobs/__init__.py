@@ -1 +1,6 @@
-"""Deployable jobs that connect a source, operators and output folders."""
+"""Deployable jobs that connect a source, operators and output folders.
+
+A streaming job takes ``(spark, source, output, checkpoint)`` and a ``trigger``, starts at once and
+returns a handle. It writes each of its results to a named folder below ``output``. Started again
+with the same ``checkpoint`` it resumes, and no row is lost or written twice.
+"""

@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from tidemill.functions.clock import interval, window_start
+from tidemill.functions.numbers import WIDE
 from tidemill.operators.windows import WINDOW_END, WINDOW_START, with_window_start
 from tidemill.plans.scan import greatest, least, scan
 from tidemill.plans.tiles import grid_join, tiled_join
+from tidemill.streaming.state import State
 
 PairFunction = Callable[[Column, Column], Sequence[Column]]
 
 _HOT_KEY_BANDS = 4
 _MAX_HOT_KEYS = 100
+_SUMMARY_MERGES = {"n": F.sum, "n_values": F.sum, "total": F.sum, "lowest": F.min, "highest": F.max}
 
 
 def window_join(
@@ -66,9 +69,67 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sizes.where(F.col("count") * _MAX_HOT_KEYS > all_rows).select("key_hash")
 
 
-def joinable(rows: DataFrame, keys: Sequence[str], time: str, size_ms: int) -> DataFrame:
-    """The rows that could find a partner, each with the start of its window."""
-    return with_window_start(rows.dropna(subset=list(keys)), time, size_ms)
+def pair_statistics(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    size_ms: int,
+    left_value: str,
+    right_class: str,
+    period_ms: int,
+    states: tuple[State, State] | None = None,
+) -> DataFrame:
+    """Describe ``left_value`` over the pairs of a window join, per ``right_class`` and period.
+
+    Gives ``period_start_ms``, ``n``, ``n_values``, ``total``, ``lowest``, ``highest`` and ``mean``.
+    The pairs are never formed: each side is summarised per key and window, and the summaries are
+    multiplied. Given ``states`` for the summaries and the results, the inputs are a micro-batch
+    and only the rows that it changes are returned.
+    """
+    if period_ms % size_ms:
+        raise ValueError(f"a period of {period_ms} ms does not hold whole windows of {size_ms} ms")
+    window = [*keys, WINDOW_START]
+    identity = [*window, "_is_left", right_class]
+    records = left.select(*keys, time, left_value, F.lit(True).alias("_is_left")).unionByName(
+        right.select(*keys, time, right_class, F.lit(False).alias("_is_left")), True
+    )
+    summaries = (
+        with_window_start(records.dropna(subset=list(keys)), time, size_ms)
+        .groupBy(*identity)
+        .agg(
+            F.count("*").alias("n"),
+            F.count(left_value).alias("n_values"),
+            F.sum(left_value).alias("total"),
+            F.min(left_value).alias("lowest"),
+            F.max(left_value).alias("highest"),
+            F.lit(True).alias("_is_new"),
+        )
+    )
+    if states:
+        summaries = _with_earlier_summaries(summaries, window, identity, states[0])
+
+    partners = summaries.where("NOT _is_left").select(
+        *window, right_class, F.col("n").alias("_partners"), F.col("_is_new").alias("_are_new")
+    )
+    period = window_start(F.col(WINDOW_START), period_ms).alias("period_start_ms")
+    results = (
+        summaries.where("_is_left")
+        .drop(right_class)
+        .join(partners, window)
+        .where("_is_new OR _are_new")
+        .groupBy(right_class, period)
+        .agg(
+            F.expr("sum(n * _partners) AS n"),
+            F.expr("sum(n_values * _partners) AS n_values"),
+            F.expr(f"sum(CAST(total AS {WIDE}) * _partners) AS total"),
+            F.min("lowest").alias("lowest"),
+            F.max("highest").alias("highest"),
+        )
+    )
+    if states:
+        results = states[1].accumulate(results, [right_class, "period_start_ms"], _SUMMARY_MERGES)
+    return results.withColumn("mean", F.col("total").cast("double") / F.col("n_values"))
 
 
 def unmatched_records(
@@ -124,3 +185,16 @@ def _join_side(
         raise ValueError(f"the {name} input needs an event-time column {time!r} of type timestamp")
     window = F.window(time, interval(size_ms))
     return rows.dropna(subset=list(keys)).select(*keys, window, F.struct(*rows.columns).alias(name))
+
+
+def _with_earlier_summaries(
+    arrived: DataFrame, window: Sequence[str], identity: Sequence[str], state: State
+) -> DataFrame:
+    """Add what earlier batches brought for the same keys and windows, and save the sum of both."""
+    known = arrived = state.keep(arrived)
+    saved = state.load_keys_of(arrived.select(*window), identity)
+    if saved is not None:
+        known = arrived.unionByName(state.keep(saved), allowMissingColumns=True)
+    merges = (merge(name).alias(name) for name, merge in _SUMMARY_MERGES.items())
+    state.upsert(known.groupBy(*identity).agg(*merges), identity)
+    return known

@@ -112,3 +112,13 @@ def classify_event_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
             "code": F.when(usable, formats.event_code(line)),
         }
     )
+
+
+def usable_events(classified: DataFrame) -> DataFrame:
+    """The events among classified lines, with the columns of :func:`parse_events`."""
+    return classified.where(F.isnotnull("event_ms")).drop("status", "line")
+
+
+def rejected_lines(classified: DataFrame) -> DataFrame:
+    """The other classified lines, with their reason and raw text."""
+    return classified.where(F.isnull("event_ms")).drop("code", "event_ms")

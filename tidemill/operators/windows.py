@@ -155,11 +155,13 @@ def last_n_product(
     value: str,
     size_ms: int,
     n: int,
+    before_eviction: Sequence[Column] = (),
 ) -> DataFrame:
     """Evict all but the last ``n`` rows of each key and window, and multiply their values.
 
     Gives ``n_kept``, ``n_evicted`` and ``last_product``, an exact 38-digit number. A row with a
-    null value takes a place but is not multiplied. For tables and for closed windows of a stream.
+    null value takes a place but is not multiplied. ``before_eviction`` are further aggregates of
+    ``value`` over the whole window. For tables and for closed windows of a stream.
     """
     windowed = with_window_start(rows, time, size_ms).select(
         F.struct(*keys, WINDOW_START).alias("_window"), *order, value
@@ -171,10 +173,10 @@ def last_n_product(
         .groupBy("_window")
         .agg(F.max("place").alias("n_kept"), F.when(F.count(value) > 0, product).alias("last_product"))
     )
-    sizes = windowed.groupBy("_window").agg(F.count("*").alias("_size"))
-    return kept.join(sizes, "_window", "left").select(
-        "_window.*", "n_kept", (F.col("_size") - F.col("n_kept")).alias("n_evicted"), "last_product"
-    )
+    n_evicted = F.greatest(F.count("*") - n, F.lit(0)).alias("n_evicted")
+    whole = windowed.groupBy("_window").agg(n_evicted, *before_eviction)
+    end = (F.col("_window")[WINDOW_START] + size_ms).alias(WINDOW_END)
+    return kept.join(whole, "_window", "left").select("_window.*", end, "*").drop("_window")
 
 
 def event_spans(events: DataFrame, keys: Sequence[str], time_ms: str, size_ms: int) -> DataFrame:

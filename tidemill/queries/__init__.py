@@ -4,3 +4,6 @@ Every public function takes ``(spark, data_dir)`` and returns a DataFrame. Those
 streaming job replay the captured table through the job, stopping and resuming it on the way, and
 return what the job wrote. Each ``*_sql`` module states the same results in DuckDB SQL.
 """
+
+# 2025-04-01 00:00:00 UTC: where the reports that need one divide history from what follows.
+CUTOVER_MS = 1_743_465_600_000

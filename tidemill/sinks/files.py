@@ -17,6 +17,8 @@ def write_once(rows: DataFrame, target: Folder) -> bool:
     this needs a file system with atomic renames.
     """
     if target.exists():
+        # An aggregation upstream commits its state only when all of its rows have been read.
+        rows.write.format("noop").mode("append").save()
         return False
     draft = target.parent / f"_draft-{uuid.uuid4().hex}"
     rows.write.parquet(draft.path)

@@ -1,6 +1,6 @@
 """A Parquet table that can be replaced or upserted without changing any file in place."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -50,14 +50,14 @@ class VersionedTable:
         """The current rows, or None if there is no version yet.
 
         ``keys`` are those the table is upserted by. ``before`` leaves out that version and later
-        ones. ``among`` restricts the result to the keys that occur in it, ahead of any shuffle.
+        ones. ``among``, a table of key columns, selects rows ahead of any shuffle.
         """
         parts = self._parts(self._current(before))
         if not parts:
             return None
         rows = reduce(DataFrame.unionByName, parts)
         if among is not None:
-            rows = join_on_keys(rows, among.select(*keys).distinct(), keys, "left_semi")
+            rows = join_on_keys(rows, among.distinct(), among.columns, "left_semi")
         return _newest(rows, keys) if len(parts) > 1 else rows.drop("_version")
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
@@ -82,6 +82,10 @@ class VersionedTable:
         else:
             self._write(rows, _Version(number, _CHANGES))
 
+    def sink(self, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
+        """A function of rows and batch number that upserts into this table."""
+        return lambda rows, batch_id: self.upsert(rows, keys, batch_id)
+
     def _versions(self) -> list[_Version]:
         names = (name.partition("-") for name in self.folder.names())
         return sorted(_Version(int(n), kind) for kind, _, n in names if kind in (_FULL, _CHANGES))

@@ -6,9 +6,10 @@ stops and restarts. The size of a micro-batch follows the size of the cluster, n
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial, reduce
 from operator import add
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,10 @@ from pyspark.sql import functions as F
 from tidemill.folders import Folder, new_scratch_folder
 from tidemill.plans.reuse import broadcast_if_small, materialize
 from tidemill.session import MIN_DELIVERIES, setting
+from tidemill.sinks.files import read_output
 from tidemill.sources.captured import read_table, table_path
-from tidemill.sources.topic import appended_before
-from tidemill.streaming.run import CATCH_UP, FINAL, RunningJob, Trigger
+from tidemill.sources.topic import EARLIEST, Topic, appended_before
+from tidemill.streaming.run import CATCH_UP, FINAL, LIVE, RunningJob, Trigger
 
 DELIVERY = "delivery"
 
@@ -29,17 +31,18 @@ class Replay:
     """Rows waiting to be delivered in the order of their ``DELIVERY`` column, 0 to ``count - 1``.
 
     ``source``, ``output`` and ``checkpoint`` are fresh folders for the job, in the shared scratch
-    space. The copy of the rows is removed when the replay ends; the job's folders stay.
+    space; ``as_source`` turns the first into the argument that the job expects. The copy of the
+    rows is removed when the replay ends.
     """
 
-    def __init__(self, rows: DataFrame, count: int):
+    def __init__(self, rows: DataFrame, count: int, as_source: Callable[[str], object] = str):
         self.spark = rows.sparkSession
         self.count = count
         self._schema = rows.schema
         root = new_scratch_folder(self.spark, "replay")
         self._waiting = root / "waiting"
         self._landed = (root / "landed").create()
-        self.source = self._landed.path
+        self.source = as_source(self._landed.path)
         self.output = f"{root.path}/output"
         self.checkpoint = f"{root.path}/checkpoint"
 
@@ -50,22 +53,45 @@ class Replay:
 
     def __iter__(self) -> Iterator[Trigger]:
         """Land one delivery at a time and yield the trigger with which to run the job on it."""
-        try:
-            for number in range(self.count):
-                delivery = self._waiting / f"{DELIVERY}={number}"
-                if delivery.exists():
-                    delivery.move_to(self._landed / f"{number:06d}")
-                yield FINAL if number == self.count - 1 else CATCH_UP
-        finally:
-            self._waiting.remove()
-            self._landed.remove()
+        return side_by_side(self)
 
-    def through(self, job: Callable[..., RunningJob], source=None, **options) -> str:
-        """Run ``job(spark, source, output, checkpoint, ...)`` on each delivery; return ``output``."""
-        folders = (source or self.source, self.output, self.checkpoint)
+    def through(self, job: Callable[..., RunningJob], **options) -> Self:
+        """Start ``job`` anew for each delivery and let it catch up; the last run is final."""
         for trigger in self:
-            job(self.spark, *folders, trigger=trigger, **options).wait()
-        return self.output
+            self._start(job, trigger, options).wait()
+        return self
+
+    def live(self, job: Callable[..., RunningJob], trigger: Trigger = LIVE, **options) -> Self:
+        """Keep ``job`` running and land a delivery for each of its triggers."""
+        self.land(0)
+        running = self._start(job, trigger, options)
+        try:
+            for number in range(1, self.count + 1):
+                running.wait_for_input()
+                self.land(number)
+        finally:
+            running.stop()
+            self.discard_copy()
+        return self
+
+    def read(self, name: str) -> DataFrame:
+        """What the job has appended to its output called ``name``."""
+        return read_output(self.spark, f"{self.output}/{name}")
+
+    def land(self, number: int) -> None:
+        """Move a delivery into the source folder, if the replay has that many."""
+        if number >= self.count:
+            return
+        delivery = self._waiting / f"{DELIVERY}={number}"
+        if not delivery.exists():
+            nothing = self.spark.createDataFrame([], self._schema).drop(DELIVERY).limit(0)
+            nothing.write.parquet(delivery.path)
+        delivery.move_to(self._landed / f"{number:06d}")
+
+    def discard_copy(self) -> None:
+        """Remove the replay's own copy of the rows."""
+        self._waiting.remove()
+        self._landed.remove()
 
     def clock_setback_ms(self, time: str) -> int:
         """How far at most ``time`` falls behind its greatest value in an earlier delivery."""
@@ -77,38 +103,68 @@ class Replay:
             setback, greatest = max(setback, greatest - first + 1), max(greatest, last)
         return setback
 
+    def _start(self, job: Callable[..., RunningJob], trigger: Trigger, options: dict) -> RunningJob:
+        return job(self.spark, self.source, self.output, self.checkpoint, trigger=trigger, **options)
+
+
+def side_by_side(*replays: Replay) -> Iterator[Trigger]:
+    """Land the next delivery of every replay, and yield the trigger with which to run a job."""
+    count = max(replay.count for replay in replays)
+    try:
+        for number in range(count):
+            for replay in replays:
+                replay.land(number)
+            yield FINAL if number == count - 1 else CATCH_UP
+    finally:
+        for replay in replays:
+            replay.discard_copy()
+
 
 def replay_in_arrival_order(spark: SparkSession, data_dir: str, kind: str) -> Replay:
     """A captured stream in the order of ``seq``."""
     return _replay_by(spark, data_dir, kind, F.col("seq"))
 
 
-def replay_in_time_order(
-    spark: SparkSession, data_dir: str, kind: str, time: str = "received_at"
-) -> Replay:
-    """A captured stream in the order of one of its clocks."""
-    return _replay_by(spark, data_dir, kind, F.unix_millis(time))
+def replay_in_time_order(spark: SparkSession, data_dir: str, kind: str) -> Replay:
+    """A captured stream in the order of the receiver's clock."""
+    return _replay_by(spark, data_dir, kind, F.unix_millis("received_at"))
 
 
 def topic_stops_ms(spark: SparkSession, data_dir: str, including: int | None = None) -> list[int]:
     """The instants at which to interrupt a replay of the captured topic, in rising order."""
-    clock = F.unix_millis("appended_at")
-    if including is None:
-        return _cut_points(spark, data_dir, "sales_topic", clock)
-    return sorted({including, *_cut_points(spark, data_dir, "sales_topic", clock, given=1)})
-
-
-def replay_topic_by_clock(spark: SparkSession, data_dir: str, stops_ms: Sequence[int]) -> Replay:
-    """The captured topic in the order of the broker's clock, interrupted at ``stops_ms``."""
+    given = set() if including is None else {including}
+    count = _delivery_count(spark, data_dir, "sales_topic", given_cuts=len(given))
     records = read_table(spark, data_dir, "sales_topic")
-    return _cut_at(records, F.unix_millis("appended_at"), stops_ms)
+    return sorted(given.union(_cut_points(records, F.unix_millis("appended_at"), count)))
 
 
-def replay_topic_by_offset(spark: SparkSession, data_dir: str, stops_ms: Sequence[int]) -> Replay:
+def replay_topic_by_clock(
+    spark: SparkSession,
+    data_dir: str,
+    stops_ms: Sequence[int] | None = None,
+    since_ms: int | None = None,
+) -> Replay:
+    """The captured topic in the order of the broker's clock, optionally from an instant on."""
+    records, clock = read_table(spark, data_dir, "sales_topic"), F.unix_millis("appended_at")
+    if since_ms is not None:
+        records = records.where(~appended_before(since_ms))
+    if stops_ms is None:
+        stops_ms = _cut_points(records, clock, _delivery_count(spark, data_dir, "sales_topic"))
+    return Replay(_cut_at(records, clock, stops_ms), len(stops_ms) + 1, Topic)
+
+
+def replay_topic_by_offset(
+    spark: SparkSession,
+    data_dir: str,
+    stops_ms: Sequence[int] | None = None,
+    starting: str = EARLIEST,
+) -> Replay:
     """The captured topic with each partition in offset order, as a consumer fetches it.
 
     A delivery reaches up to the offsets that were the partitions' latest at one of ``stops_ms``.
     """
+    if stops_ms is None:
+        stops_ms = topic_stops_ms(spark, data_dir)
     records = read_table(spark, data_dir, "sales_topic")
     offset = F.col("msg_offset")
     latest = [F.max(F.when(appended_before(stop), offset)) for stop in stops_ms]
@@ -119,31 +175,32 @@ def replay_topic_by_offset(spark: SparkSession, data_dir: str, stops_ms: Sequenc
         .withColumn(DELIVERY, _how_many(passed))
         .drop("_ends")
     )
-    return Replay(rows, len(stops_ms) + 1)
+    return Replay(rows, len(stops_ms) + 1, partial(Topic, starting=starting))
 
 
 def _replay_by(spark: SparkSession, data_dir: str, kind: str, place: Column) -> Replay:
     rows = read_table(spark, data_dir, kind)
-    return _cut_at(rows, place, _cut_points(spark, data_dir, kind, place))
+    cuts = _cut_points(rows, place, _delivery_count(spark, data_dir, kind))
+    return Replay(_cut_at(rows, place, cuts), len(cuts) + 1)
 
 
-def _cut_points(
-    spark: SparkSession, data_dir: str, kind: str, place: Column, given: int = 0
-) -> list[int]:
-    """Quantiles of ``place`` that give deliveries of a workable size, beside ``given`` cuts."""
+def _delivery_count(spark: SparkSession, data_dir: str, kind: str, given_cuts: int = 0) -> int:
+    """Into how many deliveries of a workable size to cut a table, apart from ``given_cuts``."""
     per_delivery = _DELIVERY_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     needed = math.ceil(Folder(spark, table_path(data_dir, kind)).size() / per_delivery)
-    count = max(needed, setting(spark, MIN_DELIVERIES) - given)
+    return max(needed, setting(spark, MIN_DELIVERIES) - given_cuts)
+
+
+def _cut_points(rows: DataFrame, place: Column, count: int) -> list[int]:
     if count <= 1:
         return []
     shares = [part / count for part in range(1, count)]
-    quantiles = read_table(spark, data_dir, kind).agg(F.percentile_approx(place, shares))
-    return sorted(set(quantiles.first()[0] or []))
+    return sorted(set(rows.agg(F.percentile_approx(place, shares)).first()[0] or []))
 
 
-def _cut_at(rows: DataFrame, place: Column, cuts: Sequence[int]) -> Replay:
-    return Replay(rows.withColumn(DELIVERY, _how_many(place >= cut for cut in cuts)), len(cuts) + 1)
+def _cut_at(rows: DataFrame, place: Column, cuts: Sequence[int]) -> DataFrame:
+    return rows.withColumn(DELIVERY, _how_many(place >= cut for cut in cuts))
 
 
-def _how_many(conditions: Iterator[Column]) -> Column:
+def _how_many(conditions: Iterable[Column]) -> Column:
     return reduce(add, (condition.cast("int") for condition in conditions), F.lit(0))

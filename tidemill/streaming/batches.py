@@ -22,12 +22,18 @@ class MicroBatch:
     """
 
     def __init__(
-        self, rows: DataFrame, batch_id: int, checkpoint: str, tables: dict[str, VersionedTable]
+        self,
+        rows: DataFrame,
+        batch_id: int,
+        checkpoint: str,
+        trigger: Trigger,
+        tables: dict[str, VersionedTable],
     ):
         self.id = batch_id
         self.spark = rows.sparkSession
         self._delivered = rows
         self._checkpoint = checkpoint
+        self._trigger = trigger
         self._tables = tables
         self._kept: list[DataFrame] = []
         self._writes: list[Callable[[], None]] = []
@@ -42,7 +48,7 @@ class MicroBatch:
     @cached_property
     def is_last(self) -> bool:
         """Whether the input ends with this batch. The stream must have an end marker."""
-        return self._delivered.where(END_OF_INPUT).count() > 0
+        return self._trigger.final and not self._delivered.where(END_OF_INPUT).isEmpty()
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Cache ``rows`` until the batch ends. Lost blocks are recomputed from the source."""
@@ -90,7 +96,7 @@ def start_batches(
     errors: list[Exception] = []
 
     def run(rows: DataFrame, batch_id: int) -> None:
-        batch = MicroBatch(rows, batch_id, checkpoint, tables)
+        batch = MicroBatch(rows, batch_id, checkpoint, trigger, tables)
         try:
             step(batch)
             batch.flush()
@@ -103,3 +109,18 @@ def start_batches(
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(run)
     started = start(stream.sparkSession, writer, checkpoint, "batches", trigger)
     return RunningJob(started.queries, errors)
+
+
+def start_with_state(
+    stream: DataFrame,
+    operator: Callable[[DataFrame, State], DataFrame],
+    folder: str,
+    checkpoint: str,
+    trigger: Trigger,
+) -> RunningJob:
+    """Append ``operator(rows, state)`` of every micro-batch of ``stream`` to ``folder``."""
+
+    def step(batch: MicroBatch) -> None:
+        batch.append(operator(batch.rows, batch.state("keys")), folder)
+
+    return start_batches(stream, step, checkpoint, trigger)

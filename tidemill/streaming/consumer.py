@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tidemill.plans.reuse import broadcast_if_small
 from tidemill.sources.topic import LATEST, Topic
 from tidemill.streaming.batches import MicroBatch, start_batches
-from tidemill.streaming.run import RunningJob, Trigger, with_end_marker
-from tidemill.streaming.state import INITIAL_VERSION, State, state_table
+from tidemill.streaming.run import RunningJob, Trigger
+from tidemill.streaming.state import State, initial_state
 
 _POSITIONS = "positions"
 
@@ -28,17 +28,26 @@ def consume(
     ``msg_offset`` and ``appended_at``. The topic's starting position only applies to a job
     without a stored one.
     """
-    if topic.folder and topic.starting == LATEST:
-        positions = state_table(spark, checkpoint, _POSITIONS)
-        if positions.latest_version() is None:
-            ends = _marks(topic.landed(spark)).withColumn("joined_after", F.col("top_offset"))
-            positions.replace(_furthest(ends), INITIAL_VERSION)
+
+    def ends_of_partitions() -> DataFrame:
+        return positions_of(topic.landed(spark)).withColumn("joined_after", F.col("top_offset"))
 
     def run(batch: MicroBatch) -> None:
         step(batch, first_deliveries(batch.rows, batch.state(_POSITIONS)))
 
-    stream = with_end_marker(decode(topic.stream(spark)), checkpoint, trigger)
-    return start_batches(stream, run, checkpoint, trigger)
+    if topic.folder and topic.starting == LATEST:
+        start_after(spark, checkpoint, ends_of_partitions)
+    return start_batches(decode(topic.stream(spark)), run, checkpoint, trigger)
+
+
+def positions_of(records: DataFrame) -> DataFrame:
+    """Where a consumer stands in each partition after it has read ``records``."""
+    return _furthest(_marks(records))
+
+
+def start_after(spark: SparkSession, checkpoint: str, positions: Callable[[], DataFrame]) -> None:
+    """Let a consumer that has no stored position yet skip everything up to ``positions()``."""
+    initial_state(spark, checkpoint, _POSITIONS, positions)
 
 
 def first_deliveries(records: DataFrame, state: State) -> DataFrame:

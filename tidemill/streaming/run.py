@@ -1,5 +1,6 @@
 """Starting streaming queries: when they run, where they checkpoint and when their input ends."""
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.errors import StreamingQueryException
@@ -10,7 +11,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tidemill.folders import Folder
 from tidemill.functions.clock import SECOND_MS, interval
 from tidemill.session import defaults
-from tidemill.sinks.files import write_once
 
 END_OF_INPUT = "_end_of_input"
 
@@ -45,32 +45,44 @@ class RunningJob:
 
     queries: list[StreamingQuery]
     errors: list[Exception] = field(default_factory=list)
-
-    def together_with(self, other: "RunningJob") -> "RunningJob":
-        """One handle for the queries of both."""
-        return RunningJob([*self.queries, *other.queries], self.errors)
+    _offsets: dict[str, list[str] | None] = field(default_factory=dict, init=False)
 
     def wait(self) -> None:
         """Block until the job ends. If a query fails, stop the others and raise its error."""
-        waiting = list(self.queries)
         try:
-            while waiting:
-                waiting = [query for query in waiting if not query.awaitTermination(1)]
-        except StreamingQueryException as failure:
-            if self.errors:
-                raise self.errors[0] from failure
-            raise
+            self._wait_until(lambda query: False)
         finally:
             self.stop()
 
+    def wait_for_input(self) -> None:
+        """Block until each query has processed input that it had not at the previous call."""
+
+        def has_advanced(query: StreamingQuery) -> bool:
+            progress = query.lastProgress
+            earlier = self._offsets.get(query.id)
+            self._offsets[query.id] = progress and [source.endOffset for source in progress.sources]
+            return self._offsets[query.id] != earlier
+
+        self._wait_until(has_advanced)
+
     def stop(self) -> None:
         """Stop the job. Starting it again with the same checkpoint resumes it."""
         for query in self.queries:
             query.stop()
 
+    def _wait_until(self, is_done: Callable[[StreamingQuery], bool]) -> None:
+        waiting = self.queries
+        try:
+            while waiting:
+                waiting = [q for q in waiting if not (q.awaitTermination(0.1) or is_done(q))]
+        except StreamingQueryException as failure:
+            if self.errors:
+                raise self.errors[0] from failure
+            raise
+
 
 def with_end_marker(stream: DataFrame, checkpoint: str, trigger: Trigger) -> DataFrame:
-    """``stream`` followed, in a final run, by one row that is null but for ``END_OF_INPUT``.
+    """``stream`` and, in a final run, one more row that is null but for ``END_OF_INPUT``.
 
     Spark has no notion of a stream that has ended. The marker comes from a second source inside
     the checkpoint folder, so it is delivered exactly once and the job's input stays untouched.
@@ -78,12 +90,12 @@ def with_end_marker(stream: DataFrame, checkpoint: str, trigger: Trigger) -> Dat
     spark = stream.sparkSession
     folder = Folder(spark, f"{checkpoint}/end").create()
     marker = folder / "marker"
-    if trigger.final:
-        write_once(spark.range(1, numPartitions=1).select(F.lit(True).alias(END_OF_INPUT)), marker)
-    elif marker.exists():
+    if trigger.final and not marker.exists():
+        marker.write_text("The input of this job is complete.\n")
+    elif not trigger.final and marker.exists():
         raise ValueError(f"the input of the job at {checkpoint} was already declared complete")
-    reader = spark.readStream.schema(f"{END_OF_INPUT} boolean").option("recursiveFileLookup", True)
-    return stream.unionByName(reader.parquet(folder.path), allowMissingColumns=True)
+    markers = spark.readStream.text(folder.path).select(F.lit(True).alias(END_OF_INPUT))
+    return markers.unionByName(stream, allowMissingColumns=True)
 
 
 def start(
@@ -100,11 +112,18 @@ def start(
 
 
 def start_appending(
-    stream: DataFrame, output: str, checkpoint: str, name: str, trigger: Trigger
+    streams: Mapping[str, DataFrame], output: str, checkpoint: str, trigger: Trigger
 ) -> RunningJob:
-    """Append ``stream`` to the Parquet folder ``output/name``, exactly once."""
-    writer = stream.writeStream.format("parquet").option("path", f"{output}/{name}")
-    return start(stream.sparkSession, writer, checkpoint, name, trigger)
+    """Append each of ``streams`` to the Parquet folder of its name in ``output``, exactly once."""
+    job = RunningJob([])
+    try:
+        for name, stream in streams.items():
+            writer = stream.writeStream.format("parquet").option("path", f"{output}/{name}")
+            job.queries += start(stream.sparkSession, writer, checkpoint, name, trigger).queries
+    except Exception:
+        job.stop()
+        raise
+    return job
 
 
 def start_printing(

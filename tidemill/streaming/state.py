@@ -6,22 +6,32 @@ folder instead. A micro-batch is then an ordinary batch query over the new rows
 hot keys are sliced as in any other query, and tables and streams share one implementation.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tidemill.sinks.tables import VersionedTable
 
 # Micro-batch n saves version n + 1, which leaves version 0 for a state to start from.
-INITIAL_VERSION = 0
+_INITIAL_VERSION = 0
 
 
 def state_table(spark: SparkSession, checkpoint: str, name: str) -> VersionedTable:
-    """The table behind a job's state called ``name``, to inspect it or to give it a start."""
+    """The table behind a job's state called ``name``."""
     return VersionedTable(spark, f"{checkpoint}/state/{name}")
 
 
+def initial_state(
+    spark: SparkSession, checkpoint: str, name: str, make: Callable[[], DataFrame]
+) -> VersionedTable:
+    """Start the state called ``name`` from ``make()``, unless the job has run before."""
+    table = state_table(spark, checkpoint, name)
+    if table.latest_version() is None:
+        table.replace(make(), _INITIAL_VERSION)
+    return table
+
+
 @dataclass(frozen=True)
 class State:
     """One operator's state, as seen by one micro-batch.
@@ -44,8 +54,13 @@ class State:
         return self.table.read(before=self._version)
 
     def load_keys_of(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-        """The rows saved with :meth:`upsert` for the keys in ``rows``, or None at first."""
-        return self.table.read(keys, before=self._version, among=rows if keys else None)
+        """The rows saved with :meth:`upsert` for the keys in ``rows``, or None at first.
+
+        Those of ``keys`` that ``rows`` does not have may take any value.
+        """
+        shared = [key for key in keys if key in rows.columns]
+        among = rows.select(*shared) if shared else None
+        return self.table.read(keys, before=self._version, among=among)
 
     def ahead_of(self, rows: DataFrame) -> DataFrame:
         """``rows`` together with all rows saved with :meth:`replace`."""
@@ -62,3 +77,15 @@ class State:
             self.defer(lambda: self.table.upsert(rows, keys, self._version))
         else:
             self.replace(rows)
+
+    def accumulate(
+        self, partials: DataFrame, keys: Sequence[str], merges: Mapping[str, Callable[[str], Column]]
+    ) -> DataFrame:
+        """Merge one row of partial aggregates per key into the state; return those keys' rows."""
+        merged = partials = self.keep(partials)
+        saved = self.load_keys_of(partials, keys)
+        if saved is not None:
+            totals = (merge(name).alias(name) for name, merge in merges.items())
+            merged = self.keep(partials.unionByName(saved).groupBy(*keys).agg(*totals))
+        self.upsert(merged, keys)
+        return merged
