@@ -70,12 +70,17 @@ class Folder:
         """Delete the folder. Only for folders that the caller itself created in this run."""
         self._fs.delete(self._path, True)
 
+    def remove_on_exit(self) -> "Folder":
+        """Like :meth:`remove`, but when the application ends."""
+        self._fs.deleteOnExit(self._path)
+        return self
+
 
 def new_scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A fresh path in the shared folder that ``spark.checkpoint.dir`` names.
+    """A new, empty folder inside the shared one that ``spark.checkpoint.dir`` names.
 
-    Data kept there survives the loss of any executor. Only a local session may leave the setting
-    out, in which case it is pointed at a temporary folder.
+    Data kept there survives the loss of any executor and lasts until the application ends. Only a
+    local session may leave the setting out, in which case it is pointed at a temporary folder.
     """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
@@ -84,4 +89,4 @@ def new_scratch_folder(spark: SparkSession, purpose: str) -> Folder:
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tidemill-"))
         root = context.getCheckpointDir()
-    return Folder(spark, f"{root}/{purpose}-{uuid.uuid4().hex}")
+    return Folder(spark, f"{root}/{purpose}-{uuid.uuid4().hex}").create().remove_on_exit()

@@ -79,11 +79,11 @@ def filter_resends(
 ) -> RunningJob:
     """Append events to ``events``, except those that already passed a moment ago."""
 
-    def first_sendings(lines: DataFrame, state: State) -> DataFrame:
-        events, identity = parse_events(lines), ["code", "event_ms"]
-        return suppress_repeats(events, identity, "seq", "received_at", ttl_ms, state, clock_slack_ms)
+    def first_sendings(events: DataFrame, state: State) -> DataFrame:
+        same = ["code", "event_ms"]
+        return suppress_repeats(events, same, "seq", "received_at", ttl_ms, state, clock_slack_ms)
 
-    stream = read_stream(spark, source, "event_lines").drop("feed_id")
+    stream = parse_events(read_stream(spark, source, "event_lines")).drop("feed_id")
     return start_with_state(stream, first_sendings, f"{output}/events", checkpoint, trigger)
 
 

@@ -1,20 +1,52 @@
-"""Jobs that land raw records in a table."""
+"""Jobs that land raw records in a table, and one that shows what lands in a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidemill.folders import new_scratch_folder
 from tidemill.operators.records import decode_records
-from tidemill.sources.lines import read_lines
+from tidemill.plans.scan import count, scan
+from tidemill.sinks.files import read_output
+from tidemill.sources.lines import ORIGIN, read_lines
 from tidemill.sources.topic import Topic
-from tidemill.streaming.batches import MicroBatch
+from tidemill.streaming.batches import MicroBatch, start_batches
 from tidemill.streaming.consumer import consume
-from tidemill.streaming.run import LIVE, RunningJob, Trigger, start_appending
+from tidemill.streaming.run import LIVE, RunningJob, Trigger, start_appending, start_printing
+from tidemill.streaming.windows import stamp_wall_clock
+
+
+def capture_lines(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    *,
+    feed_id: int = 0,
+    trigger: Trigger = LIVE,
+) -> RunningJob:
+    """Number raw lines in arrival order, stamp them with the clock and append them to ``lines``.
+
+    ``source`` is a folder of text files or ``socket://host:port``. The output folder is a source
+    for all word and event jobs, and lets them be restarted even though a socket cannot be reread.
+    """
+
+    def step(batch: MicroBatch) -> None:
+        # A task reads its splits line by line, so these ids rise with the lines of one origin.
+        lines = batch.keep(batch.rows.withColumn("_line", F.monotonically_increasing_id()))
+        numbered = scan(lines, [], [ORIGIN, "_line"], {"seq": count()}, state=batch.state("count"))
+        feed = F.lit(feed_id).cast("bigint").alias("feed_id")
+        batch.append(numbered.select("seq", "received_at", feed, "line"), f"{output}/lines")
+
+    stream = stamp_wall_clock(read_lines(spark, source), "received_at")
+    return start_batches(stream, step, checkpoint, trigger)
 
 
 def land_text(
     spark: SparkSession, source: str, output: str, checkpoint: str, *, trigger: Trigger = LIVE
 ) -> RunningJob:
     """Append every line of a growing folder of text files to ``lines``, reading no file twice."""
-    return start_appending({"lines": read_lines(spark, source)}, output, checkpoint, trigger)
+    lines = read_lines(spark, source).select("line")
+    return start_appending({"lines": lines}, output, checkpoint, trigger)
 
 
 def land_topic(
@@ -26,3 +58,10 @@ def land_topic(
         batch.append(records, f"{output}/records")
 
     return consume(spark, topic, decode_records, step, checkpoint, trigger)
+
+
+def watch(spark: SparkSession, folder: str, *, trigger: Trigger = LIVE) -> RunningJob:
+    """Show on the console the first rows of whatever another job appends to an output folder."""
+    reader = spark.readStream.schema(read_output(spark, folder).schema)
+    rows = reader.option("recursiveFileLookup", True).parquet(folder)
+    return start_printing(rows, new_scratch_folder(spark, "watch").path, trigger)

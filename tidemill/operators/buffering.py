@@ -49,7 +49,7 @@ def release_full_batches(
     waiting = pending.ahead_of(rows.withColumn(_INTAKE, F.lit(pending.batch_id).cast("bigint")))
     entries = waiting.withColumns({**lane, "_rows": F.lit(1).cast("bigint")})
     # A lane's count stands in for all its released rows. Having no intake, it sorts first.
-    entries = released.keep(released.ahead_of(entries))
+    entries = released.ahead_of(entries)
 
     size = F.sum("_rows")
     released.replace(entries.groupBy(*lane).agg((size - size % threshold).alias("_rows")))

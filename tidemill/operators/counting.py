@@ -83,8 +83,6 @@ def last_n_mean(
     newest_first = [F.desc(name) for name in order]
     is_copy = F.lit(True).alias("_is_copy")
 
-    if state:
-        rows = state.keep(rows)
     slices = Slices(rows, keys, order)
     saved = state.load_keys_of(rows, keys) if state else None
     rows = rows.withColumn("_is_copy", F.lit(False))

@@ -9,7 +9,7 @@ On a stream, give the window operators the closed windows of
 """
 
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import chain, groupby, islice
@@ -17,12 +17,13 @@ from operator import attrgetter, itemgetter
 from typing import Any, NamedTuple
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemill.operators.windows import WINDOW_START, with_window_start
 from tidemill.plans.slices import SLICE, Slices
 from tidemill.plans.sorted_groups import as_schema, map_records, map_sorted_groups
+from tidemill.session import MAX_GROUP_ROWS, setting
 from tidemill.streaming.state import State
 
 _ROWS_PER_PARTIAL_AGGREGATION = 200_000
@@ -141,26 +142,36 @@ def apply_to_windows(
     time: str,
     order: Sequence[str],
     size_ms: int,
-    function: Callable[[tuple, Bounds, Iterable[tuple]], Iterable[tuple]],
+    function: Callable[[tuple, Bounds, Collection[tuple]], Iterable[tuple]],
     schema: str,
     columns: Sequence[str] | None = None,
     passes: int = 1,
 ) -> DataFrame:
     """Call ``function(key, bounds, records)`` on each key's whole window; it yields any rows.
 
-    ``records`` holds the window's ``columns`` (all by default) in ``order`` and can be iterated
-    ``passes`` times, one after another. Spark's sorter replays it, so a function that must look at
-    a window more than once still does not need to keep it in memory.
+    ``records`` holds the window's ``columns`` (all by default) in ``order``. It has a ``len`` and
+    can be iterated ``passes`` times, one after another. A window that is too large to keep in
+    memory is streamed from Spark's sorter once per pass.
     """
     group = [*keys, WINDOW_START]
     wanted = dict.fromkeys([*group, *order, *(rows.columns if columns is None else columns)])
-    copies = F.explode(F.sequence(F.lit(1), F.lit(passes))).alias("pass_no")
-    repeated = with_window_start(rows, time, size_ms).select(*wanted, copies)
+    max_in_memory = setting(rows.sparkSession, MAX_GROUP_ROWS)
+    deliveries = F.when(F.col("window_size") > max_in_memory, passes).otherwise(1)
+    repeated = (
+        with_window_start(rows, time, size_ms)
+        .select(*wanted, F.count("*").over(Window.partitionBy(*group)).alias("window_size"))
+        .withColumn("pass_no", F.explode(F.sequence(F.lit(1), deliveries)))
+    )
 
     def call(window: tuple, records: Iterator[tuple]) -> Iterable[tuple]:
-        return function(window[:-1], _bounds(window, size_ms), _Passes(records))
+        first = next(records)
+        if first.window_size > max_in_memory:
+            whole = _Passes(chain([first], records), first.window_size)
+        else:
+            whole = [first, *records]
+        return function(window[:-1], _bounds(window, size_ms), whole)
 
-    return map_sorted_groups(repeated, group, ["pass_no", *order], call, schema)
+    return map_sorted_groups(repeated, group, ["pass_no", *order], call, schema, shuffle=False)
 
 
 def map_with_state(
@@ -195,8 +206,6 @@ def map_with_state(
         if reports_state:
             yield (*blank, True, current)
 
-    if state:
-        rows = state.keep(rows)
     entries = rows.withColumn("saved_state", F.lit(None).cast(state_type))
     saved = state.load_keys_of(rows, keys) if state else None
     if saved is not None:
@@ -213,8 +222,12 @@ def map_with_state(
 class _Passes:
     """A window's records, which Spark delivers once per pass."""
 
-    def __init__(self, records: Iterator[tuple]):
+    def __init__(self, records: Iterator[tuple], size: int):
         self._passes = groupby(records, attrgetter("pass_no"))
+        self._size = size
+
+    def __len__(self) -> int:
+        return self._size
 
     def __iter__(self) -> Iterator[tuple]:
         for _, records in self._passes:

@@ -14,7 +14,7 @@ from itertools import groupby
 from operator import attrgetter
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemill.functions.clock import window_end, window_start
@@ -73,8 +73,6 @@ def ttl_running_min(
     walked in Python. A hot key is still spread out: each of its slices is first boiled down to
     which state it leaves for any state it may be entered with, and only those tables are chained.
     """
-    if state:
-        rows = state.keep(rows)
     slices = Slices(rows.select(*keys, F.col(order).alias("place")), keys, ["place"])
     entries = rows.select(
         *keys,
@@ -200,8 +198,10 @@ def _entry_states(entries: DataFrame, slices: Slices, ttl_us: int) -> DataFrame:
     """The ``at_us`` and ``amount`` of the last write before each slice of the hot keys."""
     amount = entries.schema["amount"].dataType.simpleString()
     state = f"at_us bigint, amount {amount}"
+    earlier_slices = slices.key_window().orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    all_expired = (F.max("at_us").over(earlier_slices) + ttl_us).alias("all_expired_us")
     outcomes = map_sorted_groups(
-        entries,
+        slices.hand_on(entries, [F.max("at_us").alias("at_us")], all_expired, to=entries),
         slices.group,
         [F.desc("place")],
         partial(_slice_outcomes, ttl_us=ttl_us),
@@ -230,7 +230,8 @@ def _slice_outcomes(_: tuple, backwards: Iterator[tuple], ttl_us: int) -> Iterat
 
     Only a row that is later, or lower, than all before it can be the first to write. Going
     backwards, two sorted stacks hold those rows, and the write that follows any row is found in
-    them by bisection. Neighbours that lead to the same final state share a step.
+    them by bisection. Neighbours that lead to the same final state share a step, and the steps end
+    with one that is late enough to overwrite whatever an earlier slice may have left.
     """
     later: list[_FirstWrite] = []
     lower: list[_FirstWrite] = []
@@ -255,6 +256,8 @@ def _slice_outcomes(_: tuple, backwards: Iterator[tuple], ttl_us: int) -> Iterat
     for step, (final_state, run) in enumerate(runs, start=1):
         _, times, amounts, _ = zip(*run)
         yield step, max(times), min(amounts), *final_state
+        if row.all_expired_us is None or max(times) >= row.all_expired_us:
+            return
 
 
 def _chain_outcomes(_: tuple, steps: Iterator[tuple], ttl_us: int) -> Iterator[tuple]:

@@ -194,7 +194,7 @@ def _with_earlier_summaries(
     known = arrived = state.keep(arrived)
     saved = state.load_keys_of(arrived.select(*window), identity)
     if saved is not None:
-        known = arrived.unionByName(state.keep(saved), allowMissingColumns=True)
+        known = arrived.unionByName(saved, allowMissingColumns=True)
     merges = (merge(name).alias(name) for name, merge in _SUMMARY_MERGES.items())
     state.upsert(known.groupBy(*identity).agg(*merges), identity)
     return known

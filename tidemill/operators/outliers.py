@@ -5,8 +5,10 @@ and would lose the whole spread of a key that is stuck near a 32-bit limit.
 """
 
 import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
+from operator import mul, sub
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from tidemill.functions.numbers import WIDE
 from tidemill.plans.reuse import broadcast_if_small, join_on_keys, materialize
 from tidemill.plans.scan import count, scan, total
 from tidemill.plans.sorted_groups import map_sorted_groups
-from tidemill.session import MAX_PACKED_VALUES, setting
+from tidemill.session import MAX_GROUP_ROWS, setting
 from tidemill.streaming.state import State
 
 _BASELINE = "n_passes int, n_kept bigint, n_removed bigint, mean double, lowest int, highest int"
@@ -101,7 +103,7 @@ def clipped_baseline(
     wide_keys = (
         histogram.groupBy(*keys)
         .agg(F.count("*").alias("_width"), F.sum("copies").alias("_all"))
-        .where(F.col("_width") > setting(rows.sparkSession, MAX_PACKED_VALUES))
+        .where(F.col("_width") > setting(rows.sparkSession, MAX_GROUP_ROWS))
         .drop("_width")
     )
     clip = partial(_clip_in_task, sigmas=sigmas, max_passes=max_passes)
@@ -115,16 +117,26 @@ def clipped_baseline(
 
 
 def _clip_in_task(_: tuple, bars: Iterator[tuple], sigmas: int, max_passes: int) -> Iterator[tuple]:
-    kept = [(bar.number, bar.copies) for bar in bars]
-    n_all = sum(copies for _, copies in kept)
+    """Clip a sorted histogram. A pass only trims its two ends, so running sums give the moments."""
+    numbers, sums_before = [], [(0, 0, 0)]
+    for bar in bars:
+        n, plain_sum, squares = sums_before[-1]
+        weighted = bar.number * bar.copies
+        sums_before.append((n + bar.copies, plain_sum + weighted, squares + weighted * bar.number))
+        numbers.append(bar.number)
+
+    start, end = 0, len(numbers)
     for passes in range(max_passes + 1):
-        n, plain_sum, squares = (sum(x**p * copies for x, copies in kept) for p in (0, 1, 2))
+        n, plain_sum, squares = map(sub, sums_before[end], sums_before[start])
         limit = math.isqrt(sigmas**2 * (n * squares - plain_sum**2))
-        within = [(x, copies) for x, copies in kept if abs(n * x - plain_sum) <= limit]
-        if len(within) == len(kept) or passes == max_passes:
-            yield passes, n, n_all - n, plain_sum / n, kept[0][0], kept[-1][0]
+        within = (
+            bisect_left(numbers, plain_sum - limit, start, end, key=partial(mul, n)),
+            bisect_right(numbers, plain_sum + limit, start, end, key=partial(mul, n)),
+        )
+        if within == (start, end) or passes == max_passes:
+            yield passes, n, sums_before[-1][0] - n, plain_sum / n, numbers[start], numbers[end - 1]
             return
-        kept = within
+        start, end = within
 
 
 def _clip_on_cluster(

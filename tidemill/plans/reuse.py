@@ -16,7 +16,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     columns they need.
     """
     spark = rows.sparkSession
-    folder = new_scratch_folder(spark, "table")
+    folder = new_scratch_folder(spark, "table") / "rows"
     rows.write.parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
@@ -32,12 +32,3 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     aliases = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan with too few splits, ahead of heavy per-row work.
-
-    An input that is large enough to occupy the cluster is left as it is.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows

@@ -12,8 +12,7 @@ from enum import Enum, auto
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidemill.plans.reuse import join_on_keys
-from tidemill.plans.slices import IS_SPLIT, SLICE, Slices
+from tidemill.plans.slices import SLICE, Slices
 from tidemill.streaming.state import State
 
 
@@ -106,7 +105,6 @@ def scan(
     given_columns = rows.columns
     saved = None
     if state:
-        rows = state.keep(rows)
         saved = state.load() if retain is not None else state.load_keys_of(rows, keys)
 
     slices = Slices(rows, keys, order)
@@ -125,6 +123,9 @@ def scan(
         scanned = _scan_stage(inputs, slices, stage)
 
     if state:
+        if len(stages) > 1:
+            # The closing values depend on the earlier stages, which should not run twice.
+            inputs = scanned = state.keep(scanned)
         closing = inputs.groupBy(*keys).agg(*_reductions(folds))
         if retain is None:
             state.upsert(closing, keys)
@@ -137,14 +138,8 @@ def scan(
 
 
 def _scan_stage(inputs: DataFrame, slices: Slices, folds: Mapping[str, Fold]) -> DataFrame:
-    inside = inputs.withColumns(
-        {
-            name: fold.aggregate(_input(name)).over(fold.frame.of(slices.window(), slices.order))
-            for name, fold in folds.items()
-        }
-    )
-    if not slices.any_split:
-        return inside
+    def within_slice(name: str, fold: Fold) -> Column:
+        return fold.aggregate(_input(name)).over(fold.frame.of(slices.window(), slices.order))
 
     def carried_in(name: str, fold: Fold) -> Column:
         frame = _Frame.BEFORE if fold.frame is _Frame.SO_FAR else fold.frame
@@ -154,16 +149,12 @@ def _scan_stage(inputs: DataFrame, slices: Slices, folds: Mapping[str, Fold]) ->
         combine = F.coalesce if fold.frame is _Frame.OVERALL else fold.combine
         return combine(F.col("_carry")[name], F.col(name))
 
-    carry = F.struct(*(carried_in(name, fold) for name, fold in folds.items()))
-    # One row per slice of a hot key, so its size is bounded by the number of cut points.
-    carries = (
-        inputs.where(IS_SPLIT)
-        .groupBy(*slices.group)
-        .agg(*_reductions(folds))
-        .select(*slices.keys, SLICE, carry.alias("_carry"))
-    )
+    scanned = inputs.withColumns({name: within_slice(name, fold) for name, fold in folds.items()})
+    if not slices.any_split:
+        return scanned
+    carry = F.struct(*(carried_in(name, fold) for name, fold in folds.items())).alias("_carry")
     return (
-        join_on_keys(inside, F.broadcast(carries), [*slices.keys, SLICE], "left")
+        slices.hand_on(inputs, _reductions(folds), carry, to=scanned)
         .withColumns({name: completed(name, fold) for name, fold in folds.items()})
         .drop("_carry")
     )

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tidemill.plans.reuse import join_on_keys
 from tidemill.session import MIN_SLICE_ROWS, setting, shuffle_partitions
 
 SLICE = "_slice"
@@ -82,6 +83,18 @@ class Slices:
             rows = rows.withColumn(SLICE, F.expr(further))
         return rows.drop("_key_hash", "_cuts", "_place")
 
+    def hand_on(
+        self, rows: DataFrame, summary: Sequence[Column], carry: Column, to: DataFrame
+    ) -> DataFrame:
+        """Add to the slices in ``to`` what they need to know of their key's other slices.
+
+        The slices of the hot keys in ``rows`` are reduced to a ``summary`` each, and ``carry`` is a
+        window function over those. That makes one row per cut point, so it is safe to broadcast.
+        """
+        summaries = rows.where(IS_SPLIT).groupBy(*self.group).agg(*summary)
+        carries = F.broadcast(summaries.select(*self.keys, SLICE, carry))
+        return join_on_keys(to, carries, [*self.keys, SLICE], "left")
+
     def _find_cuts(self, rows: DataFrame, slice_rows: int) -> None:
         stride = min(slice_rows, _SAMPLES_PER_SLICE)
         rank = F.row_number().over(Window.partitionBy("_key_hash").orderBy("_place")) - 1

@@ -7,7 +7,9 @@ through Python in Arrow batches with their exact values.
 
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby, islice
+from functools import partial
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -40,12 +42,9 @@ def map_records(
     columns = rows.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        make = namedtuple("Record", columns, rename=True)._make
-        records = (
-            make(values)
-            for batch in batches
-            for values in zip(*(column.to_pylist() for column in batch.columns))
-        )
+        make = partial(tuple.__new__, namedtuple("Record", columns, rename=True))
+        values = chain.from_iterable(zip(*map(_as_list, batch.columns)) for batch in batches)
+        records = map(make, values)
         results = iter(transform(records))
         while chunk := list(islice(results, _ROWS_PER_BATCH)):
             fields = zip(zip(*chunk, strict=True), arrow_schema, strict=True)
@@ -61,19 +60,29 @@ def map_sorted_groups(
     order: Sequence[str],
     handle: Callable[[tuple, Iterator[tuple]], Iterable[tuple]],
     schema: StructType | str,
+    shuffle: bool = True,
 ) -> DataFrame:
     """Call ``handle(group values, records in order)`` once per group.
 
     It yields any number of ``schema`` tuples, which are returned behind the ``group`` columns.
     Records begin with the ``group`` columns too, followed by the others in their given order.
+    Turn ``shuffle`` off only if each group is already within one partition.
     """
     width = len(group)
     others = [name for name in rows.columns if name not in group]
 
     def by_group(records: Iterator[tuple]) -> Iterator[tuple]:
-        for values, members in groupby(records, lambda record: record[:width]):
+        for values, members in groupby(records, itemgetter(slice(width))):
             for result in handle(values, members):
                 yield (*values, *result)
 
-    ordered = rows.select(*group, *others).repartition(*group).sortWithinPartitions(*group, *order)
+    together = rows.repartition(*group) if shuffle else rows
+    ordered = together.select(*group, *others).sortWithinPartitions(*group, *order)
     return map_records(ordered, by_group, as_schema(rows.select(*group).schema, schema))
+
+
+def _as_list(column: pa.Array) -> list:
+    if pa.types.is_integer(column.type) or pa.types.is_string(column.type):
+        # Ten times as fast as to_pylist, and just as exact for these types.
+        return column.to_pandas(integer_object_nulls=True).to_numpy(object, na_value=None).tolist()
+    return column.to_pylist()

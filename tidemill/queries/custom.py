@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,8 +20,7 @@ from tidemill.operators.custom import (
 )
 from tidemill.operators.joins import window_join
 from tidemill.operators.windows import WINDOW_END, WINDOW_START
-from tidemill.plans.reuse import spread
-from tidemill.sources.captured import read_table
+from tidemill.sources.captured import read_table, read_texts
 from tidemill.sources.replay import replay_in_arrival_order
 
 WINDOW_MS = 10 * SECOND_MS
@@ -98,10 +97,10 @@ def reading_variances(readings: DataFrame) -> DataFrame:
 def median_outliers(readings: DataFrame) -> DataFrame:
     """The readings more than five median deviations from the median of their sensor's window."""
 
-    def outliers(_: tuple, window: Bounds, records: Iterable[tuple]) -> Iterator[tuple]:
-        copies = Counter(record.reading for record in records)
-        if copies.total() < 5:
+    def outliers(_: tuple, window: Bounds, records: Collection[tuple]) -> Iterator[tuple]:
+        if len(records) < 5:
             return
+        copies = Counter(record.reading for record in records)
         median = _lower_median(copies.items())
         deviation = _lower_median((abs(value - median), n) for value, n in copies.items())
         for record in records:
@@ -142,7 +141,7 @@ GUARDED_BALANCE = "seq bigint, accepted boolean, balance bigint"
 
 def custom_row_flat_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of neighbouring words in the text lines."""
-    return word_pairs(spread(read_table(spark, data_dir, "text_lines")))
+    return word_pairs(read_texts(spark, data_dir, "text_lines"))
 
 
 def custom_window_reduce(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,26 +8,25 @@ from tidemill.jobs import words as jobs
 from tidemill.operators.records import tokenize, weigh_tokens
 from tidemill.operators.sketches import estimate_distinct
 from tidemill.operators.windows import WINDOW_END, WINDOW_START, rising_keys
-from tidemill.plans.reuse import spread
-from tidemill.sources.captured import read_table
+from tidemill.sources.captured import read_texts
 from tidemill.sources.replay import replay_in_arrival_order, replay_in_time_order
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each token occurs in the documents."""
-    texts = spread(read_table(spark, data_dir, "documents").select("text"))
-    return tokenize(texts, "text").groupBy("token").agg(F.count("*").alias("n"))
+    tokens = tokenize(read_texts(spark, data_dir, "documents"), "text")
+    return tokens.groupBy("token").agg(F.count("*").alias("n"))
 
 
 def token_random_weights(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Every token of every line with a repeatable random weight from 0 to 9."""
-    lines = spread(read_table(spark, data_dir, "text_lines").select("seq", "line"))
+    lines = read_texts(spark, data_dir, "text_lines").select("seq", "line")
     return weigh_tokens(lines, seed, bound=10)
 
 
 def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words said at least five times in a minute and three times as often as the one before."""
-    words = tokenize(spread(read_table(spark, data_dir, "text_lines").drop("seq")))
+    words = tokenize(read_texts(spark, data_dir, "text_lines"))
     return rising_keys(words, ["token"], "received_at", MINUTE_MS, min_count=5, factor=3)
 
 

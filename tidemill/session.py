@@ -1,5 +1,6 @@
 """Session defaults and the library's own settings."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -8,16 +9,17 @@ from pyspark.sql import SparkSession
 MIN_SLICE_ROWS = "spark.tidemill.minSliceRows"
 JOIN_TILE_ROWS = "spark.tidemill.joinTileRows"
 MAX_BROADCAST_ROWS = "spark.tidemill.maxBroadcastRows"
-MAX_PACKED_VALUES = "spark.tidemill.maxPackedValues"
+MAX_GROUP_ROWS = "spark.tidemill.maxGroupRows"
 MIN_DELIVERIES = "spark.tidemill.minDeliveries"
 
 _DEFAULTS = {
     MIN_SLICE_ROWS: 1_024,
     JOIN_TILE_ROWS: 1_024,
     MAX_BROADCAST_ROWS: 1_000_000,
-    MAX_PACKED_VALUES: 65_536,
+    MAX_GROUP_ROWS: 65_536,
     MIN_DELIVERIES: 2,
 }
+_DEFAULTS_LOCK = threading.Lock()
 
 
 def setting(spark: SparkSession, name: str) -> int:
@@ -33,14 +35,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def defaults(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a ``with`` block, those ``values`` that the user has not set."""
-    unset = [name for name in values if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, values[name])
-    try:
-        yield
-    finally:
+    with _DEFAULTS_LOCK:
+        unset = [name for name in values if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, values[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def session_builder(app_name: str = "tidemill") -> SparkSession.Builder:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.folders import Folder
 
+_ROW_GROUP_BYTES = 64 * 2**20
 _ARRIVAL = "seq bigint, received_at timestamp"
 
 SCHEMAS = {
@@ -31,6 +32,16 @@ def read_table(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[kind]).parquet(table_path(data_dir, kind))
 
 
+def read_texts(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """:func:`read_table` for rows that each mean much work, such as texts to be tokenized.
+
+    A table too small to have a row group for every core is shared out among the cores first.
+    """
+    rows, cores = read_table(spark, data_dir, kind), spark.sparkContext.defaultParallelism
+    is_small = Folder(spark, table_path(data_dir, kind)).size() < cores * _ROW_GROUP_BYTES
+    return rows.repartition(cores, rows.columns[0]) if is_small else rows
+
+
 def table_path(data_dir: str, kind: str) -> str:
     """Where a folder of captured streams keeps the one of this ``kind``."""
     return f"{data_dir}/{kind}.parquet"

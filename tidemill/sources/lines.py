@@ -4,18 +4,26 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+ORIGIN = "origin"
+
+_FILE_SPLIT = (
+    "struct(_metadata.file_modification_time, _metadata.file_path, _metadata.file_block_start)"
+)
+
 
 def read_lines(spark: SparkSession, source: str) -> DataFrame:
     """A stream with one ``line`` per record. A record ends at LF, CR or CRLF.
 
     ``source`` is a folder of UTF-8 text files, or ``socket://host:port``. A socket is read by a
     single connection and cannot be replayed after a failure, so it only suits trying things out.
+    ``ORIGIN`` names the piece of input that a line came from, and sorts older pieces first.
     """
     address = urlsplit(source)
-    if address.scheme == "socket":
-        if not address.hostname or not address.port:
-            raise ValueError(f"a socket source is written socket://host:port, got {source!r}")
-        lines = spark.readStream.load(format="socket", host=address.hostname, port=address.port)
-    else:
+    if address.scheme != "socket":
         lines = spark.readStream.option("recursiveFileLookup", True).text(source)
-    return lines.withColumnRenamed("value", "line")
+        return lines.selectExpr("value AS line", f"{_FILE_SPLIT} AS {ORIGIN}")
+    if not address.hostname or not address.port:
+        raise ValueError(f"a socket source is written socket://host:port, got {source!r}")
+    options = {"host": address.hostname, "port": address.port, "numPartitions": 1}
+    lines = spark.readStream.load(format="socket", **options)
+    return lines.selectExpr("value AS line", f"0 AS {ORIGIN}")

@@ -25,6 +25,8 @@ from tidemill.streaming.run import CATCH_UP, FINAL, LIVE, RunningJob, Trigger
 DELIVERY = "delivery"
 
 _DELIVERY_BYTES_PER_CORE = 256 * 2**20
+# Without a shuffle every task writes a file per delivery, so many deliveries mean tiny files.
+_MAX_FILES_PER_TASK = 8
 
 
 class Replay:
@@ -46,10 +48,9 @@ class Replay:
         self.output = f"{root.path}/output"
         self.checkpoint = f"{root.path}/checkpoint"
 
-        cores = self.spark.sparkContext.defaultParallelism
-        shared_out = rows.withColumn("_share", F.pmod(F.xxhash64(*rows.columns), F.lit(cores)))
-        balanced = shared_out.hint("rebalance", DELIVERY, "_share").drop("_share")
-        balanced.write.partitionBy(DELIVERY).parquet(self._waiting.path)
+        if count > _MAX_FILES_PER_TASK:
+            rows = rows.repartitionByRange(DELIVERY, F.xxhash64(*rows.columns))
+        rows.write.partitionBy(DELIVERY).parquet(self._waiting.path)
 
     def __iter__(self) -> Iterator[Trigger]:
         """Land one delivery at a time and yield the trigger with which to run the job on it."""

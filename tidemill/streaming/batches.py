@@ -121,6 +121,6 @@ def start_with_state(
     """Append ``operator(rows, state)`` of every micro-batch of ``stream`` to ``folder``."""
 
     def step(batch: MicroBatch) -> None:
-        batch.append(operator(batch.rows, batch.state("keys")), folder)
+        batch.append(operator(batch.keep(batch.rows), batch.state("keys")), folder)
 
     return start_batches(stream, step, checkpoint, trigger)

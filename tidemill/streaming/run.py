@@ -140,6 +140,8 @@ def _stream_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
             f"{_STREAMING}.state.RocksDBStateStoreProvider"
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Counting the state's rows would cost a lookup for every write.
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         # Sessions are merged before the shuffle, so a hot key arrives as a few partial sessions.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
         "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",

@@ -59,8 +59,10 @@ class State:
         Those of ``keys`` that ``rows`` does not have may take any value.
         """
         shared = [key for key in keys if key in rows.columns]
-        among = rows.select(*shared) if shared else None
-        return self.table.read(keys, before=self._version, among=among)
+        if not shared:
+            return self.load()
+        saved = self.table.read(keys, before=self._version, among=rows.select(*shared))
+        return None if saved is None else self.keep(saved)
 
     def ahead_of(self, rows: DataFrame) -> DataFrame:
         """``rows`` together with all rows saved with :meth:`replace`."""
