@@ -5,8 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from tests.feeds import Feed
 from tests.odd_tables import write_odd_tables
-from tidemill.session import session_builder
+from tidemill.session import MIN_SLICE_ROWS, session_builder
+
+_QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +18,9 @@ def spark(tmp_path_factory):
         session_builder("tidemill-tests")
         .master("local[*]")
         .config("spark.driver.memory", "3g")
+        # The inputs are tiny, so large memory pages and the optimising compiler never pay off.
+        .config("spark.buffer.pageSize", "1m")
+        .config("spark.driver.extraJavaOptions", _QUICK_START_JVM)
         .config("spark.log.level", "ERROR")
         .config("spark.sql.shuffle.partitions", "8")
         # A zone with daylight saving and a half-hour offset: no result may depend on it.
@@ -51,3 +57,15 @@ def data_dirs(tmp_path_factory):
         "odd": write_odd_tables(tmp_path_factory.mktemp("odd"), n_rows=3_000),
         "empty": write_odd_tables(tmp_path_factory.mktemp("empty"), n_rows=0),
     }
+
+
+@pytest.fixture
+def feed(spark, tmp_path_factory):
+    """Make a new :class:`Feed` for a kind of captured stream or for a schema."""
+    return lambda kind: Feed(spark, tmp_path_factory.mktemp("feed"), kind)
+
+
+@pytest.fixture
+def fine_slices(configure):
+    """Treat any key with more than a few rows as hot."""
+    configure(MIN_SLICE_ROWS, 4)

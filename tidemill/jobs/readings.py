@@ -1,5 +1,7 @@
 """Jobs over a stream of sensor readings."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.functions.clock import SECOND_MS
@@ -8,10 +10,10 @@ from tidemill.operators.expiry import state_lifetimes
 from tidemill.operators.outliers import running_anomalies
 from tidemill.operators.windows import window_stats
 from tidemill.sources.captured import read_stream
-from tidemill.streaming.batches import start_with_state
-from tidemill.streaming.run import LIVE, RunningJob, Trigger, start_appending
+from tidemill.streaming.batches import MicroBatch, start_batches, start_with_state
+from tidemill.streaming.run import LIVE, RunningJob, Trigger, start_appending, with_end_marker
 from tidemill.streaming.state import State
-from tidemill.streaming.windows import watermarked
+from tidemill.streaming.windows import hold_open_windows, watermarked
 
 
 def watermarked_statistics(
@@ -87,5 +89,30 @@ def flag_anomalies(
     return start_with_state(readings, flag, f"{output}/anomalies", checkpoint, trigger)
 
 
+def custom_windows(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    *,
+    operator: Callable[[DataFrame], DataFrame],
+    size_ms: int = 10 * SECOND_MS,
+    delay_ms: int = 0,
+    trigger: Trigger = LIVE,
+) -> RunningJob:
+    """Append to ``windows`` what ``operator`` makes of the readings of the windows that close.
+
+    The operator is written for a table. It gets each window of the receiver's clock once and
+    whole, however many micro-batches the window spanned.
+    """
+
+    def step(batch: MicroBatch) -> None:
+        windows = hold_open_windows(batch, batch.keep(batch.rows), "received_at", size_ms, delay_ms)
+        batch.append(operator(windows.closed), f"{output}/windows")
+
+    readings = with_end_marker(read_stream(spark, source, "readings"), checkpoint, trigger)
+    return start_batches(readings, step, checkpoint, trigger)
+
+
 def _arrivals(spark: SparkSession, source: str) -> DataFrame:
     return read_stream(spark, source, "readings").select("seq", "sensor", "reading")

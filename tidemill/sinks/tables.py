@@ -1,7 +1,6 @@
 """A Parquet table that can be replaced or upserted without changing any file in place."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +10,8 @@ from tidemill.folders import Folder
 from tidemill.plans.reuse import join_on_keys
 from tidemill.sinks.files import write_once
 
+_KIND = "version_kind"
+_NUMBER = "version_no"
 _FULL = "full"
 _CHANGES = "changes"
 _MAX_CHANGE_SETS = 15
@@ -20,10 +21,6 @@ class _Version(NamedTuple):
     number: int
     kind: str
 
-    @property
-    def name(self) -> str:
-        return f"{self.kind}-{self.number:010d}"
-
 
 class VersionedTable:
     """A folder of numbered versions, each holding either all rows or only the changed ones.
@@ -52,13 +49,13 @@ class VersionedTable:
         ``keys`` are those the table is upserted by. ``before`` leaves out that version and later
         ones. ``among``, a table of key columns, selects rows ahead of any shuffle.
         """
-        parts = self._parts(self._current(before))
-        if not parts:
+        versions = self._current(before)
+        if not versions:
             return None
-        rows = reduce(DataFrame.unionByName, parts)
+        rows = self._rows_of(versions)
         if among is not None:
             rows = join_on_keys(rows, among.distinct(), among.columns, "left_semi")
-        return _newest(rows, keys) if len(parts) > 1 else rows.drop("_version")
+        return _newest(rows, keys) if len(versions) > 1 else rows.drop(_NUMBER)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole content of the table, by default as the next version."""
@@ -77,8 +74,8 @@ class VersionedTable:
         if not current:
             self.replace(rows, number)
         elif len(current) > _MAX_CHANGE_SETS:
-            parts = [rows.withColumn("_version", F.lit(number)), *self._parts(current)]
-            self.replace(_newest(reduce(DataFrame.unionByName, parts), keys), number)
+            everything = self._rows_of(current).unionByName(rows.withColumn(_NUMBER, F.lit(number)))
+            self.replace(_newest(everything, keys), number)
         else:
             self._write(rows, _Version(number, _CHANGES))
 
@@ -86,9 +83,16 @@ class VersionedTable:
         """A function of rows and batch number that upserts into this table."""
         return lambda rows, batch_id: self.upsert(rows, keys, batch_id)
 
+    def _folder_of(self, version: _Version) -> Folder:
+        return self.folder / f"{_KIND}={version.kind}/{_NUMBER}={version.number}"
+
     def _versions(self) -> list[_Version]:
-        names = (name.partition("-") for name in self.folder.names())
-        return sorted(_Version(int(n), kind) for kind, _, n in names if kind in (_FULL, _CHANGES))
+        return sorted(
+            _Version(int(name.partition("=")[2]), kind)
+            for kind in (_FULL, _CHANGES)
+            for name in (self.folder / f"{_KIND}={kind}").names()
+            if name.startswith(_NUMBER)
+        )
 
     def _next(self) -> int:
         latest = self.latest_version()
@@ -100,28 +104,24 @@ class VersionedTable:
         start = max((at for at, v in enumerate(versions) if v.kind == _FULL), default=0)
         return versions[start:]
 
-    def _parts(self, versions: Sequence[_Version]) -> list[DataFrame]:
-        return [
-            self.spark.read.parquet(f"{self.folder.path}/{version.name}").withColumn(
-                "_version", F.lit(version.number)
-            )
-            for version in versions
-        ]
+    def _rows_of(self, versions: Sequence[_Version]) -> DataFrame:
+        paths = (self._folder_of(version).path for version in versions)
+        return self.spark.read.option("basePath", self.folder.path).parquet(*paths).drop(_KIND)
 
     def _write(self, rows: DataFrame, version: _Version) -> None:
-        if write_once(rows, self.folder / version.name):
+        if write_once(rows, self._folder_of(version)):
             self._written.append(version)
 
     def _remove_superseded(self, newest: int) -> None:
         # The content before the newest version stays, for a retried batch and for slow readers.
         previous = self._current(before=newest)
         while previous and self._written and self._written[0] < previous[0]:
-            (self.folder / self._written.pop(0).name).remove()
+            self._folder_of(self._written.pop(0)).remove()
 
 
 def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     if not keys:
         raise ValueError("an upserted table must be read with the keys it was upserted by")
-    columns = [name for name in rows.columns if name != "_version"]
-    values = [F.max_by(name, "_version").alias(name) for name in columns if name not in keys]
+    columns = [name for name in rows.columns if name != _NUMBER]
+    values = [F.max_by(name, _NUMBER).alias(name) for name in columns if name not in keys]
     return rows.groupBy(*keys).agg(*values).select(*columns)

@@ -77,7 +77,7 @@ def hold_open_windows(
     ms = F.unix_millis(time)
     end = window_end(ms, size_ms)
     waiting = batch.state("open_windows")
-    rows = batch.keep(waiting.ahead_of(rows.withColumn("_is_new", F.lit(True))))
+    rows = waiting.ahead_of(rows.withColumn("_is_new", F.lit(True)))
     # The latest row is always still waiting, so the waiting rows tell the earlier watermark.
     earlier, greatest = rows.agg(F.max(F.when(F.isnull("_is_new"), ms)), F.max(ms)).first()
     earlier_watermark, watermark = (
