@@ -7,7 +7,7 @@ import pytest
 
 from tests.feeds import Feed
 from tests.odd_tables import write_odd_tables
-from tidemill.session import MIN_SLICE_ROWS, session_builder
+from tidemill.session import MIN_HOT_KEY_ROWS, session_builder
 
 _QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
@@ -68,4 +68,4 @@ def feed(spark, tmp_path_factory):
 @pytest.fixture
 def fine_slices(configure):
     """Treat any key with more than a few rows as hot."""
-    configure(MIN_SLICE_ROWS, 4)
+    configure(MIN_HOT_KEY_ROWS, 8)

@@ -21,10 +21,10 @@ def at(ms: float) -> datetime:
     return datetime(1970, 1, 1, tzinfo=UTC) + timedelta(milliseconds=ms)
 
 
-def sale(offset: int, value: str | bytes | None, partition: int = 0, ms: int | None = None) -> tuple:
-    """A topic record, by default appended as many seconds after the epoch as its offset says."""
+def sale(offset: int, value: str | bytes | None, partition: int = 0) -> tuple:
+    """A topic record, appended as many seconds after the epoch as its offset says."""
     value = value.encode() if isinstance(value, str) else value
-    return offset, partition, "sales", at(offset * 1000 if ms is None else ms), None, value
+    return offset, partition, "sales", at(offset * 1000), None, value
 
 
 class Feed:
@@ -52,7 +52,8 @@ class Feed:
         return self.spark.read.schema(self.schema).parquet(str(self.folder))
 
     def run(self, job, trigger=CATCH_UP, **options) -> "Feed":
-        job(self.spark, self.source, self.output, self.checkpoint, trigger=trigger, **options).wait()
+        folders = self.source, self.output, self.checkpoint
+        job(self.spark, *folders, trigger=trigger, **options).wait()
         return self
 
     def through(self, operator, *batches):

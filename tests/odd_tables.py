@@ -30,11 +30,11 @@ _TYPES = {
     ),
 }
 
-_NAMES = [None, "", " ", "a", "A", "a ", "\xe9", "é", "\U0001f30a", "￮", "x" * 3000]
-_SPACES = [" ", "  ", "\t", "\x0b", "\x0c", "\n", "\r", "\r\n", "\xa0", "　", "\x1c", "\x85"]
+_NAMES = [None, "", " ", "a", "A", "a ", "\xe9", "e\u0301", "\U0001f30a", "\uffee", "x" * 3000]
+_SPACES = [" ", "  ", "\t", "\x0b", "\x0c", "\n", "\r", "\r\n", "\xa0", "\u3000", "\x1c", "\x85"]
 _ODD_EVENT_LINES = [
     *(None, "", ",", "code,time", "k", "k,", "k,,", ",5", "k,-5", "k,0", "k,5x", "k,5_", "k,1.5"),
-    *("k\xe9y,7", "k,٣", "k,000000000000001", "k,00000000000001", "k,12\n", "\nk,12"),
+    *("k\xe9y,7", "k,\u0663", "k,000000000000001", "k,00000000000001", "k,12\n", "\nk,12"),
 ]
 _ODD_SALES = [
     *(None, b"", b"|", b"|||", b"k|m|", b"k|m", b"k|m|1|x", b"||3", b"k||4", b"k|m|7||", b"{}"),

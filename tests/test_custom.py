@@ -1,8 +1,9 @@
 """A caller's own functions, on tables and on streams."""
 
+from operator import concat
+
 import pytest
 from pyspark.errors import PythonException
-from pyspark.sql import functions as F
 
 from tests.feeds import at
 from tests.support import rows_of
@@ -44,12 +45,9 @@ def test_a_flat_map_gives_the_same_rows_on_a_stream(feed):
 @pytest.mark.parametrize("associative", [False, True])
 def test_a_reduce_keeps_the_arrival_order(spark, fine_slices, associative):
     letters = "the quick brown fox jumps over the lazy dog"
+    rows = one_window(spark, letters, "string")
     folded = reduce_windows(
-        one_window(spark, letters, "string"),
-        *(["key"], "time", ["seq"], "value", 10),
-        combine=str.__add__,
-        schema="text string",
-        associative=associative,
+        rows, ["key"], "time", ["seq"], "value", 10, concat, "text string", associative=associative
     )
     assert rows_of(folded) == [("a", 0, letters)]
 
@@ -69,7 +67,9 @@ def test_a_window_too_large_for_memory_is_streamed_once_per_pass(spark, configur
 
     def run(passes):
         rows, schema = one_window(spark, range(6)), "name string, end_ms bigint, value int"
-        found = apply_to_windows(rows, ["key"], "time", ["seq"], 10, above_average, schema, None, passes)
+        found = apply_to_windows(
+            rows, ["key"], "time", ["seq"], 10, above_average, schema, passes=passes
+        )
         return rows_of(found, "name", "end_ms", "value")
 
     configure(MAX_GROUP_ROWS, 5)

@@ -53,7 +53,7 @@ def test_a_window_closes_at_its_last_millisecond(feed):
     seconds = [33.998, 21, 33.999, 21]
     events = parse_events(feed("event_lines").deliver(*map(event, range(4), seconds)).table())
     marked = watermarks.mark_late(events, watermarks.window_closers(events, CLOCK), CLOCK)
-    assert rows_of(marked.where("is_late"), "seq", "closer.seq") == [(3, 2)]
+    assert rows_of(marked.where("is_late"), "seq", "closer") == [(3, 2)]
     assert rows_of(watermarks.watermark_trace(events, CLOCK).where("is_late"), "seq") == [(3,)]
 
 

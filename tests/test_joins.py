@@ -71,8 +71,21 @@ def test_a_heavy_group_is_spread_over_tasks_and_each_pair_is_found_once(spark, c
 
 
 def test_statistics_without_pairs_equal_those_of_the_pairs(spark, data_dirs):
-    ages, sexes = (read_table(spark, data_dirs["odd"], f"{kind}_records") for kind in ("age", "sex"))
+    ages = read_table(spark, data_dirs["odd"], "age_records")
+    sexes = read_table(spark, data_dirs["odd"], "sex_records")
     found = pair_statistics(ages, sexes, ["person_name"], "event_at", 3_000, "age", "sex", 3_000)
     of_age = [aggregate("age") for aggregate in (F.count, F.sum, F.min, F.max, F.avg)]
     pairs = jobs.person_records(ages, sexes, 3_000).groupBy("sex", "window_start_ms")
     assert_same_rows(found.collect(), pairs.agg(F.count("*"), *of_age).collect())
+
+
+def test_a_stream_keeps_the_tiles_of_a_heavy_name_across_a_restart(feed, configure):
+    configure(JOIN_TILE_ROWS, 4)
+    ages, sexes = feed("age_records"), feed("sex_records")
+    for first_seq, count in [(0, 10), (10, 20)]:
+        ages.deliver(*facts(*[("unknown", 22, 1_000)] * count, first_seq=first_seq))
+        sexes.deliver(*facts(*[("unknown", "9", 2_000)] * (count // 2), first_seq=first_seq))
+        persons = join(ages, sexes, delay_ms=10_000)
+    assert rows_of(ages.saved_state("grids")) == [("unknown", 3, 2)]
+    sex_seqs = [*range(5), *range(10, 20)]
+    assert rows_of(persons, "age_seq", "sex_seq") == [(a, s) for a in range(30) for s in sex_seqs]

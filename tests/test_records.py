@@ -90,7 +90,8 @@ def test_sales_are_classified_with_their_reason(spark):
         "a|x|5\n": ("bad_amount", 3, None, None),
         "a|x|2147483648": ("bad_amount", 3, None, None),
     }
-    topic = spark.createDataFrame([sale(*row) for row in enumerate(expected)], SCHEMAS["sales_topic"])
+    fetched = [sale(offset, value) for offset, value in enumerate(expected)]
+    topic = spark.createDataFrame(fetched, SCHEMAS["sales_topic"])
     classified = records.classify_sales(topic)
     found = rows_of(classified, "msg_offset", "status", "n_fields", "sale_key", "amount")
     assert [row[1:] for row in found] == list(expected.values())
@@ -104,7 +105,8 @@ def test_event_lines_are_parsed_like_a_plain_split(spark, texts):
         fields = split_dropping_trailing(r"\W+", text)
         if len(fields) < 2:
             return "no_time", None, None
-        return ("ok", fields[0], int(fields[1])) if fields[1].isdigit() else ("bad_time", None, None)
+        code, time = fields[:2]
+        return ("ok", code, int(time)) if time.isdigit() else ("bad_time", None, None)
 
     classified = records.classify_event_lines(lines(spark, *texts))
     expected = [(seq, *verdict(text)) for seq, text in enumerate(texts)]

@@ -38,7 +38,8 @@ def check_lag_quantiles(rows, db):
         WITH {EVENTS} SELECT feed_id, {floor_to("received_ms", 600_000)},
                              list_sort(list(received_ms - event_ms))
         FROM events GROUP BY 1, 2""").fetchall()
-    assert_same_rows([row[:4] for row in rows], [(*key, len(lags), lags[-1]) for *key, lags in exact])
+    counts_and_maxima = [(*key, len(lags), lags[-1]) for *key, lags in exact]
+    assert_same_rows([row[:4] for row in rows], counts_and_maxima)
     for row, (*_, lags) in zip(sorted(rows), sorted(exact)):
         assert row.p50_ms <= row.p95_ms <= row.p99_ms
         for share, estimate in zip((0.5, 0.95, 0.99), row[4:]):
@@ -48,7 +49,8 @@ def check_lag_quantiles(rows, db):
 
 
 def check_hot_keys(rows, db):
-    counts = dict(db.sql(f"WITH {SALES} SELECT sale_key, count(*) FROM sales GROUP BY 1").fetchall())
+    exact = db.sql(f"WITH {SALES} SELECT sale_key, count(*) FROM sales GROUP BY 1")
+    counts = dict(exact.fetchall())
     n = sum(counts.values())
     found = {row.sale_key for row in rows}
     assert len(found) == len(rows)
@@ -126,7 +128,8 @@ def check_wall_clock_totals(rows, db):
 def check_wall_clock_windows(rows, db):
     last_firings = {}
     for row in sorted(rows, key=lambda row: row.fire_ms):
-        assert row.window_start_ms <= row.fire_ms < row.window_end_ms == row.window_start_ms + 10_000
+        assert row.window_start_ms <= row.fire_ms < row.window_end_ms
+        assert row.window_end_ms - row.window_start_ms == 10_000
         assert row.n > last_firings.get((row.token, row.window_start_ms), 0)
         last_firings[row.token, row.window_start_ms] = row.n
     counted = defaultdict(int)
@@ -155,7 +158,8 @@ def results(request, spark, data_dirs):
         frame = REPORTS[name](spark, data_dirs[dataset])
         return frame.dtypes, frame.collect()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(max_workers=4)
     yield {(case["name"], case["dataset"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)

@@ -20,7 +20,8 @@ TOTALS = [("a", 10), ("b", 5), ("a", 14), ("a", 17), ("a", 10), ("", 3), ("b", 6
 
 
 def totals(topic):
-    return [row[1:] for row in rows_of(topic.read("totals"), "msg_offset", "sale_key", "running_total")]
+    written = rows_of(topic.read("totals"), "msg_offset", "sale_key", "running_total")
+    return [row[1:] for row in written]
 
 
 def test_totals_resume_and_ignore_redeliveries(feed):
@@ -126,8 +127,8 @@ def test_a_sink_that_fails_after_writing_gets_the_same_batch_again(spark, feed,
 
 def test_an_alert_is_not_repeated_after_falling_back_and_restarting(feed):
     topic = feed("sales_topic")
-    topic.deliver(sale(0, "a|x|10"), sale(1, "a|x|-10")).run(jobs.target_alerts, targets=[10, 20, 30])
-    topic.deliver(sale(2, "a|x|35")).run(jobs.target_alerts, targets=[10, 20, 30])
+    for sales in ([sale(0, "a|x|10"), sale(1, "a|x|-10")], [sale(2, "a|x|35")]):
+        topic.deliver(*sales).run(jobs.target_alerts, targets=[10, 20, 30])
     assert rows_of(topic.read("alerts"), "target", "msg_offset") == [(10, 0), (20, 2), (30, 2)]
 
 

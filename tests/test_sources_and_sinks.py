@@ -32,7 +32,8 @@ def test_captured_lines_are_numbered_through_splits_files_and_restarts(spark, fe
     configure("spark.sql.files.maxPartitionBytes", 4_096)
     files = feed("text")
     for first in range(1, 6_000, 2_000):
-        (files.folder / f"{first:04}.txt").write_text("\n".join(map(str, range(first, first + 2_000))))
+        numbers = map(str, range(first, first + 2_000))
+        (files.folder / f"{first:04}.txt").write_text("\n".join(numbers))
         if first > 1:
             files.run(ingest.capture_lines, feed_id=7)
     captured = read_landed(spark, f"{files.output}/lines", "event_lines").dropna()
@@ -46,7 +47,9 @@ def test_a_socket_is_addressed_by_host_and_port(spark):
 
 
 def test_kafka_records_get_the_columns_of_a_captured_topic(spark):
-    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    schema = (
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    )
     records = from_kafka(spark.createDataFrame([(None, b"v", "sales", 2, 5, at(5_000))], schema))
     captured = spark.createDataFrame([sale(5, "v", partition=2)], SCHEMAS["sales_topic"])
     assert (records.dtypes, records.collect()) == (captured.dtypes, captured.collect())
@@ -58,7 +61,8 @@ def test_kafka_records_get_the_columns_of_a_captured_topic(spark):
 
 
 @pytest.mark.parametrize(
-    "where", [{}, {"folder": "f", "brokers": "b"}, {"brokers": "b"}, {"folder": "f", "starting": "x"}]
+    "where",
+    [{}, {"folder": "f", "brokers": "b"}, {"brokers": "b"}, {"folder": "f", "starting": "x"}],
 )
 def test_an_unclear_topic_is_refused(where):
     with pytest.raises(ValueError):
@@ -111,7 +115,7 @@ def test_watching_an_output_reads_all_of_it(spark, tmp_path):
 
 def test_upserts_are_compacted_and_only_the_writers_own_versions_are_removed(spark, tmp_path):
     def row(key, value):
-        return spark.sql("SELECT int(:key) AS key, int(:value) AS value", {"key": key, "value": value})
+        return spark.sql("SELECT int(?) AS key, int(?) AS value", [key, value])
 
     VersionedTable(spark, str(tmp_path)).upsert(row(9, 9), ["key"])
     table = VersionedTable(spark, str(tmp_path))

@@ -82,5 +82,6 @@ def test_the_live_table_shows_an_open_window_and_survives_a_repeated_batch(spark
 def test_wall_clock_state_lasts_for_its_time_to_live(feed):
     deltas = feed("keyed_values")
     for seq, ttl_ms in enumerate([3_600_000, 3_600_000, 1]):
-        deltas.deliver((seq, at(0), 1, 5)).run(values.wall_clock_totals, ttl_ms=ttl_ms)
+        deltas.deliver((seq, at(0), 1, 5))
+        deltas.run(values.expiring_totals, wall_clock=True, ttl_ms=ttl_ms)
     assert rows_of(deltas.read("records"), "seq", "running_total") == [(0, 5), (1, 10), (2, 5)]

@@ -44,12 +44,13 @@ COMMANDS: list[Callable] = [
     events.publish_on_time_summaries,
     events.merge_late_events,
     readings.watermarked_statistics,
+    readings.early_sums,
     readings.sensor_lifetimes,
     readings.moving_means,
     readings.flag_anomalies,
     values.keyed_state,
     values.expiring_minimum,
-    values.wall_clock_totals,
+    values.expiring_totals,
     values.live_window_sums,
     persons.join_persons,
     persons.age_statistics,
@@ -83,7 +84,7 @@ _OPTION_BY_TYPE = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command to its end. Interrupting a streaming job stops it and keeps its checkpoint."""
+    """Run one command to its end. An interrupt stops a streaming job and keeps its checkpoint."""
     command, arguments = parse(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tidemill").setLevel(logging.INFO)

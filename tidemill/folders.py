@@ -51,9 +51,13 @@ class Folder:
         self._fs.mkdirs(self._path)
         return self
 
+    def draft(self) -> "Folder":
+        """An unused path beside this one that Spark's readers skip."""
+        return self.parent / f"_draft-{uuid.uuid4().hex}"
+
     def write_text(self, text: str) -> None:
         """Create a small file with this content, which appears whole or not at all."""
-        draft = self.parent / f"_draft-{uuid.uuid4().hex}"
+        draft = self.draft()
         stream = self._fs.create(draft._path, False)
         try:
             stream.write(text.encode())

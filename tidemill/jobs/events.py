@@ -19,6 +19,7 @@ from tidemill.operators.windows import (
     event_spans,
     merge_event_spans,
 )
+from tidemill.sinks.files import write_new
 from tidemill.sinks.tables import VersionedTable
 from tidemill.sources.captured import read_landed, read_stream
 from tidemill.streaming.batches import MicroBatch, start_batches, start_with_state
@@ -113,8 +114,8 @@ def validate_event_lines(
     With ``strict``, an unusable line fails the job instead, and nothing is written.
     """
     lines = classify_event_lines(read_landed(spark, source, "event_lines"), strict)
-    usable_events(lines).write.parquet(f"{output}/events")
-    rejected_lines(lines).write.parquet(f"{output}/quarantine")
+    write_new(usable_events(lines), f"{output}/events")
+    write_new(rejected_lines(lines), f"{output}/quarantine")
 
 
 def backfill_summaries(

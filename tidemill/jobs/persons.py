@@ -1,12 +1,10 @@
 """Jobs that join a stream of ages and a stream of sexes by name within event-time windows."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.clock import MINUTE_MS, SECOND_MS
-from tidemill.operators.joins import hot_key_hashes, pair_statistics, window_join
+from tidemill.operators.joins import heavy_key_grids, pair_statistics, window_join
 from tidemill.sinks.tables import VersionedTable
 from tidemill.sources.captured import read_landed, read_stream, require_column
 from tidemill.streaming.batches import MicroBatch, start_batches
@@ -22,7 +20,7 @@ _KINDS = ("age_records", "sex_records")
 
 
 def person_records(
-    ages: DataFrame, sexes: DataFrame, size_ms: int, hot_names: Sequence[int] = ()
+    ages: DataFrame, sexes: DataFrame, size_ms: int, grids: DataFrame | None = None
 ) -> DataFrame:
     """One person record per age and sex of the same name and window, from tables or streams."""
 
@@ -35,7 +33,7 @@ def person_records(
         ]
 
     ages, sexes = ages.select(_NAME, _TIME, "seq", "age"), sexes.select(_NAME, _TIME, "seq", "sex")
-    return window_join(ages, sexes, [_NAME], _TIME, _TIME, size_ms, person, hot_names)
+    return window_join(ages, sexes, [_NAME], _TIME, _TIME, size_ms, person, grids)
 
 
 def join_persons(
@@ -61,13 +59,13 @@ def join_persons(
             for stream, kind in zip(streams, _KINDS)
         ]
 
-    def find_hot_names() -> DataFrame:
-        landed = (read_landed(spark, *side).select(_NAME) for side in zip((ages, sexes), _KINDS))
-        return hot_key_hashes(DataFrame.union(*landed), [_NAME])
+    def tile_heavy_names() -> DataFrame:
+        history = (read_landed(spark, *side) for side in zip((ages, sexes), _KINDS))
+        return heavy_key_grids(*history, [_NAME], _TIME, size_ms)
 
-    # Waiting records are laid out by the hot names, so those are fixed at the job's first start.
-    hot_names = initial_state(spark, checkpoint, "hot_names", find_hot_names).read()
-    persons = person_records(*streams, size_ms, [row.key_hash for row in hot_names.collect()])
+    # Waiting records are stored by tile, so the tiles are fixed at the job's first start.
+    grids = initial_state(spark, checkpoint, "grids", tile_heavy_names).read()
+    persons = person_records(*streams, size_ms, grids)
     return start_appending({"persons": persons}, output, checkpoint, trigger)
 
 

@@ -8,13 +8,15 @@ from tidemill.functions.clock import SECOND_MS
 from tidemill.operators.counting import last_n_mean
 from tidemill.operators.expiry import state_lifetimes
 from tidemill.operators.outliers import running_anomalies
-from tidemill.operators.windows import window_stats
+from tidemill.operators.windows import early_firing_sum, window_stats
 from tidemill.sources.captured import read_stream
 from tidemill.streaming.batches import MicroBatch, start_batches, start_with_state
 from tidemill.streaming.run import LIVE, RunningJob, Trigger, start_appending, with_end_marker
 from tidemill.streaming.state import State
 from tidemill.streaming.windows import hold_open_windows, watermarked
 
+_KEY = ["sensor"]
+
 
 def watermarked_statistics(
     spark: SparkSession,
@@ -32,10 +34,28 @@ def watermarked_statistics(
     """
     readings = read_stream(spark, source, "readings")
     timed = watermarked(readings, "event_at", delay_ms, checkpoint, trigger)
-    windows = window_stats(timed, ["sensor"], "event_at", "reading", size_ms)
+    windows = window_stats(timed, _KEY, "event_at", "reading", size_ms)
     return start_appending({"windows": windows}, output, checkpoint, trigger)
 
 
+def early_sums(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    *,
+    size_ms: int = 10 * SECOND_MS,
+    fire_every_ms: int = 5 * SECOND_MS,
+    delay_ms: int = 0,
+    trigger: Trigger = LIVE,
+) -> RunningJob:
+    """Append each sensor's sum so far to ``firings`` at regular times while its window fills."""
+    readings = read_stream(spark, source, "readings")
+    timed = watermarked(readings, "received_at", delay_ms, checkpoint, trigger)
+    firings = early_firing_sum(timed, _KEY, "received_at", "reading", size_ms, fire_every_ms)
+    return start_appending({"firings": firings}, output, checkpoint, trigger)
+
+
 def sensor_lifetimes(
     spark: SparkSession,
     source: str,
@@ -49,7 +69,7 @@ def sensor_lifetimes(
     """Append a summary of a sensor's burst to ``lifetimes`` once the sensor has fallen silent."""
     readings = read_stream(spark, source, "readings")
     timed = watermarked(readings, "received_at", delay_ms, checkpoint, trigger)
-    lifetimes = state_lifetimes(timed, ["sensor"], "received_at", "reading", ttl_ms)
+    lifetimes = state_lifetimes(timed, _KEY, "received_at", "reading", ttl_ms)
     return start_appending({"lifetimes": lifetimes}, output, checkpoint, trigger)
 
 
@@ -65,7 +85,7 @@ def moving_means(
     """Append every reading to ``means`` with the mean of its sensor's last arrivals."""
 
     def means(readings: DataFrame, state: State) -> DataFrame:
-        return last_n_mean(readings, ["sensor"], ["seq"], "reading", last_n, state)
+        return last_n_mean(readings, _KEY, ["seq"], "reading", last_n, state)
 
     return start_with_state(_arrivals(spark, source), means, f"{output}/means", checkpoint, trigger)
 
@@ -83,7 +103,7 @@ def flag_anomalies(
     """Append the readings that are far from all their sensor sent before to ``anomalies``."""
 
     def flag(readings: DataFrame, state: State) -> DataFrame:
-        return running_anomalies(readings, ["sensor"], ["seq"], "reading", sigmas, min_history, state)
+        return running_anomalies(readings, _KEY, ["seq"], "reading", sigmas, min_history, state)
 
     readings = _arrivals(spark, source)
     return start_with_state(readings, flag, f"{output}/anomalies", checkpoint, trigger)

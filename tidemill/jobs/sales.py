@@ -29,6 +29,7 @@ from tidemill.operators.running import (
     running_total_since_opening,
 )
 from tidemill.operators.sketches import dominant_keys, frequency_sketch
+from tidemill.sinks.files import write_new
 from tidemill.sinks.tables import VersionedTable
 from tidemill.sources.topic import TOPIC_ORDER, Topic, appended_before
 from tidemill.streaming.batches import MicroBatch
@@ -92,8 +93,8 @@ def snapshot_totals(spark: SparkSession, topic: Topic, output: str, *, before_ms
     """
     history = topic.landed(spark).where(appended_before(before_ms))
     totals = parse_sales(history).distinct().groupBy(*_KEY).agg(F.sum("amount").alias("total"))
-    totals.write.parquet(f"{output}/totals")
-    positions_of(history).write.parquet(f"{output}/positions")
+    write_new(totals, f"{output}/totals")
+    write_new(positions_of(history), f"{output}/positions")
 
 
 def buffered_sink(
@@ -247,8 +248,8 @@ def strict_load(
 def validate_sales(spark: SparkSession, topic: Topic, output: str) -> None:
     """Write the stored valid sales to ``sales``, and all other records to ``quarantine``."""
     records = topic.landed(spark)
-    parse_sales(records).distinct().write.parquet(f"{output}/sales")
-    rejected_records(classify_sales(records)).distinct().write.parquet(f"{output}/quarantine")
+    write_new(parse_sales(records).distinct(), f"{output}/sales")
+    write_new(rejected_records(classify_sales(records)).distinct(), f"{output}/quarantine")
 
 
 def _consume_sales(

@@ -17,7 +17,9 @@ from tidemill.streaming.run import LIVE, RunningJob, Trigger
 from tidemill.streaming.state import State
 from tidemill.streaming.windows import stamp_wall_clock
 
-WINDOW_SUM_KEYS = ["key_id", WINDOW_START]
+_KEY = ["key_id"]
+
+WINDOW_SUM_KEYS = [*_KEY, WINDOW_START]
 
 
 def keyed_state(
@@ -35,7 +37,7 @@ def keyed_state(
     """
 
     def track(rows: DataFrame, state: State) -> DataFrame:
-        return running_min_and_prior_total(rows, ["key_id"], ["seq"], "delta", initial_minimum, state)
+        return running_min_and_prior_total(rows, _KEY, ["seq"], "delta", initial_minimum, state)
 
     values = read_stream(spark, source, "keyed_values").drop("received_at")
     return start_with_state(values, track, f"{output}/records", checkpoint, trigger)
@@ -58,7 +60,7 @@ def custom_keyed_state(
     """
 
     def apply(rows: DataFrame, state: State) -> DataFrame:
-        return map_with_state(rows, ["key_id"], ["seq"], function, schema, state_type, state)
+        return map_with_state(rows, _KEY, ["seq"], function, schema, state_type, state)
 
     values = read_stream(spark, source, "keyed_values").drop("received_at")
     return start_with_state(values, apply, f"{output}/records", checkpoint, trigger)
@@ -78,30 +80,38 @@ def expiring_minimum(
 
     def track(rows: DataFrame, state: State) -> DataFrame:
         return ttl_running_min(
-            rows, ["key_id"], "seq", "received_at", "delta", ttl_ms, state, clock_slack_ms
+            rows, _KEY, "seq", "received_at", "delta", ttl_ms, state, clock_slack_ms
         )
 
     values = read_stream(spark, source, "keyed_values")
     return start_with_state(values, track, f"{output}/records", checkpoint, trigger)
 
 
-def wall_clock_totals(
+def expiring_totals(
     spark: SparkSession,
     source: str,
     output: str,
     checkpoint: str,
     *,
     ttl_ms: int = 10 * SECOND_MS,
+    wall_clock: bool = False,
+    clock_slack_ms: int = MINUTE_MS,
     trigger: Trigger = LIVE,
 ) -> RunningJob:
-    """Append every record to ``records`` with a total that expires by the machine's own clock."""
+    """Append every record to ``records`` with its key's total, which expires unless rewritten.
+
+    With ``wall_clock``, the machine's own clock takes the place of the recorded ``received_at``.
+    """
+    values = read_stream(spark, source, "keyed_values")
+    if wall_clock:
+        values, clock_slack_ms = stamp_wall_clock(values, "received_at"), 0
 
     def track(rows: DataFrame, state: State) -> DataFrame:
-        return ttl_running_total(rows, ["key_id"], ["seq"], "processed_at", "delta", ttl_ms, state)
+        return ttl_running_total(
+            rows, _KEY, ["seq"], "received_at", "delta", ttl_ms, state, clock_slack_ms
+        )
 
-    values = read_stream(spark, source, "keyed_values").drop("received_at")
-    stamped = stamp_wall_clock(values, "processed_at")
-    return start_with_state(stamped, track, f"{output}/records", checkpoint, trigger)
+    return start_with_state(values, track, f"{output}/records", checkpoint, trigger)
 
 
 def live_window_sums(
@@ -127,7 +137,7 @@ def live_window_sums(
     values = read_stream(spark, source, "keyed_values")
     if delay_ms is not None:
         values = values.withWatermark("received_at", interval(delay_ms))
-    sums = window_sum(values, ["key_id"], "received_at", "delta", size_ms)
+    sums = window_sum(values, _KEY, "received_at", "delta", size_ms)
     return start_batches(sums, step, checkpoint, trigger, output_mode="update")
 
 

@@ -79,9 +79,15 @@ def word_early_sums(
         windows = hold_open_windows(batch, words, _CLOCK, size_ms, delay_ms)
         sums = early_firing_sum(windows.rows, ["token"], _CLOCK, "weight", size_ms, fire_every_ms)
         is_due = ~F.col("is_final") & windows.passed(F.col("fire_ms"))
-        final_sums = count_and_total(words, "weight")
         closed = last_n_product(
-            windows.closed, ["token"], _CLOCK, ["seq", "pos"], "weight", size_ms, keep_last, final_sums
+            windows.closed,
+            keys=["token"],
+            time=_CLOCK,
+            order=["seq", "pos"],
+            value="weight",
+            size_ms=size_ms,
+            n=keep_last,
+            before_eviction=count_and_total(words, "weight"),
         )
         batch.append(words, f"{output}/pairs")
         batch.append(sums.where(is_due).drop("is_final"), f"{output}/early_sums")

@@ -97,7 +97,8 @@ def reduce_windows(
             yield (cloudpickle.dumps(reduce(combine, map(itemgetter(-1), records))),)
 
         slices = Slices(values, group, order)
-        values = map_sorted_groups(slices.assign(values), slices.group, order, fold_slice, "_v binary")
+        sliced = slices.assign(values)
+        values = map_sorted_groups(sliced, slices.group, order, fold_slice, "_v binary")
         order, unpack = [SLICE], _unpickle_last
 
     def fold(window: tuple, records: Iterator[tuple]) -> Iterator[tuple]:

@@ -47,12 +47,16 @@ def ttl_running_total(
     had_state = F.coalesce(now_us - F.col("_write.at_us") < ttl_ms * 1000, F.lit(False))
 
     # The live total is the sum of all the key's values, less that sum at its last fresh start.
-    so_far = {"_sum": total(amount), "_write": latest(writes, order, now_us.alias("at_us")).before()}
-    starts = {"_start": latest(writes & ~had_state, order, (F.col("_sum") - amount).alias("_sum"))}
-    retain = _may_be_live(F.col("_write.at_us"), rows, time, ttl_ms + clock_slack_ms)
+    last_write = latest(writes, order, now_us.alias("at_us")).before()
+    last_start = latest(writes & ~had_state, order, (F.col("_sum") - amount).alias("_sum"))
+    stages = {"_sum": total(amount), "_write": last_write}, {"_start": last_start}
     live_total = F.when(had_state, F.col("_sum") - F.col("_start._sum")).otherwise(amount)
-    return scan(rows, keys, order, so_far, starts, state=state, retain=retain).select(
-        *rows.columns, had_state.alias("had_state"), addend.narrow(live_total).alias("running_total")
+
+    retain = _may_be_live(F.col("_write.at_us"), rows, time, ttl_ms + clock_slack_ms)
+    return scan(rows, keys, order, *stages, state=state, retain=retain).select(
+        *rows.columns,
+        had_state.alias("had_state"),
+        addend.narrow(live_total).alias("running_total"),
     )
 
 
@@ -92,8 +96,8 @@ def ttl_running_min(
     if state:
         walked = state.keep(walked)
         last = (F.max_by(name, F.struct("place")).alias(name) for name in ("at_us", "amount"))
-        closing = walked.where("wrote").groupBy(*keys).agg(*last)
-        state.replace(closing.where(_may_be_live(F.col("at_us"), rows, time, ttl_ms + clock_slack_ms)))
+        retain = _may_be_live(F.col("at_us"), rows, time, ttl_ms + clock_slack_ms)
+        state.replace(walked.where("wrote").groupBy(*keys).agg(*last).where(retain))
     return walked.where(F.isnotnull("place")).select(
         *keys, F.col("place").alias(order), "wrote", F.col("amount").alias("least_so_far")
     )

@@ -42,7 +42,7 @@ def forecast_window_load(
 
 
 def _examples(rows: DataFrame, keys: Sequence[str], time: str, size_ms: int) -> DataFrame:
-    """Keys send in bursts, so what tells most is whether one was still going at the window's end."""
+    """Keys send in bursts, so it matters most whether one was still going at the window's end."""
     offset_ms = F.unix_millis(time) - F.col(WINDOW_START)
     counts = (
         with_window_start(rows, time, size_ms)

@@ -13,14 +13,13 @@ from pyspark.sql.types import TimestampType
 from tidemill.functions.clock import interval, window_start
 from tidemill.functions.numbers import WIDE
 from tidemill.operators.windows import WINDOW_END, WINDOW_START, with_window_start
+from tidemill.plans.reuse import materialize
 from tidemill.plans.scan import greatest, least, scan
-from tidemill.plans.tiles import grid_join, tiled_join
+from tidemill.plans.tiles import size_grids, tiled_join
 from tidemill.streaming.state import State
 
 PairFunction = Callable[[Column, Column], Sequence[Column]]
 
-_HOT_KEY_BANDS = 4
-_MAX_HOT_KEYS = 100
 _SUMMARY_MERGES = {"n": F.sum, "n_values": F.sum, "total": F.sum, "lowest": F.min, "highest": F.max}
 
 
@@ -32,29 +31,25 @@ def window_join(
     right_time: str,
     size_ms: int,
     pair: PairFunction | None = None,
-    hot_keys: Sequence[int] = (),
+    grids: DataFrame | None = None,
 ) -> DataFrame:
     """One row per pair: the keys, the window's bounds, and the columns that ``pair`` gives.
 
     ``pair`` receives the two records as structs and may return any expressions over them, UDFs
     included. Without it the records are returned as ``left`` and ``right``.
 
-    For tables, heavy groups are found and tiled automatically. A stream cannot be sampled, so it
-    tiles the ``hot_keys`` found by :func:`hot_key_hashes`, which must stay the same for the life
+    For tables, heavy windows are found and tiled automatically. A stream cannot be sampled, so it
+    tiles the keys in ``grids`` from :func:`heavy_key_grids`, which must stay the same for the life
     of a checkpoint. Streams with watermarks discard a window's records once it has closed on both
     sides; streams without keep them all and drop nothing.
     """
-    left, right = _join_side(left, "left", keys, left_time, size_ms), _join_side(
-        right, "right", keys, right_time, size_ms
-    )
+    left = _join_side(left, "left", keys, left_time, size_ms)
+    right = _join_side(right, "right", keys, right_time, size_ms)
     on = [*keys, "window"]
-    if left.isStreaming or right.isStreaming:
-        bands = F.when(F.xxhash64(*keys).isin(*hot_keys), _HOT_KEY_BANDS).otherwise(1)
-        pairs = grid_join(left, right, on, bands, bands)
-    else:
-        pairs = tiled_join(left, right, on)
+    if grids is None and not (left.isStreaming or right.isStreaming):
+        grids = materialize(size_grids(left, right, on))
     records = F.col("left"), F.col("right")
-    return pairs.select(
+    return tiled_join(left, right, on, grids).select(
         *keys,
         F.unix_millis("window.start").alias(WINDOW_START),
         F.unix_millis("window.end").alias(WINDOW_END),
@@ -62,11 +57,12 @@ def window_join(
     )
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``key_hash`` of every key with more than 1% of a table's rows, so fewer than 100."""
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    all_rows = rows.groupBy().count().scalar()
-    return sizes.where(F.col("count") * _MAX_HOT_KEYS > all_rows).select("key_hash")
+def heavy_key_grids(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], time: str, size_ms: int
+) -> DataFrame:
+    """The keys that have had a heavy window in two tables of history, and how to tile them."""
+    sides = (_join_side(rows, "record", keys, time, size_ms) for rows in (left, right))
+    return size_grids(*sides, on=[*keys, "window"], per=keys)
 
 
 def pair_statistics(

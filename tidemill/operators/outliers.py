@@ -38,7 +38,7 @@ class _Moments:
         self.squares = F.col("_squares") - self.centre * (plain_sum + self.sum)
 
     def is_beyond(self, value: Column, sigmas: int) -> Column:
-        """Whether ``value`` is strictly more than ``sigmas`` population deviations from the mean."""
+        """Whether ``value`` lies strictly beyond ``sigmas`` population deviations from the mean."""
         # With d the value's distance from the centre, (n d - sum)^2 > k^2 (n squares - sum^2)
         # is rearranged to n * margin < (k^2 + 1) sum^2, where only a small margin can matter.
         distance, k2 = value - self.centre, sigmas**2

@@ -1,4 +1,4 @@
-"""Estimates from mergeable summaries of a fixed size, for questions too costly to answer exactly."""
+"""Estimates from mergeable summaries of a fixed size, where an exact answer costs too much."""
 
 from collections.abc import Mapping, Sequence
 
@@ -57,7 +57,7 @@ def frequency_sketch(rows: DataFrame, key: str, state: State | None = None) -> D
 
 
 def dominant_keys(summary: DataFrame, key: str, min_share: float) -> DataFrame:
-    """The keys of a :func:`frequency_sketch` whose ``estimate`` is at least ``min_share`` of ``n``."""
+    """The keys of a :func:`frequency_sketch` whose ``estimate`` reaches ``min_share`` of ``n``."""
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(_TRACKED_KEYS))
     estimates = summary.select(F.inline(top).alias(key, "estimate"), "n")
     return estimates.where(F.col("estimate") >= F.col("n") * min_share)

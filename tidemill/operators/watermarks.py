@@ -64,22 +64,23 @@ def watermark_trace(events: DataFrame, clock: EventTime, state: State | None = N
     )
 
 
-def window_closers(events: DataFrame, clock: EventTime, *details: str) -> DataFrame:
-    """Per window with an event, the ``closer``: order and ``details`` of the event that closed it.
+def window_closers(events: DataFrame, clock: EventTime) -> DataFrame:
+    """Per window with an event, its ``closer``: the place in the order of the event that closed it.
 
-    It is null for a window that never closes. The events are only aggregated, never sorted.
+    That is null for a window that never closes. The events are only aggregated, never sorted.
     """
-    firsts = events.groupBy(
-        clock.window_end.alias("own"), clock.closes_up_to.alias("reach")
-    ).agg(F.min(F.struct(clock.order, *details)).alias("first"))
+    firsts = events.groupBy(clock.window_end.alias("own"), clock.closes_up_to.alias("reach")).agg(
+        F.min(clock.order).alias("first")
+    )
+    as_marks = f"stack(2, own, true, NULL, reach, false, first) AS ({WINDOW_END}, own, first)"
     marks = materialize(
-        firsts.selectExpr(f"stack(2, own, true, NULL, reach, false, first) AS ({WINDOW_END}, own, first)")
+        firsts.selectExpr(as_marks)
         .groupBy(WINDOW_END)
         .agg(F.max("own").alias("has_events"), F.min("first").alias("first"))
         .withColumn("latest_first", -F.col(WINDOW_END))
     )
     closers = scan(marks, [], ["latest_first"], {"closer": least(F.col("first"))})
-    return closers.where("has_events").select(WINDOW_END, "closer")
+    return materialize(closers.where("has_events").select(WINDOW_END, "closer"))
 
 
 def slowest_feed_closers(events: DataFrame, clock: EventTime, feed: str) -> DataFrame:
@@ -108,16 +109,14 @@ def slowest_feed_closers(events: DataFrame, clock: EventTime, feed: str) -> Data
         .groupBy(WINDOW_END)
         .agg(F.max("own").alias("has_events"), F.max(order).alias("open_until"))
     )
-    closer = greatest(F.col("open_until")).then(
-        lambda place: F.when(place < _NEVER, F.struct(place.alias(order)))
-    )
+    closer = greatest(F.col("open_until")).then(lambda place: F.nullif(place, F.lit(_NEVER)))
     closers = scan(marks, [], [WINDOW_END], {"closer": closer})
-    return closers.where("has_events").select(WINDOW_END, "closer")
+    return materialize(closers.where("has_events").select(WINDOW_END, "closer"))
 
 
 def mark_late(events: DataFrame, closers: DataFrame, clock: EventTime) -> DataFrame:
     """Add each event's window end, that window's ``closer`` and whether the event ``is_late``."""
-    is_late = F.col(clock.order) > F.col("closer")[clock.order]
+    is_late = F.col(clock.order) > F.col("closer")
     return (
         events.withColumn(WINDOW_END, clock.window_end)
         .join(broadcast_if_small(closers), WINDOW_END, "left")
@@ -131,27 +130,45 @@ def kept_and_late() -> list[Column]:
 
 
 def close_latency(events: DataFrame, clock: EventTime, arrival: str) -> DataFrame:
-    """Per window: which event closed it, how long after its end by the ``arrival`` clock, and
-    how many of its events were kept and were late.
+    """Per window: its ``closer``, and how many of its events were kept and were late.
+
+    ``wait_ms`` is how long after the window's end the closer came, by the ``arrival`` clock.
     """
-    marked = mark_late(events, window_closers(events, clock, arrival), clock)
-    closer = F.col("closer")
-    return marked.groupBy(
-        WINDOW_END,
-        closer[clock.order].alias(f"closing_{clock.order}"),
-        (F.unix_millis(closer[arrival]) - F.col(WINDOW_END)).alias("wait_ms"),
-    ).agg(*kept_and_late())
+    closers = window_closers(events, clock)
+    arrivals = _closing_events(events, closers, clock).select("closer", arrival)
+    counts = mark_late(events, closers, clock).groupBy(WINDOW_END, "closer").agg(*kept_and_late())
+    wait_ms = (F.unix_millis(arrival) - F.col(WINDOW_END)).alias("wait_ms")
+    return counts.join(arrivals, "closer", "left").select(
+        WINDOW_END, "closer", wait_ms, "n_kept", "n_late"
+    )
 
 
 def blame_for_drops(events: DataFrame, clock: EventTime, key: str) -> DataFrame:
-    """The events that made others late, with ``n_dropped`` and the number ``n_keys`` of keys hit."""
-    details = [name for name in events.columns if name != clock.order]
-    return (
-        mark_late(events, window_closers(events, clock, *details), clock)
+    """The events that made others late: ``n_dropped`` events of ``n_keys`` distinct keys."""
+    closers = window_closers(events, clock)
+    drops = (
+        mark_late(events, closers, clock)
         .where("is_late")
         .groupBy("closer")
         .agg(F.count("*").alias("n_dropped"), F.count_distinct(key).alias("n_keys"))
-        .select("closer.*", "n_dropped", "n_keys")
+    )
+    return _closing_events(events, closers, clock).join(drops, "closer").drop("closer")
+
+
+def longest_silences(rows: DataFrame, feed: str, time: str) -> DataFrame:
+    """Per feed, the longest time between two neighbouring rows; the earliest wins a tie.
+
+    Gives ``silent_from_ms``, ``silence_ms`` and the feed's ``mean_gap_ms`` to compare it with.
+    Under per-feed watermarks, no window closes while any one feed is silent.
+    """
+    ticks = materialize(rows.groupBy(feed, F.unix_millis(time).alias("ms")).count())
+    gaps = scan(ticks, [feed], ["ms"], {"previous": greatest(F.col("ms")).before()})
+    longest_first = F.expr("struct(previous - ms AS negated_gap, previous)")
+    longest = F.min(F.when(F.isnotnull("previous"), longest_first))
+    return gaps.groupBy(feed).agg(
+        longest["previous"].alias("silent_from_ms"),
+        (-longest["negated_gap"]).alias("silence_ms"),
+        F.try_divide(F.max("ms") - F.min("ms"), F.sum("count") - 1).alias("mean_gap_ms"),
     )
 
 
@@ -224,3 +241,8 @@ def learn_delays(
         F.sum(F.when(over_learned, F.col("test")).otherwise(0)).alias("n_over_learned"),
         F.sum(F.when(over_default, F.col("test")).otherwise(0)).alias("n_over_default"),
     )
+
+
+def _closing_events(events: DataFrame, closers: DataFrame, clock: EventTime) -> DataFrame:
+    places = broadcast_if_small(closers.select("closer"))
+    return events.withColumn("closer", F.col(clock.order)).join(places, "closer", "left_semi")

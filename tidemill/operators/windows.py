@@ -166,12 +166,14 @@ def last_n_product(
     windowed = with_window_start(rows, time, size_ms).select(
         F.struct(*keys, WINDOW_START).alias("_window"), *order, value
     )
-    factors = F.collect_list(value)
-    product = F.aggregate(factors, F.lit(1).cast(WIDE), lambda so_far, factor: so_far * factor)
+    product = F.aggregate(F.collect_list(value), F.lit(1).cast(WIDE), lambda a, b: a * b)
     kept = (
         top_per_group(windowed, ["_window"], [F.desc(name) for name in order], n)
         .groupBy("_window")
-        .agg(F.max("place").alias("n_kept"), F.when(F.count(value) > 0, product).alias("last_product"))
+        .agg(
+            F.max("place").alias("n_kept"),
+            F.when(F.count(value) > 0, product).alias("last_product"),
+        )
     )
     n_evicted = F.greatest(F.count("*") - n, F.lit(0)).alias("n_evicted")
     whole = windowed.groupBy("_window").agg(n_evicted, *before_eviction)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.folders import new_scratch_folder
-from tidemill.session import MAX_BROADCAST_ROWS, setting
+from tidemill.session import MAX_BROADCAST_BYTES, setting
+
+_ROW_OVERHEAD_BYTES = 64
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -22,9 +24,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a narrow table for broadcast after counting it; a larger one is joined by shuffle."""
-    small = table.count() <= setting(table.sparkSession, MAX_BROADCAST_ROWS)
-    return F.broadcast(table) if small else table
+    """Mark a table for broadcast after measuring it; a larger one is joined by shuffle.
+
+    Measuring reads the table, so it should be stored or cached.
+    """
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
+    size = table.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(table) if size <= setting(table.sparkSession, MAX_BROADCAST_BYTES) else table
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

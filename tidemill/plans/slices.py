@@ -12,15 +12,17 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemill.plans.reuse import join_on_keys
-from tidemill.session import MIN_SLICE_ROWS, setting, shuffle_partitions
+from tidemill.session import MIN_HOT_KEY_ROWS, setting, shuffle_partitions
 
 SLICE = "_slice"
 IS_SPLIT = "_is_split"
 
 # Bounds the table of cut points and every table with one row per slice of a split key.
-MAX_SLICES = 131_072
-_SLICES_PER_PARTITION = 4
-_SAMPLES_PER_SLICE = 32
+MAX_SLICES = 262_144
+# A key is hot from a quarter of a shuffle partition on, and its slices are a quarter of that.
+_HOT_KEYS_PER_PARTITION = 4
+_SLICES_PER_HOT_KEY = 4
+_SAMPLES_PER_SLICE = 12
 
 
 class Slices:
@@ -41,10 +43,12 @@ class Slices:
 
         spark = rows.sparkSession
         total = rows.count()
-        wanted = min(MAX_SLICES, _SLICES_PER_PARTITION * shuffle_partitions(spark))
-        slice_rows = max(setting(spark, MIN_SLICE_ROWS), math.ceil(total / wanted))
-        if total > slice_rows:
-            self._find_cuts(rows, slice_rows)
+        most_hot_keys = min(
+            _HOT_KEYS_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES // _SLICES_PER_HOT_KEY
+        )
+        hot_rows = max(setting(spark, MIN_HOT_KEY_ROWS), total / most_hot_keys)
+        if total > hot_rows:
+            self._find_cuts(rows, math.ceil(hot_rows / _SLICES_PER_HOT_KEY))
 
     @property
     def any_split(self) -> bool:
@@ -106,6 +110,8 @@ class Slices:
             .groupBy("_key_hash")
             .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
         )
+        if self.keys:
+            cuts = cuts.where(F.size("_cuts") >= _SLICES_PER_HOT_KEY)
         found = cuts.toArrow()
         if found.num_rows:
             self._cuts = rows.sparkSession.createDataFrame(found, cuts.schema)

@@ -3,7 +3,7 @@
 The pairs of a group form a rectangle, left rows by right rows. A heavy group's rectangle is cut
 into a grid of tiles: each row belongs to one band of its own side and is copied to every band of
 the other side, so every pair meets in exactly one tile. Adaptive execution cannot do this, since
-it only sees the size of a join's input and not that of its output.
+it only sees the size of a join's input and not that of its output, and is off for streams.
 """
 
 from collections.abc import Sequence
@@ -11,63 +11,57 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.plans.reuse import broadcast_if_small, materialize
+from tidemill.plans.reuse import broadcast_if_small
 from tidemill.session import JOIN_TILE_ROWS, setting, shuffle_partitions
 
+_BANDS = ["left_bands", "right_bands"]
 _SAMPLES_PER_BAND = 16
+_MAX_BANDS_PER_PARTITION = 4
 
 
-def grid_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], left_bands: Column, right_bands: Column
+def size_grids(
+    left: DataFrame, right: DataFrame, on: Sequence[str], per: Sequence[str] | None = None
 ) -> DataFrame:
-    """An inner join on a grid. The band counts must be equal for all rows of a group."""
+    """How many bands each heavy group needs on either side, estimated from a sample.
 
-    def own_band(rows: DataFrame, bands: Column) -> Column:
-        # The partition number tells exact copies of a row apart, and is the same on a retry.
-        return F.pmod(F.hash(*rows.columns, F.spark_partition_id()), bands)
-
-    def every_band(bands: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0), bands - 1))
-
-    left = left.withColumn("_left_band", own_band(left, left_bands))
-    right = right.withColumn("_right_band", own_band(right, right_bands))
-    left = left.withColumn("_right_band", every_band(right_bands))
-    right = right.withColumn("_left_band", every_band(left_bands))
-    return left.join(right, [*on, "_left_band", "_right_band"]).drop("_left_band", "_right_band")
-
-
-def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """An inner join of two tables that sizes a grid for each heavy group from a sample."""
+    With ``per``, some of the columns ``on``, all groups that agree in those get the largest grid
+    among them. That lets groups that are yet to come inherit it.
+    """
     spark = left.sparkSession
     band_rows = setting(spark, JOIN_TILE_ROWS)
     samples_per_band = min(band_rows, _SAMPLES_PER_BAND)
-    group_hash = F.xxhash64(*on)
+    most_bands = _MAX_BANDS_PER_PARTITION * shuffle_partitions(spark)
 
-    def sampled(rows: DataFrame, is_left: bool) -> DataFrame:
+    def sampled(rows: DataFrame, side: str) -> DataFrame:
         sample = rows.sample(samples_per_band / band_rows, seed=0)
-        return sample.select(group_hash.alias("_group_hash"), F.lit(is_left).alias("is_left"))
+        return sample.select(*on, F.lit(side).alias("_side"))
 
-    def bands(on_this_side: Column) -> Column:
-        needed = F.greatest(F.ceil(F.count_if(on_this_side) / samples_per_band), F.lit(1))
-        return F.least(needed, F.lit(4 * shuffle_partitions(spark))).cast("int")
+    def bands(side: str) -> Column:
+        needed = F.ceil(F.count_if(F.col("_side") == side) / samples_per_band)
+        return F.least(F.greatest(needed, F.lit(1)), F.lit(most_bands)).cast("int").alias(side)
 
-    heavy = materialize(
-        sampled(left, True)
-        .unionByName(sampled(right, False))
-        .groupBy("_group_hash")
-        .agg(bands(F.col("is_left")).alias("_left"), bands(~F.col("is_left")).alias("_right"))
-        .where("_left > 1 OR _right > 1")
-    )
-    if heavy.isEmpty():
-        return left.join(right, list(on))
+    samples = DataFrame.union(*map(sampled, (left, right), _BANDS))
+    grids = samples.groupBy(*on).agg(*map(bands, _BANDS)).where(F.greatest(*_BANDS) > 1)
+    if per is None:
+        return grids
+    return grids.groupBy(*per).agg(*(F.max(side).alias(side) for side in _BANDS))
 
-    heavy = broadcast_if_small(heavy)
 
-    def with_grid(rows: DataFrame) -> DataFrame:
-        sized = rows.join(heavy, group_hash == F.col("_group_hash"), "left")
-        return sized.drop("_group_hash").fillna(1, ["_left", "_right"])
+def tiled_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], grids: DataFrame | None
+) -> DataFrame:
+    """An inner join of tables or streams that tiles the groups listed in stored ``grids``."""
+    if grids is None or grids.isEmpty():
+        return left.join(right, list(on))
+    listed_by = [name for name in grids.columns if name not in _BANDS]
+    grids = broadcast_if_small(grids)
+
+    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        # The partition number tells exact copies of a row apart, and is the same on a retry.
+        own_band = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), own)
+        every_band = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
+        sized = rows.join(grids, listed_by, "left").fillna(1, _BANDS)
+        return sized.withColumn(own, own_band).withColumn(other, every_band)
 
-    joined = grid_join(
-        with_grid(left), with_grid(right), [*on, "_left", "_right"], F.col("_left"), F.col("_right")
-    )
-    return joined.drop("_left", "_right")
+    left, right = in_tiles(left, *_BANDS), in_tiles(right, *reversed(_BANDS))
+    return left.join(right, [*on, *_BANDS]).drop(*_BANDS)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.clock import DAY_MS, SECOND_MS
+from tidemill.jobs.readings import custom_windows
 from tidemill.jobs.values import custom_keyed_state
 from tidemill.operators.custom import (
     Aggregate,
@@ -21,7 +22,7 @@ from tidemill.operators.custom import (
 from tidemill.operators.joins import window_join
 from tidemill.operators.windows import WINDOW_END, WINDOW_START
 from tidemill.sources.captured import read_table, read_texts
-from tidemill.sources.replay import replay_in_arrival_order
+from tidemill.sources.replay import replay_in_arrival_order, replay_in_time_order
 
 WINDOW_MS = 10 * SECOND_MS
 
@@ -45,7 +46,9 @@ def word_pairs(lines: DataFrame) -> DataFrame:
         return seq, pos, text, len(text)
 
     schema = "seq bigint, pos int, word_pair string, n_chars int"
-    return transform_records(lines.select("seq", "line"), schema, has_two_tokens, neighbours, joined)
+    return transform_records(
+        lines.select("seq", "line"), schema, keep=has_two_tokens, expand=neighbours, shape=joined
+    )
 
 
 def smoothed_readings(readings: DataFrame) -> DataFrame:
@@ -159,6 +162,12 @@ def custom_window_function(spark: SparkSession, data_dir: str) -> DataFrame:
     return median_outliers(read_table(spark, data_dir, "readings"))
 
 
+def stream_custom_window_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`custom_window_function` on a stream, where a window may span a restart."""
+    replay = replay_in_time_order(spark, data_dir, "readings")
+    return replay.through(custom_windows, operator=median_outliers).read("windows")
+
+
 def custom_keyed_state_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """A balance per key that refuses to go below zero, kept across a stop and restart."""
     replay = replay_in_arrival_order(spark, data_dir, "keyed_values").through(
@@ -178,7 +187,8 @@ def custom_join_projection(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
 
     events = read_table(spark, data_dir, "events")
-    clicks, purchases = (events.where(F.col("event_type") == kind) for kind in ("click", "purchase"))
+    clicks = events.where("event_type = 'click'")
+    purchases = events.where("event_type = 'purchase'")
     return window_join(clicks, purchases, ["user_id"], "ts", "ts", DAY_MS, gap).drop(WINDOW_END)
 
 

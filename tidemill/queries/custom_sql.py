@@ -36,6 +36,8 @@ SELECT *, quantile_disc(abs(reading::BIGINT - window_median), 0.5)
 FROM centred QUALIFY abs(reading::BIGINT - window_median) > 5 * median_deviation
 """
 
+STREAM_CUSTOM_WINDOW_FUNCTION = CUSTOM_WINDOW_FUNCTION
+
 CUSTOM_KEYED_STATE_MAP = """
 WITH RECURSIVE numbered AS MATERIALIZED (
     SELECT *, row_number() OVER (PARTITION BY key_id ORDER BY seq) AS place FROM keyed_values

@@ -96,7 +96,8 @@ def watermark_jump_blame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_close_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after its end each window was closed, and how complete it was by then."""
-    return watermarks.close_latency(_events(spark, data_dir), _CLOCK, "received_at")
+    windows = watermarks.close_latency(_events(spark, data_dir), _CLOCK, "received_at")
+    return windows.withColumnRenamed("closer", "closing_seq")
 
 
 def parallel_watermark_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +109,15 @@ def parallel_watermark_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.groupBy("code", start).agg(*watermarks.kept_and_late())
 
 
-def learned_feed_delay(spark: SparkSession, data_dir: str, cutover_ms: int = CUTOVER_MS) -> DataFrame:
+def feed_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each feed was silent for longest, holding back a watermark that waits for all feeds."""
+    lines = read_table(spark, data_dir, "event_lines")
+    return watermarks.longest_silences(lines, "feed_id", "received_at")
+
+
+def learned_feed_delay(
+    spark: SparkSession, data_dir: str, cutover_ms: int = CUTOVER_MS
+) -> DataFrame:
     """The delay that covered 99% of each feed's events before the cutover, tested on the rest."""
     is_training = F.unix_millis("received_at") < cutover_ms
     return watermarks.learn_delays(_events(spark, data_dir), _CLOCK, "feed_id", is_training)

@@ -120,9 +120,9 @@ GROUP BY ALL
 
 PARALLEL_WATERMARK_COUNTS = f"""
 WITH {EVENTS}, per_feed AS (
-    SELECT seq, coalesce(max(event_ms) FILTER (feed_id = feed) OVER (PARTITION BY feed {_EARLIER}), 0)
-                - 10000 AS watermark_ms
+    SELECT seq, coalesce(max(event_ms) FILTER (feed_id = feed) OVER past, 0) - 10000 AS watermark_ms
     FROM (SELECT *, unnest((SELECT list(DISTINCT feed_id) FROM events)) AS feed FROM events)
+    WINDOW past AS (PARTITION BY feed {_EARLIER})
 )
 SELECT code, window_start_ms, count(*) FILTER (slowest_ms < window_end_ms - 1) AS n_kept,
        count(*) FILTER (slowest_ms >= window_end_ms - 1) AS n_late
@@ -130,6 +130,15 @@ FROM events JOIN (SELECT seq, min(watermark_ms) AS slowest_ms FROM per_feed GROU
 GROUP BY 1, 2
 """
 
+FEED_STALLS = f"""
+SELECT feed_id, first(ms - gap ORDER BY gap DESC, ms) FILTER (gap > 0) AS silent_from_ms,
+       max(gap) FILTER (gap > 0) AS silence_ms, avg(gap) AS mean_gap_ms
+FROM (SELECT feed_id, {millis("received_at")} AS ms,
+             ms - lag(ms) OVER (PARTITION BY feed_id ORDER BY ms) AS gap
+      FROM event_lines)
+GROUP BY feed_id
+"""
+
 LEARNED_FEED_DELAY = f"""
 WITH {EVENTS}, disorders AS (
     SELECT feed_id, received_us < {CUTOVER_US} AS trains,

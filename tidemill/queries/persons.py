@@ -21,6 +21,13 @@ def person_window_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return persons.select(*_PERSON, WINDOW_START, WINDOW_END)
 
 
+def person_window_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same person records rebuilt from the two stored tables, without any streaming state."""
+    ages, sexes = (read_table(spark, data_dir, kind) for kind in ("age_records", "sex_records"))
+    persons = jobs.person_records(ages, sexes, 3 * SECOND_MS)
+    return persons.select(*_PERSON, WINDOW_START, WINDOW_END)
+
+
 def stream_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same join in bounded state, allowing ten seconds of disorder, across a restart."""
     replay = _replay(spark, data_dir, jobs.join_persons, delay_ms=10 * SECOND_MS)
@@ -50,7 +57,9 @@ def join_unmatched_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return unmatched_records(sides, "person_name", "event_at", "seq", 3 * SECOND_MS)
 
 
-def _replay(spark: SparkSession, data_dir: str, job: Callable[..., RunningJob], **options) -> Replay:
+def _replay(
+    spark: SparkSession, data_dir: str, job: Callable[..., RunningJob], **options
+) -> Replay:
     ages = replay_in_arrival_order(spark, data_dir, "age_records")
     sexes = replay_in_arrival_order(spark, data_dir, "sex_records")
     for trigger in side_by_side(ages, sexes):

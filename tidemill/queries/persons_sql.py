@@ -10,6 +10,8 @@ JOIN (SELECT *, {window_start("event_at", 3000)} AS window_start_ms FROM sex_rec
 USING (person_name, window_start_ms)
 """
 
+PERSON_WINDOW_BACKFILL = PERSON_WINDOW_JOIN_JOB
+
 JOIN_AGE_STATS_BY_SEX = f"""
 SELECT sex, {floor_to("window_start_ms", 60_000)} AS minute_start_ms,
        count(*) AS n_pairs, count(age) AS n_ages,

@@ -63,7 +63,9 @@ def count_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sum of every five consecutive readings of a sensor."""
     readings = read_table(spark, data_dir, "readings")
     groups = counting.count_window_sum(readings, _KEY, ["seq"], "reading", 5)
-    return groups.selectExpr(*_KEY, "group_no", "first.seq AS first_seq", "seq AS last_seq", "total")
+    return groups.selectExpr(
+        *_KEY, "group_no", "first.seq AS first_seq", "seq AS last_seq", "total"
+    )
 
 
 def strided_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +97,12 @@ def stream_watermarked_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.select(*_KEY, WINDOW_START, "n", "total", "lowest", "highest")
 
 
+def stream_early_firing_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`early_firing_sum` on a stream, which emits each firing as the clock passes it."""
+    replay = replay_in_time_order(spark, data_dir, "readings")
+    return replay.through(jobs.early_sums).read("firings")
+
+
 def state_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's bursts of activity, which end after ten silent seconds."""
     replay = replay_in_time_order(spark, data_dir, "readings")

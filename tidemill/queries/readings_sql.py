@@ -80,6 +80,8 @@ SELECT sensor, (count(DISTINCT n) - 1)::INT AS n_rounds, min(n) AS n_kept,
 FROM passes GROUP BY sensor
 """
 
+STREAM_EARLY_FIRING_SUM = EARLY_FIRING_SUM
+
 STATE_LIFETIMES = f"""
 WITH gaps AS (
     SELECT *, epoch_us(received_at) - lag(epoch_us(received_at)) OVER timeline >= 10000000 AS starts
@@ -89,8 +91,8 @@ WITH gaps AS (
 SELECT sensor, min({millis("received_at")}) AS start_ms,
        max({millis("received_at")}) + 10000 AS expires_ms,
        count(*) AS n, sum(reading)::BIGINT AS total, min(reading) AS lowest
-FROM (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY sensor ORDER BY received_at, seq) AS life
-      FROM gaps)
+FROM (SELECT *, count(*) FILTER (starts) OVER timeline AS life
+      FROM gaps WINDOW timeline AS (PARTITION BY sensor ORDER BY received_at, seq))
 GROUP BY sensor, life
 """
 

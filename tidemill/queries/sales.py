@@ -55,9 +55,9 @@ def buffered_sink_rescale(
     replay = replay_topic_by_clock(spark, data_dir, stops_ms)
     for delivery, trigger in enumerate(replay):
         width = 2 if delivery > stops_ms.index(cutover_ms) else 1
-        folders = f"{replay.output}/lanes_of_{width}", replay.checkpoint
+        folders = replay.source, f"{replay.output}/lanes_of_{width}", replay.checkpoint
         jobs.buffered_sink(
-            spark, replay.source, *folders, partitions_per_lane=width, by_clock=True, trigger=trigger
+            spark, *folders, partitions_per_lane=width, by_clock=True, trigger=trigger
         ).wait()
     carried = (F.unix_millis("appended_at") < cutover_ms).alias("carried")
     releases = read_output(spark, f"{replay.output}/lanes_of_2/releases")
@@ -122,7 +122,8 @@ def sales_record_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.validate_sales(spark, _stored_topic(data_dir), output)
     verdict = {"status": F.lit(OK), "n_fields": F.lit(SALE_FIELD_COUNT)}
     sales = spark.read.parquet(f"{output}/sales").withColumns(verdict)
-    records = sales.unionByName(spark.read.parquet(f"{output}/quarantine"), allowMissingColumns=True)
+    rejects = spark.read.parquet(f"{output}/quarantine")
+    records = sales.unionByName(rejects, allowMissingColumns=True)
     return records.select(*POSITION, "status", "n_fields", "sale_key", "amount")
 
 
@@ -140,7 +141,9 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.offset_audit(read_table(spark, data_dir, "sales_topic"))
 
 
-def topic_tail_ingest(spark: SparkSession, data_dir: str, cutover_ms: int = CUTOVER_MS) -> DataFrame:
+def topic_tail_ingest(
+    spark: SparkSession, data_dir: str, cutover_ms: int = CUTOVER_MS
+) -> DataFrame:
     """The records landed by a consumer that joins at the cutover, at the latest offsets."""
     stops_ms = [ms for ms in topic_stops_ms(spark, data_dir, cutover_ms) if ms >= cutover_ms]
     replay = replay_topic_by_offset(spark, data_dir, stops_ms, starting=LATEST)

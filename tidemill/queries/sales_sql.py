@@ -20,7 +20,8 @@ SALES = rf"""records AS MATERIALIZED (
                  {decoded("msg_value")} AS value_text
           FROM sales_topic)
 ), sales AS (
-    SELECT *, (sum(amount) OVER by_key)::BIGINT AS running_total, row_number() OVER by_key AS n_so_far
+    SELECT *, (sum(amount) OVER by_key)::BIGINT AS running_total,
+           row_number() OVER by_key AS n_so_far
     FROM records WHERE status = 'ok' WINDOW by_key AS (PARTITION BY sale_key {_STREAM_ORDER})
 )"""
 

@@ -1,4 +1,4 @@
-"""Pieces of DuckDB SQL that the reference statements of several modules share."""
+"""Pieces of DuckDB SQL that the statements of several modules share."""
 
 from tidemill.queries import CUTOVER_MS
 

@@ -8,6 +8,7 @@ from tidemill.operators import expiry, running
 from tidemill.operators.windows import WINDOW_END
 from tidemill.sources.captured import read_table
 from tidemill.sources.replay import replay_in_arrival_order, replay_in_time_order
+from tidemill.streaming.run import Trigger
 
 _KEY = ["key_id"]
 _TTL_MS = 10 * SECOND_MS
@@ -51,10 +52,18 @@ def stream_ttl_running_min(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.read("records").select("seq", *_KEY, "wrote", "least_so_far")
 
 
+def stream_ttl_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`ttl_running_total` on a stream, which keeps the state's age across a restart."""
+    replay = replay_in_arrival_order(spark, data_dir, "keyed_values")
+    replay.through(jobs.expiring_totals, clock_slack_ms=replay.clock_setback_ms("received_at"))
+    return replay.read("records").drop("received_at", "delta")
+
+
 def stream_wall_clock_ttl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running totals that are cleared ten seconds of real time after their last write."""
+    """Totals on a live stream that are cleared ten seconds of real time after their last write."""
     replay = replay_in_arrival_order(spark, data_dir, "keyed_values")
-    return replay.through(jobs.wall_clock_totals).read("records")
+    totals = replay.live(jobs.expiring_totals, Trigger(every_ms=SECOND_MS), wall_clock=True)
+    return totals.read("records").withColumnRenamed("received_at", "processed_at")
 
 
 def stream_early_results_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,6 +70,8 @@ WITH RECURSIVE numbered AS MATERIALIZED (
 SELECT seq, key_id, wrote, IF(wrote OR live, held, NULL) AS least_so_far FROM walk
 """
 
+STREAM_TTL_RUNNING_TOTAL = TTL_RUNNING_TOTAL
+
 STREAM_EARLY_RESULTS_TABLE = f"""
 SELECT key_id, {window_start("received_at", 10_000)} AS window_start_ms,
        count(*) AS n, sum(delta)::BIGINT AS total

@@ -9,9 +9,9 @@ _WITH_LEADING_EMPTY = f"""
          ELSE regexp_split_to_array({_TRIMMED}, '[{SPACE}]+') END"""
 
 
-def _tokens(split: str, weight_bound: int = 10) -> str:
+def _tokens(split: str, bound: int = 10) -> str:
     return f"""
-    SELECT *, (('0x' || md5('42:' || seq || ':' || pos)[1:8])::BIGINT % {weight_bound})::INT AS weight
+    SELECT *, (('0x' || md5('42:' || seq || ':' || pos)[1:8])::BIGINT % {bound})::INT AS weight
     FROM (SELECT seq, ms, (generate_subscripts(tokens, 1) - 1)::INT AS pos, unnest(tokens) AS token
           FROM (SELECT seq, {millis("received_at")} AS ms, {split} AS tokens FROM text_lines))"""
 
@@ -53,7 +53,7 @@ SELECT token, window_start_ms, window_start_ms + after_ms AS fire_ms,
        IF(after_ms = 10000, list_product(list(weight ORDER BY seq DESC, pos DESC)[1:3]), NULL
        )::BIGINT AS last_product
 FROM (SELECT *, {floor_to("ms", 10_000)} AS window_start_ms, unnest([5000, 10000]) AS after_ms
-      FROM ({_tokens(_WITH_LEADING_EMPTY, weight_bound=50)}))
+      FROM ({_tokens(_WITH_LEADING_EMPTY, bound=50)}))
 WHERE ms < window_start_ms + after_ms
 GROUP BY token, window_start_ms, after_ms
 """

@@ -6,16 +6,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-MIN_SLICE_ROWS = "spark.tidemill.minSliceRows"
+MIN_HOT_KEY_ROWS = "spark.tidemill.minHotKeyRows"
 JOIN_TILE_ROWS = "spark.tidemill.joinTileRows"
-MAX_BROADCAST_ROWS = "spark.tidemill.maxBroadcastRows"
+MAX_BROADCAST_BYTES = "spark.tidemill.maxBroadcastBytes"
 MAX_GROUP_ROWS = "spark.tidemill.maxGroupRows"
 MIN_DELIVERIES = "spark.tidemill.minDeliveries"
 
 _DEFAULTS = {
-    MIN_SLICE_ROWS: 1_024,
+    MIN_HOT_KEY_ROWS: 1_024,
     JOIN_TILE_ROWS: 1_024,
-    MAX_BROADCAST_ROWS: 1_000_000,
+    MAX_BROADCAST_BYTES: 64 * 2**20,
     MAX_GROUP_ROWS: 65_536,
     MIN_DELIVERIES: 2,
 }
@@ -29,7 +29,8 @@ def setting(spark: SparkSession, name: str) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @contextmanager

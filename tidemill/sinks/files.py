@@ -1,7 +1,5 @@
 """Output folders in which every micro-batch appears whole and once."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.folders import Folder
@@ -9,20 +7,27 @@ from tidemill.folders import Folder
 _BATCH_COLUMN = "micro_batch"
 
 
-def write_once(rows: DataFrame, target: Folder) -> bool:
-    """Write ``rows`` as Parquet to ``target`` unless it exists, and tell whether it was written.
+def write_new(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` as Parquet to a folder that must not exist yet, whole or not at all.
 
-    The files go to a hidden draft that is then renamed, so readers never see half a write and a
-    batch that is run again after a failure adds nothing. Like Spark's own streaming checkpoints,
+    The files go to a hidden draft that is then renamed. Like Spark's own streaming checkpoints,
     this needs a file system with atomic renames.
     """
+    target = Folder(rows.sparkSession, path)
+    if target.exists():
+        raise FileExistsError(path)
+    draft = target.draft()
+    rows.write.parquet(draft.path)
+    draft.move_to(target)
+
+
+def write_once(rows: DataFrame, target: Folder) -> bool:
+    """:func:`write_new` that does nothing for a batch that is run again. Tells whether it wrote."""
     if target.exists():
         # An aggregation upstream commits its state only when all of its rows have been read.
         rows.write.format("noop").mode("append").save()
         return False
-    draft = target.parent / f"_draft-{uuid.uuid4().hex}"
-    rows.write.parquet(draft.path)
-    draft.move_to(target)
+    write_new(rows, target.path)
     return True
 
 

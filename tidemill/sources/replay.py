@@ -105,7 +105,8 @@ class Replay:
         return setback
 
     def _start(self, job: Callable[..., RunningJob], trigger: Trigger, options: dict) -> RunningJob:
-        return job(self.spark, self.source, self.output, self.checkpoint, trigger=trigger, **options)
+        folders = self.source, self.output, self.checkpoint
+        return job(self.spark, *folders, trigger=trigger, **options)
 
 
 def side_by_side(*replays: Replay) -> Iterator[Trigger]:

@@ -81,7 +81,10 @@ class State:
             self.replace(rows)
 
     def accumulate(
-        self, partials: DataFrame, keys: Sequence[str], merges: Mapping[str, Callable[[str], Column]]
+        self,
+        partials: DataFrame,
+        keys: Sequence[str],
+        merges: Mapping[str, Callable[[str], Column]],
     ) -> DataFrame:
         """Merge one row of partial aggregates per key into the state; return those keys' rows."""
         merged = partials = self.keep(partials)
