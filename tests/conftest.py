@@ -60,8 +60,10 @@ def data_dirs(tmp_path_factory):
 
 
 @pytest.fixture
-def feed(spark, tmp_path_factory):
+def feed(spark, configure, tmp_path_factory):
     """Make a new :class:`Feed` for a kind of captured stream or for a schema."""
+    # Every partition is a state store to open and commit, and these streams are a few rows long.
+    configure("spark.sql.shuffle.partitions", 3)
     return lambda kind: Feed(spark, tmp_path_factory.mktemp("feed"), kind)
 
 

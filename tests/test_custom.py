@@ -54,7 +54,14 @@ def test_a_reduce_keeps_the_arrival_order(spark, fine_slices, associative):
 
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_an_accumulator_may_be_any_object(spark, partitions):
-    distinct = Aggregate(set, lambda seen, v: seen | {v}, set.union, lambda s: (len(s),), "n int")
+    class Seen(frozenset):
+        def merged(self, values):
+            return Seen(self | values)
+
+    def add(seen, value):
+        return seen.merged({value})
+
+    distinct = Aggregate(Seen, add, Seen.merged, lambda seen: (len(seen),), "n int")
     rows = one_window(spark, [number % 13 for number in range(100)]).repartition(partitions)
     counts = aggregate_windows_with(rows, ["key"], "time", "value", 10, distinct)
     assert rows_of(counts) == [("a", 0, 13)]

@@ -14,7 +14,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
@@ -47,14 +47,15 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
-    def create(self) -> "Folder":
-        self._fs.mkdirs(self._path)
-        return self
-
     def draft(self) -> "Folder":
         """An unused path beside this one that Spark's readers skip."""
         return self.parent / f"_draft-{uuid.uuid4().hex}"
 
+    def create(self) -> "Folder":
+        """Make the folder unless it exists."""
+        self._fs.mkdirs(self._path)
+        return self
+
     def write_text(self, text: str) -> None:
         """Create a small file with this content, which appears whole or not at all."""
         draft = self.draft()
@@ -70,17 +71,25 @@ class Folder:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+
+class NewFolder(Folder):
+    """A path that was free when this run claimed it. No other kind of folder can be removed."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self.exists():
+            raise FileExistsError(self.path)
+
     def remove(self) -> None:
-        """Delete the folder. Only for folders that the caller itself created in this run."""
+        """Delete the folder and all that this run has put in it."""
         self._fs.delete(self._path, True)
 
-    def remove_on_exit(self) -> "Folder":
-        """Like :meth:`remove`, but when the application ends."""
+    def remove_on_exit(self) -> None:
+        """:meth:`remove` the folder, which must exist by now, when the application ends."""
         self._fs.deleteOnExit(self._path)
-        return self
 
 
-def new_scratch_folder(spark: SparkSession, purpose: str) -> Folder:
+def new_scratch_folder(spark: SparkSession, purpose: str) -> NewFolder:
     """A new, empty folder inside the shared one that ``spark.checkpoint.dir`` names.
 
     Data kept there survives the loss of any executor and lasts until the application ends. Only a
@@ -93,4 +102,7 @@ def new_scratch_folder(spark: SparkSession, purpose: str) -> Folder:
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tidemill-"))
         root = context.getCheckpointDir()
-    return Folder(spark, f"{root}/{purpose}-{uuid.uuid4().hex}").create().remove_on_exit()
+    folder = NewFolder(spark, f"{root}/{purpose}-{uuid.uuid4().hex}")
+    folder.create()
+    folder.remove_on_exit()
+    return folder

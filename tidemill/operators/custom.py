@@ -94,7 +94,7 @@ def reduce_windows(
     if associative:
 
         def fold_slice(_: tuple, records: Iterator[tuple]) -> Iterator[tuple]:
-            yield (cloudpickle.dumps(reduce(combine, map(itemgetter(-1), records))),)
+            yield (_pickled(reduce(combine, map(itemgetter(-1), records))),)
 
         slices = Slices(values, group, order)
         sliced = slices.assign(values)
@@ -127,7 +127,7 @@ def aggregate_windows_with(
                 so_far = partials[window] if window in partials else aggregate.create()
                 partials[window] = aggregate.add(so_far, record[-1])
             for window, partial in partials.items():
-                yield (*window, cloudpickle.dumps(partial))
+                yield (*window, _pickled(partial))
 
     def merge(_: tuple, partials: Iterator[tuple]) -> Iterator[tuple]:
         yield aggregate.result(reduce(aggregate.merge, map(_unpickle_last, partials)))
@@ -240,5 +240,13 @@ def _bounds(window: tuple, size_ms: int) -> Bounds:
     return Bounds(window[-1], window[-1] + size_ms)
 
 
+def _pickled(value: Any) -> bytes:
+    try:
+        return pickle.dumps(value)
+    except (pickle.PicklingError, AttributeError):
+        # Much slower, but it copes with a class that executors cannot import.
+        return cloudpickle.dumps(value)
+
+
 def _unpickle_last(record: tuple) -> Any:
     return pickle.loads(record[-1])

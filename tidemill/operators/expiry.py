@@ -7,23 +7,18 @@ On a stream, expired keys are also removed from the saved state. ``clock_slack_m
 the clock may step back between batches, and keeps them for that much longer.
 """
 
-from bisect import bisect_right
-from collections.abc import Iterator, Sequence
-from functools import partial
-from itertools import groupby
-from operator import attrgetter
-from typing import NamedTuple
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.clock import window_end, window_start
 from tidemill.functions.numbers import Addend
 from tidemill.operators.windows import count_and_total
+from tidemill.plans.expiring_min import walk_entries
 from tidemill.plans.reuse import materialize
 from tidemill.plans.scan import latest, scan, total
-from tidemill.plans.slices import IS_SPLIT, SLICE, Slices
-from tidemill.plans.sorted_groups import as_schema, map_sorted_groups
+from tidemill.plans.slices import Slices
 from tidemill.streaming.state import State
 
 
@@ -72,27 +67,16 @@ def ttl_running_min(
 ) -> DataFrame:
     """The keys, ``order``, ``wrote`` and ``least_so_far`` of a running minimum that expires.
 
-    A row writes if it has a value and that is at most the live minimum, or there is none. Whether
-    it does depends on all earlier writes, which no window function expresses, so each slice is
-    walked in Python. A hot key is still spread out: each of its slices is first boiled down to
-    which state it leaves for any state it may be entered with, and only those tables are chained.
+    A row writes if it has a value and that is at most the live minimum, or there is none.
     """
-    slices = Slices(rows.select(*keys, F.col(order).alias("place")), keys, ["place"])
     entries = rows.select(
         *keys,
         F.col(order).alias("place"),
         F.unix_micros(time).alias("at_us"),
         F.col(value).alias("amount"),
     )
-    # A state to start from is an entry without a place: it sorts first and so always writes.
-    entries = slices.assign(state.ahead_of(entries) if state else entries)
-    if slices.any_split:
-        starts = _entry_states(entries.where(IS_SPLIT), slices, ttl_ms * 1000)
-        entries = entries.unionByName(starts, allowMissingColumns=True)
-
-    schema = as_schema(entries.select("place", "at_us", "amount").schema, "wrote boolean")
-    walk = partial(_walk_slice, ttl_us=ttl_ms * 1000)
-    walked = map_sorted_groups(entries, slices.group, ["place"], walk, schema)
+    slices = Slices(entries, keys, ["place"])
+    walked = walk_entries(state.ahead_of(entries) if state else entries, slices, ttl_ms * 1000)
     if state:
         walked = state.keep(walked)
         last = (F.max_by(name, F.struct("place")).alias(name) for name in ("at_us", "amount"))
@@ -186,92 +170,3 @@ def _may_be_live(written_us: Column, rows: DataFrame, time: str, keep_ms: int) -
     """Whether a write is less than ``keep_ms`` older than the latest of ``rows``."""
     clock_us = rows.agg(F.max(F.unix_micros(time))).scalar()
     return F.coalesce(clock_us, written_us) - written_us < keep_ms * 1000
-
-
-def _walk_slice(_: tuple, entries: Iterator[tuple], ttl_us: int) -> Iterator[tuple]:
-    least = written_us = None
-    for entry in entries:
-        live = least is not None and entry.at_us - written_us < ttl_us
-        wrote = entry.amount is not None and (not live or entry.amount <= least)
-        if wrote:
-            least, written_us = entry.amount, entry.at_us
-        yield entry.place, entry.at_us, least if live or wrote else None, wrote
-
-
-def _entry_states(entries: DataFrame, slices: Slices, ttl_us: int) -> DataFrame:
-    """The ``at_us`` and ``amount`` of the last write before each slice of the hot keys."""
-    amount = entries.schema["amount"].dataType.simpleString()
-    state = f"at_us bigint, amount {amount}"
-    earlier_slices = slices.key_window().orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    all_expired = (F.max("at_us").over(earlier_slices) + ttl_us).alias("all_expired_us")
-    outcomes = map_sorted_groups(
-        slices.hand_on(entries, [F.max("at_us").alias("at_us")], all_expired, to=entries),
-        slices.group,
-        [F.desc("place")],
-        partial(_slice_outcomes, ttl_us=ttl_us),
-        f"step int, latest_us bigint, lowest {amount}, {state}",
-    )
-    return map_sorted_groups(
-        outcomes.withColumnRenamed(SLICE, "slice_no"),
-        [*slices.keys, IS_SPLIT],
-        ["slice_no", "step"],
-        partial(_chain_outcomes, ttl_us=ttl_us),
-        f"{SLICE} int, {state}",
-    )
-
-
-class _FirstWrite(NamedTuple):
-    """A row that may be a slice's first write, and the state that the slice then ends with."""
-
-    from_end: int
-    at_us: int
-    amount: int
-    final_state: tuple[int, int]
-
-
-def _slice_outcomes(_: tuple, backwards: Iterator[tuple], ttl_us: int) -> Iterator[tuple]:
-    """Boil a slice down to steps, of which the first that overwrites a state gives the final one.
-
-    Only a row that is later, or lower, than all before it can be the first to write. Going
-    backwards, two sorted stacks hold those rows, and the write that follows any row is found in
-    them by bisection. Neighbours that lead to the same final state share a step, and the steps end
-    with one that is late enough to overwrite whatever an earlier slice may have left.
-    """
-    later: list[_FirstWrite] = []
-    lower: list[_FirstWrite] = []
-    for from_end, row in enumerate(backwards):
-        if row.amount is None:
-            continue
-        expiring = bisect_right(later, -(row.at_us + ttl_us), key=lambda write: -write.at_us)
-        undercutting = bisect_right(lower, row.amount, key=attrgetter("amount"))
-        following = [stack[n - 1] for stack, n in ((later, expiring), (lower, undercutting)) if n]
-        final_state = max(following).final_state if following else (row.at_us, row.amount)
-        while later and later[-1].at_us <= row.at_us:
-            later.pop()
-        while lower and lower[-1].amount >= row.amount:
-            lower.pop()
-        write = _FirstWrite(from_end, row.at_us, row.amount, final_state)
-        later.append(write)
-        lower.append(write)
-
-    # Step 0 overwrites nothing. It makes a slice without any value show up in the chain.
-    yield 0, None, None, None, None
-    runs = groupby(sorted({*later, *lower}, reverse=True), attrgetter("final_state"))
-    for step, (final_state, run) in enumerate(runs, start=1):
-        _, times, amounts, _ = zip(*run)
-        yield step, max(times), min(amounts), *final_state
-        if row.all_expired_us is None or max(times) >= row.all_expired_us:
-            return
-
-
-def _chain_outcomes(_: tuple, steps: Iterator[tuple], ttl_us: int) -> Iterator[tuple]:
-    least = written_us = None
-    for slice_no, own_steps in groupby(steps, attrgetter("slice_no")):
-        if least is not None:
-            yield slice_no, written_us, least
-        for step in own_steps:
-            if step.lowest is None:
-                continue
-            if least is None or step.latest_us - written_us >= ttl_us or step.lowest <= least:
-                least, written_us = step.amount, step.at_us
-                break

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidemill.folders import new_scratch_folder
 from tidemill.functions.clock import MINUTE_MS, utc_text
 from tidemill.jobs import events as jobs
-from tidemill.operators import watermarks
+from tidemill.operators import disorder, watermarks
 from tidemill.operators.records import OK, parse_events
 from tidemill.operators.sketches import window_quantiles
 from tidemill.operators.windows import WINDOW_END, WINDOW_START
@@ -78,12 +78,12 @@ def watermark_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many events and window results each candidate delay would lose."""
-    return watermarks.delay_sweep(_events(spark, data_dir), _CLOCK, ["code"], _CANDIDATE_DELAYS_MS)
+    return disorder.delay_sweep(_events(spark, data_dir), _CLOCK, ["code"], _CANDIDATE_DELAYS_MS)
 
 
 def watermark_jump_blame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that closed windows on others, and how far ahead their senders' clocks ran."""
-    return watermarks.blame_for_drops(_events(spark, data_dir), _CLOCK, "code").selectExpr(
+    return disorder.blame_for_drops(_events(spark, data_dir), _CLOCK, "code").selectExpr(
         "seq",
         "feed_id",
         "code",
@@ -96,7 +96,7 @@ def watermark_jump_blame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_close_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after its end each window was closed, and how complete it was by then."""
-    windows = watermarks.close_latency(_events(spark, data_dir), _CLOCK, "received_at")
+    windows = disorder.close_latency(_events(spark, data_dir), _CLOCK, "received_at")
     return windows.withColumnRenamed("closer", "closing_seq")
 
 
@@ -106,13 +106,13 @@ def parallel_watermark_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     closers = watermarks.slowest_feed_closers(events, _CLOCK, "feed_id")
     start = (F.col(WINDOW_END) - _CLOCK.size_ms).alias(WINDOW_START)
     marked = watermarks.mark_late(events, closers, _CLOCK)
-    return marked.groupBy("code", start).agg(*watermarks.kept_and_late())
+    return marked.groupBy("code", start).agg(*disorder.kept_and_late())
 
 
 def feed_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each feed was silent for longest, holding back a watermark that waits for all feeds."""
     lines = read_table(spark, data_dir, "event_lines")
-    return watermarks.longest_silences(lines, "feed_id", "received_at")
+    return disorder.longest_silences(lines, "feed_id", "received_at")
 
 
 def learned_feed_delay(
@@ -120,7 +120,7 @@ def learned_feed_delay(
 ) -> DataFrame:
     """The delay that covered 99% of each feed's events before the cutover, tested on the rest."""
     is_training = F.unix_millis("received_at") < cutover_ms
-    return watermarks.learn_delays(_events(spark, data_dir), _CLOCK, "feed_id", is_training)
+    return disorder.learn_delays(_events(spark, data_dir), _CLOCK, "feed_id", is_training)
 
 
 def approx_feed_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,4 +55,6 @@ def session_builder(app_name: str = "tidemill") -> SparkSession.Builder:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # A micro-batch uses more generated classes than Spark keeps by default.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
     )

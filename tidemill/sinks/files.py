@@ -2,33 +2,31 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemill.folders import Folder
+from tidemill.folders import Folder, NewFolder
 
 _BATCH_COLUMN = "micro_batch"
 
 
-def write_new(rows: DataFrame, path: str) -> None:
+def write_new(rows: DataFrame, path: str) -> NewFolder:
     """Write ``rows`` as Parquet to a folder that must not exist yet, whole or not at all.
 
     The files go to a hidden draft that is then renamed. Like Spark's own streaming checkpoints,
     this needs a file system with atomic renames.
     """
-    target = Folder(rows.sparkSession, path)
-    if target.exists():
-        raise FileExistsError(path)
+    target = NewFolder(rows.sparkSession, path)
     draft = target.draft()
     rows.write.parquet(draft.path)
     draft.move_to(target)
+    return target
 
 
-def write_once(rows: DataFrame, target: Folder) -> bool:
-    """:func:`write_new` that does nothing for a batch that is run again. Tells whether it wrote."""
-    if target.exists():
-        # An aggregation upstream commits its state only when all of its rows have been read.
-        rows.write.format("noop").mode("append").save()
-        return False
-    write_new(rows, target.path)
-    return True
+def write_once(rows: DataFrame, target: Folder) -> NewFolder | None:
+    """:func:`write_new`, except that a batch that is run again writes nothing and gives None."""
+    if not target.exists():
+        return write_new(rows, target.path)
+    # An aggregation upstream commits its state only when all of its rows have been read.
+    rows.write.format("noop").mode("append").save()
+    return None
 
 
 def append_batch(rows: DataFrame, folder: str, batch_id: int) -> None:

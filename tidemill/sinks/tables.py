@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.folders import Folder
+from tidemill.folders import Folder, NewFolder
 from tidemill.plans.reuse import join_on_keys
 from tidemill.sinks.files import write_once
 
@@ -35,7 +35,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self._written: list[_Version] = []
+        self._written: dict[_Version, NewFolder] = {}
 
     def latest_version(self) -> int | None:
         """The highest version number, or None if nothing was written yet."""
@@ -109,14 +109,15 @@ class VersionedTable:
         return self.spark.read.option("basePath", self.folder.path).parquet(*paths).drop(_KIND)
 
     def _write(self, rows: DataFrame, version: _Version) -> None:
-        if write_once(rows, self._folder_of(version)):
-            self._written.append(version)
+        if folder := write_once(rows, self._folder_of(version)):
+            self._written[version] = folder
 
     def _remove_superseded(self, newest: int) -> None:
         # The content before the newest version stays, for a retried batch and for slow readers.
         previous = self._current(before=newest)
-        while previous and self._written and self._written[0] < previous[0]:
-            self._folder_of(self._written.pop(0)).remove()
+        for version in list(self._written):
+            if previous and version < previous[0]:
+                self._written.pop(version).remove()
 
 
 def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -40,13 +40,13 @@ class Replay:
     def __init__(self, rows: DataFrame, count: int, as_source: Callable[[str], object] = str):
         self.spark = rows.sparkSession
         self.count = count
-        self._schema = rows.schema
-        root = new_scratch_folder(self.spark, "replay")
-        self._waiting = root / "waiting"
-        self._landed = (root / "landed").create()
+        self._no_rows = rows.where(F.lit(False))
+        self._copy = new_scratch_folder(self.spark, "deliveries")
+        self._waiting = self._copy / "waiting"
+        self._landed = (self._copy / "landed").create()
         self.source = as_source(self._landed.path)
-        self.output = f"{root.path}/output"
-        self.checkpoint = f"{root.path}/checkpoint"
+        self.output = new_scratch_folder(self.spark, "output").path
+        self.checkpoint = f"{self.output}/checkpoint"
 
         if count > _MAX_FILES_PER_TASK:
             rows = rows.repartitionByRange(DELIVERY, F.xxhash64(*rows.columns))
@@ -85,19 +85,17 @@ class Replay:
             return
         delivery = self._waiting / f"{DELIVERY}={number}"
         if not delivery.exists():
-            nothing = self.spark.createDataFrame([], self._schema).drop(DELIVERY).limit(0)
-            nothing.write.parquet(delivery.path)
+            self._no_rows.drop(DELIVERY).write.parquet(delivery.path)
         delivery.move_to(self._landed / f"{number:06d}")
 
     def discard_copy(self) -> None:
         """Remove the replay's own copy of the rows."""
-        self._waiting.remove()
-        self._landed.remove()
+        self._copy.remove()
 
     def clock_setback_ms(self, time: str) -> int:
         """How far at most ``time`` falls behind its greatest value in an earlier delivery."""
         ms = F.unix_millis(time)
-        waiting = self.spark.read.schema(self._schema).parquet(self._waiting.path)
+        waiting = self.spark.read.schema(self._no_rows.schema).parquet(self._waiting.path)
         spans = waiting.groupBy(DELIVERY).agg(F.min(ms), F.max(ms)).collect()
         setback, greatest = 0, -math.inf
         for _, first, last in sorted(spans):
