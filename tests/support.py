@@ -1,11 +1,32 @@
-"""Comparing results, with each other and with DuckDB."""
+"""Computing results ahead, and comparing them with each other and with DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pytest
 
 
+@contextmanager
+def run_ahead(request, run):
+    """Start ``run(**parameters)`` for every selected test that uses the requesting fixture.
+
+    A small Spark job leaves most cores idle, so several run at a time. Yields a function that
+    waits for the result of one test.
+    """
+    pool = ThreadPoolExecutor(max_workers=6)
+    started = {
+        test: pool.submit(run, **test.callspec.params)
+        for test in request.session.items
+        if test.module is request.module and request.fixturename in test.fixturenames
+    }
+    try:
+        yield lambda test: started.pop(test).result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with every table of ``data_dir`` as a view."""
     connection = duckdb.connect()

@@ -12,9 +12,10 @@ from itertools import accumulate
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.feeds import at
-from tests.support import assert_same_rows, rows_of
+from tests.feeds import Feed, at
+from tests.support import assert_same_rows, rows_of, run_ahead
 from tidemill.operators import counting, custom, expiry, outliers, running
+from tidemill.session import MIN_HOT_KEY_ROWS
 
 SCHEMA = "seq bigint, key string, time timestamp, value int"
 KEY, ORDER = ["key"], ["seq"]
@@ -130,62 +131,62 @@ def streak_loop(records):
 CASES = {
     "lowest_balance": (
         lambda rows, state: running.lowest_balance(rows, KEY, "seq", "value", state),
-        ["prior_total", "running_total", "lowest_total", "lowest_seq"],
+        ["seq", "prior_total", "running_total", "lowest_total", "lowest_seq"],
         lowest_balance_loop,
     ),
     "running_min_and_prior_total": (
         lambda rows, state: running.running_min_and_prior_total(
             rows, KEY, ORDER, "value", state=state
         ),
-        ["least_so_far", "prior_total"],
+        ["seq", "least_so_far", "prior_total"],
         minimum_and_prior_total_loop,
     ),
     "first_to_reach": (
         lambda rows, state: running.first_to_reach(rows, KEY, ORDER, "value", [10, 11, 150], state),
-        ["target", "n"],
+        ["seq", "target", "n"],
         first_to_reach_loop,
     ),
     "count_window_sum": (
         lambda rows, state: counting.count_window_sum(rows, KEY, ORDER, "value", 3, state),
-        ["first.seq", "group_no", "total"],
+        ["last_seq", "first_seq", "group_no", "total"],
         count_window_loop,
     ),
     "last_n_mean": (
         lambda rows, state: counting.last_n_mean(rows, KEY, ORDER, "value", 9, state),
-        ["n_values", "moving_sum"],
+        ["seq", "n_values", "moving_sum"],
         last_n_loop,
     ),
     "ttl_running_total": (
         lambda rows, state: expiry.ttl_running_total(
             rows, KEY, ORDER, "time", "value", TTL_MS, state, SLACK_MS
         ),
-        ["had_state", "running_total"],
+        ["seq", "had_state", "running_total"],
         expiring_total_loop,
     ),
     "ttl_running_min": (
         lambda rows, state: expiry.ttl_running_min(
             rows, KEY, "seq", "time", "value", TTL_MS, state, SLACK_MS
         ),
-        ["wrote", "least_so_far"],
+        ["seq", "wrote", "least_so_far"],
         expiring_minimum_loop,
     ),
     "suppress_repeats": (
         lambda rows, state: expiry.suppress_repeats(
             rows, KEY, "seq", "time", TTL_MS, state, SLACK_MS
         ),
-        [],
+        ["seq"],
         repeats_loop,
     ),
     "running_anomalies": (
         lambda rows, state: outliers.running_anomalies(rows, KEY, ORDER, "value", 2, 4, state),
-        ["n_prior", "z_score"],
+        ["seq", "n_prior", "z_score"],
         anomalies_loop,
     ),
     "map_with_state": (
         lambda rows, state: custom.map_with_state(
             rows, KEY, ORDER, streak, "seq bigint, length int", "int", state
         ),
-        ["length"],
+        ["seq", "length"],
         streak_loop,
     ),
 }
@@ -202,24 +203,31 @@ def as_rows(records):
     return [(seq, key, at(ms), value) for seq, key, ms, value in records]
 
 
-@pytest.mark.parametrize("partitions", [8, 64])
-@pytest.mark.parametrize("case", CASES)
-def test_on_a_table(spark, configure, fine_slices, case, partitions):
-    operator, columns, loop = CASES[case]
-    configure("spark.sql.shuffle.partitions", partitions)
-    records = make_records(seed=partitions)
-    stored = random.Random(0).sample(as_rows(records), len(records))
-    result = operator(spark.createDataFrame(stored, SCHEMA), None)
-    assert_same_rows(rows_of(result, "seq", *columns), looped(loop, records))
+@pytest.fixture(scope="module")
+def results(request, spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("streams")
+
+    def run(case, mode, partitions):
+        operator, columns, _ = CASES[case]
+        session = spark.newSession()
+        session.conf.set(MIN_HOT_KEY_ROWS, 8)
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        rows = as_rows(make_records(seed=partitions))
+        if mode == "table":
+            stored = random.Random(0).sample(rows, len(rows))
+            return rows_of(operator(session.createDataFrame(stored, SCHEMA), None), *columns)
+        batches = rows[:250], [], rows[250:252], rows[252:]
+        return rows_of(Feed(session, folder / case, SCHEMA).through(operator, *batches), *columns)
+
+    with run_ahead(request, run) as result_of:
+        yield result_of
 
 
+@pytest.mark.parametrize(("mode", "partitions"), [("table", 8), ("table", 64), ("stream", 4)])
 @pytest.mark.parametrize("case", CASES)
-def test_on_a_restarted_stream(feed, fine_slices, case):
-    operator, columns, loop = CASES[case]
-    records = make_records(seed=1)
-    rows = as_rows(records)
-    result = feed(SCHEMA).through(operator, rows[:250], [], rows[250:252], rows[252:])
-    assert_same_rows(rows_of(result, "seq", *columns), looped(loop, records))
+def test_against_a_loop(request, results, case, mode, partitions):
+    *_, loop = CASES[case]
+    assert_same_rows(results(request.node), looped(loop, make_records(seed=partitions)))
 
 
 def test_a_starting_value_caps_the_minimum(spark):

@@ -8,12 +8,11 @@ import importlib
 import math
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, connect
+from tests.support import assert_same_rows, connect, run_ahead
 from tidemill.queries import CUTOVER_MS
 from tidemill.queries.catalog import REPORTS
 from tidemill.queries.events_sql import EVENTS
@@ -152,23 +151,18 @@ BOUNDS = {
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dirs):
-    """The selected cases, run a few at a time because each leaves most cores idle."""
-
     def run(name, dataset):
         frame = REPORTS[name](spark, data_dirs[dataset])
         return frame.dtypes, frame.collect()
 
-    selected = (item for item in request.session.items if item.module is request.module)
-    cases = [item.callspec.params for item in selected]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {(case["name"], case["dataset"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    with run_ahead(request, run) as result_of:
+        yield result_of
 
 
 @pytest.mark.parametrize("dataset", ["typical", "odd", "empty"])
 @pytest.mark.parametrize("name", REPORTS)
-def test_report(results, data_dirs, name, dataset):
-    columns, rows = results.pop((name, dataset)).result()
+def test_report(request, results, data_dirs, name, dataset):
+    columns, rows = results(request.node)
     db = connect(data_dirs[dataset])
     assert rows or dataset == "empty"
     if name in BOUNDS:

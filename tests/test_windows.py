@@ -61,15 +61,21 @@ def test_product_of_the_last_three(rows):
     assert found == [(0, 3, 3, 30), (10_000, 1, 0, 9)]
 
 
-def test_product_is_exact_beyond_64_bits(spark):
-    given = spark.createDataFrame([(seq, "a", at(0), 1 - 2**31) for seq in range(3)], SCHEMA)
-    products = windows.last_n_product(given, ["key"], "time", ["seq"], "value", 10, 3)
-    assert rows_of(products, "last_product") == [((1 - 2**31) ** 3,)]
+def test_product_is_exact_beyond_64_bits_or_fails(spark, configure):
+    def product(n):
+        given = spark.createDataFrame([(seq, "a", at(0), 1 - 2**31) for seq in range(n)], SCHEMA)
+        products = windows.last_n_product(given, ["key"], "time", ["seq"], "value", 10, n)
+        return products.first().last_product
+
+    configure("spark.sql.ansi.enabled", "false")
+    assert product(3) == (1 - 2**31) ** 3
+    with pytest.raises(PySparkException, match="38 digits"):
+        product(5)
 
 
 def test_an_unfinished_count_window_gives_nothing(rows):
     groups = counting.count_window_sum(rows, ["key"], ["seq"], "value", 5)
-    assert rows_of(groups, "group_no", "first.seq", "seq", "total") == [(0, 0, 4, 18)]
+    assert rows_of(groups, "group_no", "first_seq", "last_seq", "total") == [(0, 0, 4, 18)]
 
 
 def test_a_gap_of_exactly_the_time_to_live_expires_state(rows):

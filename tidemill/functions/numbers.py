@@ -1,6 +1,9 @@
 """Whole-number arithmetic that is either exact or fails."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
+from operator import mul
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +24,12 @@ def exact_long(wide: Column) -> Column:
     return F.when(wide.isNotNull(), F.coalesce(narrow, overflow))
 
 
+def exact_product(factors: Iterable[Column]) -> Column:
+    """The product of those ``factors`` that are not null. Beyond 38 digits it fails the job."""
+    product = reduce(mul, (F.coalesce(factor, F.lit(1)) for factor in factors), F.lit(1).cast(WIDE))
+    return F.coalesce(product, F.raise_error(F.lit("a product does not fit in 38 digits")))
+
+
 @dataclass(frozen=True)
 class Addend:
     """A column prepared for summing in any order.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.numbers import Addend, whole_quotient
 from tidemill.operators.windows import top_per_group
-from tidemill.plans.scan import count, latest, scan, total
+from tidemill.plans.scan import count, scan, total
 from tidemill.plans.slices import IS_SPLIT, SLICE, Slices
 from tidemill.streaming.state import State
 
@@ -37,30 +37,39 @@ def count_window_sum(
 ) -> DataFrame:
     """Sum every ``size`` consecutive rows of a key. An unfinished group gives nothing yet.
 
-    Returns the last row of each complete group with ``group_no`` (from 0), ``total`` (null if all
-    its values are) and ``first``, a struct of the ``order`` columns of the group's first row.
+    Gives the keys, ``group_no`` (from 0), ``first_<name>`` and ``last_<name>`` for each column of
+    ``order``, and ``total``, which is null if all the group's values are.
     """
     _require_positive(size=size)
     addend = Addend.of(rows, value)
-    amount, filled = F.coalesce(addend.value, F.lit(0)), F.isnotnull(value).cast("int")
-    so_far = {"_n": count(), "_sum": total(amount), "_filled": total(filled)}
-    opening = latest(
-        (F.col("_n") - 1) % size == 0,
-        order,
-        (F.col("_sum") - amount).alias("_sum"),
-        (F.col("_filled") - filled).alias("_filled"),
-    )
-    group_total = F.expr("IF(_filled > _opening._filled, _sum - _opening._sum, NULL)")
-    return (
-        scan(rows, keys, order, so_far, {"_opening": opening}, state=state)
-        .where(F.col("_n") % size == 0)
-        .select(
-            *rows.columns,
-            (whole_quotient(F.col("_n"), size) - 1).alias("group_no"),
-            addend.narrow(group_total).alias("total"),
-            F.col("_opening").dropFields("_sum", "_filled").alias("first"),
+    firsts = {f"first_{name}": F.col(name) for name in order}
+    lasts = {f"last_{name}": F.col(name) for name in order}
+    summary = {**firsts, "total": addend.value, "_rows": F.lit(1)}
+    entries = rows.withColumns(summary).select(*keys, *order, *summary)
+    saved = state.load_keys_of(rows, keys) if state else None
+    if saved is not None:
+        # A key's latest group stands in for all its earlier rows. Having no order, it sorts first.
+        entries = entries.unionByName(saved, allowMissingColumns=True)
+
+    index = F.col("_place") - 1
+    opens, closes = (index % size == 0) | F.isnull(order[0]), index % size == size - 1
+    groups = (
+        scan(entries, keys, order, {"_place": total(F.col("_rows"))})
+        .groupBy(*keys, whole_quotient(index, size).alias("group_no"))
+        .agg(
+            *(F.max(F.when(opens, F.col(name))).alias(name) for name in firsts),
+            *(F.max(F.when(closes, column)).alias(name) for name, column in lasts.items()),
+            F.sum("total").alias("total"),
+            F.max("_place").alias("_rows"),
         )
     )
+    if state:
+        groups = state.keep(groups)
+        latest_groups = top_per_group(groups, keys, [F.desc("group_no")], 1)
+        state.upsert(latest_groups.select(*keys, *summary), keys)
+    return groups.dropna(subset=list(lasts)).select(
+        *keys, "group_no", *firsts, *lasts, addend.narrow(F.col("total")).alias("total")
+    )
 
 
 def last_n_mean(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemill.functions.clock import interval, utc_text, window_start
-from tidemill.functions.numbers import WIDE, Addend, whole_quotient
+from tidemill.functions.numbers import Addend, exact_product, whole_quotient
 from tidemill.plans.reuse import broadcast_if_small, join_on_keys, materialize
 
 WINDOW_START = "window_start_ms"
@@ -163,22 +163,24 @@ def last_n_product(
     null value takes a place but is not multiplied. ``before_eviction`` are further aggregates of
     ``value`` over the whole window. For tables and for closed windows of a stream.
     """
-    windowed = with_window_start(rows, time, size_ms).select(
-        F.struct(*keys, WINDOW_START).alias("_window"), *order, value
-    )
-    product = F.aggregate(F.collect_list(value), F.lit(1).cast(WIDE), lambda a, b: a * b)
+    # As a struct, a null key joins like any other. The hash in front of it makes sorting cheap.
+    window = F.struct(*keys, WINDOW_START)
+    group = {"_hash": F.xxhash64(window), "_window": window}
+    windowed = with_window_start(rows, time, size_ms).withColumns(group)
+
+    factors = [F.max(F.when(F.col("place") == place + 1, F.col(value))) for place in range(n)]
     kept = (
-        top_per_group(windowed, ["_window"], [F.desc(name) for name in order], n)
-        .groupBy("_window")
+        top_per_group(windowed, list(group), [F.desc(name) for name in order], n)
+        .groupBy(*group)
         .agg(
             F.max("place").alias("n_kept"),
-            F.when(F.count(value) > 0, product).alias("last_product"),
+            F.when(F.count(value) > 0, exact_product(factors)).alias("last_product"),
         )
     )
     n_evicted = F.greatest(F.count("*") - n, F.lit(0)).alias("n_evicted")
-    whole = windowed.groupBy("_window").agg(n_evicted, *before_eviction)
+    whole = windowed.groupBy(*group).agg(n_evicted, *before_eviction)
     end = (F.col("_window")[WINDOW_START] + size_ms).alias(WINDOW_END)
-    return kept.join(whole, "_window", "left").select("_window.*", end, "*").drop("_window")
+    return kept.join(whole, list(group), "left").select("_window.*", end, "*").drop(*group)
 
 
 def event_spans(events: DataFrame, keys: Sequence[str], time_ms: str, size_ms: int) -> DataFrame:

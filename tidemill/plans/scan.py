@@ -94,8 +94,9 @@ def scan(
     """Add one column per fold, taking each key's rows in ``order``.
 
     A stage maps new column names to folds, and may use the columns of the stages before it.
-    ``order`` must not be null and must tell a key's rows apart. Null is a key of its own, and
-    without ``keys`` the table is one sequence.
+    ``order`` must tell a key's rows apart, and a row for which it is null comes first. Null is a
+    key of its own, and without ``keys`` the table is one sequence. ``rows`` is read several times,
+    so store or cache it if it is costly to compute.
 
     With ``state``, ``rows`` is a micro-batch that continues the earlier ones: one row per key,
     holding every fold's latest value, is loaded before and saved after. Keys whose saved row does

@@ -62,10 +62,7 @@ def last_n_product(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sum of every five consecutive readings of a sensor."""
     readings = read_table(spark, data_dir, "readings")
-    groups = counting.count_window_sum(readings, _KEY, ["seq"], "reading", 5)
-    return groups.selectExpr(
-        *_KEY, "group_no", "first.seq AS first_seq", "seq AS last_seq", "total"
-    )
+    return counting.count_window_sum(readings, _KEY, ["seq"], "reading", 5)
 
 
 def strided_ids(spark: SparkSession, data_dir: str) -> DataFrame:

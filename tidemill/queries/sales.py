@@ -73,7 +73,7 @@ def buffer_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_count_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sum of every five consecutive sales of a key, across a stop and restart."""
     groups = replay_topic_by_clock(spark, data_dir).through(jobs.count_window_sums).read("groups")
-    closed_ms = F.unix_millis("appended_at").alias("closed_ms")
+    closed_ms = F.unix_millis("last_appended_at").alias("closed_ms")
     return groups.select("sale_key", "group_no", "total", closed_ms)
 
 

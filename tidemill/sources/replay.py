@@ -50,7 +50,9 @@ class Replay:
 
         if count > _MAX_FILES_PER_TASK:
             rows = rows.repartitionByRange(DELIVERY, F.xxhash64(*rows.columns))
-        rows.write.partitionBy(DELIVERY).parquet(self._waiting.path)
+        # The copy is read only once, so building dictionaries for it would not pay off.
+        writer = rows.write.option("parquet.enable.dictionary", False).partitionBy(DELIVERY)
+        writer.parquet(self._waiting.path)
 
     def __iter__(self) -> Iterator[Trigger]:
         """Land one delivery at a time and yield the trigger with which to run the job on it."""

@@ -144,8 +144,9 @@ def _stream_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         # Sessions are merged before the shuffle, so a hot key arrives as a few partial sessions.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-        # A cached micro-batch gets as many partitions as its size calls for.
+        # A cached micro-batch is partitioned by its size, and is too short-lived to compress.
         "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+        "spark.sql.inMemoryColumnarStorage.compressed": "false",
         # With a class loader of its own, every query would compile all generated code again.
         "spark.sql.artifact.isolation.enabled": "false",
     }
