@@ -1,5 +1,7 @@
 """Properties of the plans that matter once the data is large."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from tidemill.operators.watermarks import EventTime, watermark_trace
 from tidemill.plans.reuse import broadcast_if_small
 from tidemill.plans.slices import IS_SPLIT, SLICE, Slices
 from tidemill.queries.catalog import REPORTS
-from tidemill.session import MAX_BROADCAST_BYTES
+from tidemill.session import MAX_BROADCAST_BYTES, MIN_HOT_KEY_ROWS
 
 N_ROWS = 90_000
 
@@ -107,3 +109,13 @@ def test_hot_keys_are_found_among_more_keys_than_the_sketch_can_track(spark):
     [(found, estimate, n)] = dominant_keys(sketch, "key", 0.0045).collect()
     assert (found, n) == ("hot", 400_000)
     assert abs(estimate - 2_000) <= 400
+
+
+def test_planning_stays_quick_with_the_slices_of_a_large_cluster(skewed, configure, capsys):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    configure("spark.sql.shuffle.partitions", 16_384)
+    configure(MIN_HOT_KEY_ROWS, 1)
+    balances = running.lowest_balance(skewed.coalesce(1), [], "seq", "value")
+    started = time.monotonic()
+    plan_of(balances, capsys)
+    assert time.monotonic() - started < 15

@@ -3,7 +3,9 @@
 import argparse
 import inspect
 import logging
+import signal
 from collections.abc import Callable, Sequence
+from threading import Event
 
 from pyspark.sql import SparkSession
 
@@ -11,7 +13,7 @@ from tidemill.jobs import events, ingest, persons, readings, sales, values, word
 from tidemill.queries.catalog import REPORTS
 from tidemill.session import session_builder
 from tidemill.sources.topic import EARLIEST, LATEST, Topic
-from tidemill.streaming.run import CATCH_UP, FINAL, LIVE, Trigger
+from tidemill.streaming.run import CATCH_UP, FINAL, LIVE, RunningJob, Trigger
 
 
 def report(spark: SparkSession, name: str, data_dir: str, *, output: str | None = None) -> None:
@@ -91,7 +93,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or session_builder(command.__name__).getOrCreate()
     running = command(spark, **arguments)
     if running:
-        running.wait()
+        _wait_or_stop_on_signal(running)
 
 
 def parse(argv: Sequence[str] | None = None) -> tuple[Callable, dict]:
@@ -117,6 +119,19 @@ def parse(argv: Sequence[str] | None = None) -> tuple[Callable, dict]:
     return arguments.pop("command"), arguments
 
 
+def _wait_or_stop_on_signal(job: RunningJob) -> None:
+    interrupt = Event()
+    handlers = {
+        number: signal.signal(number, lambda *_: interrupt.set())
+        for number in (signal.SIGINT, signal.SIGTERM)
+    }
+    try:
+        job.wait(interrupt)
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
+
+
 def _add_command(commands: argparse.Action, command: Callable) -> None:
     description = inspect.getdoc(command).replace("``", "")
     parser = commands.add_parser(

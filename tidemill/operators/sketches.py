@@ -12,8 +12,8 @@ from tidemill.streaming.state import State
 _DISTINCT_LOG_REGISTERS = 14
 # A count is then off by less than 0.04% of all rows.
 _TRACKED_KEYS = 10_000
-# A quantile's rank is then off by at most 0.05% of the rows.
-_QUANTILE_ACCURACY = 2_000
+# A quantile's rank is then off by at most 0.1% of the rows.
+_QUANTILE_ACCURACY = 1_000
 
 
 def distinct_sketches(rows: DataFrame, time: str, value: str, size_ms: int) -> DataFrame:

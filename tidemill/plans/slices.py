@@ -72,20 +72,20 @@ class Slices:
         """Add ``IS_SPLIT``, true for a hot key, and ``SLICE``, which rises with the order."""
         if self._cuts is None:
             return rows.withColumns({IS_SPLIT: F.lit(False), SLICE: F.lit(0)})
+        rows = rows.withColumn(SLICE, _opaque(F.lit(0)))
         if self.keys:
             found = self._key_hash() == F.col("_key_hash")
             rows = rows.join(F.broadcast(self._cuts), found, "left")
         else:
             rows = rows.withColumn("_cuts", self._cuts.select("_cuts").scalar())
-        rows = rows.withColumns(
-            {IS_SPLIT: F.col("_cuts").isNotNull(), SLICE: F.lit(0), "_place": self._place()}
-        )
-        # A binary search written out step by step, which keeps it inside generated code.
+        rows = rows.withColumns({IS_SPLIT: F.col("_cuts").isNotNull(), "_place": self._place()})
+        # A binary search written out step by step. That keeps it inside generated code, where the
+        # cut points are only referred to and not copied into every row.
         for power in reversed(range(self._most_cuts.bit_length())):
             step = 1 << power
             further = f"{SLICE} + IF(get(_cuts, {SLICE} + {step - 1}) <= _place, {step}, 0)"
             rows = rows.withColumn(SLICE, F.expr(further))
-        return rows.drop("_key_hash", "_cuts", "_place")
+        return rows.drop("_key_hash", "_cuts", "_place").withColumn(SLICE, _opaque(F.col(SLICE)))
 
     def hand_on(
         self, rows: DataFrame, summary: Sequence[Column], carry: Column, to: DataFrame
@@ -123,3 +123,11 @@ class Slices:
 
     def _place(self) -> Column:
         return F.col(self.order[0]) if len(self.order) == 1 else F.struct(*self.order)
+
+
+def _opaque(value: Column) -> Column:
+    """``value`` in a form that the optimizer neither merges with its neighbours nor looks behind.
+
+    Tracing a join key back through the search would double the expression at every step.
+    """
+    return F.explode(F.array(value))

@@ -4,11 +4,13 @@ A receiver stamps every record with ``seq``, its unique place in the arrival ord
 ``received_at``, its own clock. A shuffle loses the arrival order, so it has to be in the data.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.folders import Folder
 
 _ROW_GROUP_BYTES = 64 * 2**20
+_NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
 _ARRIVAL = "seq bigint, received_at timestamp"
 
 SCHEMAS = {
@@ -64,7 +66,11 @@ def read_stream(spark: SparkSession, source: str, kind: str) -> DataFrame:
 
 def require_column(spark: SparkSession, source: str, column: str) -> None:
     """Refuse a source whose files lack ``column``, which a declared schema would read as null."""
-    reader = spark.read.option("recursiveFileLookup", True)
-    files = reader.format("binaryFile").load(source).inputFiles()
-    if files and column not in spark.read.parquet(files[0]).columns:
+    try:
+        columns = spark.read.option("recursiveFileLookup", True).parquet(source).columns
+    except AnalysisException as error:
+        if error.getCondition() == _NO_FILES_YET:
+            return
+        raise
+    if column not in columns:
         raise ValueError(f"{source} has no column {column!r}")

@@ -6,9 +6,8 @@ stops and restarts. The size of a micro-batch follows the size of the cluster, n
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial, reduce
-from operator import add
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +24,7 @@ from tidemill.streaming.run import CATCH_UP, FINAL, LIVE, RunningJob, Trigger
 DELIVERY = "delivery"
 
 _DELIVERY_BYTES_PER_CORE = 256 * 2**20
+_SAMPLE_BYTES_PER_DELIVERY = 2**20
 # Without a shuffle every task writes a file per delivery, so many deliveries mean tiny files.
 _MAX_FILES_PER_TASK = 8
 
@@ -134,10 +134,10 @@ def replay_in_time_order(spark: SparkSession, data_dir: str, kind: str) -> Repla
 
 def topic_stops_ms(spark: SparkSession, data_dir: str, including: int | None = None) -> list[int]:
     """The instants at which to interrupt a replay of the captured topic, in rising order."""
-    given = set() if including is None else {including}
-    count = _delivery_count(spark, data_dir, "sales_topic", given_cuts=len(given))
     records = read_table(spark, data_dir, "sales_topic")
-    return sorted(given.union(_cut_points(records, F.unix_millis("appended_at"), count)))
+    given = [] if including is None else [including]
+    path = table_path(data_dir, "sales_topic")
+    return _cut_points(records, path, F.unix_millis("appended_at"), given)
 
 
 def replay_topic_by_clock(
@@ -151,7 +151,7 @@ def replay_topic_by_clock(
     if since_ms is not None:
         records = records.where(~appended_before(since_ms))
     if stops_ms is None:
-        stops_ms = _cut_points(records, clock, _delivery_count(spark, data_dir, "sales_topic"))
+        stops_ms = _cut_points(records, table_path(data_dir, "sales_topic"), clock)
     return Replay(_cut_at(records, clock, stops_ms), len(stops_ms) + 1, Topic)
 
 
@@ -171,10 +171,10 @@ def replay_topic_by_offset(
     offset = F.col("msg_offset")
     latest = [F.max(F.when(appended_before(stop), offset)) for stop in stops_ms]
     ends = records.groupBy("partition_no").agg(F.array(*latest, F.max(offset)).alias("_ends"))
-    passed = (F.coalesce(offset > F.col("_ends")[at], F.lit(True)) for at in range(len(stops_ms)))
+    ends_passed = F.filter("_ends", lambda end: end.isNull() | (end < offset))
     rows = (
         records.join(broadcast_if_small(materialize(ends)), "partition_no")
-        .withColumn(DELIVERY, _how_many(passed))
+        .withColumn(DELIVERY, F.size(ends_passed))
         .drop("_ends")
     )
     return Replay(rows, len(stops_ms) + 1, partial(Topic, starting=starting))
@@ -182,27 +182,24 @@ def replay_topic_by_offset(
 
 def _replay_by(spark: SparkSession, data_dir: str, kind: str, place: Column) -> Replay:
     rows = read_table(spark, data_dir, kind)
-    cuts = _cut_points(rows, place, _delivery_count(spark, data_dir, kind))
+    cuts = _cut_points(rows, table_path(data_dir, kind), place)
     return Replay(_cut_at(rows, place, cuts), len(cuts) + 1)
 
 
-def _delivery_count(spark: SparkSession, data_dir: str, kind: str, given_cuts: int = 0) -> int:
-    """Into how many deliveries of a workable size to cut a table, apart from ``given_cuts``."""
-    per_delivery = _DELIVERY_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    needed = math.ceil(Folder(spark, table_path(data_dir, kind)).size() / per_delivery)
-    return max(needed, setting(spark, MIN_DELIVERIES) - given_cuts)
-
-
-def _cut_points(rows: DataFrame, place: Column, count: int) -> list[int]:
+def _cut_points(rows: DataFrame, path: str, place: Column, given: Sequence[int] = ()) -> list[int]:
+    """The ``given`` cuts, and enough quantiles of ``place`` for deliveries of a workable size."""
+    spark = rows.sparkSession
+    size = Folder(spark, path).size()
+    needed = math.ceil(size / (_DELIVERY_BYTES_PER_CORE * spark.sparkContext.defaultParallelism))
+    count = max(needed, setting(spark, MIN_DELIVERIES) - len(given))
     if count <= 1:
-        return []
+        return sorted(given)
+    sample = rows.sample(min(1.0, count * _SAMPLE_BYTES_PER_DELIVERY / max(size, 1)), seed=0)
     shares = [part / count for part in range(1, count)]
-    return sorted(set(rows.agg(F.percentile_approx(place, shares)).first()[0] or []))
+    quantiles = sample.agg(F.percentile_approx(place, shares)).first()[0]
+    return sorted({*given, *(quantiles or [])})
 
 
 def _cut_at(rows: DataFrame, place: Column, cuts: Sequence[int]) -> DataFrame:
-    return rows.withColumn(DELIVERY, _how_many(place >= cut for cut in cuts))
-
-
-def _how_many(conditions: Iterable[Column]) -> Column:
-    return reduce(add, (condition.cast("int") for condition in conditions), F.lit(0))
+    cuts_passed = F.filter(F.lit(list(cuts)).cast("array<bigint>"), lambda cut: cut <= place)
+    return rows.withColumn(DELIVERY, F.size(cuts_passed))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from threading import Event
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -47,10 +48,13 @@ class RunningJob:
     errors: list[Exception] = field(default_factory=list)
     _offsets: dict[str, list[str] | None] = field(default_factory=dict, init=False)
 
-    def wait(self) -> None:
-        """Block until the job ends. If a query fails, stop the others and raise its error."""
+    def wait(self, interrupt: Event | None = None) -> None:
+        """Block until the job ends, or until ``interrupt`` is set and then stop it.
+
+        If a query fails, stop the others and raise its error.
+        """
         try:
-            self._wait_until(lambda query: False)
+            self._wait_until(lambda _: interrupt is not None and interrupt.is_set())
         finally:
             self.stop()
 
