@@ -7,7 +7,7 @@ from tests.feeds import at
 from tests.support import assert_same_rows, rows_of
 from tidemill.jobs import persons as jobs
 from tidemill.operators.joins import pair_statistics, window_join
-from tidemill.session import JOIN_TILE_ROWS
+from tidemill.session import MIN_TILE_ROWS
 from tidemill.sources.captured import read_table
 from tidemill.streaming.run import CATCH_UP
 
@@ -58,8 +58,7 @@ def test_an_input_without_event_time_is_refused(feed):
 
 
 def test_a_heavy_group_is_spread_over_tasks_and_each_pair_is_found_once(spark, configure):
-    configure(JOIN_TILE_ROWS, 32)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(MIN_TILE_ROWS, 32 * 32)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     side = spark.range(900).selectExpr("id", "greatest(id, 299) AS key", "timestamp_millis(0) AS t")
     pairs = window_join(side, side, ["key"], "t", "t", 3_000)
@@ -80,7 +79,7 @@ def test_statistics_without_pairs_equal_those_of_the_pairs(spark, data_dirs):
 
 
 def test_a_stream_keeps_the_tiles_of_a_heavy_name_across_a_restart(feed, configure):
-    configure(JOIN_TILE_ROWS, 4)
+    configure(MIN_TILE_ROWS, 4 * 4)
     ages, sexes = feed("age_records"), feed("sex_records")
     for first_seq, count in [(0, 10), (10, 20)]:
         ages.deliver(*facts(*[("unknown", 22, 1_000)] * count, first_seq=first_seq))

@@ -12,11 +12,23 @@ from pyspark.sql.types import LongType
 WIDE = "decimal(38,0)"
 
 
+def require_positive(**numbers: int) -> None:
+    """Refuse any of the named parameters that is below 1."""
+    for name, number in numbers.items():
+        if number < 1:
+            raise ValueError(f"{name} must be at least 1, got {number}")
+
+
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     """The quotient truncated toward zero: -7 over 2 is -3."""
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def floor_quotient(dividend: Column, divisor: int) -> Column:
+    """The quotient rounded down: -7 over 2 is -4."""
+    return whole_quotient(dividend - F.pmod(dividend, F.lit(divisor)), divisor)
+
+
 def exact_long(wide: Column) -> Column:
     """``wide`` as a 64-bit integer. A value out of range fails the job, in ANSI mode or not."""
     narrow = wide.try_cast("bigint")

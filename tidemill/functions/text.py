@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidemill.functions.numbers import require_positive
+
 # In Java patterns \s is ASCII white space only: the codes 9 to 13 and 32.
 _TOKEN = r"\S+"
 _TOKEN_OR_LEADING_EMPTY = r"\S+|\A(?=\s++\S|\z)"
@@ -24,8 +26,7 @@ def seeded_weight(seed: int, bound: int, *identity: Column) -> Column:
     The draw is the first eight hex digits of the MD5 of ``seed:identity...``. Unlike ``rand`` it
     does not depend on partitioning, so a retried task or a replayed batch draws the same number.
     """
-    if bound < 1:
-        raise ValueError(f"bound must be at least 1, got {bound}")
+    require_positive(bound=bound)
     label = F.concat_ws(":", F.lit(str(seed)), *(part.cast("string") for part in identity))
     draw = F.conv(F.substring(F.md5(label), 1, 8), 16, 10).cast("bigint")
     return (draw % bound).cast("int")

@@ -101,7 +101,8 @@ def age_statistics(
         batch.defer(lambda: table.upsert(changed, AGE_STATISTICS_KEYS, batch.id))
 
     age_records, sex_records = _read_both(spark, ages, sexes)
-    both = age_records.withColumn("is_age", F.lit(True)).unionByName(sex_records, True)
+    age_records = age_records.withColumn("is_age", F.lit(True))
+    both = age_records.unionByName(sex_records, allowMissingColumns=True)
     return start_batches(both.drop("seq", "received_at"), step, checkpoint, trigger)
 
 

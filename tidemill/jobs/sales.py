@@ -10,10 +10,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.functions.clock import window_start
-from tidemill.functions.numbers import whole_quotient
+from tidemill.functions.numbers import floor_quotient, require_positive
 from tidemill.operators.audits import first_fatal_offsets, mark_blocked
-from tidemill.operators.buffering import release_full_batches, require_threshold
+from tidemill.operators.buffering import release_full_batches
 from tidemill.operators.counting import count_window_sum
 from tidemill.operators.records import (
     BAD_AMOUNT,
@@ -115,14 +114,14 @@ def buffered_sink(
     the broker's clock. The job may resume with other lanes: pending sales then move to their new
     buffer, ahead of newer ones, and the new lanes number their batches from 0.
     """
-    require_threshold(threshold)
-    first_partition = window_start(F.col("partition_no"), partitions_per_lane)
-    lane = {"lane": whole_quotient(first_partition, partitions_per_lane)}
+    require_positive(threshold=threshold, partitions_per_lane=partitions_per_lane)
+    lane = {"lane": floor_quotient(F.col("partition_no"), partitions_per_lane)}
     order = TOPIC_ORDER if by_clock or partitions_per_lane > 1 else ["msg_offset"]
 
     restored = pending_sales(spark, checkpoint)
     if restored is not None:
-        _log.info("Resuming from %s with %d pending sales", checkpoint, restored.count())
+        n, amount = restored.agg(F.count("*"), F.sum("amount")).first()
+        _log.info("Restored %d pending sales worth %d from %s", n, amount or 0, checkpoint)
 
     def step(batch: MicroBatch, sales: DataFrame) -> None:
         states = batch.state(_PENDING), batch.state(f"released_by_{partitions_per_lane}")

@@ -5,19 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions.numbers import Addend, whole_quotient
+from tidemill.functions.numbers import Addend, require_positive, whole_quotient
 from tidemill.plans.scan import count, scan, total
 from tidemill.streaming.state import State
 
 _INTAKE = "intake_batch"
 
 
-def require_threshold(threshold: int) -> None:
-    """Refuse a threshold at which a buffer would never release anything."""
-    if threshold < 1:
-        raise ValueError(f"threshold must be at least 1, got {threshold}")
-
-
 def fill_buffers(
     rows: DataFrame, lane: Sequence[str], order: Sequence[str], threshold: int
 ) -> DataFrame:
@@ -26,7 +20,7 @@ def fill_buffers(
     Adds ``batch_no`` (from 0 per lane), ``slot`` (the place in the batch) and ``is_released``,
     which is false for the remainder that is still pending at the end.
     """
-    require_threshold(threshold)
+    require_positive(threshold=threshold)
     folds = {"_place": count(), "_size": count().overall()}
     return _batched(scan(rows, lane, order, folds), threshold)
 
@@ -45,7 +39,7 @@ def release_full_batches(
     ``pending`` rows, which always go first, so a job can resume with another number of buffers.
     ``released`` counts each lane's released rows, to go on numbering its batches.
     """
-    require_threshold(threshold)
+    require_positive(threshold=threshold)
     waiting = pending.ahead_of(rows.withColumn(_INTAKE, F.lit(pending.batch_id).cast("bigint")))
     entries = waiting.withColumns({**lane, "_rows": F.lit(1).cast("bigint")})
     # A lane's count stands in for all its released rows. Having no intake, it sorts first.

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemill.functions.numbers import Addend, whole_quotient
+from tidemill.functions.numbers import Addend, require_positive, whole_quotient
 from tidemill.operators.windows import top_per_group
 from tidemill.plans.scan import count, scan, total
 from tidemill.plans.slices import IS_SPLIT, SLICE, Slices
@@ -21,7 +21,7 @@ def strided_ids(rows: DataFrame, seq: str, lanes: int, state: State | None = Non
     A row's lane is its ``seq`` modulo ``lanes``, and the lane's j-th row gets the id
     ``lane + lanes * j``. Ids depend neither on the cluster nor on rows that come later.
     """
-    _require_positive(lanes=lanes)
+    require_positive(lanes=lanes)
     laned = rows.withColumn("lane", F.pmod(seq, F.lit(lanes)).cast("int"))
     ids = {"record_id": count().then(lambda j: F.col("lane") + lanes * j)}
     return scan(laned, ["lane"], [seq], ids, state=state)
@@ -40,7 +40,7 @@ def count_window_sum(
     Gives the keys, ``group_no`` (from 0), ``first_<name>`` and ``last_<name>`` for each column of
     ``order``, and ``total``, which is null if all the group's values are.
     """
-    _require_positive(size=size)
+    require_positive(size=size)
     addend = Addend.of(rows, value)
     firsts = {f"first_{name}": F.col(name) for name in order}
     lasts = {f"last_{name}": F.col(name) for name in order}
@@ -125,9 +125,3 @@ def last_n_mean(
         .where(~F.col("_is_copy"))
         .select(*columns, *moving, F.expr("moving_sum / n_values AS moving_mean"))
     )
-
-
-def _require_positive(**numbers: int) -> None:
-    for name, number in numbers.items():
-        if number < 1:
-            raise ValueError(f"{name} must be at least 1, got {number}")

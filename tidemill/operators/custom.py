@@ -210,7 +210,9 @@ def map_with_state(
     entries = rows.withColumn("saved_state", F.lit(None).cast(state_type))
     saved = state.load_keys_of(rows, keys) if state else None
     if saved is not None:
-        entries = entries.unionByName(saved.where("saved_state IS NOT NULL"), True)
+        # A saved state has no place in the order, so it reaches the walk before the key's records.
+        starts = saved.where("saved_state IS NOT NULL")
+        entries = entries.unionByName(starts, allowMissingColumns=True)
 
     walk_schema = as_schema(outputs, f"_is_state boolean, saved_state {state_type}")
     walked = map_sorted_groups(entries, keys, order, walk, walk_schema)

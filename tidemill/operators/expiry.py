@@ -112,6 +112,9 @@ def state_lifetimes(
 
     Gives ``n``, ``total`` and ``lowest`` of the non-null values. On a watermarked stream a
     lifetime is emitted, and its state discarded, once the watermark has passed its expiry.
+
+    To merge a hot key's rows before the shuffle, as the streaming jobs do, turn on
+    ``spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition``.
     """
     # Spark merges sessions that touch, so the gap is one tick short of the time to live.
     session = F.session_window(time, f"{ttl_ms * 1000 - 1} microseconds")

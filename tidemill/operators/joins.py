@@ -87,9 +87,9 @@ def pair_statistics(
         raise ValueError(f"a period of {period_ms} ms does not hold whole windows of {size_ms} ms")
     window = [*keys, WINDOW_START]
     identity = [*window, "_is_left", right_class]
-    records = left.select(*keys, time, left_value, F.lit(True).alias("_is_left")).unionByName(
-        right.select(*keys, time, right_class, F.lit(False).alias("_is_left")), True
-    )
+    left = left.select(*keys, time, left_value, F.lit(True).alias("_is_left"))
+    right = right.select(*keys, time, right_class, F.lit(False).alias("_is_left"))
+    records = left.unionByName(right, allowMissingColumns=True)
     summaries = (
         with_window_start(records.dropna(subset=list(keys)), time, size_ms)
         .groupBy(*identity)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemill.functions.clock import interval, utc_text, window_start
-from tidemill.functions.numbers import Addend, exact_product, whole_quotient
+from tidemill.functions.numbers import Addend, exact_product, require_positive, whole_quotient
 from tidemill.plans.reuse import broadcast_if_small, join_on_keys, materialize
 
 WINDOW_START = "window_start_ms"
@@ -141,8 +141,7 @@ def top_per_group(
 
     Spark trims every group to ``n`` rows in each task before the shuffle.
     """
-    if n < 1:
-        raise ValueError(f"n must be at least 1, got {n}")
+    require_positive(n=n)
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*ranking))
     return rows.withColumn("place", place).where(F.col("place") <= n)
 

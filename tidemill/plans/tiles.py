@@ -8,15 +8,15 @@ it only sees the size of a join's input and not that of its output, and is off f
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.plans.reuse import broadcast_if_small
-from tidemill.session import JOIN_TILE_ROWS, setting, shuffle_partitions
+from tidemill.session import MIN_TILE_ROWS, setting, shuffle_partitions
 
 _BANDS = ["left_bands", "right_bands"]
-_SAMPLES_PER_BAND = 16
-_MAX_BANDS_PER_PARTITION = 4
+_SAMPLES_PER_TILE = 256
+_TILES_PER_PARTITION = 8
 
 
 def size_grids(
@@ -24,24 +24,40 @@ def size_grids(
 ) -> DataFrame:
     """How many bands each heavy group needs on either side, estimated from a sample.
 
+    A group's work is the rows it reads plus the pairs it makes. It is heavy if that exceeds a fixed
+    fraction of a shuffle partition's share, so the number of grids does not grow with the data.
+
     With ``per``, some of the columns ``on``, all groups that agree in those get the largest grid
     among them. That lets groups that are yet to come inherit it.
     """
     spark = left.sparkSession
-    band_rows = setting(spark, JOIN_TILE_ROWS)
-    samples_per_band = min(band_rows, _SAMPLES_PER_BAND)
-    most_bands = _MAX_BANDS_PER_PARTITION * shuffle_partitions(spark)
-
-    def sampled(rows: DataFrame, side: str) -> DataFrame:
-        sample = rows.sample(samples_per_band / band_rows, seed=0)
-        return sample.select(*on, F.lit(side).alias("_side"))
+    least_work = setting(spark, MIN_TILE_ROWS)
+    fraction = min(1.0, _SAMPLES_PER_TILE / least_work)
 
-    def bands(side: str) -> Column:
-        needed = F.ceil(F.count_if(F.col("_side") == side) / samples_per_band)
-        return F.least(F.greatest(needed, F.lit(1)), F.lit(most_bands)).cast("int").alias(side)
+    def sampled(rows: DataFrame, is_left: bool) -> DataFrame:
+        sample = rows.sample(fraction, seed=int(is_left))
+        return sample.select(*on, F.lit(is_left).alias("_is_left"))
 
-    samples = DataFrame.union(*map(sampled, (left, right), _BANDS))
-    grids = samples.groupBy(*on).agg(*map(bands, _BANDS)).where(F.greatest(*_BANDS) > 1)
+    groups = (
+        sampled(left, True)
+        .union(sampled(right, False))
+        .groupBy(*on)
+        .agg(
+            (F.count_if("_is_left") / fraction).alias("_left"),
+            (F.count_if(~F.col("_is_left")) / fraction).alias("_right"),
+        )
+    )
+    work = F.expr("_left * _right + _left + _right")
+    share = groups.agg(F.sum(work)).scalar() / (_TILES_PER_PARTITION * shuffle_partitions(spark))
+    tiles = F.ceil(work / F.greatest(share, F.lit(least_work)))
+    # Tiles that are as square as possible need the fewest copies.
+    left_bands = "greatest(1, least(_tiles, round(sqrt(_tiles * _left / greatest(_right, 1)))))"
+    grids = (
+        groups.withColumn("_tiles", tiles)
+        .where("_tiles > 1")
+        .withColumn("left_bands", F.expr(left_bands).cast("int"))
+        .select(*on, "left_bands", F.expr("int(ceil(_tiles / left_bands)) AS right_bands"))
+    )
     if per is None:
         return grids
     return grids.groupBy(*per).agg(*(F.max(side).alias(side) for side in _BANDS))
@@ -64,4 +80,5 @@ def tiled_join(
         return sized.withColumn(own, own_band).withColumn(other, every_band)
 
     left, right = in_tiles(left, *_BANDS), in_tiles(right, *reversed(_BANDS))
-    return left.join(right, [*on, *_BANDS]).drop(*_BANDS)
+    # Only a shuffle sends the tiles to different tasks, however small a side may be.
+    return left.join(right.hint("merge"), [*on, *_BANDS]).drop(*_BANDS)

@@ -7,14 +7,14 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 MIN_HOT_KEY_ROWS = "spark.tidemill.minHotKeyRows"
-JOIN_TILE_ROWS = "spark.tidemill.joinTileRows"
+MIN_TILE_ROWS = "spark.tidemill.minTileRows"
 MAX_BROADCAST_BYTES = "spark.tidemill.maxBroadcastBytes"
 MAX_GROUP_ROWS = "spark.tidemill.maxGroupRows"
 MIN_DELIVERIES = "spark.tidemill.minDeliveries"
 
 _DEFAULTS = {
     MIN_HOT_KEY_ROWS: 1_024,
-    JOIN_TILE_ROWS: 1_024,
+    MIN_TILE_ROWS: 8_192,
     MAX_BROADCAST_BYTES: 64 * 2**20,
     MAX_GROUP_ROWS: 65_536,
     MIN_DELIVERIES: 2,

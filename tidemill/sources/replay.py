@@ -49,7 +49,7 @@ class Replay:
         self.checkpoint = f"{self.output}/checkpoint"
 
         if count > _MAX_FILES_PER_TASK:
-            rows = rows.repartitionByRange(DELIVERY, F.xxhash64(*rows.columns))
+            rows = rows.repartitionByRange(DELIVERY, F.spark_partition_id())
         # The copy is read only once, so building dictionaries for it would not pay off.
         writer = rows.write.option("parquet.enable.dictionary", False).partitionBy(DELIVERY)
         writer.parquet(self._waiting.path)
