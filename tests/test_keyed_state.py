@@ -230,6 +230,26 @@ def test_against_a_loop(request, results, case, mode, partitions):
     assert_same_rows(results(request.node), looped(loop, make_records(seed=partitions)))
 
 
+def test_a_batch_survives_the_loss_of_everything_that_executors_hold(spark, feed, fine_slices):
+    operator, columns, loop = CASES["lowest_balance"]
+
+    def compute_then_lose_blocks(rows, state):
+        result = operator(rows, state)
+        result.collect()
+        environment = spark._jsc.sc().env()
+        cached = list(spark._jsc.getPersistentRDDs())
+        assert cached
+        for rdd_id in cached:
+            environment.blockManager().master().removeRdd(rdd_id, True)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        return result
+
+    records = make_records(seed=2)
+    rows = as_rows(records)
+    result = feed(SCHEMA).through(compute_then_lose_blocks, rows[:300], rows[300:])
+    assert_same_rows(rows_of(result, *columns), looped(loop, records))
+
+
 def test_a_starting_value_caps_the_minimum(spark):
     rows = spark.createDataFrame([(0, 3, -2), (1, 3, 4), (2, 5, 2)], "seq int, key int, value int")
     for initial, expected in ((0, [-2, -2, 0]), (None, [-2, -2, 2])):
