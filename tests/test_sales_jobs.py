@@ -3,6 +3,7 @@
 import logging
 import shutil
 from dataclasses import replace
+from threading import Event
 
 import pytest
 
@@ -56,7 +57,9 @@ def test_a_live_job_follows_the_topic_until_it_is_stopped(spark, feed):
     job.wait_for_input()
     topic.deliver(*AFTER_STOP)
     job.wait_for_input()
-    job.stop()
+    interrupt = Event()
+    interrupt.set()
+    job.wait(interrupt)
     assert totals(topic) == TOTALS
     assert not spark.streams.active
 

@@ -1,6 +1,7 @@
 """Reading lines and topics, replaying tables, and writing each batch once."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,7 +11,7 @@ from tests.support import rows_of
 from tidemill.folders import CHECKPOINT_DIR, new_scratch_folder
 from tidemill.jobs import ingest
 from tidemill.session import MIN_DELIVERIES
-from tidemill.sinks.files import append_batch, read_output
+from tidemill.sinks.files import append_batch, read_output, write_new
 from tidemill.sinks.tables import VersionedTable
 from tidemill.sources.captured import SCHEMAS, read_landed, read_table
 from tidemill.sources.lines import read_lines
@@ -97,6 +98,19 @@ def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
     assert new_scratch_folder(spark, "test").path.startswith(spark.conf.get(CHECKPOINT_DIR))
 
 
+def test_a_cluster_never_falls_back_on_a_local_temporary_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
+        new_scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "test")
+
+
+def test_an_existing_folder_is_neither_overwritten_nor_claimed(spark, tmp_path):
+    (tmp_path / "kept.txt").write_text("kept")
+    with pytest.raises(FileExistsError):
+        write_new(spark.range(1), str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["kept.txt"]
+
+
 def test_a_batch_appears_whole_and_once(spark, tmp_path):
     with pytest.raises(PySparkException, match="disk full"):
         failing = spark.range(9).selectExpr("IF(id < 8, id, raise_error('disk full')) AS id")
@@ -106,9 +120,11 @@ def test_a_batch_appears_whole_and_once(spark, tmp_path):
     assert rows_of(read_output(spark, str(tmp_path))) == [(0,), (1,)]
 
 
-def test_watching_an_output_reads_all_of_it(spark, tmp_path):
-    append_batch(spark.range(3), str(tmp_path), 0)
-    job = ingest.watch(spark, str(tmp_path), trigger=CATCH_UP)
+@pytest.mark.parametrize("writer", [ingest.land_text, ingest.capture_lines])
+def test_watching_an_output_reads_all_of_it(spark, feed, writer):
+    files = feed("text")
+    (files.folder / "lines.txt").write_text("a\nb\nc\n")
+    job = ingest.watch(spark, f"{files.run(writer).output}/lines", trigger=CATCH_UP)
     job.wait()
     assert job.queries[0].lastProgress.sink.numOutputRows == 3
 
