@@ -107,7 +107,9 @@ def check_forecast(rows, db):
     assert all(math.isfinite(row.predicted_n) and row.predicted_n >= 0 for row in rows)
     if rows:
         training = [row[2:] for row in examples if row[1] + 10_000 < CUTOVER_MS]
-        line = np.poly1d(np.polyfit(*zip(*training), deg=1))
+        # One distinct count does not determine a line; the yardstick is then the count itself.
+        has_line = len({count for count, _ in training}) > 1
+        line = np.poly1d(np.polyfit(*zip(*training), deg=1) if has_line else [1, 0])
         n, next_n, predicted = np.array([row[2:] for row in rows]).T
         assert np.mean((predicted - next_n) ** 2) <= 1.05 * np.mean((line(n) - next_n) ** 2)
 
