@@ -90,8 +90,8 @@ def drop_near_duplicates(
         linked = _link(docs, similarity, id_column, text_column, block_sets, sketch_bits, steps)
         firsts = keep(linked.select(F.col("first").alias(key)).distinct())
     document = _document(F.col(id_column).cast("bigint"), text_digest(text_column))
-    staying = docs.withColumn(key, document).join(firsts, key, "left_semi")
-    return staying.dropDuplicates([key]).drop(key)
+    unrepeated = docs.withColumn(key, document).dropDuplicates([key])
+    return unrepeated.join(firsts, key, "left_semi").drop(key)
 
 
 def _document(doc_id: Column, digest: Column) -> Column:
@@ -139,7 +139,8 @@ def _link(
     across_groups = candidate_clusters(groups, similarity, _POSTINGS_PER_SET * block_sets)
     clusters = steps.store(across_groups.union(within_groups).distinct())
     members = steps.store(_merge_overlapping(clusters).join(sets, "group").drop("group"))
-    verified = steps.store(_verify(members, texts.select(document, "text"), similarity, block_sets))
+    contents = texts.select(document, "text").dropDuplicates(["document"])
+    verified = steps.store(_verify(members, contents, similarity, block_sets))
 
     roots = component_roots(verified.select("set_key", "linked_to"), steps)
     links = verified.groupBy("set_key").agg(F.sum("links").alias("links"))

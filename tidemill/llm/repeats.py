@@ -78,7 +78,7 @@ def remove_repeats(
             .agg(F.min("id").alias("id"), F.first("anchors").alias("anchors"))
         )
         shared = steps.store(_shared_anchors(originals))
-        suspects = texts.withColumn("tag", _tag()).join(shared, "tag").drop("tag")
+        suspects = texts.drop("id").dropDuplicates(["digest"]).join(shared, "digest")
         segments = steps.store(
             map_batches(suspects, partial(_cut_segments, length=min_bytes), _SEGMENT)
         )
@@ -94,21 +94,18 @@ def remove_repeats(
     return attach(docs, digest, findings, cut)
 
 
-def _tag() -> Column:
-    """A short name for a document. Two that share one merely get some needless suspects."""
-    return F.xxhash64("id", "digest")
-
-
 def _shared_anchors(originals: DataFrame) -> DataFrame:
-    """For each document, its anchors that occur more than once in the corpus, and how often."""
-    postings = originals.select(_tag().alias("tag"), "anchors").select(
-        "tag", F.explode("anchors").alias("anchor")
-    )
+    """For each text, its anchors that occur more than once in the corpus, and how often."""
+    # A short name for a text. Two that share one merely hear of anchors that they do not have.
+    tagged = originals.withColumn("tag", F.xxhash64("digest"))
+    postings = tagged.select("tag", F.explode("anchors").alias("anchor"))
     repeated = postings.groupBy("anchor").count().where("count > 1")
     return (
         postings.join(repeated, "anchor")
         .groupBy("tag")
         .agg(F.flatten(F.collect_list(F.array("anchor", "count"))).alias("shared"))
+        .join(tagged, "tag")
+        .select("digest", "id", "shared")
     )
 
 
