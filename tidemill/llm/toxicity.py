@@ -1,9 +1,9 @@
 """A toxicity classifier that is trained not to hold the mention of a group against a text.
 
-The model is a sparse logistic regression on the words and word stems that a text has. No weight is
-negative, so abuse cannot be hidden in a long harmless text. Training adds counterfactual logit
-pairing (Garg et al., 2019): each labelled sentence that names a group is rewritten to name other
-groups, and any change of the score is penalised.
+The model is a sparse logistic regression on how often a text has certain words and word stems. No
+weight is negative, so abuse cannot be hidden in a long harmless text. Training adds counterfactual
+logit pairing (Garg et al., 2019): each labelled sentence that names a group is rewritten to name
+other groups, and any change of the score is penalised.
 """
 
 from collections.abc import Iterator, Sequence
@@ -22,7 +22,7 @@ from tidemill.llm.columns import whole_text
 from tidemill.llm.fitting import descend, sigmoid
 from tidemill.llm.sampling import bounded_sample
 from tidemill.llm.steps import Steps
-from tidemill.llm.words import Words, distinct, split_words
+from tidemill.llm.words import Words, split_words
 from tidemill.plans.reuse import broadcast_if_small
 
 TOXIC_FROM = 0.5
@@ -40,7 +40,8 @@ IDENTITY_TERMS = (
 )
 
 _LETTER = r"\p{L}\p{M}\p{N}"
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = range(3, 11)
+_TERM_COUNTS = "array<struct<term: int, count: bigint>>"
 # A term is considered if it is at least twice as common in toxic texts, and not so by chance.
 _MIN_LIFT = 2.0
 _MIN_EVIDENCE = 4.0
@@ -48,7 +49,7 @@ _MIN_EVIDENCE = 4.0
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The logit of a text is ``bias`` plus the ``weights`` of its distinct terms.
+    """The logit of a text is ``bias`` plus, for each term, its weight times ``log2(1 + count)``.
 
     A term is a lower-case word, or the start of a word followed by ``*``.
     """
@@ -64,7 +65,7 @@ class ToxicityModel:
         terms, weights, bias = list(self.weights), np.array([*self.weights.values()]), self.bias
 
         def toxicity(texts: pa.Array) -> np.ndarray:
-            return sigmoid(bias + _Presence.of(_list_terms(texts, terms)).times(weights))
+            return sigmoid(bias + _Features.of(_list_terms(texts, terms)).times(weights))
 
         return batch_function(toxicity, "double")(whole_text(text_column))
 
@@ -77,16 +78,16 @@ def fit_toxicity_model(
     label_column: str = "toxic",
     max_examples: int = 20_000,
     max_terms: int = 2048,
-    sparsity: float = 0.2,
+    sparsity: float = 4.0,
     fairness: float = 5.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``max_examples`` labelled ids; 1 means toxic.
 
-    The loss is the summed log loss, plus ``sparsity`` times the sum of the weights, plus
-    ``fairness`` times the mean squared change of the logit for each group that a sentence names.
-    Spark counts and selects up to ``max_terms`` terms and makes the counterfactuals; only which
-    of those terms each example has is gathered for the fit.
+    Spark counts all terms, selects up to ``max_terms`` and makes the counterfactuals; only the
+    examples' counts of those terms are gathered for the fit. To the summed log loss it adds
+    ``fairness`` times the mean squared change of the logit for each group that a sentence names,
+    and ``sparsity`` times each weight over the root of the evidence for its term.
 
     Labels with a null id or value are skipped. Of conflicting labels, toxic wins. Copies of a text
     are one example, and so are texts that share an id. Without toxic examples nothing is toxic.
@@ -107,8 +108,8 @@ def fit_toxicity_model(
             .groupBy("text")
             .agg(F.max("toxic").alias("toxic"))
         )
-        terms = _telling_terms(examples, max_terms)
-        list_terms = batch_function(partial(_list_terms, terms=terms), "array<int>")
+        evidence = _telling_terms(examples, max_terms)
+        list_terms = batch_function(partial(_list_terms, terms=list(evidence)), _TERM_COUNTS)
         features = examples.select("toxic", list_terms("text").alias("terms"))
         patterns = features.groupBy("toxic", "terms").count().toArrow()
         changes = (
@@ -121,67 +122,73 @@ def fit_toxicity_model(
             .agg(F.sum("share").alias("count"))
             .toArrow()
         )
-    *weights, bias = _fit(patterns, changes, len(terms), sparsity, fairness).round(6).tolist()
-    return ToxicityModel({term: weight for term, weight in zip(terms, weights) if weight}, bias)
+    costs = sparsity / np.sqrt([*evidence.values()])
+    *weights, bias = _fit(patterns, changes, costs, fairness).round(6).tolist()
+    return ToxicityModel({term: weight for term, weight in zip(evidence, weights) if weight}, bias)
 
 
-class _Presence(NamedTuple):
-    """A sparse matrix of ones: which terms each of ``n_rows`` texts has."""
+class _Features(NamedTuple):
+    """A sparse matrix with a row for each text and a column for each term."""
 
     rows: np.ndarray
     terms: np.ndarray
+    values: np.ndarray
     n_rows: int
 
     @classmethod
-    def of(cls, lists: pa.Array | pa.ChunkedArray) -> "_Presence":
+    def of(cls, lists: pa.Array | pa.ChunkedArray) -> "_Features":
         rows = owners_of(pc.list_value_length(lists).to_numpy())
-        return cls(rows, pc.list_flatten(lists).to_numpy(), len(lists))
+        terms, counts = (column.to_numpy() for column in pc.list_flatten(lists).flatten())
+        return cls(rows, terms, np.log2(1 + counts), len(lists))
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, weights[self.terms], self.n_rows)
+        return np.bincount(self.rows, self.values * weights[self.terms], self.n_rows)
 
-    def transposed_times(self, values: np.ndarray, n_terms: int) -> np.ndarray:
-        return np.bincount(self.terms, values[self.rows], n_terms)
+    def transposed_times(self, factors: np.ndarray, n_terms: int) -> np.ndarray:
+        return np.bincount(self.terms, self.values * factors[self.rows], n_terms)
 
 
 def _words_and_terms(texts: pa.Array) -> tuple[Words, pa.Array]:
-    """The words, and for one kind of term after the other, that of each word of the vocabulary."""
+    """The words; and their vocabulary followed by its stems of each length, null if too short."""
     words = split_words(pc.replace_substring_regex(pc.utf8_lower(texts), f"[^{_LETTER} ]+", " "))
     vocabulary = words.vocabulary.cast(pa.string())
-    stems = (pc.utf8_slice_codeunits(vocabulary, 0, length) for length in _STEM_LENGTHS)
-    starred = (pc.binary_join_element_wise(stem, "*", "") for stem in stems)
-    return words, pa.concat_arrays([vocabulary, *starred])
+    lengths, terms = pc.utf8_length(vocabulary), [vocabulary]
+    for length in _STEM_LENGTHS:
+        long_enough = pc.if_else(pc.greater_equal(lengths, length), vocabulary, None)
+        stems = pc.utf8_slice_codeunits(long_enough, 0, length)
+        terms.append(pc.binary_join_element_wise(stems, "*", ""))
+    return words, pa.concat_arrays(terms)
 
 
-def _presence(words: Words, numbers: np.ndarray) -> _Presence:
-    """Given a number or -1 for each term of :func:`_words_and_terms`, which each text has."""
-    owners, cells = owners_of(words.counts), []
-    for of_kind in numbers.reshape(1 + len(_STEM_LENGTHS), -1):
-        found = of_kind[words.codes]
-        cells.append(distinct(owners[found >= 0] << 32 | found[found >= 0]))
-    present = distinct(np.concatenate(cells))
-    return _Presence(present >> 32, present & 0xFFFFFFFF, len(words.counts))
+def _tally(words: Words, numbers: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Texts, terms and counts, given a number or null for each of :func:`_words_and_terms`."""
+    of_word = numbers.fill_null(-1).to_numpy().reshape(1 + len(_STEM_LENGTHS), -1).T
+    matters = (of_word >= 0).any(axis=1)[words.codes]
+    found = of_word[words.codes[matters]]
+    cells = owners_of(words.counts)[matters, None] << 32 | found
+    cells, counts = np.unique(cells[found >= 0], return_counts=True)
+    return cells >> 32, cells & 0xFFFFFFFF, counts
 
 
 def _list_terms(texts: pa.Array, terms: Sequence[str]) -> pa.Array:
-    """For each text, the indices of the ``terms`` that it has."""
+    """For each text, the index and the count of each of the ``terms`` that it has."""
     words, spelled = _words_and_terms(texts)
-    numbers = pc.index_in(spelled, pa.array(terms, pa.string())).fill_null(-1)
-    present = _presence(words, numbers.to_numpy())
-    offsets = offsets_of(np.bincount(present.rows, minlength=present.n_rows))
-    return pa.ListArray.from_arrays(offsets, present.terms)
+    rows, *entries = _tally(words, pc.index_in(spelled, pa.array(terms, pa.string())))
+    offsets = offsets_of(np.bincount(rows, minlength=len(texts)))
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(entries, ["term", "count"]))
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         words, spelled = _words_and_terms(batch["text"])
         encoded = spelled.dictionary_encode()
-        present, n_terms = _presence(words, encoded.indices.to_numpy()), len(encoded.dictionary)
-        toxic = batch["toxic"].to_numpy(zero_copy_only=False)
-        yield encoded.dictionary, *(present.transposed_times(x, n_terms) for x in (toxic, ~toxic))
+        rows, terms, _ = _tally(words, encoded.indices)
+        toxic = batch["toxic"].to_numpy(zero_copy_only=False)[rows]
+        counts = (np.bincount(terms, side, len(encoded.dictionary)) for side in (toxic, ~toxic))
+        yield encoded.dictionary, *counts
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
+def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
     """The terms with the most evidence, in nats, of being commoner in toxic texts."""
     n_toxic, n_clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     lift = F.col("toxic") / max(n_toxic, 1) / ((F.col("clean") + 1) / (n_clean + 1))
@@ -194,7 +201,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
         .orderBy(F.desc("evidence"), "term")
         .limit(max_terms)
     )
-    return [row.term for row in best.collect()]
+    return {row.term: row.evidence for row in best.collect()}
 
 
 def _counterfactuals(examples: DataFrame, identity_terms: Sequence[Sequence[str]]) -> DataFrame:
@@ -225,21 +232,19 @@ def _counterfactuals(examples: DataFrame, identity_terms: Sequence[Sequence[str]
     )
 
 
-def _fit(
-    patterns: pa.Table, changes: pa.Table, n_terms: int, sparsity: float, fairness: float
-) -> np.ndarray:
+def _fit(patterns: pa.Table, changes: pa.Table, costs: np.ndarray, fairness: float) -> np.ndarray:
     """The weight of each term, followed by the bias."""
-    examples = _Presence.of(patterns["terms"])
+    examples = _Features.of(patterns["terms"])
     toxic, n_examples = patterns["toxic"].to_numpy(), patterns["count"].to_numpy()
-    lost, gained = _Presence.of(changes["lost"]), _Presence.of(changes["gained"])
-    n_changes = changes["count"].to_numpy()
+    lost, gained = _Features.of(changes["lost"]), _Features.of(changes["gained"])
+    n_changes, n_terms = changes["count"].to_numpy(), len(costs)
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
         weights, bias = parameters[:-1], parameters[-1]
         errors = n_examples * (sigmoid(bias + examples.times(weights)) - toxic)
         gaps = 2 * fairness * n_changes * (lost.times(weights) - gained.times(weights))
         unfairness = lost.transposed_times(gaps, n_terms) - gained.transposed_times(gaps, n_terms)
-        slopes = examples.transposed_times(errors, n_terms) + unfairness + sparsity
+        slopes = examples.transposed_times(errors, n_terms) + unfairness + costs
         # The empty text counts as one more harmless example.
         return np.append(slopes, errors.sum() + sigmoid(bias))
 
