@@ -52,6 +52,8 @@ def configure(spark):
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
     """Folders of captured streams: typical ones, hostile ones, and ones without any rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     return {
         "typical": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
         "odd": write_odd_tables(tmp_path_factory.mktemp("odd"), n_rows=3_000),

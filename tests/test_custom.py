@@ -1,5 +1,6 @@
 """A caller's own functions, on tables and on streams."""
 
+from dataclasses import dataclass
 from operator import concat
 
 import pytest
@@ -17,7 +18,6 @@ from tidemill.operators.custom import (
     transform_records,
 )
 from tidemill.queries import custom as examples
-from tidemill.session import MAX_GROUP_ROWS
 from tidemill.sources.captured import read_table
 from tidemill.sources.replay import replay_in_time_order
 from tidemill.streaming.run import CATCH_UP, start_appending
@@ -67,28 +67,50 @@ def test_an_accumulator_may_be_any_object(spark, partitions):
     assert rows_of(counts) == [("a", 0, 13)]
 
 
-def test_a_window_too_large_for_memory_is_streamed_once_per_pass(spark, configure):
-    def above_average(key, bounds, records):
-        mean = sum(record.value for record in records) / len(records)
-        return [(*key, bounds.end_ms, record.value) for record in records if record.value > mean]
+@pytest.mark.parametrize("size", [5, 2_048, 140_000])
+def test_a_window_of_any_size_can_be_traversed_freely(spark, size):
+    def traverse(key, bounds, records):
+        values = [record.value for record in records]
+        checks = {
+            "fields": records[0]._fields == ("key", "window_start_ms", "seq", "value"),
+            "again": all([record.value for record in records] == values for _ in range(3)),
+            "nested": sum(a == b for a, b in zip(records, records)) == len(records) == size,
+            "indexed": [records[at].value for at in (0, size // 2, -1)] == [0, size // 2, size - 1],
+            "sliced": [record.value for record in records[1::3]] == values[1::3],
+            "reversed": [record.value for record in reversed(records)] == values[::-1],
+        }
+        yield *key, bounds.end_ms, [name for name, holds in checks.items() if not holds]
 
-    def run(passes):
-        rows, schema = one_window(spark, range(6)), "name string, end_ms bigint, value int"
-        found = apply_to_windows(
-            rows, ["key"], "time", ["seq"], 10, above_average, schema, passes=passes
-        )
-        return rows_of(found, "name", "end_ms", "value")
+    columns = "id AS seq", "'a' AS key", "timestamp_millis(0) AS time", "id AS value"
+    rows, schema = spark.range(size).selectExpr(*columns), "k string, ms long, failed array<string>"
+    found = apply_to_windows(rows, ["key"], "time", ["seq"], 10, traverse, schema, ["value"])
+    assert rows_of(found, "k", "ms", "failed") == [("a", 10, [])]
 
-    configure(MAX_GROUP_ROWS, 5)
-    assert run(passes=2) == [("a", 10, 3), ("a", 10, 4), ("a", 10, 5)]
-    with pytest.raises(PythonException, match="number of passes"):
-        run(passes=1)
+
+def test_a_state_of_any_type_comes_back_unchanged_after_a_restart(feed):
+    @dataclass
+    class Tally:
+        n: int
+
+    def describe_previous(record, previous):
+        n = record.seq
+        states = {"tuple": (n, "a"), "dict": {(n,): 2**70}, "list": [n, ()], "class": Tally(n)}
+        return (n, repr(previous)), states[record.key]
+
+    def operator(rows, state):
+        return map_with_state(rows, ["key"], ["seq"], describe_previous, "n int, s string", state)
+
+    batches = [[(seq, key) for key in ("tuple", "dict", "list", "class")] for seq in range(2)]
+    source = feed("seq int, key string")
+    streamed = rows_of(source.through(operator, *batches))
+    assert streamed == rows_of(operator(source.table(), None))
+    assert ("tuple", 1, "(0, 'a')") in streamed
 
 
 def test_a_balance_beyond_64_bits_fails_the_job(spark):
     rows = spark.createDataFrame([(0, 1, 2**63 - 1), (1, 1, 1)], "seq long, key long, delta long")
     balances = map_with_state(
-        rows, ["key"], ["seq"], examples.guard_balance, examples.GUARDED_BALANCE, "bigint"
+        rows, ["key"], ["seq"], examples.guard_balance, examples.GUARDED_BALANCE
     )
     with pytest.raises(PythonException, match="OverflowError"):
         balances.collect()

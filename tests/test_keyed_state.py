@@ -184,7 +184,7 @@ CASES = {
     ),
     "map_with_state": (
         lambda rows, state: custom.map_with_state(
-            rows, KEY, ORDER, streak, "seq bigint, length int", "int", state
+            rows, KEY, ORDER, streak, "seq bigint, length int", state
         ),
         ["seq", "length"],
         streak_loop,

@@ -3,11 +3,8 @@
 import random
 from fractions import Fraction
 
-import pytest
-
 from tests.support import assert_same_rows, rows_of
 from tidemill.operators.outliers import clipped_baseline, running_anomalies
-from tidemill.session import MAX_GROUP_ROWS
 
 TOP = 2**31 - 1
 
@@ -28,8 +25,7 @@ def clip_by_hand(values, max_passes):
         kept, passes = within, passes + 1
 
 
-@pytest.mark.parametrize("max_group_rows", [1, 1000], ids=["on the cluster", "in one task"])
-def test_clipping_agrees_with_exact_fractions(spark, configure, max_group_rows):
+def test_clipping_agrees_with_exact_fractions(spark):
     rng = random.Random(0)
     values = {
         "exactly three deviations": [TOP] * 9 + [TOP - 1],
@@ -38,7 +34,6 @@ def test_clipping_agrees_with_exact_fractions(spark, configure, max_group_rows):
         "constant": [-TOP] * 4,
         None: [round(rng.gauss(0, 9) * rng.paretovariate(2)) for _ in range(300)],
     }
-    configure(MAX_GROUP_ROWS, max_group_rows)
     baselines = clipped_baseline(table(spark, values), ["key"], "value", max_passes=3)
     expected = [(key, *clip_by_hand(own, 3)) for key, own in values.items()]
     assert_same_rows(baselines.collect(), expected)

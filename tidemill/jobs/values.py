@@ -51,7 +51,6 @@ def custom_keyed_state(
     *,
     function: Callable[[tuple, Any], tuple[tuple | None, Any]],
     schema: str,
-    state_type: str,
     trigger: Trigger = LIVE,
 ) -> RunningJob:
     """Append to ``records`` what ``function(record, key's state)`` makes of each record.
@@ -60,7 +59,7 @@ def custom_keyed_state(
     """
 
     def apply(rows: DataFrame, state: State) -> DataFrame:
-        return map_with_state(rows, _KEY, ["seq"], function, schema, state_type, state)
+        return map_with_state(rows, _KEY, ["seq"], function, schema, state)
 
     values = read_stream(spark, source, "keyed_values").drop("received_at")
     return start_with_state(values, apply, f"{output}/records", checkpoint, trigger)

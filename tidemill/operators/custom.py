@@ -2,30 +2,33 @@
 
 Prefer column expressions wherever they can say the same. Records are passed as named tuples with
 exact Python values, and results are tuples that follow a declared schema. Spark partitions and
-sorts; the functions see a stream of records, so no group has to fit in memory.
+sorts; the functions see a stream of records, and only :func:`apply_to_windows` holds a group.
 
 On a stream, give the window operators the closed windows of
 :func:`tidemill.streaming.windows.hold_open_windows`, and :func:`map_with_state` its ``state``.
 """
 
 import pickle
-from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+import zlib
+from collections import namedtuple
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import chain, groupby, islice
-from operator import attrgetter, itemgetter
+from itertools import chain, islice
+from operator import itemgetter
 from typing import Any, NamedTuple
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.operators.windows import WINDOW_START, with_window_start
 from tidemill.plans.slices import SLICE, Slices
 from tidemill.plans.sorted_groups import as_schema, map_records, map_sorted_groups
-from tidemill.session import MAX_GROUP_ROWS, setting
 from tidemill.streaming.state import State
 
+_RECORDS_PER_PAGE = 1024
+_OPEN_PAGES = 128
 _ROWS_PER_PARTIAL_AGGREGATION = 200_000
 
 
@@ -36,6 +39,47 @@ class Bounds(NamedTuple):
     end_ms: int
 
 
+class Records(Sequence):
+    """A window's records, to be indexed, sliced and iterated as freely as a list.
+
+    Full pages are held compressed, so that a large window takes a few bytes per record, and only
+    the most recently used ones are open.
+    """
+
+    def __init__(self, records: Iterator[tuple]):
+        self._packed: list[bytes] = []
+        self._last = list(islice(records, _RECORDS_PER_PAGE))
+        while following := list(islice(records, _RECORDS_PER_PAGE)):
+            self._packed.append(zlib.compress(pickle.dumps(list(zip(*self._last))), 1))
+            self._last = following
+        self._open: dict[int, list[tuple]] = {}
+
+    def __len__(self) -> int:
+        return len(self._packed) * _RECORDS_PER_PAGE + len(self._last)
+
+    def __iter__(self) -> Iterator[tuple]:
+        return chain.from_iterable(map(self._page, range(len(self._packed) + 1)))
+
+    def __getitem__(self, index: int | slice) -> tuple | list[tuple]:
+        places = range(len(self))[index]
+        if isinstance(index, slice):
+            return [self[place] for place in places]
+        number, place = divmod(places, _RECORDS_PER_PAGE)
+        return self._page(number)[place]
+
+    def _page(self, number: int) -> list[tuple]:
+        if number == len(self._packed):
+            return self._last
+        page = self._open.pop(number, None)
+        if page is None:
+            columns = pickle.loads(zlib.decompress(self._packed[number]))
+            page = list(map(self._last[0]._make, zip(*columns)))
+        if len(self._open) == _OPEN_PAGES:
+            del self._open[next(iter(self._open))]
+        self._open[number] = page
+        return page
+
+
 @dataclass(frozen=True)
 class Aggregate:
     """An aggregate that can be computed in parts. ``result`` returns a tuple of ``schema``."""
@@ -143,36 +187,23 @@ def apply_to_windows(
     time: str,
     order: Sequence[str],
     size_ms: int,
-    function: Callable[[tuple, Bounds, Collection[tuple]], Iterable[tuple]],
+    function: Callable[[tuple, Bounds, Records], Iterable[tuple]],
     schema: str,
     columns: Sequence[str] | None = None,
-    passes: int = 1,
 ) -> DataFrame:
     """Call ``function(key, bounds, records)`` on each key's whole window; it yields any rows.
 
-    ``records`` holds the window's ``columns`` (all by default) in ``order``. It has a ``len`` and
-    can be iterated ``passes`` times, one after another. A window that is too large to keep in
-    memory is streamed from Spark's sorter once per pass.
+    ``records`` are :class:`Records` in ``order``, whatever their number. Each has the keys, the
+    window's start, ``order`` and the given ``columns``, which are all of them by default.
     """
     group = [*keys, WINDOW_START]
     wanted = dict.fromkeys([*group, *order, *(rows.columns if columns is None else columns)])
-    max_in_memory = setting(rows.sparkSession, MAX_GROUP_ROWS)
-    deliveries = F.when(F.col("window_size") > max_in_memory, passes).otherwise(1)
-    repeated = (
-        with_window_start(rows, time, size_ms)
-        .select(*wanted, F.count("*").over(Window.partitionBy(*group)).alias("window_size"))
-        .withColumn("pass_no", F.explode(F.sequence(F.lit(1), deliveries)))
-    )
+    windowed = with_window_start(rows, time, size_ms).select(*wanted)
 
     def call(window: tuple, records: Iterator[tuple]) -> Iterable[tuple]:
-        first = next(records)
-        if first.window_size > max_in_memory:
-            whole = _Passes(chain([first], records), first.window_size)
-        else:
-            whole = [first, *records]
-        return function(window[:-1], _bounds(window, size_ms), whole)
+        return function(window[:-1], _bounds(window, size_ms), Records(records))
 
-    return map_sorted_groups(repeated, group, ["pass_no", *order], call, schema, shuffle=False)
+    return map_sorted_groups(windowed, group, order, call, schema)
 
 
 def map_with_state(
@@ -181,63 +212,47 @@ def map_with_state(
     order: Sequence[str],
     function: Callable[[tuple, Any], tuple[tuple | None, Any]],
     schema: str,
-    state_type: str,
     state: State | None = None,
 ) -> DataFrame:
     """Call ``function(record, key's state)`` in ``order``; it returns an output and a new state.
 
-    The state is None at first and is cleared by returning None; ``state_type`` is its Spark type.
-    The result holds the keys and every output that is not None. Each call needs the state left by
-    the one before, so a key's records stream through a single task. Where the function is a sum,
-    a minimum or a count, the operators of ``running`` and ``counting`` spread hot keys instead.
+    The state is None at first and is cleared by returning None. It can be any object that can be
+    pickled, and comes back unchanged in later batches. The result holds the keys and every output
+    that is not None. Each call needs the state left by the one before, so a key's records stream
+    through a single task. Where the function is a sum, a minimum or a count, the operators of
+    ``running`` and ``counting`` spread hot keys instead.
     """
     outputs = as_schema(schema)
     blank = (None,) * len(outputs)
     reports_state = state is not None
+    record_type = namedtuple("Record", dict.fromkeys([*keys, *rows.columns]), rename=True)
 
-    def walk(_: tuple, records: Iterator[tuple]) -> Iterator[tuple]:
+    def walk(_: tuple, entries: Iterator[tuple]) -> Iterator[tuple]:
         current = None
-        for record in records:
-            if record.saved_state is not None:
-                current = record.saved_state
+        for entry in entries:
+            if entry[-1] is not None:
+                current = _unpickle_last(entry)
                 continue
-            output, current = function(record, current)
+            output, current = function(record_type._make(entry[:-1]), current)
             if output is not None:
                 yield (*output, False, None)
         if reports_state:
-            yield (*blank, True, current)
+            yield (*blank, True, None if current is None else _pickled(current))
 
-    entries = rows.withColumn("saved_state", F.lit(None).cast(state_type))
+    entries = rows.withColumn("_pickled", F.lit(None).cast("binary"))
     saved = state.load_keys_of(rows, keys) if state else None
     if saved is not None:
         # A saved state has no place in the order, so it reaches the walk before the key's records.
-        starts = saved.where("saved_state IS NOT NULL")
-        entries = entries.unionByName(starts, allowMissingColumns=True)
+        entries = entries.unionByName(saved.where("_pickled IS NOT NULL"), allowMissingColumns=True)
 
-    walk_schema = as_schema(outputs, f"_is_state boolean, saved_state {state_type}")
+    walk_schema = as_schema(outputs, "_is_state boolean, _pickled binary")
     walked = map_sorted_groups(entries, keys, order, walk, walk_schema)
     if state:
         walked = state.keep(walked)
-        state.upsert(walked.where("_is_state").select(*keys, "saved_state"), keys)
+        state.upsert(walked.where("_is_state").select(*keys, "_pickled"), keys)
     return walked.where("NOT _is_state").select(*keys, *outputs.names)
 
 
-class _Passes:
-    """A window's records, which Spark delivers once per pass."""
-
-    def __init__(self, records: Iterator[tuple], size: int):
-        self._passes = groupby(records, attrgetter("pass_no"))
-        self._size = size
-
-    def __len__(self) -> int:
-        return self._size
-
-    def __iter__(self) -> Iterator[tuple]:
-        for _, records in self._passes:
-            return records
-        raise RuntimeError("the window was iterated more often than the declared number of passes")
-
-
 def _bounds(window: tuple, size_ms: int) -> Bounds:
     return Bounds(window[-1], window[-1] + size_ms)
 

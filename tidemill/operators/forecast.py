@@ -21,7 +21,6 @@ _LINE = 2
 _TARGET = len(_FEATURES)
 _FOLDS = 3
 _WINDOWS_PER_FOLD = 30
-_MIN_EXAMPLES_PER_FOLD = 50
 
 
 def forecast_window_load(
@@ -31,6 +30,7 @@ def forecast_window_load(
 
     One row per key and non-empty window, with its count ``n``, the following window's actual
     ``next_n`` and the forecast ``predicted_n``, which uses nothing from after the window's end.
+    The model is a line in ``n``, with more features if they lower the error on every held-out fold.
     """
     examples = materialize(_examples(rows, keys, time, size_ms))
     start = F.col(WINDOW_START)
@@ -95,11 +95,9 @@ def _train(folds: list[np.ndarray]) -> np.ndarray:
 
     def full_model_wins(fold: np.ndarray) -> bool:
         full, line = (_fit(overall - fold, width) for width in (_TARGET, _LINE))
-        enough = fold[0, 0] >= _MIN_EXAMPLES_PER_FOLD
-        return enough and _squared_error(fold, full) < _squared_error(fold, line)
+        return _squared_error(fold, full) < _squared_error(fold, line)
 
-    validated = len(folds) == _FOLDS and all(map(full_model_wins, folds))
-    return _fit(overall, _TARGET if validated else _LINE)
+    return _fit(overall, _TARGET if all(map(full_model_wins, folds)) else _LINE)
 
 
 def _fit(products: np.ndarray, width: int) -> np.ndarray:

@@ -4,11 +4,8 @@ Verdicts are reached in whole numbers. Floating point would misjudge a value exa
 and would lose the whole spread of a key that is stuck near a 32-bit limit.
 """
 
-import math
-from bisect import bisect_left, bisect_right
-from collections.abc import Iterator, Sequence
-from functools import partial, reduce
-from operator import mul, sub
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +13,8 @@ from pyspark.sql import functions as F
 from tidemill.functions.numbers import WIDE
 from tidemill.plans.reuse import broadcast_if_small, join_on_keys, materialize
 from tidemill.plans.scan import count, scan, total
-from tidemill.plans.sorted_groups import map_sorted_groups
-from tidemill.session import MAX_GROUP_ROWS, setting
 from tidemill.streaming.state import State
 
-_BASELINE = "n_passes int, n_kept bigint, n_removed bigint, mean double, lowest int, highest int"
-
 
 class _Moments:
     """Expressions over the columns ``_n``, ``_sum`` and ``_squares`` of a set of whole numbers.
@@ -92,91 +85,46 @@ def clipped_baseline(
     """Each key's mean and range after repeatedly removing values beyond ``sigmas`` deviations.
 
     ``n_passes`` counts the passes that removed something. The rows are read once, into a histogram
-    per key. A short histogram is clipped within one task; a key with very many distinct values is
-    clipped by one distributed aggregation per pass.
+    per key. A pass only trims a histogram's two ends, so all that is carried to the next one is a
+    row per unsettled key, with its bounds and moments.
     """
     histogram = materialize(
         rows.where(F.isnotnull(value))
         .groupBy(*keys, F.col(value).alias("number"))
         .agg(F.count("*").alias("copies"))
     )
-    wide_keys = (
-        histogram.groupBy(*keys)
-        .agg(F.count("*").alias("_width"), F.sum("copies").alias("_all"))
-        .where(F.col("_width") > setting(rows.sparkSession, MAX_GROUP_ROWS))
-        .drop("_width")
-    )
-    clip = partial(_clip_in_task, sigmas=sigmas, max_passes=max_passes)
-    if wide_keys.isEmpty():
-        return map_sorted_groups(histogram, keys, ["number"], clip, _BASELINE)
-
-    tagged = join_on_keys(histogram, broadcast_if_small(materialize(wide_keys)), keys, "left")
-    narrow = map_sorted_groups(tagged.where("_all IS NULL"), keys, ["number"], clip, _BASELINE)
-    wide = _clip_on_cluster(tagged.where("_all IS NOT NULL"), keys, sigmas, max_passes)
-    return narrow.unionByName(wide)
-
-
-def _clip_in_task(_: tuple, bars: Iterator[tuple], sigmas: int, max_passes: int) -> Iterator[tuple]:
-    """Clip a sorted histogram. A pass only trims its two ends, so running sums give the moments."""
-    numbers, sums_before = [], [(0, 0, 0)]
-    for bar in bars:
-        n, plain_sum, squares = sums_before[-1]
-        weighted = bar.number * bar.copies
-        sums_before.append((n + bar.copies, plain_sum + weighted, squares + weighted * bar.number))
-        numbers.append(bar.number)
-
-    start, end = 0, len(numbers)
-    for passes in range(max_passes + 1):
-        n, plain_sum, squares = map(sub, sums_before[end], sums_before[start])
-        limit = math.isqrt(sigmas**2 * (n * squares - plain_sum**2))
-        within = (
-            bisect_left(numbers, plain_sum - limit, start, end, key=partial(mul, n)),
-            bisect_right(numbers, plain_sum + limit, start, end, key=partial(mul, n)),
-        )
-        if within == (start, end) or passes == max_passes:
-            yield passes, n, sums_before[-1][0] - n, plain_sum / n, numbers[start], numbers[end - 1]
-            return
-        start, end = within
-
+    moments, number = _Moments(), F.col("number")
+    lowest, highest = F.col("lowest"), F.col("highest")
+    weighted = F.col("copies").cast(WIDE) * number
+    has_outlier = moments.is_beyond(lowest, sigmas) | moments.is_beyond(highest, sigmas)
 
-def _clip_on_cluster(
-    histogram: DataFrame, keys: Sequence[str], sigmas: int, max_passes: int
-) -> DataFrame:
-    moments = _Moments()
-    weighted = F.col("copies").cast(WIDE) * F.col("number")
-    has_outlier = moments.is_beyond(F.col("lowest"), sigmas) | moments.is_beyond(
-        F.col("highest"), sigmas
-    )
-    baselines = []
+    kept, settled = histogram.withColumn("_all", F.lit(None).cast("bigint")), []
     for passes in range(max_passes + 1):
         summary = materialize(
-            histogram.groupBy(*keys, "_all")
+            kept.groupBy(*keys)
             .agg(
+                F.coalesce(F.max("_all"), F.sum("copies")).alias("_all"),
                 F.sum("copies").alias("_n"),
                 F.sum(weighted).alias("_sum"),
-                F.sum(weighted * F.col("number")).alias("_squares"),
-                F.min("number").alias("lowest"),
-                F.max("number").alias("highest"),
+                F.sum(weighted * number).alias("_squares"),
+                F.min(number).alias("lowest"),
+                F.max(number).alias("highest"),
             )
             .withColumn("_goes_on", has_outlier & F.lit(passes < max_passes))
         )
-        baselines.append(
-            summary.where("NOT _goes_on").select(
-                *keys,
-                F.lit(passes).alias("n_passes"),
-                F.col("_n").alias("n_kept"),
-                F.expr("_all - _n AS n_removed"),
-                moments.mean.alias("mean"),
-                "lowest",
-                "highest",
-            )
-        )
-        unsettled = summary.where("_goes_on").select(*keys, "_n", "_sum", "_squares")
+        settled.append(summary.where("NOT _goes_on").withColumn("n_passes", F.lit(passes)))
+        unsettled = summary.where("_goes_on")
         if unsettled.isEmpty():
             break
-        histogram = materialize(
-            join_on_keys(histogram, broadcast_if_small(unsettled), keys, "inner")
-            .where(~moments.is_beyond(F.col("number"), sigmas))
-            .select(*histogram.columns)
+        kept = join_on_keys(histogram, broadcast_if_small(unsettled), keys, "inner").where(
+            number.between(lowest, highest) & ~moments.is_beyond(number, sigmas)
         )
-    return reduce(DataFrame.unionByName, baselines)
+    return reduce(DataFrame.unionByName, settled).select(
+        *keys,
+        "n_passes",
+        F.col("_n").alias("n_kept"),
+        F.expr("_all - _n AS n_removed"),
+        moments.mean.alias("mean"),
+        lowest,
+        highest,
+    )

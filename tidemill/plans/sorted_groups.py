@@ -60,13 +60,11 @@ def map_sorted_groups(
     order: Sequence[str],
     handle: Callable[[tuple, Iterator[tuple]], Iterable[tuple]],
     schema: StructType | str,
-    shuffle: bool = True,
 ) -> DataFrame:
     """Call ``handle(group values, records in order)`` once per group.
 
     It yields any number of ``schema`` tuples, which are returned behind the ``group`` columns.
     Records begin with the ``group`` columns too, followed by the others in their given order.
-    Turn ``shuffle`` off only if each group is already within one partition.
     """
     width = len(group)
     others = [name for name in rows.columns if name not in group]
@@ -76,8 +74,7 @@ def map_sorted_groups(
             for result in handle(values, members):
                 yield (*values, *result)
 
-    together = rows.repartition(*group) if shuffle else rows
-    ordered = together.select(*group, *others).sortWithinPartitions(*group, *order)
+    ordered = rows.repartition(*group).select(*group, *others).sortWithinPartitions(*group, *order)
     return map_records(ordered, by_group, as_schema(rows.select(*group).schema, schema))
 
 

@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +14,7 @@ from tidemill.jobs.values import custom_keyed_state
 from tidemill.operators.custom import (
     Aggregate,
     Bounds,
+    Records,
     aggregate_windows_with,
     apply_to_windows,
     reduce_windows,
@@ -100,7 +101,7 @@ def reading_variances(readings: DataFrame) -> DataFrame:
 def median_outliers(readings: DataFrame) -> DataFrame:
     """The readings more than five median deviations from the median of their sensor's window."""
 
-    def outliers(_: tuple, window: Bounds, records: Collection[tuple]) -> Iterator[tuple]:
+    def outliers(_: tuple, window: Bounds, records: Records) -> Iterator[tuple]:
         if len(records) < 5:
             return
         copies = Counter(record.reading for record in records)
@@ -119,7 +120,6 @@ def median_outliers(readings: DataFrame) -> DataFrame:
         function=outliers,
         schema=f"seq bigint, {WINDOW_END} bigint, reading int, median int, deviation bigint",
         columns=["reading"],
-        passes=2,
     )
     return found.selectExpr(
         "seq",
@@ -171,7 +171,7 @@ def stream_custom_window_function(spark: SparkSession, data_dir: str) -> DataFra
 def custom_keyed_state_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """A balance per key that refuses to go below zero, kept across a stop and restart."""
     replay = replay_in_arrival_order(spark, data_dir, "keyed_values").through(
-        custom_keyed_state, function=guard_balance, schema=GUARDED_BALANCE, state_type="bigint"
+        custom_keyed_state, function=guard_balance, schema=GUARDED_BALANCE
     )
     return replay.read("records").select("seq", "key_id", "accepted", "balance")
 

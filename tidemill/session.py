@@ -9,14 +9,12 @@ from pyspark.sql import SparkSession
 MIN_HOT_KEY_ROWS = "spark.tidemill.minHotKeyRows"
 MIN_TILE_ROWS = "spark.tidemill.minTileRows"
 MAX_BROADCAST_BYTES = "spark.tidemill.maxBroadcastBytes"
-MAX_GROUP_ROWS = "spark.tidemill.maxGroupRows"
 MIN_DELIVERIES = "spark.tidemill.minDeliveries"
 
 _DEFAULTS = {
     MIN_HOT_KEY_ROWS: 1_024,
     MIN_TILE_ROWS: 8_192,
     MAX_BROADCAST_BYTES: 64 * 2**20,
-    MAX_GROUP_ROWS: 65_536,
     MIN_DELIVERIES: 2,
 }
 _DEFAULTS_LOCK = threading.Lock()
