@@ -2,7 +2,7 @@
 
 All content is made up for the tests, and the malformed lines and bytes are broken on purpose. One
 key, feed, lane and partition hold a third of the rows; clocks step back, tie and hit window edges;
-numbers sit at their limits; and whatever may be null sometimes is.
+they start before 1970; numbers sit at their limits; and whatever may be null sometimes is.
 """
 
 import random
@@ -85,7 +85,7 @@ class _Maker:
 
     def sender_clock(self, now: int) -> int | None:
         if self.sometimes(0.03):
-            return self.rng.choice([None, None, -1, -3 * _SECOND - 1]) if now > _START else None
+            return self.rng.choice([None, None, -1, -3 * _SECOND - 1]) if now > 0 else None
         if self.sometimes(0.1):
             return now - self.rng.randrange(60 * _SECOND)
         return now + self.rng.choice([0, 0, -1000, -_SECOND, 2 * _SECOND])
@@ -103,6 +103,8 @@ class _Maker:
         for place in range(n):
             seq += self.rng.randrange(64, 2**24)
             lane_zero, now = self.sometimes(1 / 3), self.clock(place / n)
+            if place < n // 10:
+                now -= _START + _SPAN // 20
             rows.append({"seq": seq - seq % 64 * lane_zero, "received_at": now, **content(now)})
         return rows
 

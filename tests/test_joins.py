@@ -36,13 +36,11 @@ def test_a_record_waits_across_a_restart_until_its_window_closes_on_both_sides(f
     ages, sexes = feed("age_records"), feed("sex_records")
 
     def waiting_ages():
-        waiting = ages.state_store("persons", joinSide="left")
-        return {name for (name,) in rows_of(waiting, "value.person_name")}
+        waiting = ages.saved_state("keys").where("left IS NOT NULL")
+        return {name for (name,) in rows_of(waiting, "person_name")}
 
     join(ages.deliver(*facts(("Ada", 22, 1_000), ("Bo", 31, 90_000))), sexes, delay_ms=10_000)
     assert waiting_ages() == {"Ada", "Bo"}
-    # After a restart, Spark's watermark moves on only when both sides have sent something.
-    ages.deliver(*facts(("Bo", 31, 90_000), first_seq=2))
     sexes.deliver(*facts(("Ada", "2", 2_000), ("Cy", "1", 80_000)))
     assert rows_of(join(ages, sexes, delay_ms=10_000), "person_name", "sex") == [("Ada", "2")]
     assert waiting_ages() == {"Bo"}
@@ -78,13 +76,23 @@ def test_statistics_without_pairs_equal_those_of_the_pairs(spark, data_dirs):
     assert_same_rows(found.collect(), pairs.agg(F.count("*"), *of_age).collect())
 
 
-def test_a_stream_keeps_the_tiles_of_a_heavy_name_across_a_restart(feed, configure):
+@pytest.mark.parametrize("delay_ms", [None, 10_000])
+def test_a_name_that_turns_heavy_after_the_start_is_spread_over_tasks(feed, configure, delay_ms):
+    ages, sexes = feed("age_records").deliver(), feed("sex_records")
     configure(MIN_TILE_ROWS, 4 * 4)
-    ages, sexes = feed("age_records"), feed("sex_records")
-    for first_seq, count in [(0, 10), (10, 20)]:
+    configure("spark.sql.shuffle.partitions", 8)
+    join(ages, sexes, delay_ms=delay_ms)
+    for first_seq, count in [(0, 10), (10, 50)]:
         ages.deliver(*facts(*[("unknown", 22, 1_000)] * count, first_seq=first_seq))
         sexes.deliver(*facts(*[("unknown", "9", 2_000)] * (count // 2), first_seq=first_seq))
-        persons = join(ages, sexes, delay_ms=10_000)
-    assert rows_of(ages.saved_state("grids")) == [("unknown", 3, 2)]
-    sex_seqs = [*range(5), *range(10, 20)]
-    assert rows_of(persons, "age_seq", "sex_seq") == [(a, s) for a in range(30) for s in sex_seqs]
+        persons = join(ages, sexes, delay_ms=delay_ms)
+    sex_seqs = [*range(5), *range(10, 35)]
+    assert rows_of(persons, "age_seq", "sex_seq") == [(a, s) for a in range(60) for s in sex_seqs]
+    by_task = rows_of(persons.groupBy(F.input_file_name()).count(), "count")
+    assert max(by_task)[0] < 60 * 30 / 3
+
+
+def test_times_without_a_zone_are_taken_as_utc(spark):
+    side = spark.sql("SELECT 1 AS key, TIMESTAMP_NTZ '1969-12-31 23:59:59.999' AS time")
+    pairs = window_join(side, side, ["key"], "time", "time", 3_000)
+    assert rows_of(pairs, "window_start_ms") == [(-3_000,)]

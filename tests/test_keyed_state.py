@@ -7,6 +7,7 @@ between its micro-batches.
 import random
 from collections import defaultdict
 from fractions import Fraction
+from functools import partial
 from itertools import accumulate
 
 import pytest
@@ -288,6 +289,46 @@ def test_expired_keys_are_removed_from_the_saved_state(feed, case):
     assert rows_of(source.saved_state("keys"), "key") == [("new",)]
 
 
+EXPIRING = {
+    "ttl_running_total": partial(expiry.ttl_running_total, order=ORDER, value="value"),
+    "ttl_running_min": partial(expiry.ttl_running_min, order="seq", value="value"),
+    "suppress_repeats": partial(expiry.suppress_repeats, order="seq"),
+}
+FAST_CLOCK = [(1, "a", 10, 5), (2, "b", 200_000, 1), (3, "a", 20, 9)]
+
+
+def across_a_fast_clock(feed, case, **options):
+    def operator(rows, state):
+        return EXPIRING[case](rows, KEY, time="time", ttl_ms=TTL_MS, state=state, **options)
+
+    return feed(SCHEMA).through(operator, as_rows(FAST_CLOCK[:2]), as_rows(FAST_CLOCK[2:]))
+
+
+@pytest.mark.parametrize("case", EXPIRING)
+def test_by_default_the_fast_clock_of_one_key_expires_no_other(feed, case):
+    _, columns, loop = CASES[case]
+    assert_same_rows(rows_of(across_a_fast_clock(feed, case), *columns), looped(loop, FAST_CLOCK))
+
+
+@pytest.mark.parametrize("case", EXPIRING)
+def test_a_row_whose_state_may_have_been_removed_fails_the_job(feed, case):
+    with pytest.raises(expiry.ClockSetbackError):
+        across_a_fast_clock(feed, case, clock_slack_ms=SLACK_MS)
+
+
+@pytest.mark.parametrize("noise", [0, 25])
+def test_rising_values_in_very_many_slices(spark, configure, fine_slices, noise):
+    configure("spark.sql.shuffle.partitions", 40)
+    rng = random.Random(noise)
+    records = [
+        (seq, "hot", seq // 9 - rng.randint(0, noise), seq + rng.randint(0, noise))
+        for seq in range(3_000)
+    ]
+    operator, columns, loop = CASES["ttl_running_min"]
+    found = operator(spark.createDataFrame(as_rows(records), SCHEMA), None)
+    assert_same_rows(rows_of(found, *columns), looped(loop, records))
+
+
 def test_ids_are_strided_by_lane(spark):
     ids = counting.strided_ids(spark.range(-1, 7).toDF("seq"), "seq", 2)
     assert [record_id for *_, record_id in rows_of(ids)] == [3, 2, 5, 4, 7, 6, 9, 8]

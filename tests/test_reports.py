@@ -19,7 +19,7 @@ from tidemill.queries.events_sql import EVENTS
 from tidemill.queries.persons_sql import PERSON_WINDOW_JOIN_JOB
 from tidemill.queries.sales_sql import SALES
 from tidemill.queries.shared_sql import floor_to, window_start
-from tidemill.queries.words_sql import TOKENS
+from tidemill.queries.words_sql import SPLIT_TOKENS, TOKENS
 
 
 def lateness(table: str) -> str:
@@ -139,7 +139,24 @@ def check_wall_clock_windows(rows, db):
     assert counted == dict(db.sql(f"SELECT token, count(*) FROM ({TOKENS}) GROUP BY 1").fetchall())
 
 
+def check_quiet_stream(rows, db):
+    given = db.sql(f"SELECT seq, pos, token FROM ({SPLIT_TOKENS})").fetchall()
+    assert_same_rows([row[:3] for row in rows], given)
+    windows = defaultdict(list)
+    for row in sorted(rows):
+        assert row.window_end_ms == row.stamp_ms // 10_000 * 10_000 + 10_000
+        windows[row.token, row.window_end_ms].append(row)
+    for (_, end_ms), words in windows.items():
+        weights = [word.weight for word in words]
+        early = [word.weight for word in words if word.stamp_ms < end_ms - 5_000]
+        n, total, lightest = len(weights), sum(weights), words[weights.index(min(weights))]
+        statistics = n, total, min(weights), max(weights), total / n, total // n, *lightest[:2]
+        expected = *statistics, math.prod(weights[-3:]), sum(early) if early else None
+        assert {tuple(word)[6:] for word in words} == {expected}
+
+
 BOUNDS = {
+    "quiet_stream_word_job": check_quiet_stream,
     "approx_feed_lag_quantiles": check_lag_quantiles,
     "approx_hot_sale_keys": check_hot_keys,
     "approx_window_vocabulary": check_vocabulary,

@@ -1,14 +1,17 @@
 """The topic jobs across stops, restarts and repeated batches. All sales are made up."""
 
 import logging
+import random
 import shutil
 from dataclasses import replace
+from pathlib import Path
 from threading import Event
 
 import pytest
 
 from tests.feeds import sale
 from tests.support import rows_of
+from tidemill.jobs import ingest
 from tidemill.jobs import sales as jobs
 from tidemill.sinks.tables import VersionedTable
 from tidemill.sources.topic import LATEST
@@ -50,6 +53,33 @@ def test_totals_recover_from_a_crash_between_the_writes_of_a_batch(feed, unwritt
     assert totals(topic) == [*TOTALS, ("a", 11)]
 
 
+@pytest.mark.parametrize("job", [jobs.hot_keys, jobs.current_totals, ingest.land_topic])
+def test_records_count_once_in_whatever_order_they_are_delivered(spark, feed, job):
+    offsets = [*range(-70, 70), *range(2**20 - 5, 2**20 + 5)]
+    records = [sale(offset, "a|x|1", partition) for offset in offsets for partition in (0, 1)]
+    random.Random(0).shuffle(records)
+    topic = feed("sales_topic")
+    for delivery in (records[:100], records[50:200], records):
+        topic.deliver(*delivery).run(job)
+    if job is jobs.hot_keys:
+        counted = VersionedTable(spark, f"{topic.output}/hot_keys").read().first().n
+    elif job is jobs.current_totals:
+        counted = VersionedTable(spark, f"{topic.output}/totals").read(["sale_key"]).first().total
+    else:
+        counted = topic.read("records").count()
+    assert counted == len(records)
+
+
+def test_groups_keep_their_own_positions_and_a_rate_limit_only_defers(spark, feed):
+    topic = feed("sales_topic").deliver(*BEFORE_STOP[:2]).deliver(*BEFORE_STOP[2:5])
+    topic.source = replace(topic.source, group_id="slow/one", max_records=1)
+    topic.run(ingest.land_topic_in_group).deliver(*BEFORE_STOP[5:])
+    assert len(list(Path(topic.output).glob("*/records/micro_batch=*"))) == 2
+    for group, lag in (("slow/one", (4, 7, 3, 2_000)), ("new", (None, 7, 8, 7_000))):
+        report = ingest.group_lag(spark, replace(topic.source, group_id=group), topic.checkpoint)
+        assert rows_of(report) == [(group, 0, *lag)]
+
+
 def test_a_live_job_follows_the_topic_until_it_is_stopped(spark, feed):
     topic = feed("sales_topic").deliver(*BEFORE_STOP)
     folders = topic.source, topic.output, topic.checkpoint

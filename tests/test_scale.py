@@ -9,6 +9,7 @@ from tests.support import rows_of
 from tidemill.operators import counting, expiry, running
 from tidemill.operators.sketches import dominant_keys, frequency_sketch
 from tidemill.operators.watermarks import EventTime, watermark_trace
+from tidemill.plans import expiring_min
 from tidemill.plans.reuse import broadcast_if_small
 from tidemill.plans.slices import IS_SPLIT, SLICE, Slices
 from tidemill.queries.catalog import REPORTS
@@ -85,6 +86,46 @@ def test_ordered_reports_stay_distributed_and_in_the_jvm(spark, data_dirs, capsy
         assert unwanted not in plan
 
 
+@pytest.mark.parametrize("name", ["running_balance_low", "ttl_running_total"])
+def test_a_scan_of_two_stages_reads_its_source_once(spark, data_dirs, fine_slices, capsys, name):
+    report = REPORTS[name](spark, data_dirs["typical"])
+    report.collect()
+    final_plan = plan_of(report, capsys).partition("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final_plan
+    assert final_plan.count("FileScan") == 1
+
+
+def one_burst(spark):
+    """Rising values of one key, all within nine seconds."""
+    columns = "id AS seq", "1 AS key", "timestamp_micros(id * 100) AS time", "id AS value"
+    return spark.range(N_ROWS).selectExpr(*columns)
+
+
+@pytest.fixture
+def python_groups(monkeypatch):
+    """The size of the largest group in each Python step of an expiring minimum."""
+    sizes, original = [], expiring_min.map_sorted_groups
+
+    def measuring(rows, group, *arguments):
+        sizes.append(rows.groupBy(*group).count().agg(F.max("count")).first()[0] or 0)
+        return original(rows, group, *arguments)
+
+    monkeypatch.setattr(expiring_min, "map_sorted_groups", measuring)
+    return sizes
+
+
+def test_rising_values_of_one_key_never_meet_in_one_task(spark, python_groups):
+    minimums = expiry.ttl_running_min(one_burst(spark), ["key"], "seq", "time", "value", 10_000)
+    assert rows_of(minimums.where("wrote"), "seq") == [(0,)]
+    assert 0 < max(python_groups) < N_ROWS / 20
+
+
+def test_copies_within_the_time_to_live_never_reach_python(spark, python_groups):
+    passed = expiry.suppress_repeats(one_burst(spark), ["key"], "seq", "time", 10_000)
+    assert rows_of(passed) == [(1, 0)]
+    assert python_groups == [0]
+
+
 def test_a_table_is_broadcast_by_its_bytes_and_not_its_rows(spark, configure, capsys):
     def is_broadcast(text_length):
         table = spark.range(2).withColumn("text", F.repeat(F.lit("x"), text_length))

@@ -1,5 +1,7 @@
 """Reading lines and topics, replaying tables, and writing each batch once."""
 
+import os
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,14 +12,14 @@ from tests.feeds import at, sale
 from tests.support import rows_of
 from tidemill.folders import CHECKPOINT_DIR, new_scratch_folder
 from tidemill.jobs import ingest
-from tidemill.session import MIN_DELIVERIES
+from tidemill.session import BUCKET_BYTES, MIN_DELIVERIES
 from tidemill.sinks.files import append_batch, read_output, write_new
 from tidemill.sinks.tables import VersionedTable
 from tidemill.sources.captured import SCHEMAS, read_landed, read_table
 from tidemill.sources.lines import read_lines
 from tidemill.sources.replay import replay_in_arrival_order
 from tidemill.sources.topic import LATEST, Topic, from_kafka
-from tidemill.streaming.run import CATCH_UP
+from tidemill.streaming.run import CATCH_UP, Trigger
 
 
 def test_text_files_are_landed_verbatim_and_once(feed):
@@ -29,6 +31,43 @@ def test_text_files_are_landed_verbatim_and_once(feed):
     assert rows_of(files.read("lines")) == [("",), (" a ",), ('"b"',), ("c",), ("c",)]
 
 
+def test_a_file_is_landed_once_however_old_it_is(feed):
+    files = feed("text")
+    (files.folder / "new.txt").write_text("new")
+    files.run(ingest.land_text)
+    (files.folder / "archive.txt").write_text("old")
+    os.utime(files.folder / "archive.txt", (time.time() - 30 * 86_400,) * 2)
+    files.run(ingest.land_text).run(ingest.land_text)
+    assert rows_of(files.read("lines")) == [("new",), ("old",)]
+
+
+def test_a_limit_on_bytes_works_off_a_backlog_in_several_batches(feed):
+    files = feed("text")
+    for name in "abc":
+        (files.folder / name).write_text(name * 10)
+    files.run(ingest.land_text, Trigger(max_bytes=20))
+    assert len(rows_of(files.read("lines"))) == 3
+    assert len(list(Path(files.checkpoint).glob("queries/*/commits/[0-9]"))) == 2
+    with pytest.raises(ValueError, match="cannot defer"):
+        Trigger(final=True, max_bytes=20)
+
+
+def test_consumer_settings_reach_the_source_but_no_log():
+    # The password is made up for the test.
+    settings = {"security.protocol": "SSL", "kafka.ssl.key.password": "made-up"}
+    topic = Topic(brokers="b:1", name="sales", group_id="totals", max_records=50, settings=settings)
+    assert topic.kafka_options() == {
+        "kafka.bootstrap.servers": "b:1",
+        "kafka.group.id": "totals",
+        "kafka.security.protocol": "SSL",
+        "kafka.ssl.key.password": "made-up",
+        "subscribe": "sales",
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "50",
+    }
+    assert "made-up" not in repr(topic)
+
+
 def test_captured_lines_are_numbered_through_splits_files_and_restarts(spark, feed, configure):
     configure("spark.sql.files.maxPartitionBytes", 4_096)
     files = feed("text")
@@ -129,6 +168,32 @@ def test_watching_an_output_reads_all_of_it(spark, feed, writer):
     assert job.queries[0].lastProgress.sink.numOutputRows == 3
 
 
+def test_a_small_batch_neither_reads_nor_rewrites_a_large_state(spark, tmp_path, configure):
+    def rows(keys, value):
+        return spark.range(*keys).selectExpr("id AS key", f"xxhash64(id) * {value} AS value")
+
+    configure(BUCKET_BYTES, 50_000)
+    table = VersionedTable(spark, str(tmp_path))
+    table.upsert(rows([100_000], 1), ["key"])
+    for key in range(18):
+        table.upsert(rows([key, key + 1, 1, 1], 0), ["key"])
+    assert [path.name for path in tmp_path.glob("version_kind=full/*")] == ["version_no=1"]
+
+    found = table.read(["key"], among=spark.sql("SELECT explode(array(3, 17, 50)) AS key"))
+    assert rows_of(found) == [(3, 0), (17, 0), *rows_of(rows([50, 51], 1))]
+    everything = table.read(["key"])
+    read, stored = (sum("_bucket=" in file for file in t.inputFiles()) for t in (found, everything))
+    assert read <= 3 and stored >= 16
+    assert everything.selectExpr("count(*)", "count_if(value = 0)").first() == (100_000, 18)
+
+
+def test_versions_that_earlier_runs_left_behind_are_listed(spark, tmp_path):
+    for _ in range(3):
+        table = VersionedTable(spark, str(tmp_path))
+        table.replace(spark.range(1))
+    assert table.superseded_folders() == [f"{tmp_path}/version_kind=full/version_no=0"]
+
+
 def test_upserts_are_compacted_and_only_the_writers_own_versions_are_removed(spark, tmp_path):
     def row(key, value):
         return spark.sql("SELECT int(?) AS key, int(?) AS value", [key, value])

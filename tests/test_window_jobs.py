@@ -1,9 +1,11 @@
 """When the windowed streaming jobs write their results, and what state they keep."""
 
+import time
+
 from tests.feeds import at
 from tests.support import rows_of
 from tidemill.jobs import readings, values, words
-from tidemill.streaming.run import FINAL
+from tidemill.streaming.run import FINAL, Trigger
 
 
 def test_word_windows_are_written_when_they_close(feed):
@@ -14,12 +16,12 @@ def test_word_windows_are_written_when_they_close(feed):
     lines.deliver((1, at(9_999), " a"), (2, at(10_000), "a")).run(words.word_window_aggregates)
     closed = [(10_000, "", 1), (10_000, "a", 3), (10_000, "b", 1)]
     assert rows_of(lines.read("windows"), "window_end_ms", "token", "n") == closed
-    assert lines.state_store("windows").count() == 1
+    assert lines.saved_state("firings").count() == 1
 
     lines.lose_last_commit().run(words.word_window_aggregates, FINAL)
     windows = lines.read("windows")
     assert rows_of(windows, "window_end_ms", "token", "n") == [*closed, (20_000, "a", 1)]
-    assert lines.state_store("windows").isEmpty()
+    assert lines.saved_state("firings").isEmpty()
     weights = lines.read("pairs").groupBy("token").sum("weight")
     assert rows_of(windows.groupBy("token").sum("total")) == rows_of(weights)
 
@@ -40,6 +42,45 @@ def test_early_sums_do_not_wait_for_the_window_to_close(feed):
     assert rows_of(lines.read("windows"), "window_end_ms") == [(10_000,), (20_000,)]
 
 
+def test_the_state_of_an_open_window_does_not_grow_with_its_words(feed):
+    lines = feed("text_lines").deliver(*((seq, at(1_000), "a " * 50) for seq in range(20)))
+    lines.run(words.word_early_sums)
+    assert rows_of(lines.saved_state("firings"), "fire_ms", "n") == [(5_000, 1000), (10_000, 1000)]
+    assert rows_of(lines.saved_state("last_rows"), "seq", "pos") == [(19, 47), (19, 48), (19, 49)]
+
+
+def run_into_silence(source, job, silence_ms, **options):
+    """Run a live job on what has been delivered, and for a while without any more input."""
+    folders = source.source, source.output, source.checkpoint
+    running = job(source.spark, *folders, trigger=Trigger(every_ms=200), **options)
+    try:
+        running.wait_for_input()
+        running.wait_for_clock(int(time.time() * 1000) + silence_ms)
+    finally:
+        running.stop()
+
+
+def test_wall_clock_windows_fire_and_close_once_on_a_quiet_stream(feed):
+    lines = feed("text_lines").deliver((0, at(0), "a a"))
+    run_into_silence(lines, words.wall_clock_word_windows, 3_000, size_ms=3_000, fire_every_ms=100)
+    [(stamp_ms, first), (_, second)] = rows_of(
+        lines.read("pairs").selectExpr("unix_millis(received_at) AS ms", "weight")
+    )
+    *early_ms, end_ms = range(stamp_ms // 100 * 100 + 100, stamp_ms // 3_000 * 3_000 + 3_001, 100)
+    total, closed = first + second, lines.read("windows").where("is_final")
+    assert rows_of(lines.read("early_sums"), "fire_ms", "total") == [(ms, total) for ms in early_ms]
+    assert rows_of(closed, "fire_ms", "total", "last_product") == [(end_ms, total, first * second)]
+    assert lines.saved_state("firings").isEmpty() and lines.saved_state("last_rows").isEmpty()
+
+
+def test_idle_wall_clock_state_is_removed_when_it_expires(feed):
+    deltas = feed("keyed_values").deliver((0, at(0), 1, 5))
+    run_into_silence(deltas, values.expiring_totals, 1_000, wall_clock=True, ttl_ms=1_000)
+    assert deltas.saved_state("keys").isEmpty()
+    deltas.deliver((1, at(0), 1, 7)).run(values.expiring_totals, wall_clock=True, ttl_ms=1_000)
+    assert rows_of(deltas.read("records"), "had_state", "running_total") == [(False, 5), (False, 7)]
+
+
 def test_a_ranking_covers_a_window_that_spans_batches(feed):
     lines = feed("text_lines")
     lines.deliver((0, at(1_000), "b c a")).run(words.top_words, places=2)

@@ -13,7 +13,10 @@ from tidemill.jobs import events, ingest, persons, readings, sales, values, word
 from tidemill.queries.catalog import REPORTS
 from tidemill.session import session_builder
 from tidemill.sources.topic import EARLIEST, LATEST, Topic
-from tidemill.streaming.run import CATCH_UP, FINAL, LIVE, RunningJob, Trigger
+from tidemill.streaming.run import LIVE, RunningJob, Trigger
+
+_MAX_PARTITIONS_SHOWN = 1000
+_TOPIC_OPTIONS = ("source", "brokers", "topic", "starting", "group_id", "max_records")
 
 
 def report(spark: SparkSession, name: str, data_dir: str, *, output: str | None = None) -> None:
@@ -27,10 +30,16 @@ def report(spark: SparkSession, name: str, data_dir: str, *, output: str | None
         result.show(truncate=40)
 
 
+def show_lag(spark: SparkSession, topic: Topic, output: str, checkpoint: str) -> None:
+    """Show how far a group that lands the topic in an output folder is behind in each partition."""
+    ingest.group_lag(spark, topic, checkpoint).orderBy("partition_no").show(_MAX_PARTITIONS_SHOWN)
+
+
 COMMANDS: list[Callable] = [
     ingest.capture_lines,
     ingest.land_text,
     ingest.land_topic,
+    ingest.land_topic_in_group,
     ingest.watch,
     words.word_window_aggregates,
     words.word_early_sums,
@@ -38,7 +47,9 @@ COMMANDS: list[Callable] = [
     words.top_words,
     words.vocabulary_sketches,
     words.wall_clock_word_sums,
+    words.wall_clock_word_windows,
     events.event_time_summary,
+    events.raw_text_summary,
     events.filter_resends,
     events.stamp_ids,
     events.validate_event_lines,
@@ -65,6 +76,7 @@ COMMANDS: list[Callable] = [
     sales.hot_keys,
     sales.strict_load,
     sales.validate_sales,
+    show_lag,
     report,
 ]
 
@@ -106,12 +118,12 @@ def parse(argv: Sequence[str] | None = None) -> tuple[Callable, dict]:
     arguments = vars(parser.parse_args(argv))
     try:
         if "starting" in arguments:
-            where = (arguments.pop(name) for name in ("source", "brokers", "topic", "starting"))
-            arguments["topic"] = Topic(*where)
+            where = [arguments.pop(name) for name in _TOPIC_OPTIONS]
+            arguments["topic"] = Topic(*where, settings=dict(arguments.pop("consumer_setting")))
         if "run" in arguments:
-            live = Trigger(every_ms=arguments.pop("every_ms"))
-            triggers = {"live": live, "catch-up": CATCH_UP, "final": FINAL}
-            arguments["trigger"] = triggers[arguments.pop("run")]
+            run, every_ms, max_bytes = map(arguments.pop, ("run", "every_ms", "max_bytes"))
+            every_ms = every_ms if run == "live" else None
+            arguments["trigger"] = Trigger(every_ms, run == "final", max_bytes)
     except ValueError as error:
         parser.error(str(error))
     if "checkpoint" in arguments and not arguments["checkpoint"]:
@@ -151,6 +163,16 @@ def _add_options(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
         parser.add_argument("--brokers", help="Kafka bootstrap servers, instead of a folder")
         parser.add_argument("--topic", help="the topic's name")
         parser.add_argument("--starting", choices=[EARLIEST, LATEST], default=EARLIEST)
+        parser.add_argument("--group-id", help="the consumer group")
+        parser.add_argument("--max-records", type=int, help="the most records per micro-batch")
+        parser.add_argument(
+            "--consumer-setting",
+            action="append",
+            default=[],
+            type=lambda setting: setting.split("=", 1),
+            metavar="NAME=VALUE",
+            help="a setting for the brokers' client; may be repeated",
+        )
     elif parameter.annotation is Trigger:
         parser.add_argument(
             "--run",
@@ -161,6 +183,7 @@ def _add_options(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
         parser.add_argument(
             "--every-ms", type=int, default=LIVE.every_ms, help="time between live micro-batches"
         )
+        parser.add_argument("--max-bytes", type=int, help="the most bytes of files per micro-batch")
     elif parameter.name == "checkpoint":
         parser.add_argument("--checkpoint", help="default: OUTPUT/checkpoint")
     elif parameter.annotation in _OPTION_BY_TYPE:

@@ -1,6 +1,6 @@
 """Time arithmetic on epoch milliseconds, independent of the session's time zone."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SECOND_MS = 1_000
@@ -8,6 +8,9 @@ MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
+_SHIFT = "tidemill.shiftMs"
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def interval(ms: int) -> str:
     """The duration in the form that ``window`` and ``withWatermark`` take."""
@@ -26,6 +29,24 @@ def window_end(ms: Column, size_ms: int) -> Column:
     return window_start(ms, size_ms) + size_ms
 
 
+def as_utc(local: Column) -> Column:
+    """A timestamp without a zone as the instant that it names in UTC."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), local))
+
+
+def shift_time(rows: DataFrame, time: str, by_ms: int) -> DataFrame:
+    """Move a timestamp column ahead to after the epoch, and note that in the column's metadata."""
+    moved = F.unix_micros(time) + by_ms * 1000
+    too_early = F.raise_error(F.lit(f"{time} lies outside the times that a watermark can follow"))
+    shifted = F.timestamp_micros(F.when(moved <= 0, too_early).otherwise(moved))
+    return rows.withColumn(time, shifted).withMetadata(time, {_SHIFT: by_ms})
+
+
+def shift_of(rows: DataFrame, time: str) -> int:
+    """By how many milliseconds :func:`shift_time` has moved a column; usually 0."""
+    return rows.select(time).schema[0].metadata.get(_SHIFT, 0)
+
+
 def utc_text(ms: Column) -> Column:
     """The instant as UTC text of the form ``yyyy-MM-dd HH:mm:ss.SSS``.
 
@@ -33,5 +54,5 @@ def utc_text(ms: Column) -> Column:
     """
     fraction = F.pmod(ms, F.lit(SECOND_MS))
     seconds = F.call_function("div", ms - fraction, F.lit(SECOND_MS))
-    whole = F.timestamp_add("SECOND", seconds, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
+    whole = F.timestamp_add("SECOND", seconds, F.expr(_EPOCH))
     return F.concat(whole.cast("string"), F.lit("."), F.lpad(fraction.cast("string"), 3, "0"))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.functions.clock import MINUTE_MS, SECOND_MS
+from tidemill.functions.clock import HOUR_MS, SECOND_MS
+from tidemill.jobs.ingest import number_lines
 from tidemill.operators.counting import strided_ids
 from tidemill.operators.expiry import suppress_repeats
 from tidemill.operators.records import (
@@ -22,6 +23,7 @@ from tidemill.operators.windows import (
 from tidemill.sinks.files import write_new
 from tidemill.sinks.tables import VersionedTable
 from tidemill.sources.captured import read_landed, read_stream
+from tidemill.sources.lines import read_lines
 from tidemill.streaming.batches import MicroBatch, start_batches, start_with_state
 from tidemill.streaming.run import LIVE, RunningJob, Trigger, with_end_marker
 from tidemill.streaming.state import State
@@ -48,24 +50,35 @@ def event_time_summary(
     clock = EventTime(size_ms, delay_ms)
 
     def step(batch: MicroBatch) -> None:
-        lines = batch.keep(classify_event_lines(batch.rows.select("seq", "line")))
-        trace = batch.keep(watermark_trace(usable_events(lines), clock, batch.state("watermark")))
-        waiting = batch.state("open_windows")
-        arrived = event_spans(trace.where("NOT is_late"), ["code"], "event_ms", size_ms)
-        spans = batch.keep(merge_event_spans(waiting.ahead_of(arrived), ["code"]))
-        if batch.is_last:
-            is_closed = F.lit(True)
-        else:
-            watermark = trace.agg(F.max("max_event_ms") - delay_ms).scalar()
-            is_closed = F.coalesce(F.col(WINDOW_START) + size_ms - 1 <= watermark, F.lit(False))
-        waiting.replace(spans.where(~is_closed))
-        summaries = describe_event_spans(spans.where(is_closed), ["code"], size_ms)
-        batch.append(summaries, f"{output}/summaries")
-        batch.append(trace, f"{output}/trace")
-        batch.append(rejected_lines(lines), f"{output}/quarantine")
-
-    stream = with_end_marker(read_stream(spark, source, "event_lines"), checkpoint, trigger)
-    return start_batches(stream, step, checkpoint, trigger)
+        _summarise(batch, batch.rows, clock, output)
+
+    lines = read_stream(spark, source, "event_lines", trigger.max_bytes).select("seq", "line")
+    return start_batches(with_end_marker(lines, checkpoint, trigger), step, checkpoint, trigger)
+
+
+def raw_text_summary(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    *,
+    size_ms: int = 3 * SECOND_MS,
+    delay_ms: int = 10 * SECOND_MS,
+    by_name: bool = False,
+    trigger: Trigger = LIVE,
+) -> RunningJob:
+    """Run :func:`event_time_summary` straight on a growing folder of raw text files.
+
+    Lines arrive file after file. Files that are found together count by their time of
+    modification, or else ``by_name``.
+    """
+    clock = EventTime(size_ms, delay_ms)
+
+    def step(batch: MicroBatch) -> None:
+        _summarise(batch, number_lines(batch, batch.rows), clock, output)
+
+    lines = read_lines(spark, source, trigger.max_bytes, by_name)
+    return start_batches(with_end_marker(lines, checkpoint, trigger), step, checkpoint, trigger)
 
 
 def filter_resends(
@@ -75,16 +88,21 @@ def filter_resends(
     checkpoint: str,
     *,
     ttl_ms: int = 10 * SECOND_MS,
-    clock_slack_ms: int = MINUTE_MS,
+    clock_slack_ms: int | None = HOUR_MS,
     trigger: Trigger = LIVE,
 ) -> RunningJob:
-    """Append events to ``events``, except those that already passed a moment ago."""
+    """Append events to ``events``, except those that already passed a moment ago.
+
+    Events are forgotten ``clock_slack_ms`` after they expire, and a greater setback of the clock
+    fails the job. Without it every event is remembered, and the clock may do anything.
+    """
 
     def first_sendings(events: DataFrame, state: State) -> DataFrame:
-        same = ["code", "event_ms"]
+        same = ["event_ms", "code"]
         return suppress_repeats(events, same, "seq", "received_at", ttl_ms, state, clock_slack_ms)
 
-    stream = parse_events(read_stream(spark, source, "event_lines")).drop("feed_id")
+    lines = read_stream(spark, source, "event_lines", trigger.max_bytes)
+    stream = parse_events(lines).drop("feed_id")
     return start_with_state(stream, first_sendings, f"{output}/events", checkpoint, trigger)
 
 
@@ -102,7 +120,7 @@ def stamp_ids(
     def stamp(lines: DataFrame, state: State) -> DataFrame:
         return strided_ids(lines, "seq", lanes, state)
 
-    stream = read_stream(spark, source, "event_lines").select("seq", "line")
+    stream = read_stream(spark, source, "event_lines", trigger.max_bytes).select("seq", "line")
     return start_with_state(stream, stamp, f"{output}/records", checkpoint, trigger)
 
 
@@ -175,5 +193,23 @@ def summary_table(spark: SparkSession, output: str) -> VersionedTable:
     return VersionedTable(spark, f"{output}/summaries")
 
 
+def _summarise(batch: MicroBatch, lines: DataFrame, clock: EventTime, output: str) -> None:
+    lines = batch.keep(classify_event_lines(lines))
+    trace = batch.keep(watermark_trace(usable_events(lines), clock, batch.state("watermark")))
+    waiting = batch.state("open_windows")
+    arrived = event_spans(trace.where("NOT is_late"), ["code"], "event_ms", clock.size_ms)
+    spans = batch.keep(merge_event_spans(waiting.ahead_of(arrived), ["code"]))
+    if batch.is_last:
+        is_closed = F.lit(True)
+    else:
+        watermark = trace.agg(F.max("max_event_ms") - clock.delay_ms).scalar()
+        is_closed = F.coalesce(F.col(WINDOW_START) + clock.size_ms - 1 <= watermark, F.lit(False))
+    waiting.replace(spans.where(~is_closed))
+    summaries = describe_event_spans(spans.where(is_closed), ["code"], clock.size_ms)
+    batch.append(summaries, f"{output}/summaries")
+    batch.append(trace, f"{output}/trace")
+    batch.append(rejected_lines(lines), f"{output}/quarantine")
+
+
 def _late_event_table(spark: SparkSession, output: str) -> VersionedTable:
     return VersionedTable(spark, f"{output}/late_events")

@@ -1,18 +1,28 @@
-"""Jobs that land raw records in a table, and one that shows what lands in a folder."""
+"""Jobs that land raw records in a table, report a consumer's lag, or show what lands."""
+
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.folders import new_scratch_folder
+from tidemill.operators.audits import partition_lag
 from tidemill.operators.records import decode_records
 from tidemill.plans.scan import count, scan
 from tidemill.sinks.files import read_output
+from tidemill.sources.captured import file_stream
 from tidemill.sources.lines import ORIGIN, read_lines
-from tidemill.sources.topic import Topic
+from tidemill.sources.topic import TOPIC_ORDER, Topic
 from tidemill.streaming.batches import MicroBatch, start_batches
-from tidemill.streaming.consumer import consume
-from tidemill.streaming.run import LIVE, RunningJob, Trigger, start_appending, start_printing
-from tidemill.streaming.windows import stamp_wall_clock
+from tidemill.streaming.consumer import consume, mark_read
+from tidemill.streaming.run import (
+    LIVE,
+    RunningJob,
+    Trigger,
+    start_appending,
+    start_printing,
+    with_wall_clock,
+)
 
 
 def capture_lines(
@@ -22,30 +32,38 @@ def capture_lines(
     checkpoint: str,
     *,
     feed_id: int = 0,
+    by_name: bool = False,
     trigger: Trigger = LIVE,
 ) -> RunningJob:
     """Number raw lines in arrival order, stamp them with the clock and append them to ``lines``.
 
     ``source`` is a folder of text files or ``socket://host:port``. The output folder is a source
     for all word and event jobs, and lets them be restarted even though a socket cannot be reread.
+    Files that are found together count by their time of modification, or else ``by_name``.
     """
 
     def step(batch: MicroBatch) -> None:
-        # A task reads its splits line by line, so these ids rise with the lines of one origin.
-        lines = batch.keep(batch.rows.withColumn("_line", F.monotonically_increasing_id()))
-        numbered = scan(lines, [], [ORIGIN, "_line"], {"seq": count()}, state=batch.state("count"))
+        numbered = number_lines(batch, batch.stamped("received_at"))
         feed = F.lit(feed_id).cast("bigint").alias("feed_id")
         batch.append(numbered.select("seq", "received_at", feed, "line"), f"{output}/lines")
 
-    stream = stamp_wall_clock(read_lines(spark, source), "received_at")
-    return start_batches(stream, step, checkpoint, trigger)
+    lines = read_lines(spark, source, trigger.max_bytes, by_name)
+    return start_batches(with_wall_clock(lines, ticking=False), step, checkpoint, trigger)
+
+
+def number_lines(batch: MicroBatch, lines: DataFrame) -> DataFrame:
+    """Give the raw ``lines`` of a batch a ``seq`` that counts on from 1 in arrival order."""
+    # A task reads its splits line by line, so these ids rise with the lines of one origin.
+    lines = batch.keep(lines.withColumn("_line", F.monotonically_increasing_id()))
+    numbered = scan(lines, [], [ORIGIN, "_line"], {"seq": count()}, state=batch.state("count"))
+    return numbered.drop(ORIGIN, "_line")
 
 
 def land_text(
     spark: SparkSession, source: str, output: str, checkpoint: str, *, trigger: Trigger = LIVE
 ) -> RunningJob:
     """Append every line of a growing folder of text files to ``lines``, reading no file twice."""
-    lines = read_lines(spark, source).select("line")
+    lines = read_lines(spark, source, trigger.max_bytes).select("line")
     return start_appending({"lines": lines}, output, checkpoint, trigger)
 
 
@@ -60,8 +78,28 @@ def land_topic(
     return consume(spark, topic, decode_records, step, checkpoint, trigger)
 
 
+def land_topic_in_group(
+    spark: SparkSession, topic: Topic, output: str, checkpoint: str, *, trigger: Trigger = LIVE
+) -> RunningJob:
+    """Land a topic for one consumer group, which gets its own part of the two shared folders."""
+    folders = (_folder_of_group(folder, topic) for folder in (output, checkpoint))
+    return land_topic(spark, topic, *folders, trigger=trigger)
+
+
+def group_lag(spark: SparkSession, topic: Topic, checkpoint: str) -> DataFrame:
+    """Per partition, what the topic's group has yet to read. Its positions are not moved."""
+    records = topic.landed(spark).select(*TOPIC_ORDER).distinct()
+    lag = partition_lag(mark_read(records, _folder_of_group(checkpoint, topic)))
+    return lag.select(F.lit(topic.group_id).alias("group_id"), "*")
+
+
 def watch(spark: SparkSession, folder: str, *, trigger: Trigger = LIVE) -> RunningJob:
     """Show on the console the first rows of whatever another job appends to an output folder."""
-    reader = spark.readStream.schema(read_output(spark, folder).schema)
-    rows = reader.option("recursiveFileLookup", True).parquet(folder)
+    rows = file_stream(spark).schema(read_output(spark, folder).schema).parquet(folder)
     return start_printing(rows, new_scratch_folder(spark, "watch").path, trigger)
+
+
+def _folder_of_group(folder: str, topic: Topic) -> str:
+    if not topic.group_id:
+        raise ValueError("the topic needs a group id")
+    return f"{folder}/group-{quote(topic.group_id, safe='')}"

@@ -4,13 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.clock import MINUTE_MS, SECOND_MS
-from tidemill.operators.joins import heavy_key_grids, pair_statistics, window_join
+from tidemill.operators.joins import both_sides, pair_statistics, window_join, window_join_batch
 from tidemill.sinks.tables import VersionedTable
-from tidemill.sources.captured import read_landed, read_stream, require_column
-from tidemill.streaming.batches import MicroBatch, start_batches
-from tidemill.streaming.run import LIVE, RunningJob, Trigger, start_appending
-from tidemill.streaming.state import initial_state
-from tidemill.streaming.windows import watermarked
+from tidemill.sources.captured import read_stream, require_column
+from tidemill.streaming.batches import MicroBatch, start_batches, start_with_state
+from tidemill.streaming.run import LIVE, RunningJob, Trigger
+from tidemill.streaming.state import State
 
 AGE_STATISTICS_KEYS = ["sex", "period_start_ms"]
 
@@ -19,21 +18,9 @@ _TIME = "event_at"
 _KINDS = ("age_records", "sex_records")
 
 
-def person_records(
-    ages: DataFrame, sexes: DataFrame, size_ms: int, grids: DataFrame | None = None
-) -> DataFrame:
-    """One person record per age and sex of the same name and window, from tables or streams."""
-
-    def person(age: Column, sex: Column) -> list[Column]:
-        return [
-            age["seq"].alias("age_seq"),
-            sex["seq"].alias("sex_seq"),
-            sex["sex"].alias("sex"),
-            age["age"].alias("age"),
-        ]
-
-    ages, sexes = ages.select(_NAME, _TIME, "seq", "age"), sexes.select(_NAME, _TIME, "seq", "sex")
-    return window_join(ages, sexes, [_NAME], _TIME, _TIME, size_ms, person, grids)
+def person_records(ages: DataFrame, sexes: DataFrame, size_ms: int) -> DataFrame:
+    """One person record per age and sex of the same name and window in two tables."""
+    return window_join(*_facts(ages, sexes), [_NAME], _TIME, _TIME, size_ms, _person)
 
 
 def join_persons(
@@ -52,21 +39,12 @@ def join_persons(
     With ``delay_ms``, waiting records are discarded once their window is that far behind on both
     sides, which suits endless streams. Without it nothing is ever late, which suits finite ones.
     """
-    streams = _read_both(spark, ages, sexes)
-    if delay_ms is not None:
-        streams = [
-            watermarked(stream, _TIME, delay_ms, checkpoint, trigger, metric=kind)
-            for stream, kind in zip(streams, _KINDS)
-        ]
 
-    def tile_heavy_names() -> DataFrame:
-        history = (read_landed(spark, *side) for side in zip((ages, sexes), _KINDS))
-        return heavy_key_grids(*history, [_NAME], _TIME, size_ms)
+    def join(arrived: DataFrame, state: State) -> DataFrame:
+        return window_join_batch(arrived, [_NAME], _TIME, state, delay_ms, _person)
 
-    # Waiting records are stored by tile, so the tiles are fixed at the job's first start.
-    grids = initial_state(spark, checkpoint, "grids", tile_heavy_names).read()
-    persons = person_records(*streams, size_ms, grids)
-    return start_appending({"persons": persons}, output, checkpoint, trigger)
+    facts = both_sides(*_facts(*_read_both(spark, ages, sexes, trigger)), [_NAME], _TIME, size_ms)
+    return start_with_state(facts, join, f"{output}/persons", checkpoint, trigger)
 
 
 def age_statistics(
@@ -100,7 +78,7 @@ def age_statistics(
         )
         batch.defer(lambda: table.upsert(changed, AGE_STATISTICS_KEYS, batch.id))
 
-    age_records, sex_records = _read_both(spark, ages, sexes)
+    age_records, sex_records = _read_both(spark, ages, sexes, trigger)
     age_records = age_records.withColumn("is_age", F.lit(True))
     both = age_records.unionByName(sex_records, allowMissingColumns=True)
     return start_batches(both.drop("seq", "received_at"), step, checkpoint, trigger)
@@ -111,7 +89,20 @@ def age_statistics_table(spark: SparkSession, output: str) -> VersionedTable:
     return VersionedTable(spark, f"{output}/age_statistics")
 
 
-def _read_both(spark: SparkSession, ages: str, sexes: str) -> list[DataFrame]:
+def _read_both(spark: SparkSession, ages: str, sexes: str, trigger: Trigger) -> list[DataFrame]:
     for source in (ages, sexes):
         require_column(spark, source, _TIME)
-    return [read_stream(spark, source, kind) for source, kind in zip((ages, sexes), _KINDS)]
+    return [read_stream(spark, *side, trigger.max_bytes) for side in zip((ages, sexes), _KINDS)]
+
+
+def _facts(ages: DataFrame, sexes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return ages.select(_NAME, _TIME, "seq", "age"), sexes.select(_NAME, _TIME, "seq", "sex")
+
+
+def _person(age: Column, sex: Column) -> list[Column]:
+    return [
+        age["seq"].alias("age_seq"),
+        sex["seq"].alias("sex_seq"),
+        sex["sex"].alias("sex"),
+        age["age"].alias("age"),
+    ]

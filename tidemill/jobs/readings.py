@@ -32,7 +32,7 @@ def watermarked_statistics(
 
     Spark's watermark trails by a micro-batch or two, so a late reading may still be counted.
     """
-    readings = read_stream(spark, source, "readings")
+    readings = read_stream(spark, source, "readings", trigger.max_bytes)
     timed = watermarked(readings, "event_at", delay_ms, checkpoint, trigger)
     windows = window_stats(timed, _KEY, "event_at", "reading", size_ms)
     return start_appending({"windows": windows}, output, checkpoint, trigger)
@@ -50,7 +50,7 @@ def early_sums(
     trigger: Trigger = LIVE,
 ) -> RunningJob:
     """Append each sensor's sum so far to ``firings`` at regular times while its window fills."""
-    readings = read_stream(spark, source, "readings")
+    readings = read_stream(spark, source, "readings", trigger.max_bytes)
     timed = watermarked(readings, "received_at", delay_ms, checkpoint, trigger)
     firings = early_firing_sum(timed, _KEY, "received_at", "reading", size_ms, fire_every_ms)
     return start_appending({"firings": firings}, output, checkpoint, trigger)
@@ -67,7 +67,7 @@ def sensor_lifetimes(
     trigger: Trigger = LIVE,
 ) -> RunningJob:
     """Append a summary of a sensor's burst to ``lifetimes`` once the sensor has fallen silent."""
-    readings = read_stream(spark, source, "readings")
+    readings = read_stream(spark, source, "readings", trigger.max_bytes)
     timed = watermarked(readings, "received_at", delay_ms, checkpoint, trigger)
     lifetimes = state_lifetimes(timed, _KEY, "received_at", "reading", ttl_ms)
     return start_appending({"lifetimes": lifetimes}, output, checkpoint, trigger)
@@ -87,7 +87,8 @@ def moving_means(
     def means(readings: DataFrame, state: State) -> DataFrame:
         return last_n_mean(readings, _KEY, ["seq"], "reading", last_n, state)
 
-    return start_with_state(_arrivals(spark, source), means, f"{output}/means", checkpoint, trigger)
+    readings = _arrivals(spark, source, trigger)
+    return start_with_state(readings, means, f"{output}/means", checkpoint, trigger)
 
 
 def flag_anomalies(
@@ -105,7 +106,7 @@ def flag_anomalies(
     def flag(readings: DataFrame, state: State) -> DataFrame:
         return running_anomalies(readings, _KEY, ["seq"], "reading", sigmas, min_history, state)
 
-    readings = _arrivals(spark, source)
+    readings = _arrivals(spark, source, trigger)
     return start_with_state(readings, flag, f"{output}/anomalies", checkpoint, trigger)
 
 
@@ -127,12 +128,13 @@ def custom_windows(
     """
 
     def step(batch: MicroBatch) -> None:
-        windows = hold_open_windows(batch, batch.keep(batch.rows), "received_at", size_ms, delay_ms)
-        batch.append(operator(windows.closed), f"{output}/windows")
+        closed = hold_open_windows(batch, batch.keep(batch.rows), "received_at", size_ms, delay_ms)
+        batch.append(operator(closed), f"{output}/windows")
 
-    readings = with_end_marker(read_stream(spark, source, "readings"), checkpoint, trigger)
+    readings = with_end_marker(read_stream(spark, source, "readings", trigger.max_bytes), checkpoint, trigger)
     return start_batches(readings, step, checkpoint, trigger)
 
 
-def _arrivals(spark: SparkSession, source: str) -> DataFrame:
-    return read_stream(spark, source, "readings").select("seq", "sensor", "reading")
+def _arrivals(spark: SparkSession, source: str, trigger: Trigger) -> DataFrame:
+    readings = read_stream(spark, source, "readings", trigger.max_bytes)
+    return readings.select("seq", "sensor", "reading")

@@ -88,7 +88,7 @@ def running_totals(
 def snapshot_totals(spark: SparkSession, topic: Topic, output: str, *, before_ms: int) -> None:
     """Add up the stored sales appended before an instant, for a stream to carry on from.
 
-    Writes the sum per key to ``totals``, and how far each partition was read to ``positions``.
+    Writes the sum per key to ``totals``, and which records were read to ``positions``.
     """
     history = topic.landed(spark).where(appended_before(before_ms))
     totals = parse_sales(history).distinct().groupBy(*_KEY).agg(F.sum("amount").alias("total"))
@@ -132,7 +132,10 @@ def buffered_sink(
 
 
 def pending_sales(spark: SparkSession, checkpoint: str) -> DataFrame | None:
-    """The sales that a :func:`buffered_sink` is holding back, or None if it never ran."""
+    """The sales that a :func:`buffered_sink` holds, each in its ``slot``; None if it never ran.
+
+    They are read from the checkpoint alone, which stays as it is.
+    """
     return state_table(spark, checkpoint, _PENDING).read()
 
 

@@ -5,7 +5,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemill.functions.clock import MINUTE_MS, SECOND_MS, interval
+from tidemill.functions.clock import SECOND_MS
 from tidemill.operators.custom import map_with_state
 from tidemill.operators.expiry import ttl_running_min, ttl_running_total
 from tidemill.operators.running import running_min_and_prior_total
@@ -13,9 +13,9 @@ from tidemill.operators.windows import WINDOW_START, window_sum
 from tidemill.sinks.tables import VersionedTable
 from tidemill.sources.captured import read_stream
 from tidemill.streaming.batches import MicroBatch, start_batches, start_with_state
-from tidemill.streaming.run import LIVE, RunningJob, Trigger
+from tidemill.streaming.run import LIVE, RunningJob, Trigger, with_wall_clock
 from tidemill.streaming.state import State
-from tidemill.streaming.windows import stamp_wall_clock
+from tidemill.streaming.windows import with_watermark
 
 _KEY = ["key_id"]
 
@@ -39,7 +39,7 @@ def keyed_state(
     def track(rows: DataFrame, state: State) -> DataFrame:
         return running_min_and_prior_total(rows, _KEY, ["seq"], "delta", initial_minimum, state)
 
-    values = read_stream(spark, source, "keyed_values").drop("received_at")
+    values = read_stream(spark, source, "keyed_values", trigger.max_bytes).drop("received_at")
     return start_with_state(values, track, f"{output}/records", checkpoint, trigger)
 
 
@@ -61,7 +61,7 @@ def custom_keyed_state(
     def apply(rows: DataFrame, state: State) -> DataFrame:
         return map_with_state(rows, _KEY, ["seq"], function, schema, state)
 
-    values = read_stream(spark, source, "keyed_values").drop("received_at")
+    values = read_stream(spark, source, "keyed_values", trigger.max_bytes).drop("received_at")
     return start_with_state(values, apply, f"{output}/records", checkpoint, trigger)
 
 
@@ -72,17 +72,20 @@ def expiring_minimum(
     checkpoint: str,
     *,
     ttl_ms: int = 10 * SECOND_MS,
-    clock_slack_ms: int = MINUTE_MS,
+    clock_slack_ms: int | None = None,
     trigger: Trigger = LIVE,
 ) -> RunningJob:
-    """Append every record to ``records`` with its key's minimum, which expires unless rewritten."""
+    """Append every record to ``records`` with its key's minimum, which expires unless rewritten.
+
+    With ``clock_slack_ms``, expired keys are removed, and a greater setback fails the job.
+    """
 
     def track(rows: DataFrame, state: State) -> DataFrame:
         return ttl_running_min(
             rows, _KEY, "seq", "received_at", "delta", ttl_ms, state, clock_slack_ms
         )
 
-    values = read_stream(spark, source, "keyed_values")
+    values = read_stream(spark, source, "keyed_values", trigger.max_bytes)
     return start_with_state(values, track, f"{output}/records", checkpoint, trigger)
 
 
@@ -94,22 +97,29 @@ def expiring_totals(
     *,
     ttl_ms: int = 10 * SECOND_MS,
     wall_clock: bool = False,
-    clock_slack_ms: int = MINUTE_MS,
+    clock_slack_ms: int | None = None,
     trigger: Trigger = LIVE,
 ) -> RunningJob:
     """Append every record to ``records`` with its key's total, which expires unless rewritten.
 
-    With ``wall_clock``, the machine's own clock takes the place of the recorded ``received_at``.
+    With ``clock_slack_ms``, expired keys are removed, and a greater setback fails the job.
+    With ``wall_clock``, the machine's own clock takes the place of the recorded ``received_at``,
+    and expired keys are removed at every trigger, even while no record comes.
     """
-    values = read_stream(spark, source, "keyed_values")
-    if wall_clock:
-        values, clock_slack_ms = stamp_wall_clock(values, "received_at"), 0
+    columns = _KEY, ["seq"], "received_at", "delta"
 
     def track(rows: DataFrame, state: State) -> DataFrame:
-        return ttl_running_total(
-            rows, _KEY, ["seq"], "received_at", "delta", ttl_ms, state, clock_slack_ms
-        )
+        return ttl_running_total(rows, *columns, ttl_ms, state, clock_slack_ms)
+
+    def track_by_wall_clock(batch: MicroBatch) -> None:
+        rows, state = batch.keep(batch.stamped("received_at")), batch.state("keys")
+        totals = ttl_running_total(rows, *columns, ttl_ms, state, now_ms=batch.wall_clock_ms)
+        if batch.id == 0 or not rows.isEmpty():
+            batch.append(totals, f"{output}/records")
 
+    values = read_stream(spark, source, "keyed_values", trigger.max_bytes)
+    if wall_clock:
+        return start_batches(with_wall_clock(values), track_by_wall_clock, checkpoint, trigger)
     return start_with_state(values, track, f"{output}/records", checkpoint, trigger)
 
 
@@ -133,9 +143,9 @@ def live_window_sums(
     def step(batch: MicroBatch) -> None:
         table.upsert(batch.rows, WINDOW_SUM_KEYS, batch.id)
 
-    values = read_stream(spark, source, "keyed_values")
+    values = read_stream(spark, source, "keyed_values", trigger.max_bytes)
     if delay_ms is not None:
-        values = values.withWatermark("received_at", interval(delay_ms))
+        values = with_watermark(values, "received_at", delay_ms)
     sums = window_sum(values, _KEY, "received_at", "delta", size_ms)
     return start_batches(sums, step, checkpoint, trigger, output_mode="update")
 

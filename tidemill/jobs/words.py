@@ -4,24 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.clock import MINUTE_MS, SECOND_MS, interval
+from tidemill.functions.numbers import whole_quotient
 from tidemill.operators.records import tokenize, weigh_tokens
 from tidemill.operators.sketches import distinct_sketches
 from tidemill.operators.windows import (
     WINDOW_START,
     aggregate_windows,
     count_and_total,
-    early_firing_sum,
-    last_n_product,
-    least_record,
-    statistics,
     top_per_group,
 )
+from tidemill.plans.scan import Fold, count, greatest, least, total
 from tidemill.sources.captured import read_stream
 from tidemill.streaming.batches import MicroBatch, start_batches
-from tidemill.streaming.run import LIVE, RunningJob, Trigger, start_appending, with_end_marker
-from tidemill.streaming.windows import hold_open_windows, stamp_wall_clock, watermarked
+from tidemill.streaming.run import (
+    LIVE,
+    RunningJob,
+    Trigger,
+    start_appending,
+    with_end_marker,
+    with_wall_clock,
+)
+from tidemill.streaming.windows import Advance, FiringWindows, advance_watermark, watermarked
 
 _CLOCK = "received_at"
+_ORDER = ["seq", "pos"]
 
 
 def word_window_aggregates(
@@ -41,16 +47,17 @@ def word_window_aggregates(
     Writes every token and weight to ``pairs``. When a window closes, writes each word's sum,
     means, extremes and lightest occurrence to ``windows``.
     """
-    lines = read_stream(spark, source, "text_lines")
-    timed = watermarked(lines, _CLOCK, delay_ms, checkpoint, trigger)
-    words = weigh_tokens(timed, seed, weight_bound, keep_empty=True)
-    lightest = least_record("weight", ["seq", "pos"]).alias("lightest")
-    aggregates = [*statistics(words, "weight"), lightest]
-    results = {
-        "pairs": weigh_tokens(lines, seed, weight_bound, keep_empty=True),
-        "windows": aggregate_windows(words, ["token"], _CLOCK, size_ms, *aggregates),
-    }
-    return start_appending(results, output, checkpoint, trigger)
+    windows = FiringWindows(["token"], _CLOCK, size_ms, every_ms=size_ms)
+
+    def step(batch: MicroBatch) -> None:
+        watermark = advance_watermark(batch, batch.rows, _CLOCK, delay_ms)
+        words = batch.keep(weigh_tokens(batch.rows, seed, weight_bound, keep_empty=True))
+        closed = windows.fire(batch, watermark, words, _sums() | _extremes())
+        batch.append(words, f"{output}/pairs")
+        batch.append(_with_means(closed).drop("fire_ms", "is_final"), f"{output}/windows")
+
+    lines = read_stream(spark, source, "text_lines", trigger.max_bytes)
+    return start_batches(with_end_marker(lines, checkpoint, trigger), step, checkpoint, trigger)
 
 
 def word_early_sums(
@@ -73,28 +80,51 @@ def word_early_sums(
     soon as the clock passes a firing. When the window closes, writes each word's final sum and
     the product of its last weights to ``windows``.
     """
+    windows = FiringWindows(["token"], _CLOCK, size_ms, fire_every_ms)
 
     def step(batch: MicroBatch) -> None:
+        watermark = advance_watermark(batch, batch.rows, _CLOCK, delay_ms)
         words = batch.keep(weigh_tokens(batch.rows, seed, weight_bound, keep_empty=True))
-        windows = hold_open_windows(batch, words, _CLOCK, size_ms, delay_ms)
-        sums = early_firing_sum(windows.rows, ["token"], _CLOCK, "weight", size_ms, fire_every_ms)
-        is_due = ~F.col("is_final") & windows.passed(F.col("fire_ms"))
-        closed = last_n_product(
-            windows.closed,
-            keys=["token"],
-            time=_CLOCK,
-            order=["seq", "pos"],
-            value="weight",
-            size_ms=size_ms,
-            n=keep_last,
-            before_eviction=count_and_total(words, "weight"),
-        )
-        batch.append(words, f"{output}/pairs")
-        batch.append(sums.where(is_due).drop("is_final"), f"{output}/early_sums")
-        batch.append(closed, f"{output}/windows")
+        sums = windows.fire(batch, watermark, words, _sums())
+        _write_firings(batch, windows, watermark, words, sums, keep_last, output)
 
-    lines = with_end_marker(read_stream(spark, source, "text_lines"), checkpoint, trigger)
-    return start_batches(lines, step, checkpoint, trigger)
+    lines = read_stream(spark, source, "text_lines", trigger.max_bytes)
+    return start_batches(with_end_marker(lines, checkpoint, trigger), step, checkpoint, trigger)
+
+
+def wall_clock_word_windows(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    *,
+    seed: int = 42,
+    weight_bound: int = 10,
+    size_ms: int = 10 * SECOND_MS,
+    fire_every_ms: int = 5 * SECOND_MS,
+    keep_last: int = 3,
+    trigger: Trigger = LIVE,
+) -> RunningJob:
+    """Fire and close word windows on the machine's own clock, even while no line arrives.
+
+    Writes every stamped token and weight to ``pairs``. At the first trigger after a firing, writes
+    the window's results so far to ``early_sums``. At the first one after its end, writes each
+    word's statistics, lightest occurrence and product of last weights to ``windows``, marked
+    ``is_final``, and forgets the window.
+    """
+    windows = FiringWindows(["token"], _CLOCK, size_ms, fire_every_ms)
+
+    def step(batch: MicroBatch) -> None:
+        # A line that is stamped now is never late, so the earlier reading does not matter.
+        clock = Advance(batch.wall_clock_ms, batch.wall_clock_ms)
+        if windows.is_idle(batch, clock):
+            return
+        words = batch.keep(weigh_tokens(batch.stamped(_CLOCK), seed, weight_bound, keep_empty=True))
+        results = _with_means(windows.fire(batch, clock, words, _sums() | _extremes()))
+        _write_firings(batch, windows, clock, words, results, keep_last, output)
+
+    lines = read_stream(spark, source, "text_lines", trigger.max_bytes)
+    return start_batches(with_wall_clock(lines), step, checkpoint, trigger)
 
 
 def sliding_word_counts(
@@ -172,21 +202,52 @@ def wall_clock_word_sums(
     """Sum word weights in windows of the machine's own clock, firing at every trigger.
 
     Each firing appends the sums that have changed to ``firings``. A word's last firing in a
-    window is its final result.
+    window is its final result; :func:`wall_clock_word_windows` also says which one that is.
     """
 
     def step(batch: MicroBatch) -> None:
         batch.append(batch.rows, f"{output}/firings")
 
-    lines = stamp_wall_clock(read_stream(spark, source, "text_lines"), _CLOCK)
-    words = weigh_tokens(lines.withWatermark(_CLOCK, interval(0)), seed, weight_bound)
+    lines = read_stream(spark, source, "text_lines", trigger.max_bytes)
+    stamped = lines.withColumn(_CLOCK, F.current_timestamp()).withWatermark(_CLOCK, interval(0))
+    words = weigh_tokens(stamped, seed, weight_bound)
     aggregates = [F.unix_millis(F.max(_CLOCK)).alias("fire_ms"), *count_and_total(words, "weight")]
     sums = aggregate_windows(words, ["token"], _CLOCK, size_ms, *aggregates)
     return start_batches(sums, step, checkpoint, trigger, output_mode="update")
 
 
+def _sums() -> dict[str, Fold]:
+    return {"n": count(), "total": total(F.col("weight"))}
+
+
+def _extremes() -> dict[str, Fold]:
+    return {"highest": greatest(F.col("weight")), "lightest": least(F.struct("weight", *_ORDER))}
+
+
+def _with_means(firings: DataFrame) -> DataFrame:
+    means = {"mean": F.expr("total / n"), "mean_int": whole_quotient(F.col("total"), F.col("n"))}
+    return firings.withColumns({"lowest": F.col("lightest.weight"), **means})
+
+
+def _write_firings(
+    batch: MicroBatch,
+    windows: FiringWindows,
+    clock: Advance,
+    words: DataFrame,
+    firings: DataFrame,
+    keep_last: int,
+    output: str,
+) -> None:
+    closed = windows.add_last_product(
+        batch, clock, words, firings.where("is_final"), order=_ORDER, value="weight", n=keep_last
+    )
+    batch.append(words, f"{output}/pairs")
+    batch.append(firings.where("NOT is_final"), f"{output}/early_sums")
+    batch.append(closed, f"{output}/windows")
+
+
 def _timed_words(
     spark: SparkSession, source: str, delay_ms: int, checkpoint: str, trigger: Trigger
 ) -> DataFrame:
-    lines = read_stream(spark, source, "text_lines")
+    lines = read_stream(spark, source, "text_lines", trigger.max_bytes)
     return tokenize(watermarked(lines, _CLOCK, delay_ms, checkpoint, trigger))

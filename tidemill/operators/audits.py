@@ -30,6 +30,20 @@ def offset_audit(records: DataFrame) -> DataFrame:
     )
 
 
+def partition_lag(records: DataFrame) -> DataFrame:
+    """Per partition, how far a consumer is behind, given whether it ``has_read`` each record.
+
+    ``behind_ms`` is the time from the oldest to the newest of the ``n_unread`` records.
+    """
+    unread_ms = F.when(~F.col("has_read"), F.unix_millis("appended_at"))
+    return records.groupBy("partition_no").agg(
+        F.max(F.when(F.col("has_read"), F.col("msg_offset"))).alias("read_offset"),
+        F.max("msg_offset").alias("last_offset"),
+        F.count_if(~F.col("has_read")).alias("n_unread"),
+        F.coalesce(F.max(unread_ms) - F.min(unread_ms), F.lit(0)).alias("behind_ms"),
+    )
+
+
 def first_fatal_offsets(classified: DataFrame) -> DataFrame:
     """The ``stop_offset`` of each partition that has a record with a bad amount."""
     fatal = classified.where(F.col("status") == BAD_AMOUNT)

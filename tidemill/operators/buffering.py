@@ -40,7 +40,8 @@ def release_full_batches(
     ``released`` counts each lane's released rows, to go on numbering its batches.
     """
     require_positive(threshold=threshold)
-    waiting = pending.ahead_of(rows.withColumn(_INTAKE, F.lit(pending.batch_id).cast("bigint")))
+    intake = F.lit(pending.batch_id).cast("bigint")
+    waiting = pending.ahead_of(rows.withColumn(_INTAKE, intake)).drop("slot")
     entries = waiting.withColumns({**lane, "_rows": F.lit(1).cast("bigint")})
     # A lane's count stands in for all its released rows. Having no intake, it sorts first.
     entries = released.ahead_of(entries)
@@ -50,7 +51,7 @@ def release_full_batches(
     folds = {"_place": total(F.col("_rows")), "_size": total(F.col("_rows")).overall()}
     placed = scan(entries, list(lane), [_INTAKE, *order], folds).where(F.isnotnull(_INTAKE))
     batched = pending.keep(_batched(placed.drop("_rows"), threshold))
-    pending.replace(batched.where("NOT is_released").select(*waiting.columns))
+    pending.replace(batched.where("NOT is_released").select(*waiting.columns, "slot"))
     return batched.where("is_released").drop("is_released", _INTAKE)
 
 

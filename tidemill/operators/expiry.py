@@ -3,8 +3,10 @@
 State is live for a row whose time is less than ``ttl_ms`` after the state's last write; a gap of
 exactly ``ttl_ms`` expires it. Reading does not prolong it, and expired state is never used.
 
-On a stream, expired keys are also removed from the saved state. ``clock_slack_ms`` says how far
-the clock may step back between batches, and keeps them for that much longer.
+On a stream, a later row may come with any time, so by default one row per key is kept and no result
+depends on where the batches end. ``clock_slack_ms`` promises that no row is more than that behind
+the latest one of the earlier batches. Keys that have expired even for such a row are then removed,
+and a row that breaks the promise fails the job with a :class:`ClockSetbackError`.
 """
 
 from collections.abc import Sequence
@@ -12,16 +14,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions.clock import window_end, window_start
+from tidemill.functions.clock import shift_of, window_end, window_start
 from tidemill.functions.numbers import Addend
 from tidemill.operators.windows import count_and_total
 from tidemill.plans.expiring_min import walk_entries
-from tidemill.plans.reuse import materialize
+from tidemill.plans.reuse import join_on_keys, materialize
 from tidemill.plans.scan import latest, scan, total
 from tidemill.plans.slices import Slices
 from tidemill.streaming.state import State
 
 
+class ClockSetbackError(ValueError):
+    """A row is so far behind the clock that state which is live for it may have been removed."""
+
+
 def ttl_running_total(
     rows: DataFrame,
     keys: Sequence[str],
@@ -30,11 +36,13 @@ def ttl_running_total(
     value: str,
     ttl_ms: int,
     state: State | None = None,
-    clock_slack_ms: int = 0,
+    clock_slack_ms: int | None = None,
+    now_ms: int | None = None,
 ) -> DataFrame:
     """Add ``had_state`` and a ``running_total`` that starts again from 0 after an expiry.
 
     Every non-null value is a write. A null value reports the live total and writes nothing.
+    For a clock that never falls, ``now_ms`` removes expired keys even in a batch without rows.
     """
     now_us, writes = F.unix_micros(time), F.isnotnull(value)
     addend = Addend.of(rows, value)
@@ -47,7 +55,8 @@ def ttl_running_total(
     stages = {"_sum": total(amount), "_write": last_write}, {"_start": last_start}
     live_total = F.when(had_state, F.col("_sum") - F.col("_start._sum")).otherwise(amount)
 
-    retain = _may_be_live(F.col("_write.at_us"), rows, time, ttl_ms + clock_slack_ms)
+    horizon_us = _horizon_us(rows, time, state, clock_slack_ms) if now_ms is None else now_ms * 1000
+    retain = None if horizon_us is None else F.col("_write.at_us") > horizon_us - ttl_ms * 1000
     return scan(rows, keys, order, *stages, state=state, retain=retain).select(
         *rows.columns,
         had_state.alias("had_state"),
@@ -63,7 +72,7 @@ def ttl_running_min(
     value: str,
     ttl_ms: int,
     state: State | None = None,
-    clock_slack_ms: int = 0,
+    clock_slack_ms: int | None = None,
 ) -> DataFrame:
     """The keys, ``order``, ``wrote`` and ``least_so_far`` of a running minimum that expires.
 
@@ -75,13 +84,13 @@ def ttl_running_min(
         F.unix_micros(time).alias("at_us"),
         F.col(value).alias("amount"),
     )
+    memory = _LastWrites(rows, keys, time, ttl_ms, state, clock_slack_ms)
     slices = Slices(entries, keys, ["place"])
-    walked = walk_entries(state.ahead_of(entries) if state else entries, slices, ttl_ms * 1000)
+    walked = walk_entries(memory.ahead_of(entries), slices, ttl_ms * 1000, memory.keep)
     if state:
         walked = state.keep(walked)
         last = (F.max_by(name, F.struct("place")).alias(name) for name in ("at_us", "amount"))
-        retain = _may_be_live(F.col("at_us"), rows, time, ttl_ms + clock_slack_ms)
-        state.replace(walked.where("wrote").groupBy(*keys).agg(*last).where(retain))
+        memory.save(walked.where("wrote").groupBy(*keys).agg(*last))
     return walked.where(F.isnotnull("place")).select(
         *keys, F.col("place").alias(order), "wrote", F.col("amount").alias("least_so_far")
     )
@@ -94,15 +103,30 @@ def suppress_repeats(
     time: str,
     ttl_ms: int,
     state: State | None = None,
-    clock_slack_ms: int = 0,
+    clock_slack_ms: int | None = None,
 ) -> DataFrame:
     """The keys and ``order`` of the rows that are not within ``ttl_ms`` of the key's last pass.
 
-    Suppressed copies do not prolong that time, so a key passes again every ``ttl_ms``.
+    Suppressed copies do not prolong that time, so a key passes again every ``ttl_ms``. One
+    aggregation settles every key whose rows all lie within ``ttl_ms`` of its first or its saved
+    pass. Only the later rows of the other keys are taken in order.
     """
+    memory = _LastWrites(rows, keys, time, ttl_ms, state, clock_slack_ms)
+    arrivals = rows.select(*keys, F.col(order).alias("place"), F.unix_micros(time).alias("at_us"))
+    first = F.min(F.struct("place", "at_us")).alias("_first")
+    firsts = memory.keep(
+        memory.ahead_of(arrivals).groupBy(*keys).agg(first, F.max("at_us").alias("at_us"))
+    )
+    is_later = F.col("at_us") - F.col("_first.at_us") >= ttl_ms * 1000
+    unsettled = join_on_keys(arrivals, firsts.where(is_later).drop("at_us"), keys, "inner")
     # The order only ever rises, so its minimum is written exactly when there is no live one.
-    marked = ttl_running_min(rows, keys, order, time, order, ttl_ms, state, clock_slack_ms)
-    return marked.where("wrote").select(*keys, order)
+    rest = memory.keep(unsettled.where(is_later).select(*arrivals.columns, F.expr("place amount")))
+    walked = walk_entries(rest, Slices(rest, keys, ["place"]), ttl_ms * 1000, memory.keep)
+    passes = firsts.select(*keys, "_first.*").union(walked.where("wrote").select(*arrivals.columns))
+    if state:
+        passes = state.keep(passes)
+        memory.save(passes.groupBy(*keys).agg(F.max("at_us").alias("at_us")))
+    return passes.where(F.isnotnull("place")).select(*keys, F.col("place").alias(order))
 
 
 def state_lifetimes(
@@ -118,14 +142,16 @@ def state_lifetimes(
     """
     # Spark merges sessions that touch, so the gap is one tick short of the time to live.
     session = F.session_window(time, f"{ttl_ms * 1000 - 1} microseconds")
+    start, end = F.col("session_window.start"), F.col("session_window.end")
+    shift, tick = shift_of(rows, time), F.expr("INTERVAL 1 MICROSECOND")
     return (
         rows.where(F.isnotnull(value))
         .groupBy(*keys, session)
         .agg(*count_and_total(rows, value), F.min(value).alias("lowest"))
         .select(
             *keys,
-            F.unix_millis("session_window.start").alias("start_ms"),
-            F.expr("unix_millis(session_window.end + INTERVAL 1 MICROSECOND) AS expires_ms"),
+            (F.unix_millis(start) - shift).alias("start_ms"),
+            (F.unix_millis(end + tick) - shift).alias("expires_ms"),
             "n",
             "total",
             "lowest",
@@ -169,7 +195,51 @@ def live_key_counts(
     return scan(ticks, [], ["at_ms"], {"keys_ever": total(F.col("keys_new"))}).drop("keys_new")
 
 
-def _may_be_live(written_us: Column, rows: DataFrame, time: str, keep_ms: int) -> Column:
-    """Whether a write is less than ``keep_ms`` older than the latest of ``rows``."""
-    clock_us = rows.agg(F.max(F.unix_micros(time))).scalar()
-    return F.coalesce(clock_us, written_us) - written_us < keep_ms * 1000
+class _LastWrites:
+    """Each key's last write, with its ``at_us``, from one micro-batch to the next."""
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        time: str,
+        ttl_ms: int,
+        state: State | None,
+        clock_slack_ms: int | None,
+    ):
+        self.keep = state.keep if state else materialize
+        self._keys, self._state, self._ttl_us = keys, state, ttl_ms * 1000
+        self._evicts = clock_slack_ms is not None
+        self._horizon_us = _horizon_us(rows, time, state, clock_slack_ms)
+
+    def ahead_of(self, entries: DataFrame) -> DataFrame:
+        """``entries`` and the saved writes that have to be looked at, which have no place."""
+        saved = None
+        if self._state and self._evicts:
+            saved = self._state.load(self._keys)
+        elif self._state:
+            saved = self._state.load_keys_of(entries, self._keys)
+        return entries if saved is None else entries.unionByName(saved, allowMissingColumns=True)
+
+    def save(self, writes: DataFrame) -> None:
+        """Remember the last ``writes`` of the keys of :meth:`ahead_of`."""
+        if self._horizon_us is None:
+            self._state.upsert(writes, self._keys)
+        else:
+            self._state.replace(writes.where(F.col("at_us") > self._horizon_us - self._ttl_us))
+
+
+def _horizon_us(
+    rows: DataFrame, time: str, state: State | None, clock_slack_ms: int | None
+) -> int | None:
+    """The earliest time that later batches may bring, if there is one. It never falls."""
+    if state is None or clock_slack_ms is None:
+        return None
+    at_us = F.unix_micros(time)
+    earlier, horizon = state.sibling("horizon").raise_mark(rows, at_us - clock_slack_ms * 1000)
+    if earlier is not None and not rows.where(at_us < earlier).isEmpty():
+        raise ClockSetbackError(
+            f"{time} fell back to before {earlier // 1000} ms, for which state has been removed;"
+            " start over with a greater clock_slack_ms, or resume with none to accept the loss"
+        )
+    return horizon

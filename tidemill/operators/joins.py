@@ -8,14 +8,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import TimestampNTZType, TimestampType
 
-from tidemill.functions.clock import interval, window_start
+from tidemill.functions.clock import as_utc, interval, window_start
 from tidemill.functions.numbers import WIDE
 from tidemill.operators.windows import WINDOW_END, WINDOW_START, with_window_start
-from tidemill.plans.reuse import materialize
 from tidemill.plans.scan import greatest, least, scan
-from tidemill.plans.tiles import size_grids, tiled_join
+from tidemill.plans.tiles import tiled_join
 from tidemill.streaming.state import State
 
 PairFunction = Callable[[Column, Column], Sequence[Column]]
@@ -31,38 +30,69 @@ def window_join(
     right_time: str,
     size_ms: int,
     pair: PairFunction | None = None,
-    grids: DataFrame | None = None,
 ) -> DataFrame:
     """One row per pair: the keys, the window's bounds, and the columns that ``pair`` gives.
 
     ``pair`` receives the two records as structs and may return any expressions over them, UDFs
     included. Without it the records are returned as ``left`` and ``right``.
 
-    For tables, heavy windows are found and tiled automatically. A stream cannot be sampled, so it
-    tiles the keys in ``grids`` from :func:`heavy_key_grids`, which must stay the same for the life
-    of a checkpoint. Streams with watermarks discard a window's records once it has closed on both
-    sides; streams without keep them all and drop nothing.
+    A time without a zone is taken as UTC. The heavy windows of tables are found and tiled. Streams
+    go to Spark's own join, which cannot tile; :func:`window_join_batch` can.
     """
     left = _join_side(left, "left", keys, left_time, size_ms)
     right = _join_side(right, "right", keys, right_time, size_ms)
     on = [*keys, "window"]
-    if grids is None and not (left.isStreaming or right.isStreaming):
-        grids = materialize(size_grids(left, right, on))
-    records = F.col("left"), F.col("right")
-    return tiled_join(left, right, on, grids).select(
-        *keys,
-        F.unix_millis("window.start").alias(WINDOW_START),
-        F.unix_millis("window.end").alias(WINDOW_END),
-        *(pair(*records) if pair else records),
-    )
+    is_stream = left.isStreaming or right.isStreaming
+    return _project(left.join(right, on) if is_stream else tiled_join(left, right, on), keys, pair)
 
 
-def heavy_key_grids(
+def both_sides(
     left: DataFrame, right: DataFrame, keys: Sequence[str], time: str, size_ms: int
 ) -> DataFrame:
-    """The keys that have had a heavy window in two tables of history, and how to tile them."""
-    sides = (_join_side(rows, "record", keys, time, size_ms) for rows in (left, right))
-    return size_grids(*sides, on=[*keys, "window"], per=keys)
+    """The records of two streams that can match, as one stream for :func:`window_join_batch`."""
+    left = _join_side(left, "left", keys, time, size_ms)
+    return left.unionByName(_join_side(right, "right", keys, time, size_ms), True)
+
+
+def window_join_batch(
+    arrived: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    state: State,
+    delay_ms: int | None = None,
+    pair: PairFunction | None = None,
+) -> DataFrame:
+    """The pairs of :func:`window_join` that a micro-batch of :func:`both_sides` completes.
+
+    Tiles are chosen anew for every batch, so a key may turn heavy at any moment. With ``delay_ms``,
+    records stop waiting once their window is that far behind the greatest ``time`` of both sides.
+    Without it they wait for ever, but a batch reads only the windows that it adds to.
+    """
+    on = ["window", *keys]
+    if delay_ms is None:
+        waiting = state.load_appended(arrived.select(*on))
+        state.append(arrived, "window")
+    else:
+        waiting = state.load()
+        reached = [
+            state.sibling(side).raise_mark(arrived, F.unix_millis(F.col(side)[time]))[1]
+            for side in ("left", "right")
+        ]
+        staying = state.ahead_of(arrived)
+        if None not in reached:
+            staying = staying.where(F.unix_millis("window.end") > min(reached) - delay_ms)
+        state.replace(staying)
+
+    # In one turn the new left records meet all right ones, in the other the old meet only the new.
+    left = arrived.where("left IS NOT NULL").withColumn("_turn", F.lit(0))
+    right = arrived.where("right IS NOT NULL").withColumn("_turn", F.lit(0))
+    if waiting is not None:
+        waiting = state.keep(waiting)
+        left = left.unionByName(waiting.where("left IS NOT NULL").withColumn("_turn", F.lit(1)))
+        right = right.withColumn("_turn", F.explode(F.lit([0, 1]))).unionByName(
+            waiting.where("right IS NOT NULL").withColumn("_turn", F.lit(0))
+        )
+    return _project(tiled_join(left.drop("right"), right.drop("left"), [*on, "_turn"]), keys, pair)
 
 
 def pair_statistics(
@@ -85,7 +115,8 @@ def pair_statistics(
     """
     if period_ms % size_ms:
         raise ValueError(f"a period of {period_ms} ms does not hold whole windows of {size_ms} ms")
-    window = [*keys, WINDOW_START]
+    # The start comes first, so that the saved summaries of a window are stored together.
+    window = [WINDOW_START, *keys]
     identity = [*window, "_is_left", right_class]
     left = left.select(*keys, time, left_value, F.lit(True).alias("_is_left"))
     right = right.select(*keys, time, right_class, F.lit(False).alias("_is_left"))
@@ -177,12 +208,25 @@ def unmatched_records(
 def _join_side(
     rows: DataFrame, name: str, keys: Sequence[str], time: str, size_ms: int
 ) -> DataFrame:
-    if time not in rows.columns or not isinstance(rows.schema[time].dataType, TimestampType):
+    kind = rows.schema[time].dataType if time in rows.columns else None
+    if isinstance(kind, TimestampNTZType):
+        rows = rows.withColumn(time, as_utc(F.col(time)))
+    elif not isinstance(kind, TimestampType):
         raise ValueError(f"the {name} input needs an event-time column {time!r} of type timestamp")
     window = F.window(time, interval(size_ms))
     return rows.dropna(subset=list(keys)).select(*keys, window, F.struct(*rows.columns).alias(name))
 
 
+def _project(pairs: DataFrame, keys: Sequence[str], pair: PairFunction | None) -> DataFrame:
+    records = F.col("left"), F.col("right")
+    return pairs.select(
+        *keys,
+        F.unix_millis("window.start").alias(WINDOW_START),
+        F.unix_millis("window.end").alias(WINDOW_END),
+        *(pair(*records) if pair else records),
+    )
+
+
 def _with_earlier_summaries(
     arrived: DataFrame, window: Sequence[str], identity: Sequence[str], state: State
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemill.functions.clock import interval, utc_text, window_start
+from tidemill.functions.clock import interval, shift_of, utc_text, window_start
 from tidemill.functions.numbers import Addend, exact_product, require_positive, whole_quotient
 from tidemill.plans.reuse import broadcast_if_small, join_on_keys, materialize
 
@@ -31,12 +31,13 @@ def aggregate_windows(
 
     Windows tumble, or with ``slide_ms`` start at every multiple of it.
     """
-    window = F.window(time, interval(size_ms), interval(slide_ms or size_ms))
+    shift = shift_of(rows, time)
+    window = _spark_window(time, size_ms, slide_ms or size_ms, shift)
     grouped = rows.groupBy(*keys, window).agg(*aggregates)
     return grouped.select(
         *keys,
-        F.unix_millis("window.start").alias(WINDOW_START),
-        F.unix_millis("window.end").alias(WINDOW_END),
+        (F.unix_millis("window.start") - shift).alias(WINDOW_START),
+        (F.unix_millis("window.end") - shift).alias(WINDOW_END),
         *grouped.columns[len(keys) + 1 :],
     )
 
@@ -109,11 +110,11 @@ def early_firing_sum(
     if every_ms < 1 or size_ms % every_ms:
         raise ValueError(f"a window of {size_ms} ms cannot fire every {every_ms} ms")
     # A row's firings are the ends of those sliding windows that end within its tumbling window.
-    covered = rows.withColumn("_firing", F.window(time, interval(size_ms), interval(every_ms)))
-    covered = covered.where(
-        F.unix_millis("_firing.start") <= window_start(F.unix_millis(time), size_ms)
-    )
-    fire_ms = F.unix_millis("_firing.end")
+    shift = shift_of(rows, time)
+    own_start = window_start(F.unix_millis(time) - shift, size_ms)
+    covered = rows.withColumn("_firing", _spark_window(time, size_ms, every_ms, shift))
+    covered = covered.where(F.unix_millis("_firing.start") - shift <= own_start)
+    fire_ms = F.unix_millis("_firing.end") - shift
     return (
         covered.groupBy(*keys, "_firing")
         .agg(*count_and_total(rows, value))
@@ -146,6 +147,12 @@ def top_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= n)
 
 
+def product_by_place(value: str, n: int) -> Column:
+    """An aggregate for the exact ``last_product`` of the values of :func:`top_per_group`."""
+    factors = [F.max(F.when(F.col("place") == place + 1, F.col(value))) for place in range(n)]
+    return F.when(F.count(value) > 0, exact_product(factors)).alias("last_product")
+
+
 def last_n_product(
     rows: DataFrame,
     keys: Sequence[str],
@@ -167,14 +174,10 @@ def last_n_product(
     group = {"_hash": F.xxhash64(window), "_window": window}
     windowed = with_window_start(rows, time, size_ms).withColumns(group)
 
-    factors = [F.max(F.when(F.col("place") == place + 1, F.col(value))) for place in range(n)]
     kept = (
         top_per_group(windowed, list(group), [F.desc(name) for name in order], n)
         .groupBy(*group)
-        .agg(
-            F.max("place").alias("n_kept"),
-            F.when(F.count(value) > 0, exact_product(factors)).alias("last_product"),
-        )
+        .agg(F.max("place").alias("n_kept"), product_by_place(value, n))
     )
     n_evicted = F.greatest(F.count("*") - n, F.lit(0)).alias("n_evicted")
     whole = windowed.groupBy(*group).agg(n_evicted, *before_eviction)
@@ -269,3 +272,9 @@ def rising_keys(
         .join(broadcast_if_small(sizes), WINDOW_START)
         .select(*keys, WINDOW_START, "n", "n_before", F.expr("n / _size AS window_share"))
     )
+
+
+def _spark_window(time: str, size_ms: int, slide_ms: int, shift_ms: int) -> Column:
+    """Windows that are aligned to the epoch once ``shift_ms`` is taken off the time."""
+    require_positive(size_ms=size_ms, slide_ms=slide_ms)
+    return F.window(time, interval(size_ms), interval(slide_ms), interval(shift_ms % slide_ms))

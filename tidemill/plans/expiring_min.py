@@ -3,15 +3,19 @@
 Whether a row writes depends on all earlier writes, which no window function expresses, so each
 slice is walked in Python. A slice of a hot key must start from the state that the slice before it
 left. To find those states without walking the whole key in one task, every slice is first boiled
-down to a short table of *outcomes*: which state it ends with, for any state it may be entered
-with. Only these tables are chained.
+down to a table of *steps*: which state it ends with, for any state that the earlier slices can have
+left. The tables of neighbouring slices are boiled down in turn, as a tree, and the true states are
+handed back down it.
+
+A table has a handful of steps unless values keep rising; it never has more than the key has rows
+within one time to live. No task gets more than ``_FAN_IN`` tables.
 
 Entries have a ``place`` in the order, a time ``at_us`` and an ``amount``. A state to start from is
 an entry without a place: it sorts first, and so always writes.
 """
 
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import groupby
 from operator import attrgetter
@@ -23,23 +27,35 @@ from pyspark.sql import functions as F
 from tidemill.plans.slices import IS_SPLIT, SLICE, Slices
 from tidemill.plans.sorted_groups import as_schema, map_sorted_groups
 
+# As many slices as make up one shuffle partition.
+_FAN_IN = 16
+_STATE = ["at_us", "amount"]
+# What is known of any state that a slice may be entered with.
+_BOUNDS = ["first_expiry_us", "last_expiry_us", "highest"]
+
 
 class _FirstWrite(NamedTuple):
-    """A row that may be a slice's first write, and the state that the slice then ends with."""
+    """A step that may be a table's first write, and the state that the table then ends with."""
 
     from_end: int
-    at_us: int
-    amount: int
+    latest_us: int
+    lowest: int
     final_state: tuple[int, int]
 
 
-def walk_entries(entries: DataFrame, slices: Slices, ttl_us: int) -> DataFrame:
-    """Every entry with whether it ``wrote``, and the live minimum in place of its ``amount``."""
+def walk_entries(
+    entries: DataFrame, slices: Slices, ttl_us: int, keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Every entry with whether it ``wrote``, and the live minimum in place of its ``amount``.
+
+    ``keep`` stores or caches a table that is read twice.
+    """
     entries = slices.assign(entries)
     if slices.any_split:
-        starts = _entry_states(entries.where(IS_SPLIT), slices, ttl_us)
+        steps = _boil_down(_rows_as_steps(entries.where(IS_SPLIT), slices, ttl_us), slices, ttl_us)
+        starts = _entry_states(steps, slices, slices.most_per_key, ttl_us, keep)
         entries = entries.unionByName(starts, allowMissingColumns=True)
-    schema = as_schema(entries.select("place", "at_us", "amount").schema, "wrote boolean")
+    schema = as_schema(entries.select("place", *_STATE).schema, "wrote boolean")
     walk = partial(_walk_slice, ttl_us=ttl_us)
     return map_sorted_groups(entries, slices.group, ["place"], walk, schema)
 
@@ -54,72 +70,106 @@ def _walk_slice(_: tuple, entries: Iterator[tuple], ttl_us: int) -> Iterator[tup
         yield entry.place, entry.at_us, least if live or wrote else None, wrote
 
 
-def _entry_states(entries: DataFrame, slices: Slices, ttl_us: int) -> DataFrame:
-    """The ``at_us`` and ``amount`` of the last write before each slice of the hot keys."""
-    amount = entries.schema["amount"].dataType.simpleString()
-    state = f"at_us bigint, amount {amount}"
-    earlier_slices = slices.key_window().orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    all_expired = (F.max("at_us").over(earlier_slices) + ttl_us).alias("all_expired_us")
-    outcomes = map_sorted_groups(
-        slices.hand_on(entries, [F.max("at_us").alias("at_us")], all_expired, to=entries),
-        slices.group,
-        [F.desc("place")],
-        partial(_slice_outcomes, ttl_us=ttl_us),
-        f"step int, latest_us bigint, lowest {amount}, {state}",
+def _rows_as_steps(entries: DataFrame, slices: Slices, ttl_us: int) -> DataFrame:
+    """Each row as a ``part`` of one step, which overwrites by its ``latest_us`` or ``lowest``."""
+    written_us = F.when(F.isnotnull("amount"), F.col("at_us"))
+    merges = dict(zip(_BOUNDS, (F.min, F.max, F.max)))
+    values = (written_us + ttl_us, written_us + ttl_us, F.col("amount"))
+    summary = [merge(value).alias(name) for (name, merge), value in zip(merges.items(), values)]
+    earlier = slices.key_window().orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    bounds = F.struct(*(merge(name).over(earlier).alias(name) for name, merge in merges.items()))
+    return slices.hand_on(entries, summary, bounds.alias("_bounds"), to=entries).select(
+        *slices.group,
+        F.col("place").alias("part"),
+        F.lit(0).alias("step"),
+        F.col("at_us").alias("latest_us"),
+        F.col("amount").alias("lowest"),
+        *_STATE,
+        "_bounds.*",
     )
-    return map_sorted_groups(
-        outcomes.withColumnRenamed(SLICE, "slice_no"),
-        [*slices.keys, IS_SPLIT],
-        ["slice_no", "step"],
-        partial(_chain_outcomes, ttl_us=ttl_us),
-        f"{SLICE} int, {state}",
-    )
-
 
-def _slice_outcomes(_: tuple, backwards: Iterator[tuple], ttl_us: int) -> Iterator[tuple]:
-    """Boil a slice down to steps, of which the first that overwrites a state gives the final one.
 
-    Only a row that is later, or lower, than all before it can be the first to write. Going
-    backwards, two sorted stacks hold those rows, and the write that follows any row is found in
-    them by bisection. Neighbours that lead to the same final state share a step, and the steps end
-    with one that is late enough to overwrite whatever an earlier slice may have left.
+def _boil_down(parts: DataFrame, slices: Slices, ttl_us: int) -> DataFrame:
+    """One table of steps for each slice, from the tables of its parts."""
+    schema = parts.select("step", "latest_us", "lowest", *_STATE, *_BOUNDS).schema
+    backwards = [F.desc("part"), F.desc("step")]
+    compose = partial(_compose, ttl_us=ttl_us)
+    return map_sorted_groups(parts, slices.group, backwards, compose, schema)
+
+
+def _entry_states(
+    steps: DataFrame,
+    slices: Slices,
+    n_slices: int,
+    ttl_us: int,
+    keep: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """The ``at_us`` and ``amount`` of the last write before each of a key's ``n_slices``."""
+    wider = F.floor(F.col(SLICE) / _FAN_IN).cast("int")
+    parts = steps.withColumns({"part": F.col(SLICE), SLICE: wider})
+    if n_slices > _FAN_IN:
+        parts = keep(parts)
+        wider_steps = _boil_down(parts, slices, ttl_us)
+        starts = _entry_states(wider_steps, slices, -(-n_slices // _FAN_IN), ttl_us, keep)
+        parts = parts.unionByName(starts, allowMissingColumns=True)
+    schema, chain = parts.select("part", *_STATE).schema, partial(_chain, ttl_us=ttl_us)
+    starts = map_sorted_groups(parts, slices.group, ["part", "step"], chain, schema)
+    return starts.drop(SLICE).withColumnRenamed("part", SLICE)
+
+
+def _compose(_: tuple, backwards: Iterator[tuple], ttl_us: int) -> Iterator[tuple]:
+    """Boil parts down to steps, of which the first that overwrites a state gives the final one.
+
+    Only a step that is later, or lower, than all before it can be the first to write. Going
+    backwards, two sorted stacks hold those steps, and the write that follows any part is found in
+    them by bisection. Neighbours that lead to the same final state share a step. Steps that can
+    overwrite no possible state are left out, as are those behind one that overwrites them all.
     """
     later: list[_FirstWrite] = []
     lower: list[_FirstWrite] = []
-    all_expired_us = None
-    for from_end, row in enumerate(backwards):
-        if row.amount is None:
-            continue
-        all_expired_us = row.all_expired_us
-        expiring = bisect_right(later, -(row.at_us + ttl_us), key=lambda write: -write.at_us)
-        undercutting = bisect_right(lower, row.amount, key=attrgetter("amount"))
+
+    def final_state(at_us: int, amount: int) -> tuple[int, int]:
+        expiring = bisect_right(later, -(at_us + ttl_us), key=lambda write: -write.latest_us)
+        undercutting = bisect_right(lower, amount, key=attrgetter("lowest"))
         following = [stack[n - 1] for stack, n in ((later, expiring), (lower, undercutting)) if n]
-        final_state = max(following).final_state if following else (row.at_us, row.amount)
-        while later and later[-1].at_us <= row.at_us:
-            later.pop()
-        while lower and lower[-1].amount >= row.amount:
-            lower.pop()
-        write = _FirstWrite(from_end, row.at_us, row.amount, final_state)
-        later.append(write)
-        lower.append(write)
-
-    # Step 0 overwrites nothing. It makes a slice without any value show up in the chain.
-    yield 0, None, None, None, None
+        return max(following).final_state if following else (at_us, amount)
+
+    from_end = 0
+    for _, steps in groupby(backwards, attrgetter("part")):
+        writes = []
+        for step in steps:
+            if step.lowest is not None:
+                from_end += 1
+                final = final_state(step.at_us, step.amount)
+                writes.append(_FirstWrite(from_end, step.latest_us, step.lowest, final))
+        for write in writes:
+            while later and later[-1].latest_us <= write.latest_us:
+                later.pop()
+            while lower and lower[-1].lowest >= write.lowest:
+                lower.pop()
+            later.append(write)
+            lower.append(write)
+
+    # The step that came last is of the first part, whose bounds hold for the whole.
+    bounds = first_expiry_us, last_expiry_us, highest = attrgetter(*_BOUNDS)(step)
+    # Step 0 overwrites nothing. It makes a slice without any write show up in the chain.
+    yield 0, None, None, None, None, *bounds
     runs = groupby(sorted({*later, *lower}, reverse=True), attrgetter("final_state"))
-    for step, (final_state, run) in enumerate(runs, start=1):
+    for number, (final, run) in enumerate(runs, start=1):
         _, times, amounts, _ = zip(*run)
-        yield step, max(times), min(amounts), *final_state
-        if all_expired_us is None or max(times) >= all_expired_us:
-            return
+        if highest is None or max(times) >= first_expiry_us or min(amounts) <= highest:
+            yield number, max(times), min(amounts), *final, *bounds
+            if highest is None or max(times) >= last_expiry_us:
+                return
 
 
-def _chain_outcomes(_: tuple, steps: Iterator[tuple], ttl_us: int) -> Iterator[tuple]:
+def _chain(_: tuple, steps: Iterator[tuple], ttl_us: int) -> Iterator[tuple]:
     least = written_us = None
-    for slice_no, own_steps in groupby(steps, attrgetter("slice_no")):
+    for part, own_steps in groupby(steps, attrgetter("part")):
         if least is not None:
-            yield slice_no, written_us, least
+            yield part, written_us, least
         for step in own_steps:
-            if step.lowest is None:
+            if step.amount is None:
                 continue
             if least is None or step.latest_us - written_us >= ttl_us or step.lowest <= least:
                 least, written_us = step.amount, step.at_us

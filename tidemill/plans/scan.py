@@ -106,7 +106,7 @@ def scan(
     given_columns = rows.columns
     saved = None
     if state:
-        saved = state.load() if retain is not None else state.load_keys_of(rows, keys)
+        saved = state.load(keys) if retain is not None else state.load_keys_of(rows, keys)
 
     slices = Slices(rows, keys, order)
     if saved is not None:
@@ -119,6 +119,8 @@ def scan(
         return F.when(F.isnull("_saved"), folds[name].value).otherwise(F.col("_saved")[name])
 
     scanned = slices.assign(rows)
+    if slices.any_split and len(stages) > 1:
+        scanned = slices.shuffle_once(scanned)
     for stage in stages:
         inputs = scanned.withColumns({_input(name): fold_input(name) for name in stage})
         scanned = _scan_stage(inputs, slices, stage)

@@ -11,11 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidemill.plans.reuse import join_on_keys
 from tidemill.session import MIN_HOT_KEY_ROWS, setting, shuffle_partitions
 
 SLICE = "_slice"
 IS_SPLIT = "_is_split"
+_IS_SPLIT_COPY = "_is_split_copy"
 
 # Bounds the table of cut points and every table with one row per slice of a split key.
 MAX_SLICES = 262_144
@@ -55,6 +55,11 @@ class Slices:
         """Whether at least one key has more than one slice."""
         return self._cuts is not None
 
+    @property
+    def most_per_key(self) -> int:
+        """The number of slices of the hottest key."""
+        return self._most_cuts + 1
+
     @property
     def group(self) -> list[str]:
         """The columns that identify a slice in the result of :meth:`assign`."""
@@ -87,17 +92,32 @@ class Slices:
             rows = rows.withColumn(SLICE, F.expr(further))
         return rows.drop("_key_hash", "_cuts", "_place").withColumn(SLICE, _opaque(F.col(SLICE)))
 
+    def shuffle_once(self, rows: DataFrame) -> DataFrame:
+        """Assigned ``rows``, partitioned by slice in one shuffle that all their readers share.
+
+        Spark reuses a shuffle only if its readers want the same rows and columns from it. Passing
+        those through a generator keeps each reader's filter and projection from sinking below it.
+        """
+        others = [name for name in rows.columns if name not in self.group]
+        payload = F.struct(*others, F.col(IS_SPLIT).alias(_IS_SPLIT_COPY))
+        return rows.repartition(*self.group).select(*self.group, F.inline(F.array(payload)))
+
     def hand_on(
         self, rows: DataFrame, summary: Sequence[Column], carry: Column, to: DataFrame
     ) -> DataFrame:
         """Add to the slices in ``to`` what they need to know of their key's other slices.
 
         The slices of the hot keys in ``rows`` are reduced to a ``summary`` each, and ``carry`` is a
-        window function over those. That makes one row per cut point, so it is safe to broadcast.
+        window function over those. That makes one row per cut point, in which 128 bits stand for
+        the key however long it is, so it is safe to broadcast.
         """
-        summaries = rows.where(IS_SPLIT).groupBy(*self.group).agg(*summary)
-        carries = F.broadcast(summaries.select(*self.keys, SLICE, carry))
-        return join_on_keys(to, carries, [*self.keys, SLICE], "left")
+        hot = rows.where(_IS_SPLIT_COPY if _IS_SPLIT_COPY in rows.columns else IS_SPLIT)
+        parts = [*self.keys, *map(F.isnull, self.keys), SLICE]
+        address = {f"_address_{seed}": F.xxhash64(F.lit(seed), *parts) for seed in range(2)}
+        summaries = hot.groupBy(*self.group).agg(*summary)
+        carries = summaries.select(*(half.alias(name) for name, half in address.items()), carry)
+        matches = [half == F.col(name) for name, half in address.items()]
+        return to.join(F.broadcast(carries), matches, "left").drop(*address)
 
     def _find_cuts(self, rows: DataFrame, slice_rows: int) -> None:
         stride = min(slice_rows, _SAMPLES_PER_SLICE)

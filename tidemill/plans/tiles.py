@@ -3,7 +3,7 @@
 The pairs of a group form a rectangle, left rows by right rows. A heavy group's rectangle is cut
 into a grid of tiles: each row belongs to one band of its own side and is copied to every band of
 the other side, so every pair meets in exactly one tile. Adaptive execution cannot do this, since
-it only sees the size of a join's input and not that of its output, and is off for streams.
+it only sees the size of a join's input and not that of its output.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.plans.reuse import broadcast_if_small
 from tidemill.session import MIN_TILE_ROWS, setting, shuffle_partitions
 
 _BANDS = ["left_bands", "right_bands"]
@@ -19,16 +18,36 @@ _SAMPLES_PER_TILE = 256
 _TILES_PER_PARTITION = 8
 
 
-def size_grids(
-    left: DataFrame, right: DataFrame, on: Sequence[str], per: Sequence[str] | None = None
-) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join of two tables that tiles the heavy groups."""
+    sizing = _size_grids(left, right, on)
+    # The grids are fixed once, so both sides and any task that is run again use the same ones.
+    found = sizing.toArrow()
+    if not found.num_rows:
+        return left.join(right, list(on))
+    grids = F.broadcast(left.sparkSession.createDataFrame(found, sizing.schema))
+
+    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        # The partition number tells exact copies of a row apart, and is the same on a retry.
+        own_band = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), own)
+        every_band = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
+        sized = rows.join(grids, F.xxhash64(*on) == F.col("_group"), "left").drop("_group")
+        return sized.fillna(1, _BANDS).withColumn(own, own_band).withColumn(other, every_band)
+
+    left, right = in_tiles(left, *_BANDS), in_tiles(right, *reversed(_BANDS))
+    # Only a shuffle sends the tiles to different tasks, however small a side may be. A fixed number
+    # of partitions keeps Spark from merging them again because they have few bytes.
+    tile, count = [*on, *_BANDS], shuffle_partitions(left.sparkSession)
+    left, right = left.repartition(count, *tile), right.repartition(count, *tile)
+    return left.join(right.hint("merge"), tile).drop(*_BANDS)
+
+
+def _size_grids(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """How many bands each heavy group needs on either side, estimated from a sample.
 
     A group's work is the rows it reads plus the pairs it makes. It is heavy if that exceeds a fixed
-    fraction of a shuffle partition's share, so the number of grids does not grow with the data.
-
-    With ``per``, some of the columns ``on``, all groups that agree in those get the largest grid
-    among them. That lets groups that are yet to come inherit it.
+    fraction of a shuffle partition's share, so the number of grids does not grow with the data. A
+    group is named by its hash; another one with that hash is merely tiled as well.
     """
     spark = left.sparkSession
     least_work = setting(spark, MIN_TILE_ROWS)
@@ -36,12 +55,12 @@ def size_grids(
 
     def sampled(rows: DataFrame, is_left: bool) -> DataFrame:
         sample = rows.sample(fraction, seed=int(is_left))
-        return sample.select(*on, F.lit(is_left).alias("_is_left"))
+        return sample.select(F.xxhash64(*on).alias("_group"), F.lit(is_left).alias("_is_left"))
 
     groups = (
         sampled(left, True)
         .union(sampled(right, False))
-        .groupBy(*on)
+        .groupBy("_group")
         .agg(
             (F.count_if("_is_left") / fraction).alias("_left"),
             (F.count_if(~F.col("_is_left")) / fraction).alias("_right"),
@@ -52,33 +71,9 @@ def size_grids(
     tiles = F.ceil(work / F.greatest(share, F.lit(least_work)))
     # Tiles that are as square as possible need the fewest copies.
     left_bands = "greatest(1, least(_tiles, round(sqrt(_tiles * _left / greatest(_right, 1)))))"
-    grids = (
+    return (
         groups.withColumn("_tiles", tiles)
         .where("_tiles > 1")
         .withColumn("left_bands", F.expr(left_bands).cast("int"))
-        .select(*on, "left_bands", F.expr("int(ceil(_tiles / left_bands)) AS right_bands"))
+        .select("_group", "left_bands", F.expr("int(ceil(_tiles / left_bands)) AS right_bands"))
     )
-    if per is None:
-        return grids
-    return grids.groupBy(*per).agg(*(F.max(side).alias(side) for side in _BANDS))
-
-
-def tiled_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], grids: DataFrame | None
-) -> DataFrame:
-    """An inner join of tables or streams that tiles the groups listed in stored ``grids``."""
-    if grids is None or grids.isEmpty():
-        return left.join(right, list(on))
-    listed_by = [name for name in grids.columns if name not in _BANDS]
-    grids = broadcast_if_small(grids)
-
-    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
-        # The partition number tells exact copies of a row apart, and is the same on a retry.
-        own_band = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), own)
-        every_band = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
-        sized = rows.join(grids, listed_by, "left").fillna(1, _BANDS)
-        return sized.withColumn(own, own_band).withColumn(other, every_band)
-
-    left, right = in_tiles(left, *_BANDS), in_tiles(right, *reversed(_BANDS))
-    # Only a shuffle sends the tiles to different tasks, however small a side may be.
-    return left.join(right.hint("merge"), [*on, *_BANDS]).drop(*_BANDS)

@@ -164,15 +164,14 @@ def custom_window_function(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_custom_window_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`custom_window_function` on a stream, where a window may span a restart."""
-    replay = replay_in_time_order(spark, data_dir, "readings")
+    replay = replay_in_time_order(spark, data_dir, "readings", unused=["event_at"])
     return replay.through(custom_windows, operator=median_outliers).read("windows")
 
 
 def custom_keyed_state_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """A balance per key that refuses to go below zero, kept across a stop and restart."""
-    replay = replay_in_arrival_order(spark, data_dir, "keyed_values").through(
-        custom_keyed_state, function=guard_balance, schema=GUARDED_BALANCE
-    )
+    replay = replay_in_arrival_order(spark, data_dir, "keyed_values", unused=["received_at"])
+    replay.through(custom_keyed_state, function=guard_balance, schema=GUARDED_BALANCE)
     return replay.read("records").select("seq", "key_id", "accepted", "balance")
 
 

@@ -10,17 +10,19 @@ from tidemill.operators import disorder, watermarks
 from tidemill.operators.records import OK, parse_events
 from tidemill.operators.sketches import window_quantiles
 from tidemill.operators.windows import WINDOW_END, WINDOW_START
+from tidemill.plans.reuse import materialize
 from tidemill.queries import CUTOVER_MS
 from tidemill.sources.captured import read_table, table_path
 from tidemill.sources.replay import replay_in_arrival_order
 
 _CLOCK = watermarks.EventTime()
+_DELIVERY_DETAILS = ["received_at", "feed_id"]
 _CANDIDATE_DELAYS_MS = [0, 1_000, 2_000, 5_000, 10_000, 20_000, 60_000, 300_000]
 
 
 def event_time_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each code's events per three seconds of event time, without those that came too late."""
-    replay = replay_in_arrival_order(spark, data_dir, "event_lines")
+    replay = replay_in_arrival_order(spark, data_dir, "event_lines", unused=_DELIVERY_DETAILS)
     return replay.through(jobs.event_time_summary).read("summaries")
 
 
@@ -59,20 +61,21 @@ def event_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_resend_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that remain when repeats within ten seconds are suppressed."""
-    replay = replay_in_arrival_order(spark, data_dir, "event_lines")
-    replay.through(jobs.filter_resends, clock_slack_ms=replay.clock_setback_ms("received_at"))
+    replay = replay_in_arrival_order(spark, data_dir, "event_lines", unused=["feed_id"])
+    replay.through(jobs.filter_resends, clock_slack_ms=None)
     return replay.read("events").select("seq", "code", "event_ms")
 
 
 def stream_strided_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line with a unique id from one of 64 lanes that count on across restarts."""
-    replay = replay_in_arrival_order(spark, data_dir, "event_lines").through(jobs.stamp_ids)
-    return replay.read("records").select("seq", "lane", "record_id", "line")
+    replay = replay_in_arrival_order(spark, data_dir, "event_lines", unused=_DELIVERY_DETAILS)
+    records = replay.through(jobs.stamp_ids).read("records")
+    return records.select("seq", "lane", "record_id", "line")
 
 
 def watermark_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with the watermark it met, and whether it was behind it or late."""
-    events = _events(spark, data_dir).select("seq", "code", "event_ms")
+    events = materialize(_events(spark, data_dir).select("seq", "code", "event_ms"))
     return watermarks.watermark_trace(events, _CLOCK)
 
 

@@ -1,42 +1,47 @@
 """The window join of ages and sexes, statistics over it, and what it leaves unmatched."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.functions.clock import SECOND_MS
 from tidemill.jobs import persons as jobs
 from tidemill.operators.joins import unmatched_records
 from tidemill.operators.windows import WINDOW_END, WINDOW_START
-from tidemill.sources.captured import read_table
-from tidemill.sources.replay import Replay, replay_in_arrival_order, side_by_side
-from tidemill.streaming.run import RunningJob
+from tidemill.sinks.files import read_output
+from tidemill.sources.captured import read_table, table_path
+from tidemill.sources.replay import replay_in_arrival_order, side_by_side, stream_in_place
 
+_KINDS = ("age_records", "sex_records")
 _PERSON = ["age_seq", "sex_seq", "person_name", "sex", "age"]
 
 
 def person_window_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Person records from two finite streams, joined by name within three seconds of event time."""
-    persons = _replay(spark, data_dir, jobs.join_persons).read("persons")
-    return persons.select(*_PERSON, WINDOW_START, WINDOW_END)
+    output = stream_in_place(spark, jobs.join_persons, *_stored(data_dir))
+    return read_output(spark, f"{output}/persons").select(*_PERSON, WINDOW_START, WINDOW_END)
 
 
 def person_window_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same person records rebuilt from the two stored tables, without any streaming state."""
-    ages, sexes = (read_table(spark, data_dir, kind) for kind in ("age_records", "sex_records"))
+    ages, sexes = (read_table(spark, data_dir, kind) for kind in _KINDS)
     persons = jobs.person_records(ages, sexes, 3 * SECOND_MS)
     return persons.select(*_PERSON, WINDOW_START, WINDOW_END)
 
 
 def stream_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same join in bounded state, allowing ten seconds of disorder, across a restart."""
-    replay = _replay(spark, data_dir, jobs.join_persons, delay_ms=10 * SECOND_MS)
-    return replay.read("persons").select(*_PERSON, WINDOW_START)
+    ages, sexes = (
+        replay_in_arrival_order(spark, data_dir, kind, unused=["received_at"]) for kind in _KINDS
+    )
+    for trigger in side_by_side(ages, sexes):
+        folders = ages.source, sexes.source, ages.output, ages.checkpoint
+        jobs.join_persons(spark, *folders, delay_ms=10 * SECOND_MS, trigger=trigger).wait()
+    return ages.read("persons").select(*_PERSON, WINDOW_START)
 
 
 def join_age_stats_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ages of the person records by sex and minute."""
-    table = jobs.age_statistics_table(spark, _replay(spark, data_dir, jobs.age_statistics).output)
+    output = stream_in_place(spark, jobs.age_statistics, *_stored(data_dir))
+    table = jobs.age_statistics_table(spark, output)
     return table.read(jobs.AGE_STATISTICS_KEYS).selectExpr(
         "sex",
         "period_start_ms AS minute_start_ms",
@@ -57,12 +62,5 @@ def join_unmatched_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return unmatched_records(sides, "person_name", "event_at", "seq", 3 * SECOND_MS)
 
 
-def _replay(
-    spark: SparkSession, data_dir: str, job: Callable[..., RunningJob], **options
-) -> Replay:
-    ages = replay_in_arrival_order(spark, data_dir, "age_records")
-    sexes = replay_in_arrival_order(spark, data_dir, "sex_records")
-    for trigger in side_by_side(ages, sexes):
-        folders = ages.source, sexes.source, ages.output, ages.checkpoint
-        job(spark, *folders, trigger=trigger, **options).wait()
-    return ages
+def _stored(data_dir: str) -> list[str]:
+    return [table_path(data_dir, kind) for kind in _KINDS]

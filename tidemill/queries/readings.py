@@ -89,30 +89,30 @@ def window_load_forecast(
 
 def stream_watermarked_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's statistics per three seconds of event time, allowing ten of disorder."""
-    replay = replay_in_arrival_order(spark, data_dir, "readings")
+    replay = replay_in_arrival_order(spark, data_dir, "readings", unused=["seq", _CLOCK])
     stats = replay.through(jobs.watermarked_statistics).read("windows")
     return stats.select(*_KEY, WINDOW_START, "n", "total", "lowest", "highest")
 
 
 def stream_early_firing_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`early_firing_sum` on a stream, which emits each firing as the clock passes it."""
-    replay = replay_in_time_order(spark, data_dir, "readings")
+    replay = replay_in_time_order(spark, data_dir, "readings", unused=["seq", "event_at"])
     return replay.through(jobs.early_sums).read("firings")
 
 
 def state_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's bursts of activity, which end after ten silent seconds."""
-    replay = replay_in_time_order(spark, data_dir, "readings")
+    replay = replay_in_time_order(spark, data_dir, "readings", unused=["seq", "event_at"])
     return replay.through(jobs.sensor_lifetimes).read("lifetimes")
 
 
 def stream_last_n_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every reading, the mean of its sensor's last three arrivals."""
-    replay = replay_in_arrival_order(spark, data_dir, "readings")
+    replay = replay_in_arrival_order(spark, data_dir, "readings", unused=[_CLOCK, "event_at"])
     return replay.through(jobs.moving_means).read("means").drop("reading")
 
 
 def stream_reading_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings more than three deviations from everything their sensor sent before."""
-    replay = replay_in_arrival_order(spark, data_dir, "readings")
+    replay = replay_in_arrival_order(spark, data_dir, "readings", unused=[_CLOCK, "event_at"])
     return replay.through(jobs.flag_anomalies).read("anomalies")

@@ -1,6 +1,7 @@
 """Totals, buffers and audits over the sales topic."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,14 @@ from tidemill.queries import CUTOVER_MS
 from tidemill.sinks.files import read_output
 from tidemill.sinks.tables import VersionedTable
 from tidemill.sources.captured import read_table, table_path
-from tidemill.sources.replay import replay_topic_by_clock, replay_topic_by_offset, topic_stops_ms
+from tidemill.sources.replay import (
+    catch_up_in_parts,
+    replay_topic_by_clock,
+    replay_topic_by_offset,
+    replay_topic_up_to,
+    stream_in_place,
+    topic_stops_ms,
+)
 from tidemill.sources.topic import LATEST, POSITION, Topic
 
 _log = logging.getLogger(__name__)
@@ -47,6 +55,13 @@ def sales_buffered_sink_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.read("releases").select(*POSITION, "batch_no", "slot", "sale_key", "amount")
 
 
+def buffered_sink_pending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that the buffers still hold in their checkpoint after a restart and a last stop."""
+    replay = replay_topic_by_offset(spark, data_dir).through(jobs.buffered_sink)
+    pending = jobs.pending_sales(spark, replay.checkpoint)
+    return pending.select(*POSITION, "slot", "sale_key", "amount")
+
+
 def buffered_sink_rescale(
     spark: SparkSession, data_dir: str, cutover_ms: int = CUTOVER_MS
 ) -> DataFrame:
@@ -95,8 +110,8 @@ def sales_totals_upsert_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hot_sale_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys with about half a percent of all sales or more, found without a counter per key."""
-    replay = replay_topic_by_clock(spark, data_dir).through(jobs.hot_keys)
-    hot_keys = VersionedTable(spark, f"{replay.output}/hot_keys").read()
+    output = stream_in_place(spark, jobs.hot_keys, _stored_topic(data_dir))
+    hot_keys = VersionedTable(spark, f"{output}/hot_keys").read()
     return hot_keys.selectExpr("sale_key", "estimate AS sales_estimate", "n AS all_sales")
 
 
@@ -152,6 +167,20 @@ def topic_tail_ingest(
     return records.select(*POSITION, appended_ms, "key_text", "value_text")
 
 
+def consumer_group_lag(
+    spark: SparkSession, data_dir: str, cutover_ms: int = CUTOVER_MS
+) -> DataFrame:
+    """How far behind two consumer groups are that stopped at the cutover and half an hour later."""
+    stops_ms = {"totals": cutover_ms, "buffer": cutover_ms + 30 * MINUTE_MS}
+    replay = replay_topic_up_to(spark, data_dir, list(stops_ms.values()))
+    for delivery, _ in enumerate(replay):
+        for group in list(stops_ms)[delivery:]:
+            folders = replace(replay.source, group_id=group), replay.output, replay.checkpoint
+            ingest.land_topic_in_group(spark, *folders, trigger=catch_up_in_parts(spark)).wait()
+    topics = (replace(_stored_topic(data_dir), group_id=group) for group in stops_ms)
+    return DataFrame.union(*(ingest.group_lag(spark, topic, replay.checkpoint) for topic in topics))
+
+
 def _stored_topic(data_dir: str) -> Topic:
     return Topic(folder=table_path(data_dir, "sales_topic"))
 

@@ -49,6 +49,11 @@ WITH {SALES}, {_BUFFERED}
 SELECT partition_no, msg_offset, batch_no, slot, sale_key, amount FROM buffered WHERE released
 """
 
+BUFFERED_SINK_PENDING = f"""
+WITH {SALES}, {_BUFFERED}
+SELECT partition_no, msg_offset, slot, sale_key, amount FROM buffered WHERE NOT released
+"""
+
 BUFFERED_SINK_RESCALE = f"""
 WITH {SALES}, entering AS (
     SELECT *, partition_no >> 1 AS lane FROM sales
@@ -134,6 +139,20 @@ FROM (SELECT partition_no, msg_offset, count(*) AS copies,
 GROUP BY partition_no
 """
 
+CONSUMER_GROUP_LAG = f"""
+WITH {SALES}, fetched AS (
+    SELECT *, bool_or(epoch_us(appended_at) >= stop_us)
+              OVER (PARTITION BY group_id, partition_no ORDER BY msg_offset) AS unread
+    FROM (SELECT *, unnest(['totals', 'buffer']) AS group_id,
+                 {CUTOVER_US} + unnest([0, 1800000000]) AS stop_us
+          FROM records)
+)
+SELECT group_id, partition_no, max(msg_offset) FILTER (NOT unread) AS read_offset,
+       max(msg_offset) AS last_offset, count(*) FILTER (unread) AS n_unread,
+       coalesce(max(appended_ms) FILTER (unread) - min(appended_ms) FILTER (unread), 0) AS behind_ms
+FROM fetched GROUP BY 1, 2
+"""
+
 TOPIC_TAIL_INGEST = f"""
 WITH {SALES}
 SELECT partition_no, msg_offset, appended_ms, {decoded("msg_key")} AS key_text, value_text

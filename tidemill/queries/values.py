@@ -41,21 +41,21 @@ def live_state_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record with its key's least value so far, starting from 0, and its prior total."""
-    replay = replay_in_arrival_order(spark, data_dir, "keyed_values")
+    replay = replay_in_arrival_order(spark, data_dir, "keyed_values", unused=["received_at"])
     return replay.through(jobs.keyed_state).read("records")
 
 
 def stream_ttl_running_min(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key's running minimum, in state that expires ten seconds after its last write."""
     replay = replay_in_arrival_order(spark, data_dir, "keyed_values")
-    replay.through(jobs.expiring_minimum, clock_slack_ms=replay.clock_setback_ms("received_at"))
+    replay.through(jobs.expiring_minimum)
     return replay.read("records").select("seq", *_KEY, "wrote", "least_so_far")
 
 
 def stream_ttl_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`ttl_running_total` on a stream, which keeps the state's age across a restart."""
     replay = replay_in_arrival_order(spark, data_dir, "keyed_values")
-    replay.through(jobs.expiring_totals, clock_slack_ms=replay.clock_setback_ms("received_at"))
+    replay.through(jobs.expiring_totals)
     return replay.read("records").drop("received_at", "delta")
 
 
@@ -68,6 +68,6 @@ def stream_wall_clock_ttl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_early_results_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of ten-second sums per key, as it stands at the end of the input."""
-    replay = replay_in_time_order(spark, data_dir, "keyed_values")
+    replay = replay_in_time_order(spark, data_dir, "keyed_values", unused=["seq"])
     replay.through(jobs.live_window_sums, delay_ms=0)
     return jobs.window_sum_table(spark, replay.output).read(jobs.WINDOW_SUM_KEYS).drop(WINDOW_END)

@@ -3,13 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.functions.clock import HOUR_MS, MINUTE_MS
+from tidemill.functions.clock import HOUR_MS, MINUTE_MS, SECOND_MS, window_end
 from tidemill.jobs import words as jobs
 from tidemill.operators.records import tokenize, weigh_tokens
 from tidemill.operators.sketches import estimate_distinct
 from tidemill.operators.windows import WINDOW_END, WINDOW_START, rising_keys
+from tidemill.plans.reuse import materialize
 from tidemill.sources.captured import read_texts
 from tidemill.sources.replay import replay_in_arrival_order, replay_in_time_order
+from tidemill.streaming.run import Trigger
+
+_WEIGHT_STATISTICS = (
+    "n",
+    "total AS weight_sum",
+    "lowest AS weight_min",
+    "highest AS weight_max",
+    "mean AS weight_mean",
+    "mean_int AS weight_mean_int",
+    "lightest.seq AS min_seq",
+    "lightest.pos AS min_pos",
+)
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,25 +47,13 @@ def word_window_aggregates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each weighted word's sum, means, extremes and lightest occurrence per ten seconds."""
     replay = replay_in_time_order(spark, data_dir, "text_lines")
     replay.through(jobs.word_window_aggregates)
-    return replay.read("windows").selectExpr(
-        "token",
-        WINDOW_END,
-        "n",
-        "total AS weight_sum",
-        "lowest AS weight_min",
-        "highest AS weight_max",
-        "mean AS weight_mean",
-        "mean_int AS weight_mean_int",
-        "lightest.seq AS min_seq",
-        "lightest.pos AS min_pos",
-    )
+    return replay.read("windows").selectExpr("token", WINDOW_END, *_WEIGHT_STATISTICS)
 
 
 def word_trigger_evictor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each weighted word's sum every five seconds, and the product of its last three weights."""
     replay = replay_in_time_order(spark, data_dir, "text_lines").through(jobs.word_early_sums)
-    closed = replay.read("windows").withColumnRenamed(WINDOW_END, "fire_ms")
-    firings = replay.read("early_sums").unionByName(closed, allowMissingColumns=True)
+    firings = replay.read("early_sums").unionByName(replay.read("windows"), True)
     product = F.col("last_product").cast("bigint")
     weight_sum = F.col("total").alias("weight_sum")
     return firings.select("token", WINDOW_START, "fire_ms", weight_sum, product)
@@ -82,3 +83,20 @@ def stream_wall_clock_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word weights summed per ten seconds of real time, as fired every five while lines come in."""
     replay = replay_in_arrival_order(spark, data_dir, "text_lines")
     return replay.live(jobs.wall_clock_word_sums).read("firings")
+
+
+def quiet_stream_word_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word with the results of its ten seconds of real time, which silence alone closes."""
+    size_ms, window = 10 * SECOND_MS, ["token", WINDOW_END]
+    replay = replay_in_arrival_order(spark, data_dir, "text_lines", unused=["received_at"])
+    replay.live(jobs.wall_clock_word_windows, Trigger(every_ms=SECOND_MS), close_ms=size_ms)
+    stamp_ms = F.unix_millis("received_at")
+    stamps = {"stamp_ms": stamp_ms, WINDOW_END: window_end(stamp_ms, size_ms)}
+    early = replay.read("early_sums").select(*window, F.col("total").alias("early_sum"))
+    # Stored on their own, the results join in a way that lets Spark split a very common word.
+    results = materialize(replay.read("windows").join(early, window, "left"))
+    occurrence = "seq", "pos", "token", "stamp_ms", "weight", WINDOW_END
+    words = replay.read("pairs").withColumns(stamps).join(results, window, "left")
+    return words.selectExpr(
+        *occurrence, *_WEIGHT_STATISTICS, "bigint(last_product) AS last_product", "early_sum"
+    )

@@ -17,6 +17,7 @@ def _tokens(split: str, bound: int = 10) -> str:
 
 
 TOKENS = _tokens(_NON_EMPTY)
+SPLIT_TOKENS = _tokens(_WITH_LEADING_EMPTY)
 
 DOCUMENT_TOKEN_COUNTS = f"""
 SELECT token, count(*) AS n

@@ -9,12 +9,14 @@ from pyspark.sql import SparkSession
 MIN_HOT_KEY_ROWS = "spark.tidemill.minHotKeyRows"
 MIN_TILE_ROWS = "spark.tidemill.minTileRows"
 MAX_BROADCAST_BYTES = "spark.tidemill.maxBroadcastBytes"
+BUCKET_BYTES = "spark.tidemill.bucketBytes"
 MIN_DELIVERIES = "spark.tidemill.minDeliveries"
 
 _DEFAULTS = {
     MIN_HOT_KEY_ROWS: 1_024,
     MIN_TILE_ROWS: 8_192,
     MAX_BROADCAST_BYTES: 64 * 2**20,
+    BUCKET_BYTES: 16 * 2**20,
     MIN_DELIVERIES: 2,
 }
 _DEFAULTS_LOCK = threading.Lock()

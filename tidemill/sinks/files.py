@@ -1,5 +1,7 @@
 """Output folders in which every micro-batch appears whole and once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.folders import Folder, NewFolder
@@ -7,7 +9,7 @@ from tidemill.folders import Folder, NewFolder
 _BATCH_COLUMN = "micro_batch"
 
 
-def write_new(rows: DataFrame, path: str) -> NewFolder:
+def write_new(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> NewFolder:
     """Write ``rows`` as Parquet to a folder that must not exist yet, whole or not at all.
 
     The files go to a hidden draft that is then renamed. Like Spark's own streaming checkpoints,
@@ -15,15 +17,17 @@ def write_new(rows: DataFrame, path: str) -> NewFolder:
     """
     target = NewFolder(rows.sparkSession, path)
     draft = target.draft()
-    rows.write.parquet(draft.path)
+    rows.write.partitionBy(*partition_by).parquet(draft.path)
     draft.move_to(target)
     return target
 
 
-def write_once(rows: DataFrame, target: Folder) -> NewFolder | None:
+def write_once(
+    rows: DataFrame, target: Folder, partition_by: Sequence[str] = ()
+) -> NewFolder | None:
     """:func:`write_new`, except that a batch that is run again writes nothing and gives None."""
     if not target.exists():
-        return write_new(rows, target.path)
+        return write_new(rows, target.path, partition_by)
     # An aggregation upstream commits its state only when all of its rows have been read.
     rows.write.format("noop").mode("append").save()
     return None

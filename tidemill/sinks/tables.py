@@ -1,26 +1,39 @@
-"""A Parquet table that can be replaced or upserted without changing any file in place."""
+"""A Parquet table that can be replaced or added to without changing any file in place."""
 
+import math
 from collections.abc import Callable, Sequence
+from functools import cache, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.folders import Folder, NewFolder
 from tidemill.plans.reuse import join_on_keys
+from tidemill.session import BUCKET_BYTES, setting
 from tidemill.sinks.files import write_once
 
 _KIND = "version_kind"
 _NUMBER = "version_no"
+_BUCKET = "version_bucket"
 _FULL = "full"
 _CHANGES = "changes"
+_SINCE = "since_"
 _MAX_CHANGE_SETS = 15
+_MAX_BUCKETS = 2**16
 
 
 class _Version(NamedTuple):
     number: int
     kind: str
 
+    @property
+    def first(self) -> float:
+        """The number of the oldest version whose rows this one stands for."""
+        if self.kind.startswith(_SINCE):
+            return int(self.kind.removeprefix(_SINCE))
+        return -math.inf if self.kind == _FULL else self.number
+
 
 class VersionedTable:
     """A folder of numbered versions, each holding either all rows or only the changed ones.
@@ -29,6 +42,10 @@ class VersionedTable:
     therefore makes a batch that is delivered twice change the table once, and lets that batch read
     the table as it was ``before`` its first attempt. There must be one writer at a time.
 
+    The cost of a small batch does not follow the size of the table. Versions are merged only with
+    others of about their size, and a large one is divided into buckets by a hash of the first key,
+    of which a read opens only those that it needs.
+
     Superseded versions are removed only if this very object wrote them.
     """
 
@@ -36,6 +53,7 @@ class VersionedTable:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._written: dict[_Version, NewFolder] = {}
+        self._size_of = cache(lambda version: self._folder_of(version).size())
 
     def latest_version(self) -> int | None:
         """The highest version number, or None if nothing was written yet."""
@@ -46,52 +64,78 @@ class VersionedTable:
     ) -> DataFrame | None:
         """The current rows, or None if there is no version yet.
 
-        ``keys`` are those the table is upserted by. ``before`` leaves out that version and later
-        ones. ``among``, a table of key columns, selects rows ahead of any shuffle.
+        ``keys`` are those the table is upserted by, in the same order. ``before`` leaves out that
+        version and later ones. ``among``, a table of key columns, selects rows ahead of any shuffle.
         """
         versions = self._current(before)
         if not versions:
             return None
-        rows = self._rows_of(versions)
-        if among is not None:
-            rows = join_on_keys(rows, among.distinct(), among.columns, "left_semi")
+        rows = self._rows_of(versions, among, keys[0] if keys else None)
         return _newest(rows, keys) if len(versions) > 1 else rows.drop(_NUMBER)
 
+    def read_appended(self, among: DataFrame, before: int | None = None) -> DataFrame | None:
+        """The appended rows that match one of ``among``, whose first column is the table's key."""
+        versions = self._current(before)
+        return self._rows_of(versions, among, among.columns[0]).drop(_NUMBER) if versions else None
+
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole content of the table, by default as the next version."""
-        number = self._next() if version is None else version
-        self._write(rows, _Version(number, _FULL))
-        self._remove_superseded(number)
+        self._write(rows, _Version(self._next() if version is None else version, _FULL))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], version: int | None = None) -> None:
-        """Insert ``rows``, one per key, in place of those with the same keys; null is a key.
+        """Insert ``rows``, one per key, in place of those with the same keys; null is a key."""
+        self._add(rows, keys[0], version, lambda merged: _newest(merged, keys))
 
-        Only ``rows`` are written, except that every so often the change sets are folded into a
-        full version to keep reads short.
-        """
-        number = self._next() if version is None else version
-        current = self._current(before=number)
-        if not current:
-            self.replace(rows, number)
-        elif len(current) > _MAX_CHANGE_SETS:
-            everything = self._rows_of(current).unionByName(rows.withColumn(_NUMBER, F.lit(number)))
-            self.replace(_newest(everything, keys), number)
-        else:
-            self._write(rows, _Version(number, _CHANGES))
+    def append(self, rows: DataFrame, key: str, version: int | None = None) -> None:
+        """Add ``rows`` beside all earlier ones, to be found again by ``key``."""
+        self._add(rows, key, version, lambda merged: merged.drop(_NUMBER))
 
     def sink(self, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
         """A function of rows and batch number that upserts into this table."""
         return lambda rows, batch_id: self.upsert(rows, keys, batch_id)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that earlier runs have left behind and that the table's owner may delete."""
+        return [self._folder_of(version).path for version in self._superseded()]
+
+    def _add(
+        self, rows: DataFrame, key: str, version: int | None, fold: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        number = self._next() if version is None else version
+        current = self._current(before=number)
+        due = self._due_for_merging(current)
+        if not due:
+            self._write(rows, _Version(number, _CHANGES if current else _FULL))
+            return
+        merged = fold(self._rows_of(due).unionByName(rows.withColumn(_NUMBER, F.lit(number))))
+        wanted = sum(map(self._size_of, due)) // setting(self.spark, BUCKET_BYTES)
+        if wanted > 1:
+            count = min(2 ** (wanted.bit_length() - 1), _MAX_BUCKETS)
+            bucket = F.format_string(f"%d_of_{count}", _hash(F.col(key)) % count)
+            merged = merged.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
+        kind = _FULL if due == current else f"{_SINCE}{due[0].first}"
+        self._write(merged, _Version(number, kind))
+
+    def _due_for_merging(self, current: list[_Version]) -> list[_Version]:
+        """The newest versions, if there are too many or if a large one has no buckets yet."""
+        sizes, limit = list(map(self._size_of, current)), 2 * setting(self.spark, BUCKET_BYTES)
+        bulky = (at for at, v in enumerate(current) if sizes[at] >= limit and not self._buckets(v))
+        start = next(bulky, min(len(current), _MAX_CHANGE_SETS))
+        while start and sizes[start - 1] <= 2 * sum(sizes[start:]):
+            start -= 1
+        return current[start:]
+
     def _folder_of(self, version: _Version) -> Folder:
         return self.folder / f"{_KIND}={version.kind}/{_NUMBER}={version.number}"
 
+    def _buckets(self, version: _Version) -> list[str]:
+        return _values(self._folder_of(version), _BUCKET)
+
     def _versions(self) -> list[_Version]:
         return sorted(
-            _Version(int(name.partition("=")[2]), kind)
-            for kind in (_FULL, _CHANGES)
-            for name in (self.folder / f"{_KIND}={kind}").names()
-            if name.startswith(_NUMBER)
+            _Version(int(number), kind)
+            for kind in _values(self.folder, _KIND)
+            for number in _values(self.folder / f"{_KIND}={kind}", _NUMBER)
         )
 
     def _next(self) -> int:
@@ -99,25 +143,64 @@ class VersionedTable:
         return 0 if latest is None else latest + 1
 
     def _current(self, before: int | None) -> list[_Version]:
-        """The last full version and the change sets after it."""
-        versions = [v for v in self._versions() if before is None or v.number < before]
-        start = max((at for at, v in enumerate(versions) if v.kind == _FULL), default=0)
-        return versions[start:]
+        return _making_up(self._versions(), math.inf if before is None else before)
 
-    def _rows_of(self, versions: Sequence[_Version]) -> DataFrame:
-        paths = (self._folder_of(version).path for version in versions)
-        return self.spark.read.option("basePath", self.folder.path).parquet(*paths).drop(_KIND)
+    def _superseded(self) -> list[_Version]:
+        # The content before the newest version stays, for a retried batch and for slow readers.
+        versions = self._versions()
+        newest = max((version.number for version in versions), default=0)
+        needed = _making_up(versions, newest)
+        return [v for v in versions if v.number < newest and v not in needed]
+
+    def _rows_of(
+        self, versions: Sequence[_Version], among: DataFrame | None = None, key: str | None = None
+    ) -> DataFrame:
+        whole, bucketed = [], {}
+        for version in versions:
+            path, buckets = self._folder_of(version).path, self._buckets(version)
+            bucketed |= {f"{path}/{_BUCKET}={name}": name.split("_of_") for name in buckets}
+            whole += [] if buckets else [path]
+        needed = list(bucketed)
+        if needed and among is not None and key in among.columns:
+            stored_key = F.col(key).cast(self._scan(needed[:1]).schema[key].dataType)
+            hashes = [value for (value,) in among.select(_hash(stored_key)).distinct().collect()]
+            hit = cache(lambda count: {str(value % int(count)) for value in hashes})
+            needed = [path for path, (at, n) in bucketed.items() if at in hit(n)] or needed[:1]
+        rows = reduce(DataFrame.unionByName, map(self._scan, filter(None, [whole, needed])))
+        if among is None:
+            return rows
+        return join_on_keys(rows, among.distinct(), among.columns, "left_semi")
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.option("basePath", self.folder.path)
+        return reader.parquet(*paths).drop(_KIND, _BUCKET)
 
     def _write(self, rows: DataFrame, version: _Version) -> None:
-        if folder := write_once(rows, self._folder_of(version)):
+        partition_by = [_BUCKET] if _BUCKET in rows.columns else []
+        if folder := write_once(rows, self._folder_of(version), partition_by):
             self._written[version] = folder
+        if version.kind != _CHANGES and len(self._written) > 1:
+            for superseded in self._written.keys() & self._superseded():
+                self._written.pop(superseded).remove()
+            self._size_of.cache_clear()
 
-    def _remove_superseded(self, newest: int) -> None:
-        # The content before the newest version stays, for a retried batch and for slow readers.
-        previous = self._current(before=newest)
-        for version in list(self._written):
-            if previous and version < previous[0]:
-                self._written.pop(version).remove()
+
+def _making_up(versions: list[_Version], before: float) -> list[_Version]:
+    """Those of the sorted ``versions`` that together are the table as it was ``before`` one."""
+    parts = []
+    for version in reversed(versions):
+        if version.number < before:
+            parts.insert(0, version)
+            before = version.first
+    return parts
+
+
+def _values(folder: Folder, column: str) -> list[str]:
+    return [name.partition("=")[2] for name in folder.names() if name.startswith(f"{column}=")]
+
+
+def _hash(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(_MAX_BUCKETS))
 
 
 def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

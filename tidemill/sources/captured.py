@@ -6,10 +6,13 @@ A receiver stamps every record with ``seq``, its unique place in the arrival ord
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tidemill.folders import Folder
 
 _ROW_GROUP_BYTES = 64 * 2**20
+# Spark would pass over a new file that is dated a week before the newest one.
+_ANY_AGE = "10000000d"
 _NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
 _ARRIVAL = "seq bigint, received_at timestamp"
 
@@ -54,14 +57,21 @@ def read_landed(spark: SparkSession, source: str, kind: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[kind]).option("recursiveFileLookup", True).parquet(source)
 
 
-def read_stream(spark: SparkSession, source: str, kind: str) -> DataFrame:
+def file_stream(spark: SparkSession, max_bytes: int | None = None) -> DataStreamReader:
+    """A reader of every file that lands below a folder, of up to ``max_bytes`` per micro-batch."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
+    return reader if max_bytes is None else reader.option("maxBytesPerTrigger", max_bytes)
+
+
+def read_stream(
+    spark: SparkSession, source: str, kind: str, max_bytes: int | None = None
+) -> DataFrame:
     """A growing folder of Parquet files, or a single such file, as a stream of ``kind`` records."""
-    reader = spark.readStream.schema(SCHEMAS[kind])
     location = Folder(spark, source)
     if location.is_file():
         # Spark refuses to stream from a file, but accepts a pattern that matches only that file.
-        return reader.parquet(f"{location.parent.path}/{{{location.name}}}")
-    return reader.option("recursiveFileLookup", True).parquet(source)
+        source = f"{location.parent.path}/{{{location.name}}}"
+    return file_stream(spark, max_bytes).schema(SCHEMAS[kind]).parquet(source)
 
 
 def require_column(spark: SparkSession, source: str, column: str) -> None:

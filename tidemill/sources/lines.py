@@ -4,24 +4,27 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-ORIGIN = "origin"
+from tidemill.sources.captured import file_stream
 
-_FILE_SPLIT = (
-    "struct(_metadata.file_modification_time, _metadata.file_path, _metadata.file_block_start)"
-)
+ORIGIN = "origin"
 
 
-def read_lines(spark: SparkSession, source: str) -> DataFrame:
+def read_lines(
+    spark: SparkSession, source: str, max_bytes: int | None = None, by_name: bool = False
+) -> DataFrame:
     """A stream with one ``line`` per record. A record ends at LF, CR or CRLF.
 
     ``source`` is a folder of UTF-8 text files, or ``socket://host:port``. A socket is read by a
     single connection and cannot be replayed after a failure, so it only suits trying things out.
-    ``ORIGIN`` names the piece of input that a line came from, and sorts older pieces first.
+    ``ORIGIN`` names the piece of input that a line came from. It sorts files by their time of
+    modification and then their path, or with ``by_name`` by their path alone.
     """
     address = urlsplit(source)
     if address.scheme != "socket":
-        lines = spark.readStream.option("recursiveFileLookup", True).text(source)
-        return lines.selectExpr("value AS line", f"{_FILE_SPLIT} AS {ORIGIN}")
+        split = "_metadata.file_path, _metadata.file_block_start"
+        order = split if by_name else f"_metadata.file_modification_time, {split}"
+        lines = file_stream(spark, max_bytes).text(source)
+        return lines.selectExpr("value AS line", f"struct({order}) AS {ORIGIN}")
     if not address.hostname or not address.port:
         raise ValueError(f"a socket source is written socket://host:port, got {source!r}")
     options = {"host": address.hostname, "port": address.port, "numPartitions": 1}

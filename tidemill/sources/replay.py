@@ -6,6 +6,7 @@ stops and restarts. The size of a micro-batch follows the size of the cluster, n
 """
 
 import math
+import time
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import Self
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.folders import Folder, new_scratch_folder
+from tidemill.functions.clock import SECOND_MS
 from tidemill.plans.reuse import broadcast_if_small, materialize
 from tidemill.session import MIN_DELIVERIES, setting
 from tidemill.sinks.files import read_output
@@ -64,14 +66,21 @@ class Replay:
             self._start(job, trigger, options).wait()
         return self
 
-    def live(self, job: Callable[..., RunningJob], trigger: Trigger = LIVE, **options) -> Self:
-        """Keep ``job`` running and land a delivery for each of its triggers."""
+    def live(
+        self, job: Callable[..., RunningJob], trigger: Trigger = LIVE, close_ms: int = 0, **options
+    ) -> Self:
+        """Keep ``job`` running and land a delivery for each of its triggers.
+
+        With ``close_ms`` it then runs on without input until the clock passes a multiple of that.
+        """
         self.land(0)
         running = self._start(job, trigger, options)
         try:
             for number in range(1, self.count + 1):
                 running.wait_for_input()
                 self.land(number)
+            if close_ms:
+                running.wait_for_clock(math.ceil(time.time() * SECOND_MS / close_ms) * close_ms)
         finally:
             running.stop()
             self.discard_copy()
@@ -94,16 +103,6 @@ class Replay:
         """Remove the replay's own copy of the rows."""
         self._copy.remove()
 
-    def clock_setback_ms(self, time: str) -> int:
-        """How far at most ``time`` falls behind its greatest value in an earlier delivery."""
-        ms = F.unix_millis(time)
-        waiting = self.spark.read.schema(self._no_rows.schema).parquet(self._waiting.path)
-        spans = waiting.groupBy(DELIVERY).agg(F.min(ms), F.max(ms)).collect()
-        setback, greatest = 0, -math.inf
-        for _, first, last in sorted(spans):
-            setback, greatest = max(setback, greatest - first + 1), max(greatest, last)
-        return setback
-
     def _start(self, job: Callable[..., RunningJob], trigger: Trigger, options: dict) -> RunningJob:
         folders = self.source, self.output, self.checkpoint
         return job(self.spark, *folders, trigger=trigger, **options)
@@ -122,14 +121,30 @@ def side_by_side(*replays: Replay) -> Iterator[Trigger]:
             replay.discard_copy()
 
 
-def replay_in_arrival_order(spark: SparkSession, data_dir: str, kind: str) -> Replay:
-    """A captured stream in the order of ``seq``."""
-    return _replay_by(spark, data_dir, kind, F.col("seq"))
+def replay_in_arrival_order(
+    spark: SparkSession, data_dir: str, kind: str, unused: Sequence[str] = ()
+) -> Replay:
+    """A captured stream in the order of ``seq``. ``unused`` columns are not copied."""
+    return _replay_by(spark, data_dir, kind, F.col("seq"), unused)
 
 
-def replay_in_time_order(spark: SparkSession, data_dir: str, kind: str) -> Replay:
-    """A captured stream in the order of the receiver's clock."""
-    return _replay_by(spark, data_dir, kind, F.unix_millis("received_at"))
+def replay_in_time_order(
+    spark: SparkSession, data_dir: str, kind: str, unused: Sequence[str] = ()
+) -> Replay:
+    """A captured stream in the order of the receiver's clock. ``unused`` columns are not copied."""
+    return _replay_by(spark, data_dir, kind, F.unix_millis("received_at"), unused)
+
+
+def stream_in_place(spark: SparkSession, job: Callable[..., RunningJob], *sources: object) -> str:
+    """Run a job that needs no order straight on stored tables, and return its new output folder."""
+    output = new_scratch_folder(spark, "output").path
+    job(spark, *sources, output, f"{output}/checkpoint", trigger=catch_up_in_parts(spark)).wait()
+    return output
+
+
+def catch_up_in_parts(spark: SparkSession) -> Trigger:
+    """A trigger that works off a backlog in micro-batches that suit the size of the cluster."""
+    return Trigger(max_bytes=_DELIVERY_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
 def topic_stops_ms(spark: SparkSession, data_dir: str, including: int | None = None) -> list[int]:
@@ -146,13 +161,13 @@ def replay_topic_by_clock(
     stops_ms: Sequence[int] | None = None,
     since_ms: int | None = None,
 ) -> Replay:
-    """The captured topic in the order of the broker's clock, optionally from an instant on."""
+    """The captured topic's values in the order of the broker's clock, or from an instant on."""
     records, clock = read_table(spark, data_dir, "sales_topic"), F.unix_millis("appended_at")
     if since_ms is not None:
         records = records.where(~appended_before(since_ms))
     if stops_ms is None:
         stops_ms = _cut_points(records, table_path(data_dir, "sales_topic"), clock)
-    return Replay(_cut_at(records, clock, stops_ms), len(stops_ms) + 1, Topic)
+    return Replay(_cut_at(records.drop("msg_key"), clock, stops_ms), len(stops_ms) + 1, Topic)
 
 
 def replay_topic_by_offset(
@@ -180,17 +195,35 @@ def replay_topic_by_offset(
     return Replay(rows, len(stops_ms) + 1, partial(Topic, starting=starting))
 
 
-def _replay_by(spark: SparkSession, data_dir: str, kind: str, place: Column) -> Replay:
+def replay_topic_up_to(spark: SparkSession, data_dir: str, stops_ms: Sequence[int]) -> Replay:
+    """The captured topic as far as a consumer has fetched it at each of the rising ``stops_ms``.
+
+    In every partition, a delivery ends before the first record appended at its stop or later.
+    """
+    records, offset = read_table(spark, data_dir, "sales_topic"), F.col("msg_offset")
+    firsts = [F.min(F.when(~appended_before(stop), offset)) for stop in stops_ms]
+    ends = records.groupBy("partition_no").agg(F.array(*firsts).alias("_ends"))
+    rows = (
+        records.join(broadcast_if_small(materialize(ends)), "partition_no")
+        .withColumn(DELIVERY, F.size(F.filter("_ends", lambda end: end <= offset)))
+        .drop("_ends")
+    )
+    return Replay(rows.where(F.col(DELIVERY) < len(stops_ms)), len(stops_ms), Topic)
+
+
+def _replay_by(
+    spark: SparkSession, data_dir: str, kind: str, place: Column, unused: Sequence[str]
+) -> Replay:
     rows = read_table(spark, data_dir, kind)
     cuts = _cut_points(rows, table_path(data_dir, kind), place)
-    return Replay(_cut_at(rows, place, cuts), len(cuts) + 1)
+    return Replay(_cut_at(rows, place, cuts).drop(*unused), len(cuts) + 1)
 
 
 def _cut_points(rows: DataFrame, path: str, place: Column, given: Sequence[int] = ()) -> list[int]:
     """The ``given`` cuts, and enough quantiles of ``place`` for deliveries of a workable size."""
     spark = rows.sparkSession
     size = Folder(spark, path).size()
-    needed = math.ceil(size / (_DELIVERY_BYTES_PER_CORE * spark.sparkContext.defaultParallelism))
+    needed = math.ceil(size / catch_up_in_parts(spark).max_bytes)
     count = max(needed, setting(spark, MIN_DELIVERIES) - len(given))
     if count <= 1:
         return sorted(given)

@@ -1,6 +1,7 @@
 """Records of a partitioned message topic, from Kafka brokers or from a folder they landed in."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +22,20 @@ class Topic:
 
     Give either ``brokers`` and ``name``, or a ``folder`` of captured records, in which ``name``
     optionally selects one topic. Reading from brokers needs Spark's Kafka connector.
+
+    ``group_id`` and ``settings``, such as ``security.protocol``, are passed to the brokers' client.
+    ``max_records`` limits a micro-batch and leaves the rest to the following ones. A file cannot
+    be divided, so from a folder such a batch takes one file.
     """
 
     folder: str | None = None
     brokers: str | None = None
     name: str | None = None
     starting: str = EARLIEST
+    group_id: str | None = None
+    max_records: int | None = None
+    # These may hold credentials, which must not end up in a log.
+    settings: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def __post_init__(self):
         if (self.folder is None) == (self.brokers is None):
@@ -35,23 +44,36 @@ class Topic:
             raise ValueError("reading from brokers needs a topic name")
         if self.starting not in (EARLIEST, LATEST):
             raise ValueError(f"starting must be {EARLIEST!r} or {LATEST!r}, got {self.starting!r}")
+        if self.max_records is not None and self.max_records < 1:
+            raise ValueError(f"max_records must be at least 1, got {self.max_records}")
 
     def kafka_options(self) -> dict[str, str]:
         """The options for Spark's Kafka source."""
-        return {
+        options = {f"kafka.{name.removeprefix('kafka.')}": v for name, v in self.settings.items()}
+        own = {
             "kafka.bootstrap.servers": self.brokers,
+            "kafka.group.id": self.group_id,
             "subscribe": self.name,
             "startingOffsets": self.starting,
+            "maxOffsetsPerTrigger": self.max_records,
         }
+        return options | {name: str(value) for name, value in own.items() if value is not None}
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The records as they are delivered, which may be more than once."""
+    def stream(self, spark: SparkSession, max_bytes: int | None = None) -> DataFrame:
+        """The records as they are delivered, which may be more than once and in any order."""
         if self.brokers:
             return from_kafka(spark.readStream.load(format="kafka", **self.kafka_options()))
-        return self._own(read_stream(spark, self.folder, "sales_topic"))
+        # However small the limit, a micro-batch takes at least one file.
+        max_bytes = max_bytes if self.max_records is None else 1
+        return self._own(read_stream(spark, self.folder, "sales_topic", max_bytes))
 
     def landed(self, spark: SparkSession) -> DataFrame:
-        """The records that are in the folder right now."""
+        """The records that the topic holds right now."""
+        if self.brokers:
+            options = self.kafka_options() | {"startingOffsets": EARLIEST}
+            for of_consumer in ("kafka.group.id", "maxOffsetsPerTrigger"):
+                options.pop(of_consumer, None)
+            return from_kafka(spark.read.load(format="kafka", **options))
         return self._own(read_landed(spark, self.folder, "sales_topic"))
 
     def _own(self, records: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemill.sinks.files import append_batch
 from tidemill.sinks.tables import VersionedTable
-from tidemill.streaming.run import END_OF_INPUT, RunningJob, Trigger, start
+from tidemill.streaming.run import END_OF_INPUT, WALL_CLOCK, RunningJob, Trigger, start
 from tidemill.streaming.state import State, state_table
 
 
@@ -41,9 +41,20 @@ class MicroBatch:
     @cached_property
     def rows(self) -> DataFrame:
         """The records of this batch."""
-        if END_OF_INPUT not in self._delivered.columns:
-            return self._delivered
-        return self._delivered.where(F.isnull(END_OF_INPUT)).drop(END_OF_INPUT)
+        rows = self._delivered
+        if END_OF_INPUT in rows.columns:
+            rows = rows.where(F.isnull(END_OF_INPUT))
+        return rows.drop(END_OF_INPUT, WALL_CLOCK)
+
+    @cached_property
+    def wall_clock_ms(self) -> int | None:
+        """The machine's clock, which never falls. The stream must be ``with_wall_clock``."""
+        return self.state("clock").raise_mark(self._delivered.limit(1), F.col(WALL_CLOCK))[1]
+
+    def stamped(self, time: str) -> DataFrame:
+        """The records of this batch, with :attr:`wall_clock_ms` as the timestamp ``time``."""
+        now = F.lit(self.wall_clock_ms).cast("bigint")
+        return self.rows.withColumn(time, F.timestamp_millis(now))
 
     @cached_property
     def is_last(self) -> bool:
@@ -60,7 +71,11 @@ class MicroBatch:
         """The state called ``name``, to pass to one operator."""
         if name not in self._tables:
             self._tables[name] = state_table(self.spark, self._checkpoint, name)
-        return State(self._tables[name], self.id, self.keep, self.defer)
+
+        def sibling(other: str) -> State:
+            return self.state(f"{name}_{other}")
+
+        return State(self._tables[name], self.id, self.keep, self.defer, sibling)
 
     def append(self, rows: DataFrame, folder: str) -> None:
         """Add ``rows`` to an output folder, once per folder and batch."""

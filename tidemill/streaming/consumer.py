@@ -1,4 +1,8 @@
-"""Consuming a topic so that every record counts once, however often it is delivered."""
+"""Consuming a topic so that every record counts once, however often and whenever it is delivered.
+
+A consumer remembers one bit per offset that it has read. Beside those it keeps each partition's
+greatest offset, so that records which arrive in order need no lookup.
+"""
 
 from collections.abc import Callable
 
@@ -9,9 +13,18 @@ from tidemill.plans.reuse import broadcast_if_small
 from tidemill.sources.topic import LATEST, Topic
 from tidemill.streaming.batches import MicroBatch, start_batches
 from tidemill.streaming.run import RunningJob, Trigger
-from tidemill.streaming.state import State, initial_state
+from tidemill.streaming.state import State, initial_state, state_table
+
+_MARKS = "positions"
+_READ = "read_offsets"
 
-_POSITIONS = "positions"
+# A word has the bits of 64 offsets. Neighbouring words form a block and are stored together.
+_WORD = ["block", "partition_no", "word"]
+_BIT = (
+    "shiftright(msg_offset, 20) AS block",
+    "shiftright(msg_offset, 6) AS word",
+    "shiftleft(1L, int(msg_offset & 63)) AS bit",
+)
 
 
 def consume(
@@ -24,63 +37,80 @@ def consume(
 ) -> RunningJob:
     """Call ``step(batch, records)`` with the records that each micro-batch brings anew.
 
-    ``decode`` shapes the raw records before they are shuffled and must keep ``partition_no``,
-    ``msg_offset`` and ``appended_at``. The topic's starting position only applies to a job
-    without a stored one.
+    ``decode`` shapes the raw records before they are shuffled and must keep ``partition_no`` and
+    ``msg_offset``. The topic's starting position only applies to a job without a stored one.
     """
 
     def ends_of_partitions() -> DataFrame:
-        return positions_of(topic.landed(spark)).withColumn("joined_after", F.col("top_offset"))
+        return _marks(topic.landed(spark)).withColumn("joined_after", F.col("top_offset"))
 
     def run(batch: MicroBatch) -> None:
-        step(batch, first_deliveries(batch.rows, batch.state(_POSITIONS)))
+        step(batch, _first_deliveries(batch.rows, batch.state(_MARKS), batch.state(_READ)))
 
     if topic.folder and topic.starting == LATEST:
-        start_after(spark, checkpoint, ends_of_partitions)
-    return start_batches(decode(topic.stream(spark)), run, checkpoint, trigger)
+        initial_state(spark, checkpoint, _MARKS, ends_of_partitions)
+    records = decode(topic.stream(spark, trigger.max_bytes))
+    return start_batches(records, run, checkpoint, trigger)
 
 
 def positions_of(records: DataFrame) -> DataFrame:
-    """Where a consumer stands in each partition after it has read ``records``."""
-    return _furthest(_marks(records))
+    """What a consumer has to remember of ``records`` once it has read them."""
+    return (
+        records.selectExpr("*", *_BIT)
+        .groupBy(*_WORD)
+        .agg(F.bit_or("bit").alias("bits"), F.max("msg_offset").alias("msg_offset"))
+    )
 
 
 def start_after(spark: SparkSession, checkpoint: str, positions: Callable[[], DataFrame]) -> None:
-    """Let a consumer that has no stored position yet skip everything up to ``positions()``."""
-    initial_state(spark, checkpoint, _POSITIONS, positions)
-
-
-def first_deliveries(records: DataFrame, state: State) -> DataFrame:
-    """One copy of each record of a micro-batch that no earlier batch has brought.
-
-    The state is one row per partition instead of one per record. It holds two high-water marks,
-    one by offset and one by the broker's clock. Whichever of the two orders a partition is
-    delivered in, a new record passes at least one of the marks and a repeated one passes neither.
-    """
-    saved = state.load()
-    if saved is not None:
-        is_new = F.expr(
-            "top_offset IS NULL OR ("
-            " (joined_after IS NULL OR msg_offset > joined_after)"
-            " AND (msg_offset > top_offset OR struct(appended_at, msg_offset) > top_clock))"
-        )
-        known = records.join(broadcast_if_small(saved), "partition_no", "left")
-        records = known.where(is_new).select(*records.columns)
-    records = state.keep(records.distinct())
-    marks = _marks(records)
-    state.replace(_furthest(marks if saved is None else marks.unionByName(saved)))
-    return records
-
-
-def _marks(records: DataFrame) -> DataFrame:
-    return records.selectExpr(
-        "partition_no",
-        "CAST(NULL AS bigint) AS joined_after",
-        "msg_offset AS top_offset",
-        "struct(appended_at, msg_offset) AS top_clock",
+    """Let a consumer that has no stored position yet take :func:`positions_of` as already read."""
+    initial_state(spark, checkpoint, _READ, positions)
+    initial_state(spark, checkpoint, _MARKS, lambda: _marks(positions()))
+
+
+def mark_read(records: DataFrame, checkpoint: str) -> DataFrame:
+    """Add whether the consumer that owns ``checkpoint`` ``has_read`` a record, or skipped it."""
+    spark = records.sparkSession
+    marks = state_table(spark, checkpoint, _MARKS).read()
+    if marks is None:
+        return records.withColumn("has_read", F.lit(False))
+    marked = records.join(broadcast_if_small(marks), "partition_no", "left")
+    looked_up = _look_up(marked, state_table(spark, checkpoint, _READ).read_appended)
+    return looked_up.select(*records.columns, "has_read")
+
+
+def _first_deliveries(records: DataFrame, marks: State, read: State) -> DataFrame:
+    """One copy of each record of a micro-batch that no earlier batch has brought."""
+    columns, saved = records.columns, marks.load()
+    if saved is None:
+        new = marks.keep(records.distinct())
+    else:
+        marked = records.distinct().join(broadcast_if_small(saved), "partition_no", "left")
+        new = marks.keep(marked)
+        is_behind = F.expr("coalesce(msg_offset <= top_offset, false)")
+        if new.where(is_behind).count():
+            missed = _look_up(new.where(is_behind), read.load_appended).where("NOT has_read")
+            new = marks.keep(new.where(~is_behind).unionByName(missed.select(*new.columns)))
+        new = new.select(*columns)
+    marks.replace(_marks(new, saved))
+    read.append(positions_of(new), _WORD[0])
+    return new
+
+
+def _look_up(marked: DataFrame, load: Callable[[DataFrame], DataFrame | None]) -> DataFrame:
+    located = marked.selectExpr("*", *_BIT)
+    has_read = F.expr("msg_offset <= joined_after")
+    words = load(located.select(*_WORD))
+    if words is not None:
+        bits = words.groupBy(*_WORD).agg(F.bit_or("bits").alias("bits"))
+        located, has_read = located.join(bits, _WORD, "left"), has_read | F.expr("bits & bit != 0")
+    return located.withColumn("has_read", F.coalesce(has_read, F.lit(False)))
+
+
+def _marks(records: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    marks = records.selectExpr(
+        "partition_no", "CAST(NULL AS bigint) AS joined_after", "msg_offset AS top_offset"
     )
-
-
-def _furthest(marks: DataFrame) -> DataFrame:
-    names = ("joined_after", "top_offset", "top_clock")
-    return marks.groupBy("partition_no").agg(*(F.max(name).alias(name) for name in names))
+    if earlier is not None:
+        marks = marks.unionByName(earlier)
+    return marks.groupBy("partition_no").agg(*(F.max(n).alias(n) for n in marks.columns[1:]))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
 from threading import Event
 
 from pyspark.errors import StreamingQueryException
@@ -13,8 +14,11 @@ from tidemill.folders import Folder
 from tidemill.functions.clock import SECOND_MS, interval
 from tidemill.session import defaults
 
+# Null in a record, true in the marker of the end, and false in a tick.
 END_OF_INPUT = "_end_of_input"
+WALL_CLOCK = "_wall_clock_ms"
 
+_TICK_SOURCE = "RatePerMicroBatchStream"
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 
@@ -25,14 +29,20 @@ class Trigger:
     With ``every_ms`` the job runs until it is stopped; without, it processes the input that is
     there and stops. ``final`` declares that no more input will come, which closes all open
     windows. A job that fails stays stopped until it is started again.
+
+    With ``max_bytes`` a micro-batch takes about that much from a folder, oldest files first, and
+    leaves the rest to the following ones.
     """
 
     every_ms: int | None = None
     final: bool = False
+    max_bytes: int | None = None
 
     def __post_init__(self):
         if self.final and self.every_ms is not None:
             raise ValueError("a final run processes the remaining input once and has no interval")
+        if self.final and self.max_bytes is not None:
+            raise ValueError("a final run cannot defer input; catch up with the limit first")
 
 
 LIVE = Trigger(every_ms=5 * SECOND_MS)
@@ -64,11 +74,25 @@ class RunningJob:
         def has_advanced(query: StreamingQuery) -> bool:
             progress = query.lastProgress
             earlier = self._offsets.get(query.id)
-            self._offsets[query.id] = progress and [source.endOffset for source in progress.sources]
+            self._offsets[query.id] = progress and [
+                source.endOffset
+                for source in progress.sources
+                if not source.description.startswith(_TICK_SOURCE)
+            ]
             return self._offsets[query.id] != earlier
 
         self._wait_until(has_advanced)
 
+    def wait_for_clock(self, ms: int) -> None:
+        """Block until each query has finished a micro-batch that began at that instant or later."""
+
+        def has_passed(query: StreamingQuery) -> bool:
+            progress = query.lastProgress
+            began = progress and datetime.fromisoformat(progress.timestamp)
+            return bool(began) and began.timestamp() * SECOND_MS >= ms
+
+        self._wait_until(has_passed)
+
     def stop(self) -> None:
         """Stop the job. Starting it again with the same checkpoint resumes it."""
         for query in self.queries:
@@ -102,6 +126,21 @@ def with_end_marker(stream: DataFrame, checkpoint: str, trigger: Trigger) -> Dat
     return markers.unionByName(stream, allowMissingColumns=True)
 
 
+def with_wall_clock(stream: DataFrame, ticking: bool = True) -> DataFrame:
+    """``stream`` with the machine's clock at the start of each micro-batch.
+
+    Spark stores that reading in the checkpoint, so a batch that is run again gets the same one.
+    With ``ticking``, Spark's rate source adds a row to every trigger, so that batches run and the
+    clock moves on while the input is quiet.
+    """
+    if ticking:
+        reader = stream.sparkSession.readStream
+        ticks = reader.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+        ticks = ticks.select(F.lit(False).alias(END_OF_INPUT))
+        stream = ticks.unionByName(stream, allowMissingColumns=True)
+    return stream.withColumn(WALL_CLOCK, F.unix_millis(F.current_timestamp()))
+
+
 def start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, name: str, trigger: Trigger
 ) -> RunningJob:

@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemill.sinks.tables import VersionedTable
 
@@ -37,21 +38,23 @@ class State:
     """One operator's state, as seen by one micro-batch.
 
     Loading gives what the earlier batches left, even when this batch is a second attempt. Saving
-    happens when the batch ends. ``keep`` caches a DataFrame until then.
+    happens when the batch ends. ``keep`` caches a DataFrame until then, and ``sibling`` gives
+    a further state by name.
     """
 
     table: VersionedTable
     batch_id: int
     keep: Callable[[DataFrame], DataFrame]
     defer: Callable[[Callable[[], None]], None]
+    sibling: Callable[[str], "State"]
 
     @property
     def _version(self) -> int:
         return self.batch_id + 1
 
-    def load(self) -> DataFrame | None:
-        """All rows saved with :meth:`replace`, or None in the first batch."""
-        return self.table.read(before=self._version)
+    def load(self, keys: Sequence[str] = ()) -> DataFrame | None:
+        """All saved rows, or None in the first batch. Upserted ones need their ``keys``."""
+        return self.table.read(keys, before=self._version)
 
     def load_keys_of(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         """The rows saved with :meth:`upsert` for the keys in ``rows``, or None at first.
@@ -64,6 +67,10 @@ class State:
         saved = self.table.read(keys, before=self._version, among=rows.select(*shared))
         return None if saved is None else self.keep(saved)
 
+    def load_appended(self, among: DataFrame) -> DataFrame | None:
+        """The rows saved with :meth:`append` that match one of ``among``, or None at first."""
+        return self.table.read_appended(among, before=self._version)
+
     def ahead_of(self, rows: DataFrame) -> DataFrame:
         """``rows`` together with all rows saved with :meth:`replace`."""
         saved = self.load()
@@ -80,6 +87,18 @@ class State:
         else:
             self.replace(rows)
 
+    def append(self, rows: DataFrame, key: str) -> None:
+        """Remember ``rows`` as well, to be looked up by ``key`` and any further columns."""
+        self.defer(lambda: self.table.append(rows, key, self._version))
+
+    def raise_mark(self, rows: DataFrame, value: Column) -> tuple[int | None, int | None]:
+        """The greatest whole-number ``value`` before and with ``rows``, None while there is none."""
+        values = self.ahead_of(rows.select(value.alias("new"), F.expr("bigint(NULL) AS mark")))
+        earlier, now = values.agg(F.max("mark"), F.max(F.coalesce("new", "mark"))).first()
+        if now != earlier:
+            self.replace(rows.sparkSession.sql("SELECT bigint(?) AS mark", [now]))
+        return earlier, now
+
     def accumulate(
         self,
         partials: DataFrame,

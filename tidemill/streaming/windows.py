@@ -1,11 +1,22 @@
-"""Closing time windows on a stream."""
+"""Firing and closing time windows on a stream."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions.clock import interval, window_end
+from tidemill.functions.clock import interval, shift_time, window_end
+from tidemill.operators.windows import (
+    WINDOW_END,
+    WINDOW_START,
+    product_by_place,
+    top_per_group,
+    with_window_start,
+)
+from tidemill.plans.reuse import join_on_keys
+from tidemill.plans.scan import Fold
 from tidemill.streaming.batches import MicroBatch
 from tidemill.streaming.run import END_OF_INPUT, Trigger, with_end_marker
 
@@ -13,59 +24,62 @@ from tidemill.streaming.run import END_OF_INPUT, Trigger, with_end_marker
 START_OF_TIME_MS = -9 * 10**15
 END_OF_TIME_MS = 9 * 10**15
 
+_WATERMARK_SHIFT_MS = 4 * 10**15
+_FIRINGS = "firings"
 
-def stamp_wall_clock(stream: DataFrame, time: str) -> DataFrame:
-    """Set the column ``time`` to the machine's clock at the start of each micro-batch.
 
-    Spark stores that reading in the checkpoint, so a batch that is run again gets the same one.
+def with_watermark(stream: DataFrame, time: str, delay_ms: int) -> DataFrame:
+    """``stream`` with Spark's watermark ``delay_ms`` behind the greatest ``time`` seen.
+
+    That watermark starts at the epoch, and would take all earlier rows for late. So ``time`` is
+    moved ahead by over 100,000 years, which the window operators take off their bounds again.
     """
-    return stream.withColumn(time, F.current_timestamp())
+    return shift_time(stream, time, _WATERMARK_SHIFT_MS).withWatermark(time, interval(delay_ms))
 
 
 def watermarked(
-    stream: DataFrame,
-    time: str,
-    delay_ms: int,
-    checkpoint: str,
-    trigger: Trigger,
-    metric: str = "input",
+    stream: DataFrame, time: str, delay_ms: int, checkpoint: str, trigger: Trigger
 ) -> DataFrame:
-    """``stream`` with a watermark ``delay_ms`` behind the greatest ``time`` seen.
+    """:func:`with_watermark` for a job. In a final run the watermark closes all open windows.
 
-    In a final run the watermark then jumps to the end of time, which closes all open windows.
     Rows with a null time belong to no window and are left out. The query's progress reports the
-    number of timed records under the name ``metric``.
+    number of timed records under the name ``input``.
     """
-    end_of_time = F.timestamp_millis(F.lit(END_OF_TIME_MS))
+    end_of_time = F.timestamp_millis(F.lit(END_OF_TIME_MS - _WATERMARK_SHIFT_MS))
+    marked = with_end_marker(stream, checkpoint, trigger).withColumn(
+        time, F.when(F.col(END_OF_INPUT), end_of_time).otherwise(F.col(time))
+    )
+    is_record = F.isnull(END_OF_INPUT) & F.isnotnull(time)
     return (
-        with_end_marker(stream, checkpoint, trigger)
-        .withColumn(time, F.when(F.col(END_OF_INPUT), end_of_time).otherwise(F.col(time)))
-        .withWatermark(time, interval(delay_ms))
+        with_watermark(marked, time, delay_ms)
         # No filter is pushed below an observation, so the marker always reaches the watermark.
-        .observe(metric, F.count_if(F.col(time) < end_of_time).alias("records"))
-        .where(F.isnull(END_OF_INPUT) & F.isnotnull(time))
+        .observe("input", F.count_if(is_record).alias("records"))
+        .where(is_record)
         .drop(END_OF_INPUT)
     )
 
 
-@dataclass(frozen=True)
-class OpenWindows:
-    """The rows of all windows that were open at the start of a micro-batch or opened in it."""
+class Advance(NamedTuple):
+    """How far a clock or a watermark stood before a micro-batch, and how far it stands after."""
 
-    rows: DataFrame
-    closed: DataFrame
-    earlier_watermark_ms: int
-    watermark_ms: int
+    earlier_ms: int
+    now_ms: int
 
-    def passed(self, ms: Column) -> Column:
-        """Whether the watermark reached the instant ``ms`` in this very batch."""
-        return (ms > self.earlier_watermark_ms) & (ms <= self.watermark_ms)
+
+def advance_watermark(batch: MicroBatch, rows: DataFrame, time: str, delay_ms: int) -> Advance:
+    """Move the job's watermark to ``delay_ms`` behind the greatest ``time`` that it has seen.
+
+    When the input ends, the watermark jumps to the end of time.
+    """
+    marks = batch.state("watermark").raise_mark(rows, F.unix_millis(time))
+    earlier, now = (START_OF_TIME_MS if seen is None else seen - delay_ms for seen in marks)
+    return Advance(earlier, END_OF_TIME_MS if batch.is_last else now)
 
 
 def hold_open_windows(
     batch: MicroBatch, rows: DataFrame, time: str, size_ms: int, delay_ms: int = 0
-) -> OpenWindows:
-    """Hold rows back until their tumbling window closes, then release them as ``closed``.
+) -> DataFrame:
+    """Hold rows back until their tumbling window closes, and return them in that micro-batch.
 
     This puts any table operator on a stream, including those that need a window's rows in order
     or all at once: it sees each window exactly once, whole, however many batches it spanned. The
@@ -74,18 +88,80 @@ def hold_open_windows(
     A window closes when the greatest ``time`` seen, less ``delay_ms``, reaches its end, or when
     the input ends. Rows that arrive for a closed window are dropped as late.
     """
-    ms = F.unix_millis(time)
-    end = window_end(ms, size_ms)
+    watermark = advance_watermark(batch, rows, time, delay_ms)
+    end = window_end(F.unix_millis(time), size_ms)
     waiting = batch.state("open_windows")
-    rows = waiting.ahead_of(rows.withColumn("_is_new", F.lit(True)))
-    # The latest row is always still waiting, so the waiting rows tell the earlier watermark.
-    earlier, greatest = rows.agg(F.max(F.when(F.isnull("_is_new"), ms)), F.max(ms)).first()
-    earlier_watermark, watermark = (
-        START_OF_TIME_MS if seen is None else seen - delay_ms for seen in (earlier, greatest)
-    )
-    if batch.is_last:
-        watermark = END_OF_TIME_MS
+    rows = waiting.ahead_of(rows.where(end > watermark.earlier_ms))
+    waiting.replace(rows.where(end > watermark.now_ms))
+    return rows.where(end <= watermark.now_ms)
+
+
+@dataclass(frozen=True)
+class FiringWindows:
+    """Tumbling windows that fire at every multiple of ``every_ms``, and finally at their end.
+
+    Their state does not grow with the input: per key and open window it is one row for each firing
+    to come, and the few last rows if those are asked for. Rows of a closed window are dropped.
+    """
 
-    rows = rows.where(end > earlier_watermark).drop("_is_new")
-    waiting.replace(rows.where(end > watermark))
-    return OpenWindows(rows, rows.where(end <= watermark), earlier_watermark, watermark)
+    keys: Sequence[str]
+    time: str
+    size_ms: int
+    every_ms: int
+
+    def __post_init__(self):
+        if self.every_ms < 1 or self.size_ms % self.every_ms:
+            raise ValueError(f"a window of {self.size_ms} ms cannot fire every {self.every_ms} ms")
+
+    def fire(
+        self, batch: MicroBatch, clock: Advance, rows: DataFrame, folds: Mapping[str, Fold]
+    ) -> DataFrame:
+        """The firings that the clock has just passed, as ``fire_ms``, ``is_final`` and ``folds``.
+
+        A firing covers the key's rows in the window whose time is strictly before it.
+        """
+        state, end = batch.state(_FIRINGS), F.col(WINDOW_START) + self.size_ms
+        first = window_end(F.unix_millis(self.time), self.every_ms)
+        shares = with_window_start(rows, self.time, self.size_ms).select(
+            *self.keys,
+            WINDOW_START,
+            F.explode(F.sequence(first, end, F.lit(self.every_ms))).alias("fire_ms"),
+            *(fold.value.alias(name) for name, fold in folds.items()),
+        )
+        firings = batch.keep(
+            state.ahead_of(shares.where(F.col("fire_ms") > clock.earlier_ms))
+            .groupBy(*self.keys, WINDOW_START, "fire_ms")
+            .agg(*(fold.aggregate(name).alias(name) for name, fold in folds.items()))
+        )
+        is_due = F.col("fire_ms") <= clock.now_ms
+        state.replace(firings.where(~is_due))
+        bounds = {WINDOW_END: end, "is_final": F.col("fire_ms") == end}
+        return firings.where(is_due).withColumns(bounds)
+
+    def add_last_product(
+        self,
+        batch: MicroBatch,
+        clock: Advance,
+        rows: DataFrame,
+        final_firings: DataFrame,
+        *,
+        order: Sequence[str],
+        value: str,
+        n: int,
+    ) -> DataFrame:
+        """Add to the windows that close ``last_product``, that of their last ``n`` values."""
+        state, end = batch.state("last_rows"), F.col(WINDOW_START) + self.size_ms
+        window = [*self.keys, WINDOW_START]
+        arrived = with_window_start(rows, self.time, self.size_ms).select(*window, *order, value)
+        waiting = state.ahead_of(arrived.where(end > clock.earlier_ms))
+        last = batch.keep(top_per_group(waiting, window, [F.desc(name) for name in order], n))
+        state.replace(last.where(end > clock.now_ms).drop("place"))
+        products = last.where(end <= clock.now_ms).groupBy(*window).agg(product_by_place(value, n))
+        return join_on_keys(final_firings, products, window, "inner")
+
+    def is_idle(self, batch: MicroBatch, clock: Advance) -> bool:
+        """Whether a batch other than the first has neither rows nor a firing that is due."""
+        waiting = batch.state(_FIRINGS).load()
+        if waiting is None or not batch.rows.isEmpty():
+            return False
+        return waiting.where(F.col("fire_ms") <= clock.now_ms).isEmpty()
