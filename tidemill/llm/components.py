@@ -16,7 +16,7 @@ def component_roots(links: DataFrame, steps: Steps) -> DataFrame:
     ends = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")
     edges = steps.store(links.select(*ends).where("node != root").distinct())
     while not _only_stars(edges):
-        edges = steps.store(_small_stars(steps.store(_large_stars(edges))))
+        edges = steps.store(_small_stars(steps.store(_large_stars(edges, steps)), steps))
     return edges
 
 
@@ -24,17 +24,17 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("least"))
 
 
-def _large_stars(edges: DataFrame) -> DataFrame:
+def _large_stars(edges: DataFrame, steps: Steps) -> DataFrame:
     """Every node hands its greater neighbours on to its least one."""
     above = _least_neighbours(edges).withColumnRenamed("node", "root")
-    moved = edges.join(above, "root", "left")
+    moved = steps.join_back(edges, above, "root", "left")
     return moved.select("node", F.coalesce("least", "root").alias("root"))
 
 
-def _small_stars(edges: DataFrame) -> DataFrame:
+def _small_stars(edges: DataFrame, steps: Steps) -> DataFrame:
     """Every node ties itself and its lesser neighbours to the least of them."""
     node = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    moved = edges.join(_least_neighbours(edges), "node")
+    moved = steps.join_back(edges, _least_neighbours(edges), "node")
     return moved.select(node.alias("node"), F.col("least").alias("root")).distinct()
 
 

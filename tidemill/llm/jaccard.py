@@ -91,7 +91,7 @@ def drop_near_duplicates(
         firsts = keep(linked.select(F.col("first").alias(key)).distinct())
     document = _document(F.col(id_column).cast("bigint"), text_digest(text_column))
     unrepeated = docs.withColumn(key, document).dropDuplicates([key])
-    return unrepeated.join(firsts, key, "left_semi").drop(key)
+    return unrepeated.join(firsts.hint("merge"), key).drop(key)
 
 
 def _document(doc_id: Column, digest: Column) -> Column:
@@ -136,11 +136,11 @@ def _link(
         )
     )
     within_groups = groups.where("is_mixed").select(F.col("group").alias("cluster"), "group")
-    across_groups = candidate_clusters(groups, similarity, _POSTINGS_PER_SET * block_sets)
+    across_groups = candidate_clusters(groups, similarity, _POSTINGS_PER_SET * block_sets, steps)
     clusters = steps.store(across_groups.union(within_groups).distinct())
-    members = steps.store(_merge_overlapping(clusters).join(sets, "group").drop("group"))
+    members = steps.store(_merge_overlapping(clusters, steps).join(sets, "group").drop("group"))
     contents = texts.select(document, "text").dropDuplicates(["document"])
-    verified = steps.store(_verify(members, contents, similarity, block_sets))
+    verified = steps.store(_verify(members, contents, similarity, block_sets, steps))
 
     roots = component_roots(verified.select("set_key", "linked_to"), steps)
     links = verified.groupBy("set_key").agg(F.sum("links").alias("links"))
@@ -156,7 +156,8 @@ def _link(
         .where("n_links > 0")
     )
     firsts = placed.groupBy("root").agg(F.min("document").alias("first"))
-    return signed.join(placed.drop("document").join(firsts, "root"), "set_key", "left").select(
+    named = steps.join_back(placed.drop("document"), firsts, "root")
+    return signed.join(named.hint("merge"), "set_key", "left").select(
         "document",
         "size",
         F.coalesce("first", "document").alias("first"),
@@ -164,7 +165,7 @@ def _link(
     )
 
 
-def _merge_overlapping(clusters: DataFrame) -> DataFrame:
+def _merge_overlapping(clusters: DataFrame, steps: Steps) -> DataFrame:
     """Each ``group`` with its sorted ``clusters``, once each has joined the least one it touches.
 
     A family of near copies is found under many shingles, with slightly different members. One such
@@ -173,21 +174,22 @@ def _merge_overlapping(clusters: DataFrame) -> DataFrame:
     of_group = clusters.groupBy("group").agg(F.min("cluster").alias("least"))
     merged = clusters.join(of_group, "group").groupBy("cluster").agg(F.min("least").alias("into"))
     return (
-        clusters.join(merged, "cluster")
+        steps.join_back(clusters, merged, "cluster")
         .groupBy("group")
         .agg(F.sort_array(F.collect_set("into")).alias("clusters"))
     )
 
 
 def _verify(
-    members: DataFrame, texts: DataFrame, similarity: Similarity, block_sets: int
+    members: DataFrame, texts: DataFrame, similarity: Similarity, block_sets: int, steps: Steps
 ) -> DataFrame:
     """For each set and tile in which it has ``links``: those, and a set that it is linked to."""
     seats = members.select("*", F.posexplode("clusters").alias("rank", "cluster"))
     seats = seats.withColumn("earlier", F.slice("clusters", 1, F.col("rank")))
     weight = F.greatest(F.count("*"), F.sum("size") / _SHINGLES_PER_SET)
     blocks = seats.groupBy("cluster").agg(F.least(weight / block_sets, F.count("*")).alias("n"))
-    tiles = in_tiles(seats.join(blocks, "cluster").join(texts, "document"), "set_key", F.col("n"))
+    seats = steps.join_back(seats, blocks, "cluster").join(texts.hint("merge"), "document")
+    tiles = in_tiles(seats, "set_key", F.col("n"))
     return map_groups(
         tiles.select("cluster", "low", "high", "block", "set_key", "copies", "earlier", "text"),
         ["cluster", "low", "high"],

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.llm.batches import Columns, map_batches, map_groups, owners_of
+from tidemill.llm.steps import Steps
 from tidemill.llm.words import distinct, shingles, split_words
 
 _SIGNATURE = (
@@ -70,7 +71,9 @@ def sign_texts(texts: DataFrame, similarity: Similarity, sketch_bits: int) -> Da
     return map_batches(texts, sign, _SIGNATURE)
 
 
-def candidate_clusters(groups: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
+def candidate_clusters(
+    groups: DataFrame, similarity: Similarity, block_rows: int, steps: Steps
+) -> DataFrame:
     """Rows of ``cluster`` and ``group``, such that groups which may be similar share a cluster.
 
     Within the posting list of each prefix shingle, pairs of groups are filtered by size, position
@@ -79,7 +82,8 @@ def candidate_clusters(groups: DataFrame, similarity: Similarity, block_rows: in
     """
     postings = groups.select("group", F.posexplode("prefix").alias("position", "shingle"))
     lists = postings.groupBy("shingle").count().where("count > 1")
-    shared = postings.join(lists, "shingle").join(groups.drop("prefix", "is_mixed"), "group")
+    traits = groups.select("group", "size", "histogram")
+    shared = steps.join_back(postings, lists, "shingle").join(traits, "group")
     return map_groups(
         in_tiles(shared, "group", F.col("count") / block_rows).drop("count", "block"),
         ["shingle", "low", "high"],

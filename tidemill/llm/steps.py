@@ -33,6 +33,16 @@ class Steps:
         self._folders.append(new_scratch_folder(rows.sparkSession, "step"))
         return _write(rows, self._folders[-1])
 
+    def join_back(
+        self, rows: DataFrame, summary: DataFrame, key: str, how: str = "inner"
+    ) -> DataFrame:
+        """Join ``rows`` to a ``summary`` that has one row per ``key``, however hot a key is.
+
+        Adaptive execution splits a hot key only if both sides come straight from a shuffle, so the
+        summary is stored first. It grows with the corpus, and is never broadcast.
+        """
+        return rows.join(self.store(summary).hint("merge"), key, how)
+
 
 def keep(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, into a table that lasts as long as the application."""
@@ -50,7 +60,7 @@ def attach(
     """
     wanted, found = unused_name(), unused_name()
     matches = table.select(F.col(table.columns[0]).alias(wanted), F.struct("*").alias(found))
-    joined = rows.withColumn(wanted, key).join(matches, wanted, "left")
+    joined = rows.withColumn(wanted, key).join(matches.hint("merge"), wanted, "left")
     return joined.withColumns(dict(derive(F.col(found)))).drop(wanted, found)
 
 
