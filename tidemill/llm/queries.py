@@ -30,8 +30,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     A vector that is null or has a null or non-finite component takes no part.
     """
     scaled = F.transform("embedding", lambda x: x.cast("double") * 256)
-    # NaN is greater than any number, so this also turns away what is not finite.
-    usable = F.forall(scaled, lambda x: F.abs(x) < 2.0**62)
+    # Spark takes NaN for greater than infinity.
+    usable = F.forall(scaled, lambda x: F.abs(x) < float("inf"))
     floors = F.transform(scaled, lambda x: F.floor(x))
     weights = F.map_from_arrays(positions(F.col("embedding")), floors)
     vectors = read_corpus_table(spark, data_dir, "embeddings").select(

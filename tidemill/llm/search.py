@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from tidemill.llm.batches import Columns, map_groups, owners_of
 
-_NO_SCORE = np.iinfo(np.int64).min
-# No inner product of two vectors up to this squared length leaves 64 bits, nor any partial sum.
-_MAX_SQUARED_LENGTH = 9.2e18
+_MAX_SCORE = 2**63 - 1
+_NO_SCORE = -(2**63)
 # As many queries share a pass over the postings as keep their accumulators in the CPU's cache.
 _QUERIES_PER_PASS = 32
 
@@ -38,8 +37,8 @@ def top_matches(
     weight are 0. Every row is scored, also one that shares no term with the query. Ranks start at
     1, ties go to the smaller id, and a query gets fewer rows only if there are fewer ids.
 
-    Rows with a null id or vector take no part, nor do vectors so long (3e9) that a score could
-    leave 64 bits. Rows that share an id are one item, which scores as the best of them.
+    Scores are exact, except that one beyond 64 bits counts as the nearest that fits. Rows with a
+    null id or vector take no part. Rows that share an id are one item and score as their best.
     """
     if k < 1 or block_rows < 1:
         raise ValueError("k and block_rows must be at least 1")
@@ -74,14 +73,11 @@ def top_matches(
 
 def _vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     entries = F.map_entries(F.col(vector_column).cast("map<bigint, bigint>"))
-    squared_length = F.aggregate(
-        "entries", F.lit(0.0), lambda total, entry: total + F.pow(entry["value"], 2)
-    )
     vectors = rows.select(
         F.col(id_column).cast("bigint").alias("id"),
         F.filter(entries, lambda entry: entry["value"] != 0).alias("entries"),
     )
-    return vectors.where(F.isnotnull("id") & (squared_length <= _MAX_SQUARED_LENGTH)).distinct()
+    return vectors.dropna().distinct()
 
 
 def _search_cells(
@@ -94,11 +90,14 @@ def _search_cells(
             continue
         shard, block = cell[:shard_rows], cell[shard_rows:]
         index = _postings(shard["entries"])
+        may_overflow = _longest(shard["entries"]) * _longest(block["entries"]) > _MAX_SCORE / 2
         ids, first_rows = np.unique(shard["id"].to_numpy(), return_index=True)
         for first in range(0, block.num_rows, _QUERIES_PER_PASS):
             queries = block.slice(first, _QUERIES_PER_PASS)
             query_ids = queries["id"].to_numpy()
-            scores = _accumulate(index, shard_rows, queries["entries"])
+            scores = np.zeros((shard_rows, queries.num_rows), object if may_overflow else np.int64)
+            _accumulate(index, queries["entries"], scores)
+            scores = scores.clip(-_MAX_SCORE, _MAX_SCORE).astype(np.int64)
             scores = np.maximum.reduceat(scores, first_rows).T.copy()
             if skip_own_id:
                 scores[query_ids[:, None] == ids] = _NO_SCORE
@@ -116,16 +115,21 @@ def _postings(vectors: pa.ListArray) -> dict[int, tuple[np.ndarray, np.ndarray]]
     return {term: (rows[found], weights[found]) for term, found in zip(names.tolist(), lists)}
 
 
-def _accumulate(index: dict, shard_rows: int, queries: pa.ListArray) -> np.ndarray:
-    """One dense column of scores per query, filled by scattering one posting list at a time."""
-    scores = np.zeros((shard_rows, len(queries)), np.int64)
+def _longest(vectors: pa.ListArray) -> float:
+    """The greatest Euclidean length. No partial inner product exceeds the product of two."""
+    weights = vectors.flatten().field("value").to_numpy().astype(float)
+    squares = np.bincount(owners_of(vectors.value_lengths().to_numpy()), weights**2)
+    return math.sqrt(squares.max(initial=0))
+
+
+def _accumulate(index: dict, queries: pa.ListArray, scores: np.ndarray) -> None:
+    """Fill one dense column of ``scores`` per query, by scattering one posting list at a time."""
     for term, (asking, query_weights) in _postings(queries).items():
         if term in index:
             rows, weights = index[term]
-            factors = np.zeros(len(queries), np.int64)
+            factors = np.zeros(len(queries), scores.dtype)
             factors[asking] = query_weights
             scores[rows] += weights[:, None] * factors
-    return scores
 
 
 def _best(scores: np.ndarray, k: int) -> np.ndarray:
