@@ -49,7 +49,7 @@ def drop_contaminated(
     key = unused_name()
     hits = _hits(docs, benchmark, n, text_column).select(F.col("digest").alias(key))
     keyed = docs.withColumn(key, text_digest(text_column))
-    return keyed.join(hits, key, "left_anti").drop(key)
+    return keyed.join(hits.hint("merge"), key, "left_anti").drop(key)
 
 
 def cut_contaminated_spans(

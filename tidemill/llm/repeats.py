@@ -77,7 +77,7 @@ def remove_repeats(
             .groupBy("digest")
             .agg(F.min("id").alias("id"), F.first("anchors").alias("anchors"))
         )
-        shared = steps.store(_shared_anchors(originals))
+        shared = steps.store(_shared_anchors(originals, steps))
         suspects = texts.drop("id").dropDuplicates(["digest"]).join(shared, "digest")
         segments = steps.store(
             map_batches(suspects, partial(_cut_segments, length=min_bytes), _SEGMENT)
@@ -94,14 +94,14 @@ def remove_repeats(
     return attach(docs, digest, findings, cut)
 
 
-def _shared_anchors(originals: DataFrame) -> DataFrame:
+def _shared_anchors(originals: DataFrame, steps: Steps) -> DataFrame:
     """For each text, its anchors that occur more than once in the corpus, and how often."""
     # A short name for a text. Two that share one merely hear of anchors that they do not have.
     tagged = originals.withColumn("tag", F.xxhash64("digest"))
     postings = tagged.select("tag", F.explode("anchors").alias("anchor"))
     repeated = postings.groupBy("anchor").count().where("count > 1")
     return (
-        postings.join(repeated, "anchor")
+        steps.join_back(postings, repeated, "anchor")
         .groupBy("tag")
         .agg(F.flatten(F.collect_list(F.array("anchor", "count"))).alias("shared"))
         .join(tagged, "tag")
