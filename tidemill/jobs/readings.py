@@ -131,8 +131,8 @@ def custom_windows(
         closed = hold_open_windows(batch, batch.keep(batch.rows), "received_at", size_ms, delay_ms)
         batch.append(operator(closed), f"{output}/windows")
 
-    readings = with_end_marker(read_stream(spark, source, "readings", trigger.max_bytes), checkpoint, trigger)
-    return start_batches(readings, step, checkpoint, trigger)
+    readings = read_stream(spark, source, "readings", trigger.max_bytes)
+    return start_batches(with_end_marker(readings, checkpoint, trigger), step, checkpoint, trigger)
 
 
 def _arrivals(spark: SparkSession, source: str, trigger: Trigger) -> DataFrame:

@@ -65,7 +65,7 @@ class VersionedTable:
         """The current rows, or None if there is no version yet.
 
         ``keys`` are those the table is upserted by, in the same order. ``before`` leaves out that
-        version and later ones. ``among``, a table of key columns, selects rows ahead of any shuffle.
+        version and later ones. ``among``, a table of key columns, selects the rows to read.
         """
         versions = self._current(before)
         if not versions:

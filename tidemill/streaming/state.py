@@ -92,7 +92,7 @@ class State:
         self.defer(lambda: self.table.append(rows, key, self._version))
 
     def raise_mark(self, rows: DataFrame, value: Column) -> tuple[int | None, int | None]:
-        """The greatest whole-number ``value`` before and with ``rows``, None while there is none."""
+        """The greatest whole-number ``value`` before and with ``rows``; None if there is none."""
         values = self.ahead_of(rows.select(value.alias("new"), F.expr("bigint(NULL) AS mark")))
         earlier, now = values.agg(F.max("mark"), F.max(F.coalesce("new", "mark"))).first()
         if now != earlier:
