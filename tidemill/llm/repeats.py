@@ -166,7 +166,9 @@ def _anchored_runs(text: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]
         places = (least[edges[:-1]] & 0xFFFF).astype(np.int64) + first
         anchors = np.zeros(len(places), np.uint64)
         for word in range(anchor_words):
-            anchors = (anchors + words[places + word * WORD_BYTES]) * SCRAMBLE
+            # In place, or NumPy may give a large sum the byte order of the words.
+            anchors += words[places + word * WORD_BYTES]
+            anchors *= SCRAMBLE
             anchors ^= anchors >> np.uint64(32)
         yield edges[:-1] + first, edges[1:] + first, anchors.view(np.int64), places
 
