@@ -10,7 +10,9 @@ unbiased risk (Kiryo et al., 2017)::
 """
 
 import string
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -96,7 +98,8 @@ def fit_quality_model(
     spreads and the ``prior``, unless it is given, are computed from all rows. Null, repeated and
     unknown trusted ids change nothing. Without a trusted text, every score is 0.5.
     """
-    corpus = styles.select(F.col(id_column).alias("id"), "style")
+    half = F.pmod(F.hash("style"), F.lit(2)).alias("half")
+    corpus = styles.select(F.col(id_column).alias("id"), "style", half)
     moments = corpus.agg(
         *(
             F.array(*(measure(F.col("style")[i]) for i in range(len(STATISTICS))))
@@ -107,17 +110,21 @@ def fit_quality_model(
     n_inputs = len(STATISTICS) * (1 + len(_KNOTS)) + 1
     model = QualityModel(centres, spreads.clip(min=0.02), np.zeros(n_inputs), prior=0.5)
 
-    def examples(rows: DataFrame) -> np.ndarray:
-        return model.expand(_matrix(bounded_sample(rows, "id", max_examples).toArrow()["style"]))
+    def examples(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        sample = bounded_sample(rows, "id", max_examples).toArrow()
+        return model.expand(_matrix(sample["style"])), sample["half"].to_numpy()
 
     with Steps() as steps:
         ids = trusted_ids.select(F.col(id_column).alias("id")).distinct()
         trusted = steps.store(corpus.join(ids, "id", "left_semi"))
-        good, unlabelled = examples(trusted), examples(corpus)
+        (good, good_halves), (unlabelled, halves) = examples(trusted), examples(corpus)
         if not len(good) or not len(unlabelled):
             return model
         if prior is None:
-            likeness = replace(model, weights=_tell_apart(good, unlabelled))
+            # A model would flatter the trusted texts that it has seen, so each judges the others.
+            fits = (_tell_apart(good[good_halves != h], unlabelled[halves != h]) for h in (0, 1))
+            first, second = (replace(model, weights=weights).score() for weights in fits)
+            likeness = F.when(F.col("half") == 0, first).otherwise(second)
             prior = _estimate_prior(_histogram(trusted, likeness), _histogram(corpus, likeness))
     return replace(model, weights=_minimise_risk(good, unlabelled, prior), prior=prior)
 
@@ -165,6 +172,8 @@ def _matrix(styles: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def _tell_apart(good: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
     """Logistic regression of trusted against unlabelled texts, both sides weighing the same."""
+    if not len(good) or not len(unlabelled):
+        return np.zeros(good.shape[1])
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         as_trusted = -sigmoid(-(good @ weights)) @ good / len(good)
@@ -174,9 +183,9 @@ def _tell_apart(good: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
     return descend(gradient, np.zeros(good.shape[1]), steps=200, rate=0.05)
 
 
-def _histogram(styles: DataFrame, model: QualityModel) -> np.ndarray:
+def _histogram(styles: DataFrame, score: Column) -> np.ndarray:
     """How many of all rows have a score in each of the bins, from the highest bin down."""
-    bins = styles.select(F.floor((1 - model.score()) * _SCORE_BINS).alias("bin"))
+    bins = styles.select(F.floor((1 - score) * _SCORE_BINS).alias("bin"))
     counts = np.zeros(_SCORE_BINS + 1)
     for number, count in bins.groupBy("bin").count().collect():
         counts[number] = count
@@ -193,18 +202,32 @@ def _estimate_prior(trusted: np.ndarray, corpus: np.ndarray) -> float:
 
 
 def _minimise_risk(good: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
-    """Minimise the non-negative risk under the logistic loss."""
+    """Minimise the non-negative risk under the sigmoid loss, from where the logistic one leads.
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        on_good, on_unlabelled = good @ weights, unlabelled @ weights
-        bad_risk = np.logaddexp(0, on_unlabelled).mean() - prior * np.logaddexp(0, on_good).mean()
-        good_slope = -prior * sigmoid(-on_good) @ good / len(good)
-        bad_slope = sigmoid(on_unlabelled) @ unlabelled / len(unlabelled)
-        bad_slope -= prior * sigmoid(on_good) @ good / len(good)
-        # A risk below 0 can only come from overfitting, and is not pursued.
-        return good_slope + (bad_slope if bad_risk > 0 else 0) + _decay(weights, len(good))
-
-    return descend(gradient, np.zeros(good.shape[1]), steps=400, rate=0.05)
+    The sigmoid loss is bounded, so a small error in the prior matters little, but it is not convex.
+    """
+
+    def gradient(loss: Callable, ridge: float, weights: np.ndarray) -> np.ndarray:
+        def risk(inputs: np.ndarray, wrong_sign: int) -> tuple[float, np.ndarray]:
+            losses, slopes = loss(wrong_sign * (inputs @ weights))
+            return losses.mean(), wrong_sign * slopes @ inputs / len(inputs)
+
+        (of_corpus, corpus_slope), (of_good, good_slope) = risk(unlabelled, 1), risk(good, 1)
+        slope = prior * risk(good, -1)[1] + ridge * _decay(weights, len(good))
+        # A risk of the bad texts below 0 can only come from overfitting, and is not pursued.
+        return slope + corpus_slope - prior * good_slope if of_corpus > prior * of_good else slope
+
+    rough = descend(partial(gradient, _logistic_loss, 1), np.zeros(good.shape[1]), 400, rate=0.05)
+    return descend(partial(gradient, _sigmoid_loss, 0.25), rough, 200, rate=0.05)
+
+
+def _logistic_loss(errors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.logaddexp(0, errors), sigmoid(errors)
+
+
+def _sigmoid_loss(errors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    losses = sigmoid(errors)
+    return losses, losses * (1 - losses)
 
 
 def _decay(weights: np.ndarray, n_examples: int) -> np.ndarray:
