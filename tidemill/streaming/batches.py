@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
@@ -109,21 +110,23 @@ def start_batches(
     """Call ``step`` for every micro-batch of ``stream``."""
     tables: dict[str, VersionedTable] = {}
     errors: list[Exception] = []
+    in_step = Lock()
 
     def run(rows: DataFrame, batch_id: int) -> None:
         batch = MicroBatch(rows, batch_id, checkpoint, trigger, tables)
-        try:
-            step(batch)
-            batch.flush()
-        except Exception as error:
-            errors.append(error)
-            raise
-        finally:
-            batch.release()
+        with in_step:
+            try:
+                step(batch)
+                batch.flush()
+            except Exception as error:
+                errors.append(error)
+                raise
+            finally:
+                batch.release()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(run)
     started = start(stream.sparkSession, writer, checkpoint, "batches", trigger)
-    return RunningJob(started.queries, errors)
+    return RunningJob(started.queries, errors, in_step)
 
 
 def start_with_state(

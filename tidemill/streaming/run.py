@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
-from threading import Event
+from threading import Event, Lock
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from tidemill.session import defaults
 END_OF_INPUT = "_end_of_input"
 WALL_CLOCK = "_wall_clock_ms"
 
+_GRACE_SECONDS = 10
 _TICK_SOURCE = "RatePerMicroBatchStream"
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -56,6 +57,7 @@ class RunningJob:
 
     queries: list[StreamingQuery]
     errors: list[Exception] = field(default_factory=list)
+    in_step: Lock = field(default_factory=Lock)
     _offsets: dict[str, list[str] | None] = field(default_factory=dict, init=False)
 
     def wait(self, interrupt: Event | None = None) -> None:
@@ -94,7 +96,12 @@ class RunningJob:
         self._wait_until(has_passed)
 
     def stop(self) -> None:
-        """Stop the job. Starting it again with the same checkpoint resumes it."""
+        """Stop the job. Starting it again with the same checkpoint resumes it.
+
+        A micro-batch that is under way gets a few seconds to finish before it is interrupted.
+        """
+        if self.in_step.acquire(timeout=_GRACE_SECONDS):
+            self.in_step.release()
         for query in self.queries:
             query.stop()
 
