@@ -1,65 +1,119 @@
 """The corpus reports and the pipeline on the stored tables, and on odd ones made up here."""
 
+import hashlib
 import random
+import zlib
+from pathlib import Path
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm import test_repeats, test_secret_scan
+from tests.llm import test_line_templates, test_repeats, test_secret_scan
 from tests.llm.corpora import prose, table
 from tests.llm.test_chat import sha256
-from tests.support import assert_same_rows, connect, rows_of
+from tests.llm.test_packing import definition
+from tests.support import assert_same_rows, connect, in_order, rows_of, run_ahead
 from tidemill.llm import queries, queries_sql
+from tidemill.llm.line_templates import TemplateTree
 from tidemill.llm.steps import keep
 from tidemill.llm.tables import read_corpus_table
 
 
-@pytest.fixture(scope="module")
-def stored(data_dirs):
-    return data_dirs["typical"]
+def texts_of(db):
+    return db.sql("SELECT doc_id, text FROM documents ORDER BY doc_id").fetchall()
 
 
-@pytest.mark.parametrize(
-    "name", ["nearest_embeddings", "benchmark_overlap", "near_duplicate_components"]
-)
-def test_a_report_agrees_with_its_statement(spark, stored, name):
-    found, db = getattr(queries, name)(spark, stored), connect(stored)
-    expected = db.sql(getattr(queries_sql, name.upper()))
-    columns = [(column, db.sqltype(kind)) for column, kind in found.dtypes]
-    assert columns == list(zip(expected.columns, expected.types))
-    assert_same_rows(found.collect(), expected.fetchall())
+def check_lines(rows, db):
+    expected = test_line_templates.brute_force(texts_of(db), TemplateTree())
+    assert in_order(row[:2] for row in rows) == expected != texts_of(db)
 
 
-def test_repeated_passages_agree_with_a_set_of_all_windows(spark, stored):
-    rows = connect(stored).sql("SELECT doc_id, text FROM documents").fetchall()
-    found = queries.repeated_passages(spark, stored)
-    assert rows_of(found.selectExpr("doc_id", "n_bytes - n_removed AS n_kept", "n_spans")) == [
-        (doc_id, len(kept), len(spans))
-        for doc_id, kept, spans in test_repeats.brute_force(rows, 100)
+def check_repeats(rows, db):
+    found = [(r.doc_id, r.n_bytes - r.n_removed, r.n_spans, r.kept_sha256) for r in sorted(rows)]
+    assert found == [
+        (doc_id, len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for doc_id, kept, spans in test_repeats.brute_force(texts_of(db), 100)
     ]
 
 
-def test_secret_findings_agree_with_python(spark, stored):
-    texts = dict(connect(stored).sql("SELECT doc_id, text FROM documents").fetchall())
-    for row in queries.secret_findings(spark, stored).collect():
-        found = test_secret_scan.brute_force(texts.pop(row.doc_id))
-        spans = [":".join(map(str, span)) for span in found]
+def check_secrets(rows, db):
+    for row, (_, text) in zip(sorted(rows), texts_of(db), strict=True):
+        spans = [":".join(map(str, span)) for span in test_secret_scan.brute_force(text)]
         assert row.base_sha256 == sha256(",".join(spans))
         assert row.n_assign + row.n_access + row.n_hex == len(spans)
         assert set(spans) <= set(row.spans.split(","))
-    assert not texts
 
 
-@pytest.mark.parametrize(
-    ("report", "label"), [(queries.toxicity_scores, "toxic"), (queries.quality_scores, "quality")]
-)
-def test_held_out_labels_are_predicted(spark, stored, report, label):
-    larger = f"{stored}/../sf0.1"
-    labelled = report(spark, larger).join(read_corpus_table(spark, larger, "labels"), "doc_id")
-    hits = labelled.where("held_out").selectExpr(label, f"int(predicted = {label}) AS hit")
-    recalls = dict(hits.groupBy(label).avg("hit").collect())
+def check_pieces(rows, db):
+    tokenizer, pieces = Tokenizer.from_str(definition()), iter(sorted(rows))
+    for doc_id, text in texts_of(db):
+        ids, start = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4"), 0
+        while start < len(ids):
+            piece = next(pieces)
+            crc = zlib.crc32(ids[start : start + piece.length])
+            assert piece[:5] == (doc_id, start, piece.length, crc, len(ids))
+            start += piece.length
+    assert next(pieces, None) is None
+    assert sum(row.length for row in rows) > 0.99 * 2048 * len({row.sequence_id for row in rows})
+
+
+def held_out_recalls(rows, db, label):
+    """The shares of held-out texts with label 0 and with label 1 that are predicted so."""
+    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
+    labels = dict(db.sql(f"SELECT doc_id, {label} FROM labels").fetchall())
+    pairs = [(labels.get(row.doc_id), row.predicted) for row in rows if row.held_out]
+    return [np.mean([found == k for given, found in pairs if given == k]) for k in (0, 1)]
+
+
+def check_toxicity(rows, db):
+    clean, toxic = held_out_recalls(rows, db, "toxic")
     # One toxic label in twenty is on a text without any abuse, which no model can find.
-    assert recalls[0] >= 0.97 and recalls[1] >= (0.85 if label == "toxic" else 0.97)
+    assert clean >= 0.97 and toxic >= 0.85
+
+
+def check_quality(rows, db):
+    assert min(held_out_recalls(rows, db, "quality")) >= 0.97
+
+
+CHECKS = {
+    ("nearest_embeddings", "sf0.01"): None,
+    ("benchmark_overlap", "sf0.01"): None,
+    ("near_duplicate_components", "sf0.01"): None,
+    ("documents_without_boilerplate", "sf0.01"): check_lines,
+    ("repeated_passages", "sf0.01"): check_repeats,
+    ("secret_findings", "sf0.01"): check_secrets,
+    ("packed_pieces", "sf0.01"): check_pieces,
+    ("toxicity_scores", "sf0.1"): check_toxicity,
+    ("quality_scores", "sf0.1"): check_quality,
+}
+
+
+def folder_of(data_dirs, scale):
+    return str(Path(data_dirs["typical"]).with_name(scale))
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dirs):
+    def run(name, scale):
+        frame = getattr(queries, name)(spark, folder_of(data_dirs, scale))
+        return frame.dtypes, frame.collect()
+
+    with run_ahead(request, run) as result_of:
+        yield result_of
+
+
+@pytest.mark.parametrize(("name", "scale"), CHECKS)
+def test_report(request, results, data_dirs, name, scale):
+    (columns, rows), db = results(request.node), connect(folder_of(data_dirs, scale))
+    if check := CHECKS[name, scale]:
+        check(rows, db)
+        return
+    expected = db.sql(getattr(queries_sql, name.upper()))
+    kinds = [(column, db.sqltype(kind)) for column, kind in columns]
+    assert kinds == list(zip(expected.columns, expected.types))
+    assert_same_rows(rows, expected.fetchall())
 
 
 def write_tables(spark, folder, docs, labels, items):
