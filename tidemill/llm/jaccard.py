@@ -86,12 +86,15 @@ def drop_near_duplicates(
     stay, except that rows equal in id and text are always reduced to one.
     """
     key = unused_name()
+
+    def name(doc_id: Column, digest: Column) -> Column:
+        return F.concat_ws(":", doc_id.cast("bigint"), F.hex(digest)).alias(key)
+
     with Steps() as steps:
         linked = _link(docs, similarity, id_column, text_column, block_sets, sketch_bits, steps)
-        firsts = keep(linked.select(F.col("first").alias(key)).distinct())
-    document = _document(F.col(id_column).cast("bigint"), text_digest(text_column))
-    unrepeated = docs.withColumn(key, document).dropDuplicates([key])
-    return unrepeated.join(firsts.hint("merge"), key).drop(key)
+        firsts = keep(linked.select(name(F.col("first.id"), F.col("first.digest"))).distinct())
+    named = docs.select("*", name(F.col(id_column), text_digest(text_column)))
+    return named.dropDuplicates([key]).join(firsts.hint("merge"), key).drop(key)
 
 
 def _document(doc_id: Column, digest: Column) -> Column:
@@ -139,7 +142,7 @@ def _link(
     across_groups = candidate_clusters(groups, similarity, _POSTINGS_PER_SET * block_sets, steps)
     clusters = steps.store(across_groups.union(within_groups).distinct())
     members = steps.store(_merge_overlapping(clusters, steps).join(sets, "group").drop("group"))
-    contents = texts.select(document, "text").dropDuplicates(["document"])
+    contents = texts.drop("id").dropDuplicates(["digest"])
     verified = steps.store(_verify(members, contents, similarity, block_sets, steps))
 
     roots = component_roots(verified.select("set_key", "linked_to"), steps)
@@ -184,11 +187,11 @@ def _verify(
     members: DataFrame, texts: DataFrame, similarity: Similarity, block_sets: int, steps: Steps
 ) -> DataFrame:
     """For each set and tile in which it has ``links``: those, and a set that it is linked to."""
-    seats = members.select("*", F.posexplode("clusters").alias("rank", "cluster"))
+    seats = members.selectExpr("*", "document.digest", "posexplode(clusters) AS (rank, cluster)")
     seats = seats.withColumn("earlier", F.slice("clusters", 1, F.col("rank")))
     weight = F.greatest(F.count("*"), F.sum("size") / _SHINGLES_PER_SET)
     blocks = seats.groupBy("cluster").agg(F.least(weight / block_sets, F.count("*")).alias("n"))
-    seats = steps.join_back(seats, blocks, "cluster").join(texts.hint("merge"), "document")
+    seats = steps.join_back(seats, blocks, "cluster").join(texts.hint("merge"), "digest")
     tiles = in_tiles(seats, "set_key", F.col("n"))
     return map_groups(
         tiles.select("cluster", "low", "high", "block", "set_key", "copies", "earlier", "text"),
