@@ -8,6 +8,8 @@ import pytest
 
 from tests.llm.corpora import documents, prose
 from tests.support import in_order, rows_of, run_ahead
+from tidemill.llm import jaccard, prefix_filter
+from tidemill.llm.batches import map_groups
 from tidemill.llm.components import component_roots
 from tidemill.llm.jaccard import drop_near_duplicates, link_near_duplicates
 from tidemill.llm.prefix_filter import Similarity
@@ -74,6 +76,22 @@ def test_the_join_is_exact(request, results, width, threshold, block_sets, sketc
     assert results(request.node) == brute_force(corpus(), width, threshold)
 
 
+def test_a_tight_family_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    compared = []
+
+    def counting(tiles, *arguments):
+        compared.append(tiles.count())
+        return map_groups(tiles, *arguments)
+
+    for module in (prefix_filter, jaccard):
+        monkeypatch.setattr(module, "map_groups", counting)
+    text = prose(random.Random(0), 100)
+    docs = documents(spark, [(number, f"{text} {number}") for number in range(2_000)])
+    found = link_near_duplicates(docs, block_sets=20)
+    assert rows_of(found) == [(number, 97, 0, 1_999) for number in range(2_000)]
+    assert sum(compared) < 2_000
+
+
 def test_one_unchanged_row_of_each_component_stays(spark):
     text = prose(random.Random(0), 100)
     staying = [(1, text + " more"), (4, None), (5, ""), (6, "alone"), (None, "no id")]

@@ -4,9 +4,9 @@
    one *group*. Only groups are indexed.
 2. Pairs of groups are filtered (:mod:`tidemill.llm.prefix_filter`), which leaves small,
    overlapping *clusters* of groups that may be similar.
-3. The groups of a cluster are expanded into their sets, and those are verified. A large cluster is
-   cut into tiles of bounded size. A tile reports a spanning forest and each set's number of links,
-   so no step writes out the pairs of a family of near copies.
+3. The groups of a cluster are expanded into their sets, and those are verified, in tiles of bounded
+   size (:mod:`tidemill.llm.tiling`). A tile reports a spanning forest and each set's number of
+   links, so no step writes out the pairs of a family of near copies.
 4. The forests are joined into components.
 """
 
@@ -20,18 +20,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.llm.batches import Columns, map_groups, owners_of
+from tidemill.llm.batches import Columns, batch_function, map_groups, owners_of
 from tidemill.llm.columns import text_digest, whole_text
 from tidemill.llm.components import component_roots
-from tidemill.llm.prefix_filter import (
-    Similarity,
-    candidate_clusters,
-    in_tiles,
-    is_enough,
-    sign_texts,
-    unite,
-)
+from tidemill.llm.prefix_filter import Similarity, candidate_clusters, is_enough, sign_texts, unite
 from tidemill.llm.steps import Steps, keep, unused_name
+from tidemill.llm.tiling import cut_into_tiles
 from tidemill.llm.words import distinct
 
 _POSTINGS_PER_SET = 8
@@ -186,20 +180,55 @@ def _merge_overlapping(clusters: DataFrame, steps: Steps) -> DataFrame:
 def _verify(
     members: DataFrame, texts: DataFrame, similarity: Similarity, block_sets: int, steps: Steps
 ) -> DataFrame:
-    """For each set and tile in which it has ``links``: those, and a set that it is linked to."""
-    seats = members.selectExpr("*", "document.digest", "posexplode(clusters) AS (rank, cluster)")
-    seats = seats.withColumn("earlier", F.slice("clusters", 1, F.col("rank")))
-    weight = F.greatest(F.count("*"), F.sum("size") / _SHINGLES_PER_SET)
-    blocks = seats.groupBy("cluster").agg(F.least(weight / block_sets, F.count("*")).alias("n"))
-    seats = steps.join_back(seats, blocks, "cluster").join(texts.hint("merge"), "digest")
-    tiles = in_tiles(seats, "set_key", F.col("n"))
-    return map_groups(
-        tiles.select("cluster", "low", "high", "block", "set_key", "copies", "earlier", "text"),
+    """Rows of a ``set_key``, a set that it is ``linked_to``, and a part of its ``links``.
+
+    The Jaccard distance is a metric. Sets within half the allowed distance of a large cluster's
+    centre are therefore all linked with each other, and are compared only with the rest.
+    """
+    seats = (
+        members.selectExpr("*", "document.digest")
+        .join(texts.hint("merge"), "digest")
+        .selectExpr("*", "posexplode(clusters) AS (rank, cluster)")
+        .withColumn("earlier", F.slice("clusters", 1, F.col("rank")))
+        .select("cluster", "set_key", "size", "copies", "earlier", "text")
+    )
+    weight = F.greatest(F.col("size") / _SHINGLES_PER_SET, F.lit(1)) / block_sets
+    is_close = batch_function(partial(_are_close, similarity=similarity), "boolean")
+    tiles, core = cut_into_tiles(
+        seats,
+        "cluster",
+        "set_key",
+        F.least(weight, F.lit(1)),
+        partial(_majority_set, similarity=similarity),
+        is_close("text", "centre") & (F.size("earlier") == 0),
+        steps,
+        F.expr("min(set_key) FILTER (WHERE is_core) AS linked_to"),
+        F.expr("sum(copies) FILTER (WHERE is_core) AS core_copies"),
+    )
+    links = map_groups(
+        tiles,
         ["cluster", "low", "high"],
         ["set_key"],
         partial(_verify_tiles, similarity=similarity),
         "set_key binary, linked_to binary, links bigint",
     )
+    if core is None:
+        return links
+    return links.union(core.selectExpr("set_key", "linked_to", "core_copies - copies"))
+
+
+def _majority_set(rows: pa.RecordBatch, similarity: Similarity) -> bytes:
+    sets = [distinct(hashes) for hashes, _ in similarity.shingles(rows["text"])]
+    hashes, counts = np.unique(np.concatenate(sets), return_counts=True)
+    return hashes[2 * counts > len(sets)].tobytes()
+
+
+def _are_close(texts: pa.Array, centres: pa.Array, similarity: Similarity) -> list[bool]:
+    ratio, verdicts = (1 + similarity.ratio) / 2, []
+    for (hashes, _), centre in zip(similarity.shingles(texts), centres.to_pylist()):
+        both = np.concatenate([distinct(hashes), np.frombuffer(centre or b"", np.uint64)])
+        verdicts.append(is_enough(len(both) - len(distinct(both)), len(both), ratio))
+    return verdicts
 
 
 def _verify_tiles(

@@ -16,11 +16,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.llm.batches import Columns, map_batches, map_groups, owners_of
+from tidemill.llm.batches import Columns, batch_function, map_batches, map_groups, owners_of
 from tidemill.llm.steps import Steps
+from tidemill.llm.tiling import cut_into_tiles
 from tidemill.llm.words import distinct, shingles, split_words
 
 _SIGNATURE = (
@@ -78,33 +79,32 @@ def candidate_clusters(
 
     Within the posting list of each prefix shingle, pairs of groups are filtered by size, position
     and histogram. The pairs that pass are not listed, as they may be quadratically many; the
-    groups that they connect are labelled with the least of them.
+    groups that they connect are labelled with the least of them. In a long list, the groups whose
+    histogram is like the list's median are put in one cluster without any comparison.
     """
     postings = groups.select("group", F.posexplode("prefix").alias("position", "shingle"))
     lists = postings.groupBy("shingle").count().where("count > 1")
     traits = groups.select("group", "size", "histogram")
     shared = steps.join_back(postings, lists, "shingle").join(traits, "group")
-    return map_groups(
-        in_tiles(shared, "group", F.col("count") / block_rows).drop("count", "block"),
+    is_alike = batch_function(partial(_are_alike, ratio=similarity.ratio), "boolean")
+    tiles, core = cut_into_tiles(
+        shared,
+        "shingle",
+        "group",
+        F.lit(1 / block_rows),
+        _median_histogram,
+        is_alike("size", "histogram", "centre"),
+        steps,
+        F.min(F.when(F.col("is_core"), F.col("group"))).alias("cluster"),
+    )
+    clusters = map_groups(
+        tiles.drop("block"),
         ["shingle", "low", "high"],
         ["size"],
         partial(_filter_pairs, ratio=similarity.ratio),
         "cluster bigint, group bigint",
     )
-
-
-def in_tiles(rows: DataFrame, member: str, blocks: Column) -> DataFrame:
-    """Deal a list into ``blocks``, and copy each ``block`` to the tiles in which it meets one.
-
-    A tile is named by its blocks ``low`` and ``high``. A short list is one block and one tile.
-    """
-    blocks = F.greatest(F.ceil(blocks), F.lit(1))
-    return (
-        rows.withColumn("block", F.pmod(F.xxhash64(member), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("other")
-    )
+    return clusters if core is None else clusters.union(core.select("cluster", "group"))
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -160,13 +160,33 @@ def _signature(
     return xxhash.xxh3_128_digest(members.tobytes()), len(members), prefix, histogram.tobytes()
 
 
+def _histograms(column: pa.Array) -> np.ndarray:
+    """One row of counts for each histogram, all 0 for a null."""
+    data = b"".join(column.fill_null(bytes(_HISTOGRAM_BINS)).to_pylist())
+    return np.frombuffer(data, np.uint8).reshape(-1, _HISTOGRAM_BINS)
+
+
+def _unshared(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many shingles at least lie in only one of two sets with these histograms."""
+    # Counts wrap around at 256, and the shorter way between two is a lower bound.
+    return np.minimum(left - right, right - left).sum(axis=1, dtype=np.int64)
+
+
+def _median_histogram(postings: pa.RecordBatch) -> bytes:
+    return np.median(_histograms(postings["histogram"]), axis=0).astype(np.uint8).tobytes()
+
+
+def _are_alike(sizes: pa.Array, own: pa.Array, centres: pa.Array, ratio: Fraction) -> np.ndarray:
+    both = 2 * sizes.to_numpy()
+    unshared = _unshared(_histograms(pc.coalesce(own, centres)), _histograms(centres))
+    return is_enough((both - unshared) // 2, both, ratio)
+
+
 def _filter_pairs(rows: pa.RecordBatch, bounds: np.ndarray, ratio: Fraction) -> Iterator[Columns]:
     """Compare each posting with the next, the next but one and so on, in all tiles at once."""
     groups, sizes, positions = (rows[name].to_numpy() for name in ("group", "size", "position"))
     known = rows["histogram"].is_valid().to_numpy(zero_copy_only=False)
-    histograms = b"".join(rows["histogram"].fill_null(bytes(_HISTOGRAM_BINS)).to_pylist())
-    histograms = np.frombuffer(histograms, np.uint8).reshape(-1, _HISTOGRAM_BINS)
-    rest = sizes - positions
+    histograms, rest = _histograms(rows["histogram"]), sizes - positions
 
     # Sizes rise within a tile, so the partners that are not too large end at some row.
     tiles = owners_of(np.diff(bounds)) << 40
@@ -178,9 +198,7 @@ def _filter_pairs(rows: pa.RecordBatch, bounds: np.ndarray, ratio: Fraction) ->
         # If this is the first shingle that two sets share, only it and the later ones can match.
         x = x[is_enough(np.minimum(rest[x], rest[x + step]), sizes[x] + sizes[x + step], ratio)]
         y, both = x + step, sizes[x] + sizes[x + step]
-        # Counts wrap around at 256, and the shorter way between two is a lower bound.
-        gaps = histograms[x] - histograms[y]
-        unshared = np.minimum(gaps, -gaps).sum(axis=1, dtype=np.int64) * (known[x] & known[y])
+        unshared = _unshared(histograms[x], histograms[y]) * (known[x] & known[y])
         passed = is_enough((both - unshared) // 2, both, ratio)
         roots, step = unite(roots, x[passed], y[passed]), step + 1
 
