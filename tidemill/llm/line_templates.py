@@ -74,7 +74,7 @@ def drop_recurring_lines(
     with Steps() as steps:
         lines = _parse(docs, tree, id_column, text_column, steps)
         findings = keep(
-            lines.join(_recurring(lines, tree), "template")
+            steps.join_back(lines, _recurring(lines, tree), "template")
             .groupBy("digest")
             .agg(F.collect_list(F.struct("first_id", "numbers")).alias("templates"))
         )
@@ -123,9 +123,9 @@ def _parse(
         .count()
         .where(F.col("count") >= tree.min_documents)
     )
+    placed = originals.select("digest", "id", F.posexplode("leaves").alias("number", "leaf"))
     wanted = steps.store(
-        originals.select("digest", "id", F.posexplode("leaves").alias("number", "leaf"))
-        .join(busy, "leaf", "left_semi")
+        steps.join_back(placed.where(F.isnotnull("leaf")), busy, "leaf", "left_semi")
         .groupBy(F.struct("digest", "id").alias("document"))
         .agg(F.collect_list(F.struct("number", "leaf")).alias("wanted"))
     )
@@ -135,13 +135,13 @@ def _parse(
 
     shaped = steps.store(
         texts.select(F.struct("digest", "id").alias("document"), "text")
-        .join(wanted, "document")
+        .join(wanted.hint("merge"), "document")
         .select("document.*", F.inline(bind(F.split("text", "\n"), pick)))
         .groupBy("digest", "id", "leaf", "shape")
         .agg(F.collect_set("number").alias("numbers"))
         .withColumn("shape_key", F.xxhash64("leaf", "shape"))
     )
-    supported = shaped.join(steps.store(_supports(shaped, tree)), "shape_key", "left")
+    supported = steps.join_back(shaped, _supports(shaped, tree, steps), "shape_key", "left")
     lines = steps.store(supported.select("digest", "id", "numbers", _template(tree)))
     return lines.where(F.isnotnull("template"))
 
@@ -174,7 +174,7 @@ def _shape(line: Column) -> Column:
     return _with_tokens(line, lambda t: bind(_masked(t), lambda masked: choose(t, masked)))
 
 
-def _supports(shaped: DataFrame, tree: TemplateTree) -> DataFrame:
+def _supports(shaped: DataFrame, tree: TemplateTree, steps: Steps) -> DataFrame:
     """For each shape, the positions whose token enough lines of the leaf share, and how many do."""
     cells = (
         shaped.groupBy("leaf", "shape_key", "shape")
@@ -189,7 +189,7 @@ def _supports(shaped: DataFrame, tree: TemplateTree) -> DataFrame:
         .where(F.col("support") >= tree.min_documents)
     )
     return (
-        cells.join(common, "cell")
+        steps.join_back(cells, common, "cell")
         .groupBy("shape_key")
         .agg(F.sort_array(F.collect_list(F.struct("support", "pos")), False).alias("supports"))
     )
