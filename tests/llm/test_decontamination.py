@@ -51,6 +51,16 @@ def test_hits_are_exact_with_or_without_a_broadcast(spark, configure, max_broadc
     assert rows_of(found, "doc_id", "n_words", "hit_words", "items") == expected
 
 
+def test_every_character_either_separates_words_or_belongs_to_one(spark):
+    chars = [*map(chr, range(256)), "\u2028", "\u212a", "\u3000", "\U0001f600"]
+    items = [(1, "left right"), (2, "leftkright")]
+    rows = [(number, f"{char}Left{char}RIGHT{char}") for number, char in enumerate(chars)]
+    rows += [(-number, f"Left{char}RIGHT") for number, char in enumerate(chars, 1)]
+    found = find_contamination(documents(spark, rows), benchmark(spark, items))
+    expected = in_order(brute_force(*row, items) for row in rows)
+    assert rows_of(found, "doc_id", "n_words", "hit_words", "items") == expected
+
+
 def test_documents_or_only_their_spans_are_removed(spark):
     items = benchmark(spark, [(1, "what is two plus two")])
     clean = [(2, "Two plus one."), (3, None)]

@@ -4,6 +4,7 @@ The hashes of the benchmark's word n-grams are broadcast, and every window of ev
 them within the scan. Only the hits go on, to be compared word for word.
 """
 
+import re
 import string
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from tidemill.plans.reuse import broadcast_if_small
 
 # All of ASCII but its letters and digits. Any other character belongs to a word.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+_SEPARATOR_CHARS = "".join(re.findall(f"[{_SEPARATORS}]", bytes(range(128)).decode()))
 _WORD = f"[^{_SEPARATORS}]+"
 
 
@@ -33,9 +35,8 @@ def find_contamination(
     benchmark too large to broadcast is joined by shuffle, with the same result.
     """
     hits = _hits(docs, benchmark, n, text_column)
-    n_words = F.coalesce(F.regexp_count(text_column, F.lit(_WORD)), F.lit(0)).cast("bigint")
     return attach(
-        docs.withColumn("n_words", n_words),
+        docs.withColumn("n_words", F.size(_normal_words(text_column)).cast("bigint")),
         text_digest(text_column),
         hits,
         lambda found: {name: F.coalesce(found[name], F.array()) for name in ("hit_words", "items")},
@@ -99,8 +100,12 @@ def _hits(docs: DataFrame, benchmark: DataFrame, n: int, text_column: str) -> Da
 
 
 def _normal_words(text: str) -> Column:
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(F.coalesce(lowered, F.lit("")), F.lit(_WORD), 0)
+    """The lower-cased words. Splitting at one character is far cheaper than matching each word."""
+    spaces = " " * len(_SEPARATOR_CHARS)
+    spaced = F.translate(
+        text, string.ascii_uppercase + _SEPARATOR_CHARS, string.ascii_lowercase + spaces
+    )
+    return F.array_remove(F.split(F.coalesce(spaced, F.lit("")), " "), "")
 
 
 def _windows(rows: DataFrame, widths: Column) -> DataFrame:
