@@ -6,9 +6,13 @@ whatever their names. A null text passes through like an empty one, repeated row
 one with the near duplicates, and an empty table gives an empty result.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemill.folders import Folder
 from tidemill.llm.decontamination import drop_contaminated
 from tidemill.llm.jaccard import drop_near_duplicates
 from tidemill.llm.line_templates import drop_recurring_lines
@@ -16,6 +20,8 @@ from tidemill.llm.packing import list_pieces, pack_documents
 from tidemill.llm.steps import Steps, keep, unused_name
 from tidemill.llm.tables import read_corpus_table, training_labels
 from tidemill.llm.toxicity import TOXIC_FROM, fit_toxicity_model
+from tidemill.session import session_builder
+from tidemill.sinks.files import write_new
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,10 +69,42 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
+    """Apply the stages to ``documents``. Each result is written as Parquet and read again.
+
+    A result is removed once the next is written, so the scratch folder holds two at most.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     *filters, (_, last) = STAGES
     with Steps() as steps:
         for _, stage in filters:
-            docs = steps.store(stage(spark, docs, sf_dir))
+            docs = steps.advance(stage(spark, docs, sf_dir))
         return keep(last(spark, docs, sf_dir))
+
+
+def run_into(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """:func:`run`, with each stage's result left in the folder of its name below ``output``.
+
+    Such a folder appears whole or not at all, and a stage that has one is skipped. A run that
+    fails therefore resumes at its first unfinished stage. For other input, give a new ``output``.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    for name, stage in STAGES:
+        result = Folder(spark, output) / name
+        if not result.exists():
+            write_new(stage(spark, docs, data_dir), result.path)
+        docs = spark.read.parquet(result.path)
+    return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="gets one folder per stage")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or session_builder("corpus_pipeline").getOrCreate()
+    run_into(spark, arguments.data_dir, arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -33,6 +33,13 @@ class Steps:
         self._folders.append(new_scratch_folder(rows.sparkSession, "step"))
         return _write(rows, self._folders[-1])
 
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """:meth:`store` ``rows`` and remove all earlier steps, which must not be read again."""
+        stored = self.store(rows)
+        while len(self._folders) > 1:
+            self._folders.pop(0).remove()
+        return stored
+
     def join_back(
         self, rows: DataFrame, summary: DataFrame, key: str, how: str = "inner"
     ) -> DataFrame:
