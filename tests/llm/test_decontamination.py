@@ -7,11 +7,13 @@ import pytest
 
 from tests.llm.corpora import documents, prose, table
 from tests.support import in_order, rows_of
+from tidemill.llm import decontamination
 from tidemill.llm.decontamination import (
     cut_contaminated_spans,
     drop_contaminated,
     find_contamination,
 )
+from tidemill.llm.steps import keep
 from tidemill.session import MAX_BROADCAST_BYTES
 
 
@@ -74,3 +76,11 @@ def test_either_table_may_be_empty(spark):
     found = find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, []))
     assert rows_of(found, "n_words", "hit_words", "items") == [(2, [], [])]
     assert rows_of(find_contamination(documents(spark, []), benchmark(spark, [(1, "a")]))) == []
+
+
+def test_the_scan_stays_in_the_jvm_and_spells_out_only_the_hits(spark, monkeypatch, capsys):
+    monkeypatch.setattr(decontamination, "keep", lambda rows: rows.explain() or keep(rows))
+    find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, [(1, "a")])).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "Python" not in plan
+    assert not re.search(r"Filter .*slice\(", plan)

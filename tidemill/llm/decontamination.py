@@ -112,9 +112,11 @@ def _windows(rows: DataFrame, widths: Column) -> DataFrame:
     """In place of ``words``, one row for each of their runs that has one of the ``widths``."""
     last = F.size("words") - F.col("width")
     run = F.slice("words", F.col("start") + 1, F.col("width"))
+    # A join key that could be null would be spelled out for every window, just to test for that.
+    window = F.concat_ws(" ", run)
     return (
         rows.withColumn("width", F.explode(widths))
         .withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-        .withColumns({"hash": F.xxhash64(run), "window": F.array_join(run, " ")})
+        .withColumns({"hash": F.xxhash64(run), "window": window})
         .drop("words")
     )
