@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from functools import cache
 
 import pytest
 
@@ -44,10 +45,14 @@ def brute_force(rows, tree):
         for line in (text or "").split("\n"):
             holders[template(line)].append((doc_id, text))
 
+    @cache
+    def first_id_and_texts(shared):
+        ids, texts = zip(*holders[shared])
+        return min((other for other in ids if other is not None), default=None), len(set(texts))
+
     def stays(doc_id, line):
-        ids, texts = zip(*holders[template(line)])
-        first = min((other for other in ids if other is not None), default=None)
-        return template(line) is None or len(set(texts)) < tree.min_documents or doc_id == first
+        first, n_texts = first_id_and_texts(own := template(line))
+        return own is None or n_texts < tree.min_documents or doc_id == first
 
     return in_order(
         (doc_id, text and "\n".join(line for line in text.split("\n") if stays(doc_id, line)))
