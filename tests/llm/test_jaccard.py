@@ -4,12 +4,16 @@ import random
 import re
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, prose
 from tests.support import in_order, rows_of, run_ahead
-from tidemill.llm import jaccard, prefix_filter
+from tidemill.llm import jaccard, prefix_filter, tiling
 from tidemill.llm.batches import map_groups
+from tidemill.llm.bitmaps import bitmap_of, differences
 from tidemill.llm.components import component_roots
 from tidemill.llm.jaccard import drop_near_duplicates, link_near_duplicates
 from tidemill.llm.prefix_filter import Similarity
@@ -92,6 +96,57 @@ def test_a_tight_family_is_linked_without_comparing_its_pairs(spark, monkeypatch
     assert sum(compared) < 2_000
 
 
+def test_long_texts_that_only_share_a_passage_are_not_copied_into_tiles(spark, monkeypatch):
+    moved = {"histogram": 0, "text": 0}
+
+    def counting(tiles, *arguments):
+        for column in moved.keys() & tiles.columns:
+            moved[column] += tiles.count()
+        return map_groups(tiles, *arguments)
+
+    for module in (prefix_filter, jaccard):
+        monkeypatch.setattr(module, "map_groups", counting)
+    rng, passage = random.Random(0), " ".join(f"quotation{number}" for number in range(50))
+    rows = [(number, f"{prose(rng, 4_000)} {passage}") for number in range(40)]
+    rows.append((40, rows[0][1] + " more"))
+    # With one counter the passage does not stand out, as in a corpus that fills the sketch.
+    found = link_near_duplicates(documents(spark, rows), block_sets=32, sketch_bits=0)
+    assert rows_of(found) == brute_force(rows, 5, 0.8)
+    assert moved["text"] == 2
+    assert moved["histogram"] < 2 * len(rows)
+
+
+def test_the_join_is_exact_in_several_slices_and_passes(spark, monkeypatch):
+    for module in (prefix_filter, tiling):
+        monkeypatch.setattr(module, "count_passes", lambda n_blocks, room: 2)
+    found = link_near_duplicates(documents(spark, corpus()), block_sets=3, sketch_bits=0)
+    assert rows_of(found) == brute_force(corpus(), 5, 0.8)
+
+
+def test_the_tiles_of_a_long_list_are_spread_whole_over_passes(spark):
+    rows = spark.range(400).selectExpr("0L AS list", "id")
+    with Steps() as steps:
+        passes, _ = tiling.cut_into_tiles(
+            rows, "list", "id", F.lit(1 / 16), lambda block: b"", F.lit(False), steps
+        )
+        sizes = [rows_of(tiles.groupBy("low", "high").count(), "count") for tiles in passes]
+    copies = [sum(size for (size,) in of_pass) for of_pass in sizes]
+    assert sum(map(len, sizes)) == 25 * 26 // 2
+    assert sum(copies) == 25 * 400
+    assert max(copies) < sum(copies) / 3
+
+
+def test_bitmaps_of_any_widths_never_overstate_a_difference():
+    hashes = np.random.default_rng(0).integers(2**64, size=9_000, dtype=np.uint64)
+    sets = [hashes[start:][:size] for start in (0, 3, 4_000) for size in (0, 9, 160, 170, 4_000)]
+    bitmaps = pa.array([bitmap_of(members, len(members) // 5) for members in sets])
+    left, right = np.triu_indices(len(sets))
+    true = np.array([len(np.setxor1d(sets[x], sets[y])) for x, y in zip(left, right)])
+    found = differences(bitmaps)(left, right)
+    assert (found <= true).all()
+    assert ((found == 0) == (true == 0)).all()
+
+
 def test_one_unchanged_row_of_each_component_stays(spark):
     text = prose(random.Random(0), 100)
     staying = [(1, text + " more"), (4, None), (5, ""), (6, "alone"), (None, "no id")]

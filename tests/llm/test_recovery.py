@@ -113,3 +113,15 @@ def test_advancing_removes_the_earlier_steps_and_nothing_else(spark):
             assert len(set(scratch.iterdir()) - others) == 1
         assert rows_of(rows) == [(3,), (4,), (5,)]
     assert set(scratch.iterdir()) == others
+
+
+def test_discarding_removes_that_step_and_nothing_else(spark):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    others = set(scratch.iterdir())
+    with steps.Steps() as chain:
+        staying = chain.store(spark.range(2))
+        before = set(scratch.iterdir())
+        chain.discard(chain.store(spark.range(3)))
+        assert set(scratch.iterdir()) == before
+        assert rows_of(staying) == [(0,), (1,)]
+    assert set(scratch.iterdir()) == others

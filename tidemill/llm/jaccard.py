@@ -4,9 +4,10 @@
    one *group*. Only groups are indexed.
 2. Pairs of groups are filtered (:mod:`tidemill.llm.prefix_filter`), which leaves small,
    overlapping *clusters* of groups that may be similar.
-3. The groups of a cluster are expanded into their sets, and those are verified, in tiles of bounded
-   size (:mod:`tidemill.llm.tiling`). A tile reports a spanning forest and each set's number of
-   links, so no step writes out the pairs of a family of near copies.
+3. The groups of a cluster are expanded into their sets, and bitmaps split off those that cannot be
+   similar. The rest are verified, in tiles of bounded size (:mod:`tidemill.llm.tiling`). A tile
+   reports a spanning forest and each set's number of links, so no step writes out the pairs of a
+   family of near copies.
 4. The forests are joined into components.
 """
 
@@ -23,12 +24,20 @@ from pyspark.sql import functions as F
 from tidemill.llm.batches import Columns, batch_function, map_groups, owners_of
 from tidemill.llm.columns import text_digest, whole_text
 from tidemill.llm.components import component_roots
-from tidemill.llm.prefix_filter import Similarity, candidate_clusters, is_enough, sign_texts, unite
+from tidemill.llm.prefix_filter import (
+    Similarity,
+    candidate_clusters,
+    is_enough,
+    sign_texts,
+    split_clusters,
+    unite,
+)
 from tidemill.llm.steps import Steps, keep, unused_name
 from tidemill.llm.tiling import cut_into_tiles
 from tidemill.llm.words import distinct
 
 _POSTINGS_PER_SET = 8
+_BITMAPS_PER_SET = 8
 _SHINGLES_PER_SET = 512
 _COLUMNS_AT_ONCE = 2048
 
@@ -115,13 +124,16 @@ def _link(
     group = F.xxhash64("size", "prefix").alias("group")
     signed = steps.store(
         sign_texts(texts, similarity, sketch_bits).select(
-            document, "set_key", group, "size", "prefix", "histogram"
+            document, "set_key", group, "size", "prefix", "histogram", "bitmap"
         )
     )
+    documents = steps.store(signed.select("document", "set_key", "size"))
     worded = signed.where("size > 0")
     sets = steps.store(
         worded.groupBy("set_key", "group", "size").agg(
-            F.min("document").alias("document"), F.count("*").alias("copies")
+            F.min("document").alias("document"),
+            F.count("*").alias("copies"),
+            F.first("bitmap").alias("bitmap"),
         )
     )
     one_histogram = F.when(F.min("histogram") == F.max("histogram"), F.min("histogram"))
@@ -132,12 +144,19 @@ def _link(
             (F.min("set_key") != F.max("set_key")).alias("is_mixed"),
         )
     )
+    steps.discard(signed)
     within_groups = groups.where("is_mixed").select(F.col("group").alias("cluster"), "group")
     across_groups = candidate_clusters(groups, similarity, _POSTINGS_PER_SET * block_sets, steps)
-    clusters = steps.store(across_groups.union(within_groups).distinct())
-    members = steps.store(_merge_overlapping(clusters, steps).join(sets, "group").drop("group"))
+    candidates = steps.store(across_groups.union(within_groups).distinct())
+    steps.discard(groups)
+    with Steps() as scratch:
+        weight = _share_of_block(_BITMAPS_PER_SET * block_sets)
+        clusters = scratch.store(split_clusters(candidates, sets, similarity, weight, scratch))
+        merged = _merge_overlapping(clusters, scratch)
+        members = steps.store(merged.join(sets.drop("group", "bitmap"), "set_key"))
     contents = texts.drop("id").dropDuplicates(["digest"])
-    verified = steps.store(_verify(members, contents, similarity, block_sets, steps))
+    with Steps() as scratch:
+        verified = steps.store(_verify(members, contents, similarity, block_sets, scratch))
 
     roots = component_roots(verified.select("set_key", "linked_to"), steps)
     links = verified.groupBy("set_key").agg(F.sum("links").alias("links"))
@@ -154,7 +173,7 @@ def _link(
     )
     firsts = placed.groupBy("root").agg(F.min("document").alias("first"))
     named = steps.join_back(placed.drop("document"), firsts, "root")
-    return signed.join(named.hint("merge"), "set_key", "left").select(
+    return documents.join(named.hint("merge"), "set_key", "left").select(
         "document",
         "size",
         F.coalesce("first", "document").alias("first"),
@@ -162,17 +181,22 @@ def _link(
     )
 
 
+def _share_of_block(block_sets: int) -> Column:
+    """How much of a block a set takes: more if it is long, but never more than all."""
+    return F.least(F.greatest(F.col("size") / _SHINGLES_PER_SET, F.lit(1)) / block_sets, F.lit(1))
+
+
 def _merge_overlapping(clusters: DataFrame, steps: Steps) -> DataFrame:
-    """Each ``group`` with its sorted ``clusters``, once each has joined the least one it touches.
+    """Each ``set_key`` with its sorted ``clusters``, once each has joined the least one it touches.
 
     A family of near copies is found under many shingles, with slightly different members. One such
     step makes it one cluster, without chaining unrelated clusters together as a closure would.
     """
-    of_group = clusters.groupBy("group").agg(F.min("cluster").alias("least"))
-    merged = clusters.join(of_group, "group").groupBy("cluster").agg(F.min("least").alias("into"))
+    of_set = clusters.groupBy("set_key").agg(F.min("cluster").alias("least"))
+    merged = clusters.join(of_set, "set_key").groupBy("cluster").agg(F.min("least").alias("into"))
     return (
         steps.join_back(clusters, merged, "cluster")
-        .groupBy("group")
+        .groupBy("set_key")
         .agg(F.sort_array(F.collect_set("into")).alias("clusters"))
     )
 
@@ -192,25 +216,22 @@ def _verify(
         .withColumn("earlier", F.slice("clusters", 1, F.col("rank")))
         .select("cluster", "set_key", "size", "copies", "earlier", "text")
     )
-    weight = F.greatest(F.col("size") / _SHINGLES_PER_SET, F.lit(1)) / block_sets
     is_close = batch_function(partial(_are_close, similarity=similarity), "boolean")
-    tiles, core = cut_into_tiles(
+    passes, core = cut_into_tiles(
         seats,
         "cluster",
         "set_key",
-        F.least(weight, F.lit(1)),
+        _share_of_block(block_sets),
         partial(_majority_set, similarity=similarity),
         is_close("text", "centre") & (F.size("earlier") == 0),
         steps,
         F.expr("min(set_key) FILTER (WHERE is_core) AS linked_to"),
         F.expr("sum(copies) FILTER (WHERE is_core) AS core_copies"),
     )
-    links = map_groups(
-        tiles,
-        ["cluster", "low", "high"],
-        ["set_key"],
-        partial(_verify_tiles, similarity=similarity),
-        "set_key binary, linked_to binary, links bigint",
+    tile, compare = ["cluster", "low", "high"], partial(_verify_tiles, similarity=similarity)
+    schema = "set_key binary, linked_to binary, links bigint"
+    links = steps.store_each(
+        map_groups(tiles, tile, ["set_key"], compare, schema) for tiles in passes
     )
     if core is None:
         return links

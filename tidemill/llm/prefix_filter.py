@@ -4,9 +4,13 @@ With all shingles in one order, two sets that reach the threshold share a shingl
 few of each, their *prefixes*. Any order gives the right result; one with the rare shingles first
 gives few candidates. Here shingles that stand out in a sketch of the whole corpus come last, and
 of the others the longest come first, since long phrases seldom recur by chance.
+
+A posting carries only a histogram of fixed size, which cannot tell long texts apart: any two that
+quote the same passage would pass. What passes is therefore filtered once more, by bitmaps that grow
+with the sets (:mod:`tidemill.llm.bitmaps`), before any text is moved.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -16,19 +20,25 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.llm.batches import Columns, batch_function, map_batches, map_groups, owners_of
+from tidemill.llm.bitmaps import bitmap_of, differences, majority_bitmap
 from tidemill.llm.steps import Steps
-from tidemill.llm.tiling import cut_into_tiles
+from tidemill.llm.tiling import count_passes, cut_into_tiles, map_slices
 from tidemill.llm.words import distinct, shingles, split_words
 
 _SIGNATURE = (
-    "id bigint, digest binary, set_key binary, size bigint, prefix array<bigint>, histogram binary"
+    "id bigint, digest binary, set_key binary, size bigint, prefix array<bigint>, "
+    "histogram binary, bitmap binary"
 )
 _HISTOGRAM_BINS = 64
 _COUNTERS_PER_ROW = 2**13
+# With its histogram, a posting takes about this many times the room.
+_POSTING_GROWTH = 6
+# So many copies of a bitmap fit in the room of its set's prefix.
+_BITMAPS_PER_PREFIX = 4
 
 
 @dataclass(frozen=True)
@@ -58,7 +68,7 @@ def is_enough(overlap: np.ndarray, both_sizes: np.ndarray, ratio: Fraction) -> n
 
 
 def sign_texts(texts: DataFrame, similarity: Similarity, sketch_bits: int) -> DataFrame:
-    """In place of each ``text``: a key, the size, the prefix and a histogram of its set."""
+    """In place of each ``text``: a key, the size, the prefix, a histogram and a bitmap."""
     commonness = _commonness(texts, similarity, sketch_bits)
     shared = texts.sparkSession.sparkContext.broadcast(commonness)
 
@@ -81,14 +91,64 @@ def candidate_clusters(
     and histogram. The pairs that pass are not listed, as they may be quadratically many; the
     groups that they connect are labelled with the least of them. In a long list, the groups whose
     histogram is like the list's median are put in one cluster without any comparison.
+
+    The larger the corpus, the more of its postings are shared. The lists are therefore taken in as
+    many slices as keep them, with their histograms, within the room of the bare postings.
     """
     postings = groups.select("group", F.posexplode("prefix").alias("position", "shingle"))
-    lists = postings.groupBy("shingle").count().where("count > 1")
     traits = groups.select("group", "size", "histogram")
-    shared = steps.join_back(postings, lists, "shingle").join(traits, "group")
-    is_alike = batch_function(partial(_are_alike, ratio=similarity.ratio), "boolean")
-    tiles, core = cut_into_tiles(
-        shared,
+    with Steps() as index:
+        shared = index.store(index.join_back(postings, _telling_shingles(postings), "shingle"))
+        n_postings = groups.agg(F.sum(F.size("prefix"))).first()[0] or 0
+        room = n_postings / _POSTING_GROWTH
+        n_slices = count_passes(shared.count() / block_rows, room / block_rows)
+        work = partial(_filter_lists, ratio=similarity.ratio, block_rows=block_rows)
+        return map_slices(shared.join(traits, "group"), "shingle", n_slices, work, steps)
+
+
+def split_clusters(
+    clusters: DataFrame, sets: DataFrame, similarity: Similarity, weight: Column, steps: Steps
+) -> DataFrame:
+    """Rows of ``cluster`` and ``set_key``: the parts of the ``clusters`` that bitmaps connect.
+
+    ``sets`` has each set's ``group``, ``size`` and ``bitmap``, which takes the share ``weight`` of
+    a block. A set that the bitmaps tell from all others is left out.
+    """
+    traits = sets.select("group", "set_key", "size", "bitmap")
+    seats = clusters.join(traits.hint("merge"), "group")
+    seated, held = (rows.agg(F.sum(weight)).first()[0] or 0 for rows in (seats, sets))
+    n_slices = count_passes(seated, _BITMAPS_PER_PREFIX * held)
+    work = partial(_split_by_bitmaps, ratio=similarity.ratio, weight=weight)
+    return map_slices(seats, "cluster", n_slices, work, steps).distinct()
+
+
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``roots``, the least index of each element's class, after joining the given pairs."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(further := roots[roots], roots):
+            roots = further
+    return roots
+
+
+def _telling_shingles(postings: DataFrame) -> DataFrame:
+    """The least ``shingle`` of each distinct list of several groups.
+
+    The shingles of a shared passage all have the same list. The first shingle that two groups share
+    is the least one with its list, and no pair needs to be found under any other.
+    """
+    lists = postings.groupBy("shingle").agg(
+        F.count("*").alias("length"), F.min("group").alias("least"), F.bit_xor("group").alias("xor")
+    )
+    alike = lists.where("length > 1").groupBy("length", "least", "xor")
+    return alike.agg(F.min("shingle").alias("shingle")).select("shingle")
+
+
+def _filter_lists(postings: DataFrame, steps: Steps, ratio: Fraction, block_rows: int) -> DataFrame:
+    is_alike = batch_function(partial(_are_alike, ratio=ratio), "boolean")
+    passes, core = cut_into_tiles(
+        postings,
         "shingle",
         "group",
         F.lit(1 / block_rows),
@@ -97,24 +157,31 @@ def candidate_clusters(
         steps,
         F.min(F.when(F.col("is_core"), F.col("group"))).alias("cluster"),
     )
-    clusters = map_groups(
-        tiles.drop("block"),
-        ["shingle", "low", "high"],
-        ["size"],
-        partial(_filter_pairs, ratio=similarity.ratio),
-        "cluster bigint, group bigint",
+    tile, compare = ["shingle", "low", "high"], partial(_filter_pairs, ratio=ratio)
+    schema = "cluster bigint, group bigint"
+    clusters = steps.store_each(
+        map_groups(tiles.drop("block"), tile, ["size"], compare, schema).distinct()
+        for tiles in passes
     )
     return clusters if core is None else clusters.union(core.select("cluster", "group"))
 
 
-def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """``roots``, the least index of each element's class, after joining the given pairs."""
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(further := roots[roots], roots):
-            roots = further
-    return roots
+def _split_by_bitmaps(seats: DataFrame, steps: Steps, ratio: Fraction, weight: Column) -> DataFrame:
+    is_near = batch_function(partial(_are_near, ratio=ratio), "boolean")
+    passes, core = cut_into_tiles(
+        seats,
+        "cluster",
+        "set_key",
+        weight,
+        lambda block: majority_bitmap(block["bitmap"]),
+        is_near("size", "bitmap", "centre"),
+        steps,
+        F.min(F.when(F.col("is_core"), F.col("group"))).alias("part"),
+    )
+    tile, compare = ["cluster", "low", "high"], partial(_filter_sets, ratio=ratio)
+    schema = "cluster bigint, set_key binary"
+    parts = steps.store_each(map_groups(tiles, tile, ["size"], compare, schema) for tiles in passes)
+    return parts if core is None else parts.union(core.select("part", "set_key"))
 
 
 def _commonness(texts: DataFrame, similarity: Similarity, bits: int) -> np.ndarray:
@@ -140,8 +207,10 @@ def _commonness(texts: DataFrame, similarity: Similarity, bits: int) -> np.ndarr
     schema = "start int, counters binary"
     of_tasks = map_batches(texts.select("text"), count, schema)
     counters = np.zeros(n_counters, int)
-    for start, some in map_batches(of_tasks.repartition("start"), add_up, schema).collect():
-        counters[start : start + _COUNTERS_PER_ROW] = np.frombuffer(some, int)
+    with Steps() as steps:
+        totals = steps.store(map_batches(of_tasks.repartition("start"), add_up, schema))
+        for start, some in totals.collect():
+            counters[start : start + _COUNTERS_PER_ROW] = np.frombuffer(some, int)
     low, usual, high = np.percentile(counters, [16, 50, 84])
     excess = (counters - usual) / (2 * (high - low) + 4)
     return np.log2(2 * excess.clip(min=0.5)).clip(max=15).astype(np.uint8)
@@ -149,7 +218,7 @@ def _commonness(texts: DataFrame, similarity: Similarity, bits: int) -> np.ndarr
 
 def _signature(
     hashes: np.ndarray, sizes: np.ndarray, commonness: np.ndarray, ratio: Fraction
-) -> tuple[bytes, int, np.ndarray, bytes]:
+) -> tuple[bytes, int, np.ndarray, bytes, bytes]:
     members = distinct(hashes)
     # A shingle's rank has 4 bits for its commonness, 6 for its shortness and 53 of its hash.
     ranks = commonness[hashes.view(np.int64) & len(commonness) - 1].astype(np.int64) << 6
@@ -157,7 +226,8 @@ def _signature(
     prefix = distinct(ranks)[: len(members) - ceil(len(members) * ratio) + 1]
     bins = (members % np.uint64(_HISTOGRAM_BINS)).view(np.int64)
     histogram = np.bincount(bins, minlength=_HISTOGRAM_BINS).astype(np.uint8)
-    return xxhash.xxh3_128_digest(members.tobytes()), len(members), prefix, histogram.tobytes()
+    key = xxhash.xxh3_128_digest(members.tobytes())
+    return key, len(members), prefix, histogram.tobytes(), bitmap_of(members, len(prefix))
 
 
 def _histograms(column: pa.Array) -> np.ndarray:
@@ -182,27 +252,64 @@ def _are_alike(sizes: pa.Array, own: pa.Array, centres: pa.Array, ratio: Fractio
     return is_enough((both - unshared) // 2, both, ratio)
 
 
+def _are_near(sizes: pa.Array, own: pa.Array, centres: pa.Array, ratio: Fraction) -> np.ndarray:
+    both, rows, centres = 2 * sizes.to_numpy(), np.arange(len(own)), pc.coalesce(centres, own)
+    unshared = differences(pa.concat_arrays([own, centres]))(rows, rows + len(own))
+    # Folded to a much lesser width, any set would seem near.
+    telling = pc.binary_length(own).to_numpy() <= 2 * pc.binary_length(centres).to_numpy()
+    return telling & is_enough((both - unshared) // 2, both, ratio)
+
+
 def _filter_pairs(rows: pa.RecordBatch, bounds: np.ndarray, ratio: Fraction) -> Iterator[Columns]:
-    """Compare each posting with the next, the next but one and so on, in all tiles at once."""
-    groups, sizes, positions = (rows[name].to_numpy() for name in ("group", "size", "position"))
+    sizes, positions = rows["size"].to_numpy(), rows["position"].to_numpy()
     known = rows["histogram"].is_valid().to_numpy(zero_copy_only=False)
     histograms, rest = _histograms(rows["histogram"]), sizes - positions
 
+    def passing(x: np.ndarray, step: int) -> np.ndarray:
+        # If this is the first shingle that two sets share, only it and the later ones can match.
+        x = x[is_enough(np.minimum(rest[x], rest[x + step]), sizes[x] + sizes[x + step], ratio)]
+        y, both = x + step, sizes[x] + sizes[x + step]
+        unshared = _unshared(histograms[x], histograms[y]) * (known[x] & known[y])
+        return x[is_enough((both - unshared) // 2, both, ratio)]
+
+    labels, paired = _connect(rows, bounds, ratio, passing)
+    yield labels, rows["group"].filter(paired)
+
+
+def _filter_sets(rows: pa.RecordBatch, bounds: np.ndarray, ratio: Fraction) -> Iterator[Columns]:
+    sizes, unshared = rows["size"].to_numpy(), differences(rows["bitmap"])
+
+    def passing(x: np.ndarray, step: int) -> np.ndarray:
+        both = sizes[x] + sizes[x + step]
+        return x[is_enough((both - unshared(x, x + step)) // 2, both, ratio)]
+
+    labels, paired = _connect(rows, bounds, ratio, passing)
+    yield labels, rows["set_key"].filter(paired)
+
+
+def _connect(
+    rows: pa.RecordBatch,
+    bounds: np.ndarray,
+    ratio: Fraction,
+    passing: Callable[[np.ndarray, int], np.ndarray],
+) -> tuple[np.ndarray, np.ndarray]:
+    """Compare each row with the next, the next but one and so on, in all tiles at once.
+
+    ``passing(x, step)`` keeps the rows ``x`` that may be similar to the one ``step`` later.
+    Returns the least group that each paired row is connected to, and which rows are paired.
+    """
+    groups, sizes = rows["group"].to_numpy(), rows["size"].to_numpy()
+
     # Sizes rise within a tile, so the partners that are not too large end at some row.
     tiles = owners_of(np.diff(bounds)) << 40
     largest = sizes * ratio.denominator // ratio.numerator
     ends = np.searchsorted(tiles + sizes, tiles + largest, side="right")
     roots, open_rows, step = np.arange(len(groups)), np.arange(len(groups)), 1
     while len(open_rows := open_rows[open_rows + step < ends[open_rows]]):
-        x = open_rows[roots[open_rows] != roots[open_rows + step]]
-        # If this is the first shingle that two sets share, only it and the later ones can match.
-        x = x[is_enough(np.minimum(rest[x], rest[x + step]), sizes[x] + sizes[x + step], ratio)]
-        y, both = x + step, sizes[x] + sizes[x + step]
-        unshared = _unshared(histograms[x], histograms[y]) * (known[x] & known[y])
-        passed = is_enough((both - unshared) // 2, both, ratio)
-        roots, step = unite(roots, x[passed], y[passed]), step + 1
+        x = passing(open_rows[roots[open_rows] != roots[open_rows + step]], step)
+        roots, step = unite(roots, x, x + step), step + 1
 
     labels = groups.copy()
     np.minimum.at(labels, roots, groups)
     paired = np.bincount(roots)[roots] > 1
-    yield labels[roots[paired]], groups[paired]
+    return labels[roots[paired]], paired

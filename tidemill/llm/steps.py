@@ -1,7 +1,8 @@
 """Intermediate tables of an operator, and attaching what it found to the caller's rows."""
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ class Steps:
 
     def __init__(self) -> None:
         self._folders: list[NewFolder] = []
+        self._folder_of: dict[DataFrame, NewFolder] = {}
 
     def __enter__(self) -> "Steps":
         return self
@@ -30,8 +32,21 @@ class Steps:
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now; the result can be read until the block ends."""
-        self._folders.append(new_scratch_folder(rows.sparkSession, "step"))
-        return _write(rows, self._folders[-1])
+        folder = new_scratch_folder(rows.sparkSession, "step")
+        self._folders.append(folder)
+        stored = _write(rows, folder)
+        self._folder_of[stored] = folder
+        return stored
+
+    def store_each(self, parts: Iterable[DataFrame]) -> DataFrame:
+        """The union of ``parts``, stored in turn so that only one has shuffle files at a time."""
+        return reduce(lambda left, right: left.union(right), map(self.store, parts))
+
+    def discard(self, stored: DataFrame) -> None:
+        """Remove a table that :meth:`store` returned, and which must not be read again."""
+        folder = self._folder_of.pop(stored)
+        self._folders.remove(folder)
+        folder.remove()
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """:meth:`store` ``rows`` and remove all earlier steps, which must not be read again."""

@@ -4,10 +4,15 @@ A list of up to one block is one tile. A longer one is dealt into blocks, and tw
 tile. Long lists mostly come from a family of near copies, so each is first given a centre. The
 members close to it are its *core*, whose pairs need no comparison, and two core blocks never meet.
 A tight family therefore costs work in proportion to its size, not to its pairs.
+
+Other long lists have each block copied into many tiles. These are shuffled in several *passes*, so
+that the copies on disk at one time take about as much room as the lists themselves.
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import closing
 from itertools import pairwise
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -18,14 +23,43 @@ from pyspark.sql import functions as F
 from tidemill.llm.batches import Columns, map_groups
 from tidemill.llm.steps import Steps
 
+# With fewer blocks, a pass would save little disk and leave cores idle.
+_MIN_PASS_BLOCKS = 128
+
 
 class Tiling(NamedTuple):
-    """Rows with their ``block``, once for each tile ``low``, ``high``; and the ``core`` rows."""
+    """Rows with their ``block``, once for each tile ``low``, ``high``; and the ``core`` rows.
+
+    Each tile lies whole in one of the ``passes``.
+    """
 
-    tiles: DataFrame
+    passes: list[DataFrame]
     core: DataFrame | None
 
 
+def count_passes(n_blocks: float, room: float) -> int:
+    """How many passes it takes to shuffle ``n_blocks``, if there is ``room`` for so many."""
+    return max(1, ceil(n_blocks / max(room, _MIN_PASS_BLOCKS)))
+
+
+def map_slices(
+    rows: DataFrame,
+    key: str,
+    n_slices: int,
+    work: Callable[[DataFrame, Steps], DataFrame],
+    steps: Steps,
+) -> DataFrame:
+    """The stored results of ``work`` on each slice of the lists, whose own steps end with it."""
+
+    def results() -> Iterator[DataFrame]:
+        for number in range(n_slices):
+            with Steps() as scratch:
+                yield work(rows.where(F.pmod(F.xxhash64(key), F.lit(n_slices)) == number), scratch)
+
+    with closing(results()) as parts:
+        return steps.store_each(parts)
+
+
 def cut_into_tiles(
     rows: DataFrame,
     key: str,
@@ -54,9 +88,10 @@ def cut_into_tiles(
     lengths = rows.groupBy(key).agg(blocks_of(F.lit(True)).alias("n_blocks"))
     long_lists = steps.store(lengths.where("n_blocks > 1"))
     if long_lists.isEmpty():
-        return Tiling(rows.withColumns(whole), None)
+        return Tiling([rows.withColumns(whole)], None)
 
     sized = steps.store(rows.join(long_lists.hint("merge"), key, "left"))
+    steps.discard(rows)
     crowded = sized.where(F.isnotnull("n_blocks"))
 
     def locate(blocks: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
@@ -71,15 +106,20 @@ def cut_into_tiles(
     )
     is_core, n_outer, n_core = F.col("is_core"), F.col("n_outer"), F.col("n_core")
     counts = blocks_of(~is_core).alias("n_outer"), blocks_of(is_core).alias("n_core")
-    counted = steps.store(
-        steps.join_back(marked, marked.groupBy(key).agg(*counts, *core_summary), key)
-    )
+    summary = steps.store(marked.groupBy(key).agg(*counts, *core_summary))
+    counted = steps.store(marked.join(summary.hint("merge"), key))
+    steps.discard(marked)
     n_met = F.when(is_core, n_outer).otherwise(n_outer + n_core)
     block = F.when(is_core, n_outer + dealt(n_core)).otherwise(dealt(n_outer))
     tiles = (
         counted.withColumn("block", block)
         .withColumn("other", F.explode(F.when(n_met > 0, F.sequence(F.lit(0), n_met - 1))))
-        .select(*rows.columns, "block", F.least("block", "other"), F.greatest("block", "other"))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .select(*rows.columns, *whole)
     )
+    n_copies = F.sum(n_outer * (n_outer + 2 * n_core))
+    n_passes = count_passes(*summary.agg(n_copies, F.sum(n_outer + n_core)).first())
+    turn = F.pmod(F.xxhash64(key, "low", "high"), F.lit(n_passes))
+    first, *later = (tiles.where(turn == number) for number in range(n_passes))
     short = sized.where(F.isnull("n_blocks")).select(*rows.columns).withColumns(whole)
-    return Tiling(short.union(tiles), counted.where(is_core))
+    return Tiling([short.union(first), *later], counted.where(is_core))
